@@ -1,0 +1,84 @@
+"""Exact per-group statistics that stay spread over the cluster when one group is huge."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from sparkledger.functions.clock import span
+from sparkledger.operators.lookups import lookup
+from sparkledger.operators.timeline import Timeline, total
+
+# Spark trims groups before the shuffle for ranks up to this setting.
+_GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
+
+
+def top_per_group(
+    rows: DataFrame, key: str, order: Sequence[Column], limit: int, rank: str
+) -> DataFrame:
+    """Each group's first `limit` rows, ascending by an order without ties, ranked from 1."""
+    if limit <= int(rows.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
+        ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(key).orderBy(*order)))
+    else:
+        sort_columns = {f"_order_{index}": column for index, column in enumerate(order)}
+        placed = rows.withColumns(sort_columns)
+        timeline = Timeline(placed, [key], list(sort_columns))
+        ranked = timeline.running(placed, **{rank: total(F.lit(1))})
+    return ranked.where(F.col(rank) <= limit).select(*rows.columns, F.col(rank).cast("int"))
+
+
+def lower_median(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
+    """Per group with any value: the one at position ceil(n / 2) of its n non-null values.
+
+    Spark's exact percentile gathers a group's values in one task. This counts along them instead.
+    """
+    values = rows.where(F.col(value).isNotNull()).select(F.struct(key).alias("_group"), value)
+    counts = values.groupBy("_group", value).count()
+    timeline = Timeline(values, ["_group"], [value])
+    counted = timeline.running(counts, _reached=total(F.col("count")))
+    sizes = counts.groupBy("_group").agg(F.sum("count").alias("_size"))
+    reached, size = F.col("_reached"), F.col("_size")
+    holds_middle = (2 * reached >= size) & (2 * (reached - F.col("count")) < size)
+    middles = lookup(counted, sizes, "_group").where(holds_middle)
+    return middles.select("_group.*", F.col(value).alias(name))
+
+
+def trailing_totals(
+    rows: DataFrame,
+    like: DataFrame,
+    row_id: str,
+    sides: Mapping[str, str],
+    time: str,
+    value: str,
+    length: timedelta,
+) -> DataFrame:
+    """Per row, the count and sum of the rows in `(time - length, time]` that share a key with it.
+
+    `sides` maps prefixes to key columns of one type, and gives `<prefix>_count` and
+    `<prefix>_<value>`. `like` is a cheap stand-in for `rows`, as for `Timeline`.
+
+    A sliding frame would add up the whole period again for every row. Here each row enters a running
+    total at its time and leaves it `length` later, and reads it after all changes of its instant.
+    """
+
+    def steps(table: DataFrame) -> DataFrame:
+        keyed = table.select(
+            row_id, time, value, F.posexplode(F.array(*sides.values())).alias("_side", "_key")
+        )
+        step, at = F.col("_step"), F.col(time)
+        return keyed.withColumn("_step", F.explode(F.lit([1, -1, 0]))).withColumns(
+            {time: F.when(step < 0, at + span(length)).otherwise(at), "_reads": step == 0}
+        )
+
+    change = F.when(F.col("_step") > 0, F.col(value)).when(F.col("_step") < 0, -F.col(value))
+    timeline = Timeline(steps(like), ["_side", "_key"], [time, "_reads", row_id])
+    readings = timeline.running(steps(rows), _count=total(F.col("_step")), _sum=total(change))
+    columns = [
+        F.max(F.when(F.col("_side") == side, F.col(source))).alias(f"{prefix}_{suffix}")
+        for side, prefix in enumerate(sides)
+        for source, suffix in (("_count", "count"), ("_sum", value))
+    ]
+    return readings.where("_reads").groupBy(row_id).agg(*columns)
