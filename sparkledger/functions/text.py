@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from string import Formatter
+from string import Formatter, ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,7 +33,8 @@ def plain_number(amount: Column) -> Column:
 
 def day_text(time: Column) -> Column:
     """The date as in `06-JUL-2025`, in English whatever the machine's locale."""
-    return F.upper(F.date_format(time.cast("date"), "dd-MMM-yyyy"))
+    text = F.date_format(time.cast("date"), "dd-MMM-yyyy")
+    return F.translate(text, ascii_lowercase, ascii_uppercase)
 
 
 def strip_white_space(text: Column) -> Column:

@@ -7,49 +7,50 @@ with a third of all edges never falls to one task. Each iteration is written to
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkledger.operators.lookups import lookup
 from sparkledger.session import cached, shuffle_partitions
 from sparkledger.storage.scratch import Pile, Scratch
 
+# Contraction stops at this many edges, which would otherwise take as many steps again.
+LAST_EDGES = 20_000
+
 # A vertex's outgoing edges are spread over lanes of about this many.
 LANE_EDGES = 100_000
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, scratch: Scratch) -> DataFrame:
+def connected_components(
+    vertices: DataFrame, edges: DataFrame, scratch: Scratch, last_edges: int = LAST_EDGES
+) -> DataFrame:
     """Each vertex with a `component` label that it shares with exactly those it is linked to.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every vertex takes the label
     that hashes lowest among itself and its neighbours, and vertices with one label become one. The
-    graph shrinks by a constant factor each time, even if it is one long chain, until no edge is left.
+    graph shrinks by a constant factor each time, even if it is one long chain. Once at most
+    `last_edges` are left, a single step joins those.
     """
-    links, remaining = scratch.keep_measured(_undirected(edges), F.count("*"))
-    relabellings = []
-    while remaining:
-        ends = F.array("src", "dst")
-        seed = F.lit(len(relabellings))
-        lower = F.xxhash64("src", seed) < F.xxhash64("dst", seed)
-        choice = F.when(lower, F.col("src")).otherwise(F.col("dst"))
-        labels = scratch.keep(
-            links.select(F.explode(ends).alias("id"), choice.alias("label"))
-            .groupBy("id")
-            .agg(F.min_by("label", F.xxhash64("label", seed)).alias("label"))
-        )
+    links, relabellings = scratch.keep(_undirected(edges)), []
+    while True:
+        labels = scratch.keep(_lowest_neighbours(links, seed=len(relabellings)))
         relabellings.append(labels)
         for end in ("src", "dst"):
             links = lookup(links, labels, "id", end).drop(end).withColumnRenamed("label", end)
         links, remaining = scratch.keep_measured(_undirected(links), F.count("*"))
+        if remaining <= last_edges:
+            break
 
     # Resolve from the smallest graph back to the largest, so that each table is joined only once.
-    resolved = relabellings.pop() if relabellings else vertices.withColumn("label", F.col("id"))
+    resolved = _join_remainder(links)
     for labels in reversed(relabellings):
         later = lookup(labels, resolved.withColumnRenamed("label", "final"), "id", "label")
         resolved = later.select("id", F.coalesce("final", "label").alias("label"))
     labelled = vertices.join(resolved, "id", "left")
-    return labelled.select("id", F.coalesce("label", "id").alias("component"))
+    return scratch.keep(labelled.select("id", F.coalesce("label", "id").alias("component")))
 
 
 def page_rank(
@@ -65,33 +66,20 @@ def page_rank(
     The edges are partitioned and cached once; each iteration moves only the scores. A score is what
     arrives over edges plus an even share of the rest, which includes what dead ends hold.
     """
-    count = vertices.count()
-    edges = scratch.keep(edges)
-    senders = scratch.keep(
-        edges.groupBy("src").agg(
-            F.sum("weight").alias("outflow"), F.ceil(F.count("*") / lane_edges).alias("lanes")
-        )
-    )
-    shares = lookup(edges, senders, "src").select(
-        "src",
-        F.pmod(F.xxhash64("dst"), "lanes").alias("lane"),
-        "dst",
-        (damping * F.col("weight") / F.col("outflow")).alias("share"),
-    )
-    placed = shares.repartition(shuffle_partitions(edges.sparkSession), "src", "lane")
-    lanes = senders.select("src", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)).alias("lane"))
-
-    arrived, even_share = vertices.withColumn("inflow", F.lit(0.0)).limit(0), 1 / max(count, 1)
-    inflow = F.coalesce("inflow", F.lit(0.0))
-    with cached(placed.sortWithinPartitions("src", "lane")) as routes:
+    count = max(vertices.count(), 1)
+    inflow, even_share = F.coalesce("inflow", F.lit(0.0)), 1 / count
+    arrived = vertices.select("id", F.lit(1).alias("lanes"), F.lit(0.0).alias("inflow")).limit(0)
+    lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    with cached(_routes(edges, damping, lane_edges, scratch)) as routes:
         for _ in range(iterations):
-            scores = lanes.join(arrived.withColumnRenamed("id", "src"), "src", "left")
-            flows = routes.join(scores, ["src", "lane"]).groupBy(F.col("dst").alias("id"))
-            arrived, passed_on = scratch.keep_measured(
-                flows.agg(F.sum((inflow + even_share) * F.col("share")).alias("inflow")),
-                F.sum("inflow"),
+            sent = arrived.select(F.col("id").alias("src"), lane.alias("lane"), "inflow")
+            flows = (
+                routes.join(sent, ["src", "lane"], "left")
+                .groupBy(F.col("dst").alias("id"), "lanes")
+                .agg(F.sum((inflow + even_share) * F.col("share")).alias("inflow"))
             )
-            even_share = (1 - (passed_on or 0)) / max(count, 1)
+            arrived, passed_on = scratch.keep_measured(flows, F.sum("inflow"))
+            even_share = (1 - (passed_on or 0)) / count
     return vertices.join(arrived, "id", "left").select("id", (inflow + even_share).alias("score"))
 
 
@@ -126,3 +114,51 @@ def temporal_reach(origins: DataFrame, edges: DataFrame, scratch: Scratch) -> Da
 def _undirected(edges: DataFrame) -> DataFrame:
     ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
     return edges.where(F.col("src") != F.col("dst")).select(*ends).distinct()
+
+
+def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
+    def priority(name: str) -> Column:
+        return F.xxhash64(F.lit(seed), name)
+
+    lower_end = F.when(priority("src") < priority("dst"), F.col("src")).otherwise(F.col("dst"))
+    offers = links.select(F.explode(F.array("src", "dst")).alias("id"), lower_end.alias("label"))
+    return offers.groupBy("id").agg(F.min_by("label", priority("label")).alias("label"))
+
+
+def _join_remainder(links: DataFrame) -> DataFrame:
+    """Labels by union-find, for links that have been counted and found to be few."""
+
+    # Defined in here so that it travels with the task; executors need not have this package.
+    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents: dict[int, int] = {}
+
+        def root(vertex: int) -> int:
+            while parents.setdefault(vertex, vertex) != vertex:
+                parents[vertex] = parents[parents[vertex]]
+                vertex = parents[vertex]
+            return vertex
+
+        for batch in batches:
+            for src, dst in zip(batch["src"].to_pylist(), batch["dst"].to_pylist()):
+                parents[root(src)] = root(dst)
+        columns = list(parents), [root(vertex) for vertex in parents]
+        yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["id", "label"])
+
+    return links.coalesce(1).mapInArrow(union_find, "id bigint, label bigint")
+
+
+def _routes(edges: DataFrame, damping: float, lane_edges: int, scratch: Scratch) -> DataFrame:
+    """Each edge's `share` of its source's score, its `lane`, and its destination's `lanes`."""
+    edges = scratch.keep(edges)
+    lanes = F.ceil(F.count("*") / lane_edges).cast("int").alias("lanes")
+    senders = scratch.keep(edges.groupBy("src").agg(F.sum("weight").alias("outflow"), lanes))
+    shares = lookup(edges, senders, "src").select(
+        "src",
+        F.pmod(F.hash("dst"), "lanes").alias("lane"),
+        "dst",
+        (damping * F.col("weight") / F.col("outflow")).alias("share"),
+    )
+    hubs = senders.where(F.col("lanes") > 1).select("src", "lanes")
+    routes = lookup(shares, hubs, "src", by="dst").fillna({"lanes": 1})
+    placed = routes.repartition(shuffle_partitions(edges.sparkSession), "src", "lane")
+    return placed.sortWithinPartitions("src", "lane")

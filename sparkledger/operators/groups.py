@@ -1,4 +1,4 @@
-"""Exact per-group statistics that stay spread over the cluster when one group is huge."""
+"""Exact results per group that stay spread over the cluster when one group is huge."""
 
 from __future__ import annotations
 
@@ -15,6 +15,8 @@ from sparkledger.operators.timeline import Timeline, total
 # Spark trims groups before the shuffle for ranks up to this setting.
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
+MAX_LIST_ENTRIES = 1_000_000
+
 
 def top_per_group(
     rows: DataFrame, key: str, order: Sequence[Column], limit: int, rank: str
@@ -30,6 +32,23 @@ def top_per_group(
     return ranked.where(F.col(rank) <= limit).select(*rows.columns, F.col(rank).cast("int"))
 
 
+def ordered_lists(
+    rows: DataFrame, key: str, order: Sequence[str], entry: Column, name: str, max_entries: int
+) -> DataFrame:
+    """Each key's entries as an array in a unique order, with `part` 0.
+
+    An array has to fit one row, so a key with more than `max_entries` goes on in parts 1, 2 and so
+    on, which are built in different tasks. Nothing is left out.
+    """
+    if rows.groupBy(key).count().where(F.col("count") > max_entries).isEmpty():
+        placed = rows.withColumn("part", F.lit(0))
+    else:
+        counted = Timeline(rows, [key], order).running(rows, _before=total(F.lit(1), before=True))
+        placed = counted.withColumn("part", F.floor(F.col("_before") / max_entries).cast("int"))
+    entries = F.sort_array(F.collect_list(F.struct(*order, entry.alias("_entry"))))
+    return placed.groupBy(key, "part").agg(entries["_entry"].alias(name))
+
+
 def lower_median(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
     """Per group with any value: the one at position ceil(n / 2) of its n non-null values.
 

@@ -70,6 +70,15 @@ def latest(value: Column, before: bool = False) -> Running:
     )
 
 
+@dataclass(frozen=True)
+class _Cuts:
+    """A constant, sorted array of (key hash, order) points, and the hashes that occur in it."""
+
+    points: Column
+    count: int
+    busy_hashes: list[int]
+
+
 class Timeline:
     """Rows per `key`, ascending by `order` with nulls first. A null key is a key like any other.
 
@@ -81,16 +90,11 @@ class Timeline:
         self.key, self.order = list(key), list(order)
         self._hash = F.xxhash64(*self.key)
         self._point = F.struct(self._hash.alias("_hash"), *self.order)
-        self._is_busy, self._slice = None, F.lit(0)
-        self._cut(like.select(self._point.alias("point")))
-
-    def sliced(self, rows: DataFrame) -> DataFrame:
-        """The rows with their `SLICE`, which is 0 for keys that are not busy."""
-        return rows if SLICE in rows.columns else rows.withColumn(SLICE, self._slice)
+        self._cuts = _find_cuts(like.select(self._point.alias("point")))
 
     def running(self, rows: DataFrame, **measures: Running) -> DataFrame:
         """Add a column per measure. `SLICE` stays, so that a second call needs no new shuffle."""
-        rows = self.sliced(rows)
+        rows = rows if SLICE in rows.columns else rows.withColumn(SLICE, self._slice())
         window = Window.partitionBy(*self.key, SLICE).orderBy(*self.order)
 
         def within_slice(measure: Running) -> Column:
@@ -108,15 +112,28 @@ class Timeline:
 
         return carried.select(*[whole(name) if name in types else name for name in local.columns])
 
+    def _slice(self) -> Column:
+        """For a busy key the number of cuts at or before the row, by binary search; otherwise 0."""
+        if self._cuts is None:
+            return F.lit(0)
+        steps = F.lit([1 << bit for bit in reversed(range(self._cuts.count.bit_length()))])
+
+        def advance(found: Column, step: Column) -> Column:
+            passed = self._point >= F.get(self._cuts.points, found + step - 1)
+            return F.when(passed, found + step).otherwise(found)
+
+        is_busy = self._hash.isin(self._cuts.busy_hashes)
+        return F.when(is_busy, F.aggregate(steps, F.lit(0), advance)).otherwise(0)
+
     def _with_earlier_slices(
         self, local: DataFrame, rows: DataFrame, measures: dict[str, Running]
     ) -> DataFrame:
-        if self._is_busy is None:
+        if self._cuts is None:
             return local.withColumns({f"_earlier_{name}": F.lit(None) for name in measures})
         group = [*self.key, SLICE]
         position = F.struct(*self.order)
         summaries = (
-            rows.where(self._is_busy)
+            rows.where(self._hash.isin(self._cuts.busy_hashes))
             .groupBy(*group)
             .agg(*[m.summarise(m.value, position).alias(name) for name, m in measures.items()])
         )
@@ -133,30 +150,6 @@ class Timeline:
         # A row per cut and per busy key: at most 2 * MAX_SLICES.
         return local.join(F.broadcast(earlier), same_slice, "left")
 
-    def _cut(self, points: DataFrame) -> None:
-        """Cut wherever one key fills a slice's worth of the sorted sample."""
-        slices = min(SLICES_PER_PARTITION * shuffle_partitions(points.sparkSession), MAX_SLICES)
-        rows = points.count()
-        if rows < SAMPLES_PER_SLICE:
-            return
-        sample = points.sample(min(1.0, slices * SAMPLES_PER_SLICE / rows), seed=0)
-
-        def ends_slice(point: Column, index: Column) -> Column:
-            first = F.get("sample", index - (SAMPLES_PER_SLICE - 1))
-            return ((index + 1) % SAMPLES_PER_SLICE == 0) & (first["_hash"] == point["_hash"])
-
-        text, hashes = (
-            sample.agg(F.sort_array(F.collect_list("point")).alias("sample"))
-            .select(F.filter("sample", ends_slice).alias("cuts"))
-            .select(F.to_json("cuts", JSON_OPTIONS), "cuts._hash")
-            .first()
-        )
-        if hashes:
-            cuts = F.from_json(F.lit(text), ArrayType(points.schema[0].dataType), JSON_OPTIONS)
-            self._is_busy = self._hash.isin(sorted(set(hashes)))
-            passed = _count_at_most(cuts, len(hashes), self._point)
-            self._slice = F.when(self._is_busy, passed).otherwise(0)
-
 
 def as_of(
     facts: DataFrame,
@@ -194,14 +187,27 @@ def as_of(
     return filled.where("_is_fact").select(key, "_fact.*", name)
 
 
-def _count_at_most(cuts: Column, length: int, point: Column) -> Column:
-    """How many of the sorted cuts are at or before the point, by binary search."""
-    steps = F.lit([1 << bit for bit in reversed(range(length.bit_length()))])
-
-    def advance(found: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, found + step - 1) <= point, found + step).otherwise(found)
-
-    return F.aggregate(steps, F.lit(0), advance)
+def _find_cuts(points: DataFrame) -> _Cuts | None:
+    """Cut wherever one key fills a slice's worth of the sorted sample; None if no key does."""
+    slices = min(SLICES_PER_PARTITION * shuffle_partitions(points.sparkSession), MAX_SLICES)
+    rows = points.count()
+    if rows < SAMPLES_PER_SLICE:
+        return None
+    sample = points.sample(min(1.0, slices * SAMPLES_PER_SLICE / rows), seed=0)
+
+    def ends_slice(point: Column, index: Column) -> Column:
+        first = F.get("sample", index - (SAMPLES_PER_SLICE - 1))
+        return ((index + 1) % SAMPLES_PER_SLICE == 0) & (first["_hash"] == point["_hash"])
+
+    # The cuts travel as JSON, which keeps their types out of Python's hands.
+    text, hashes = (
+        sample.agg(F.sort_array(F.collect_list("point")).alias("sample"))
+        .select(F.filter("sample", ends_slice).alias("cuts"))
+        .select(F.to_json("cuts", JSON_OPTIONS), "cuts._hash")
+        .first()
+    )
+    cuts = F.from_json(F.lit(text), ArrayType(points.schema[0].dataType), JSON_OPTIONS)
+    return _Cuts(cuts, len(hashes), sorted(set(hashes))) if hashes else None
 
 
 def _addable(kind: DataType) -> DataType:

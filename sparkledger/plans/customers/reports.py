@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from sparkledger.functions.currency import EUROS_PER_RUPEE, convert_to_whole
 from sparkledger.functions.money import as_total, or_zero
+from sparkledger.operators.groups import MAX_LIST_ENTRIES, ordered_lists
 from sparkledger.plans.rules import policies
 from sparkledger.plans.services.details import ACCOUNT_DETAILS, LOAN_DETAILS
 from sparkledger.sources.catalog import ACCOUNTS, COUNTRIES, CUSTOMERS, LOANS
-from sparkledger.sources.tables import Inputs
+from sparkledger.sources.tables import Inputs, TableSpec
 from sparkledger.storage.outputs import Output
 
 
@@ -80,19 +81,36 @@ def deposits_by_country(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def customer_json_export(
-    spark: SparkSession, inputs: Inputs, output: str | None = None
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    max_entries: int = MAX_LIST_ENTRIES,
 ) -> DataFrame:
-    """Publish one JSON document per customer with their accounts and loans, and read it back."""
-    documents = CUSTOMERS.read(spark, inputs).select("customer_id", "customer_name")
-    for name, spec, fields in (
-        ("account_list", ACCOUNTS, ACCOUNT_DETAILS),
-        ("loan_list", LOANS, LOAN_DETAILS),
-    ):
-        lists = _listed_per_customer(spec.read(spark, inputs), spec.key, fields, name)
-        documents = documents.join(lists, "customer_id", "left")
-        documents = documents.withColumn(name, F.coalesce(name, F.array()))
+    """Publish one JSON document per customer with their accounts and loans, and read it back.
+
+    Lists of more than `max_entries` go on in further documents, numbered by their `part` field.
+    """
+
+    def listed(spec: TableSpec, fields: Mapping[str, str], name: str) -> DataFrame:
+        owned = spec.read(spark, inputs).dropna(subset="customer_id")
+        entry = F.struct(*[F.col(column).alias(field) for column, field in fields.items()])
+        return ordered_lists(owned, "customer_id", [spec.key], entry, name, max_entries)
+
+    lists = listed(ACCOUNTS, ACCOUNT_DETAILS, "account_list").join(
+        listed(LOANS, LOAN_DETAILS, "loan_list"), ["customer_id", "part"], "full"
+    )
+    documents = (
+        CUSTOMERS.read(spark, inputs)
+        .join(lists, "customer_id", "left")
+        .select(
+            "customer_id",
+            "customer_name",
+            or_zero("part").alias("part"),
+            *[F.coalesce(name, F.array()).alias(name) for name in ("account_list", "loan_list")],
+        )
+    )
     with Output(spark, output).publish() as release:
-        return release.json("customers", documents)
+        return release.json("customers", documents).drop("part")
 
 
 def _deposits(spark: SparkSession, inputs: Inputs) -> DataFrame:
@@ -101,12 +119,3 @@ def _deposits(spark: SparkSession, inputs: Inputs) -> DataFrame:
         .groupBy("customer_id")
         .agg(F.count("*").alias("n_accounts"), F.sum("balance").alias("deposits"))
     )
-
-
-def _listed_per_customer(
-    rows: DataFrame, order: str, fields: Mapping[str, str], name: str
-) -> DataFrame:
-    entry = F.struct(*[F.col(column).alias(field) for column, field in fields.items()])
-    entries = F.sort_array(F.collect_list(F.struct(order, entry.alias("entry"))))
-    owned = rows.where(F.col("customer_id").isNotNull())
-    return owned.groupBy("customer_id").agg(entries["entry"].alias(name))

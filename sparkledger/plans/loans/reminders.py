@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from sparkledger.functions.clock import DEFAULT_RUN_TIME, moment
 from sparkledger.functions.money import as_total, or_zero
 from sparkledger.functions.text import day_text, render
+from sparkledger.operators.groups import MAX_LIST_ENTRIES, ordered_lists
 from sparkledger.operators.loading import load
+from sparkledger.operators.lookups import lookup
 from sparkledger.sources.catalog import ACCOUNTS, LOANS
 from sparkledger.sources.tables import Inputs
 from sparkledger.storage.outputs import Output
@@ -64,19 +66,22 @@ def reminder_digest(
     output: str | None = None,
     as_of: datetime = DEFAULT_RUN_TIME,
     days: int = REMINDER_DAYS,
+    max_entries: int = MAX_LIST_ENTRIES,
 ) -> DataFrame:
-    """Publish one JSON notice per customer with due loans, saying if their accounts cover them."""
-    due = LOANS.read(spark, inputs).where(is_due(as_of, days) & F.col("customer_id").isNotNull())
-    in_order = F.sort_array(F.collect_list(F.struct("due_date", "loan_id")))
-    bundles = due.groupBy("customer_id").agg(
-        in_order["loan_id"].alias("loan_ids"),
-        F.min("due_date").alias("first_due"),
-        or_zero(F.sum("emi")).alias("emi_due"),
+    """Publish one JSON notice per customer with due loans, saying if their accounts cover them.
+
+    A list of more than `max_entries` loans goes on in further notices, numbered by `part`.
+    """
+    due = LOANS.read(spark, inputs).where(is_due(as_of, days)).dropna(subset="customer_id")
+    order = ["due_date", "loan_id"]
+    lists = ordered_lists(due, "customer_id", order, F.col("loan_id"), "loan_ids", max_entries)
+    owed = due.groupBy("customer_id").agg(
+        F.min("due_date").alias("first_due"), or_zero(F.sum("emi")).alias("emi_due")
     )
     funds = ACCOUNTS.read(spark, inputs).groupBy("customer_id").agg(F.sum("balance").alias("funds"))
     shortfall = F.greatest(F.col("emi_due") - or_zero("funds"), F.lit(0))
-    notices = bundles.join(funds, "customer_id", "left").withColumns(
+    cover = owed.join(funds, "customer_id", "left").withColumns(
         {"funds": as_total("funds"), "shortfall": as_total(shortfall)}
     )
     with Output(spark, output).publish() as release:
-        return release.json("notices", notices)
+        return release.json("notices", lookup(lists, cover, "customer_id")).drop("part")

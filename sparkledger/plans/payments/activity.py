@@ -15,7 +15,7 @@ from sparkledger.functions.clock import DEFAULT_RUN_TIME, micros_between, moment
 from sparkledger.functions.money import as_total
 from sparkledger.operators.ledger import REQUEST_ORDER, TRANSFER_FIELDS, running_balances
 from sparkledger.operators.lookups import lookup
-from sparkledger.operators.statistics import top_per_group, trailing_totals
+from sparkledger.operators.groups import top_per_group, trailing_totals
 from sparkledger.operators.timeline import Timeline, latest
 from sparkledger.sources.catalog import ACCOUNTS, COUNTRIES, CUSTOMERS, TRANSFERS
 from sparkledger.sources.tables import Inputs

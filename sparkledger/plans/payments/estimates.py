@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sparkledger.functions.clock import day_of, month_of
 from sparkledger.operators.lookups import lookup
-from sparkledger.operators.statistics import top_per_group
+from sparkledger.operators.groups import top_per_group
 from sparkledger.sources.catalog import ACCOUNTS, TRANSFERS
 from sparkledger.sources.tables import Inputs
 

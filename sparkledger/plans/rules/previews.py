@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkledger.functions.money import MONEY, Number, as_total, times, to_decimal
 from sparkledger.operators.rules import apply_rule, change_log
-from sparkledger.operators.statistics import lower_median
+from sparkledger.operators.groups import lower_median
 from sparkledger.plans.rules import policies
 from sparkledger.sources.catalog import ACCOUNTS, CUSTOMERS, EMPLOYEES
 from sparkledger.sources.tables import Inputs

@@ -156,3 +156,18 @@ UI_EVENTS = TableSpec(
         "currency_text": "string",
     },
 )
+
+TABLES = (
+    CUSTOMERS,
+    ACCOUNTS,
+    LOANS,
+    EMPLOYEES,
+    COUNTRIES,
+    USERS,
+    SQUADS,
+    LANDED_FILES,
+    TRANSFERS,
+    CUSTOMER_FEED,
+    REQUESTS,
+    UI_EVENTS,
+)

@@ -55,18 +55,17 @@ def parse_lines(lines: DataFrame, spec: TableSpec) -> DataFrame:
     its column.
     """
     fields = F.regexp_extract_all(F.concat("line", F.lit(",")), F.lit(f"({_FIELD}),"))
-    split = lines.withColumn("_fields", F.when(F.col("line").rlike(_LINE), fields))
+    texts = F.when(F.col("line").rlike(_LINE), F.transform(fields, _unquoted))
 
     values = {}
-    reason = F.when(F.col("_fields").isNull(), "bad_quoting")
-    reason = reason.when(F.size("_fields") != F.col("width"), "wrong_field_count")
+    reason = F.when(F.col("_texts").isNull(), "bad_quoting")
+    reason = reason.when(F.size("_texts") != F.col("width"), "wrong_field_count")
     for index, (name, kind) in enumerate(spec.columns.items()):
-        text = _unquoted(F.get("_fields", index))
-        value = _PARSERS[kind](text)
-        reason = reason.when(text.isNotNull() & value.isNull(), f"{name}:not_a_number")
-        default = F.lit(spec.defaults.get(name)).cast(kind)
-        values[name] = F.when(F.col("width") > index, value).otherwise(default)
-    return split.withColumns({**values, "reason": reason}).drop("_fields", "width")
+        text, default = F.get("_texts", index), F.lit(spec.defaults.get(name)).cast(kind)
+        values[name] = F.when(F.col("width") > index, _PARSERS[kind](text)).otherwise(default)
+        reason = reason.when(text.isNotNull() & F.col(name).isNull(), f"{name}:not_a_number")
+    typed = lines.withColumn("_texts", texts).withColumns(values)
+    return typed.withColumn("reason", reason).drop("_texts", "width")
 
 
 def _unquoted(field: Column) -> Column:

@@ -14,30 +14,26 @@ from pyspark.sql import functions as F
 from sparkledger.functions.clock import EPOCH, MICROSECOND, moment, span
 from sparkledger.operators.ordering import list_entries
 from sparkledger.sources.catalog import LANDED_FILES
-from sparkledger.sources.tables import Inputs
+from sparkledger.sources.tables import Inputs, file_stream
+
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_feed(spark: SparkSession, inputs: Inputs, feed: str) -> DataFrame:
     """One feed's files: from a folder if `inputs` maps the feed to one, else from the table."""
     if isinstance(inputs, Mapping) and feed in inputs:
-        return read_folder(spark, str(inputs[feed]), feed)
+        return _as_landed(spark.read.format("binaryFile").load(str(inputs[feed])), feed)
     return LANDED_FILES.read(spark, inputs).where(F.col("feed") == feed)
 
 
-def read_folder(spark: SparkSession, folder: str, feed: str) -> DataFrame:
-    """A folder of UTF-8 files in the shape of the landed-files table, ids hashed from paths."""
-    modified = moment(EPOCH) + F.unix_micros("modificationTime") * span(MICROSECOND)
-    return (
-        spark.read.format("binaryFile")
-        .load(folder)
-        .select(
-            F.xxhash64("path").alias("file_id"),
-            F.lit(feed).alias("feed"),
-            F.col("path").alias("file_path"),
-            modified.alias("landed_at"),
-            F.try_validate_utf8(F.col("content").cast("string")).alias("file_text"),
-        )
-    )
+def stream_feed(
+    spark: SparkSession, inputs: Inputs, feed: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """`read_feed` as a stream of the files that land."""
+    if isinstance(inputs, Mapping) and feed in inputs:
+        reader = file_stream(spark, _FILE_SCHEMA, files_per_batch).format("binaryFile")
+        return _as_landed(reader.load(str(inputs[feed])), feed)
+    return LANDED_FILES.stream(spark, inputs, files_per_batch).where(F.col("feed") == feed)
 
 
 def records(parsed: DataFrame, *file_columns: str) -> DataFrame:
@@ -48,3 +44,15 @@ def records(parsed: DataFrame, *file_columns: str) -> DataFrame:
 
 def unreadable_files(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("records").isNull()).select("file_id", "file_path", "landed_at")
+
+
+def _as_landed(files: DataFrame, feed: str) -> DataFrame:
+    """A folder's non-empty UTF-8 files in the shape of the table, with ids hashed from paths."""
+    modified = moment(EPOCH) + F.unix_micros("modificationTime") * span(MICROSECOND)
+    return files.select(
+        F.xxhash64("path").alias("file_id"),
+        F.lit(feed).alias("feed"),
+        F.col("path").alias("file_path"),
+        modified.alias("landed_at"),
+        F.try_validate_utf8(F.col("content").cast("string")).alias("file_text"),
+    )

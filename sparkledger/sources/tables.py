@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 # Where a job finds its tables: a folder holding `<table>.parquet`, or a path per table name.
 Inputs = str | Mapping[str, str]
@@ -70,9 +71,11 @@ class TableSpec:
         self, spark: SparkSession, inputs: Inputs, files_per_batch: int | None = None
     ) -> DataFrame:
         """The table's files as they appear, oldest first."""
-        reader = spark.readStream.schema(self.schema)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source refuses a path to a single file, but takes a glob matching file or folder.
         parent, slash, name = self.path(inputs).rstrip("/").rpartition("/")
-        return reader.parquet(f"{parent}{slash}{{{name}}}")
+        return file_stream(spark, self.schema, files_per_batch).parquet(f"{parent}{slash}{{{name}}}")
+
+
+def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream.schema(schema)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

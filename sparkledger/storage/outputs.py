@@ -89,6 +89,11 @@ class Release:
             raise ValueError(f"{name} has pending merges, so its files alone are out of date")
         return [f"{self._root}/{part}" for part in files.parts]
 
+    def as_inputs(self) -> dict[str, str]:
+        """The tables that lie in one folder each, in the form that jobs take their inputs in."""
+        tables = self.manifest.tables
+        return {name: self.paths(name)[0] for name in tables if len(tables[name].parts) == 1}
+
     def read(self, name: str) -> DataFrame:
         files = self.manifest.tables[name]
         schema = StructType.fromJson(files.schema)

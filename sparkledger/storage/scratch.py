@@ -17,7 +17,7 @@ from sparkledger.storage.folders import OwnFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # A pile writes its pieces as one table whenever it has this many, to keep its plan short.
-_PILE_HEIGHT = 32
+PILE_HEIGHT = 32
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -28,9 +28,8 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    folder = tempfile.mkdtemp(prefix="sparkledger-")
-    spark.conf.set(CHECKPOINT_SETTING, folder)
-    return folder
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="sparkledger-"))
+    return context.getCheckpointDir()
 
 
 class Scratch:
@@ -78,7 +77,7 @@ class Pile:
 
     def add(self, piece: DataFrame) -> None:
         self._loose.append(piece)
-        if len(self._loose) == _PILE_HEIGHT:
+        if len(self._loose) == PILE_HEIGHT:
             self._written.append(self._scratch.keep(reduce(DataFrame.unionByName, self._loose)))
             self._loose = []
 

@@ -3,6 +3,7 @@
 A job works off the files that are there and stops, or with `every="1 minute"` keeps running. Its
 checkpoint lies in its output folder, so starting it again resumes where it stopped.
 
-The logs promise no limit on how late a row or its copy may come, so no job has a watermark. State
-lives in RocksDB, on disk and spread by key, and grows with the number of distinct keys.
+The logs promise no limit on how late a row or its copy may come, so no job drops late rows, and ids
+are remembered for good. That state lives in RocksDB, on disk and spread by key. Where a limit on
+copies is known, `remember="30 days"` lets older ids go.
 """

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from sparkledger.operators.lookups import last_per_key
 from sparkledger.plans.customers.changes import CHANGE_ORDER, is_delete, is_save, valid_changes
 from sparkledger.plans.feeds.json_feeds import FEEDS
-from sparkledger.sources.catalog import CUSTOMER_FEED, CUSTOMERS, LANDED_FILES
+from sparkledger.sources.catalog import CUSTOMER_FEED, CUSTOMERS
 from sparkledger.sources.json_arrays import parse_json_arrays
-from sparkledger.sources.landed import records, unreadable_files
+from sparkledger.sources.landed import records, stream_feed, unreadable_files
 from sparkledger.sources.tables import Inputs
 from sparkledger.storage.outputs import DELETED, Output
 from sparkledger.streaming.runner import Changes, keep_current
@@ -59,8 +59,7 @@ def posts_upsert_stream(
     every: str | None = None,
 ) -> DataFrame:
     """Keep the newest version of every post as its files land, and list the unreadable ones."""
-    landed = LANDED_FILES.stream(spark, inputs, files_per_batch).where(F.col("feed") == "posts")
-    files = parse_json_arrays(landed, FEEDS["posts"])
+    files = parse_json_arrays(stream_feed(spark, inputs, "posts", files_per_batch), FEEDS["posts"])
     newest = F.max_by(F.struct("title", "body", "file_id"), F.struct("landed_at", "file_id", "pos"))
     posts = (
         records(files, "landed_at")

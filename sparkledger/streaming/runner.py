@@ -32,6 +32,18 @@ class Changes(NamedTuple):
     key: Sequence[str] = ()
 
 
+def first_deliveries(stream: DataFrame, key: str, remember: str | None) -> DataFrame:
+    """Drop the copies of rows seen before, by `key`.
+
+    Keys are kept for good, unless `remember` gives a period such as `30 days`. That period runs on
+    processing time, so it bounds the state without ever dropping a row for being late.
+    """
+    if not remember:
+        return stream.dropDuplicates([key])
+    stamped = stream.withColumn("_seen_at", F.current_timestamp()).withWatermark("_seen_at", remember)
+    return stamped.dropDuplicatesWithinWatermark([key]).drop("_seen_at")
+
+
 def keep_current(output: Output, every: str | None, **tables: Changes) -> None:
     """Apply each stream to the table of its name. All tables advance together, batch by batch."""
     wrapped = [changes.rows.select(F.struct("*").alias(name)) for name, changes in tables.items()]

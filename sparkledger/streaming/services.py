@@ -14,7 +14,7 @@ from sparkledger.sources.catalog import REQUESTS, USERS
 from sparkledger.sources.tables import Inputs
 from sparkledger.storage.outputs import Draft, Output
 from sparkledger.storage.scratch import Scratch
-from sparkledger.streaming.runner import Changes, keep_current, publish_batches
+from sparkledger.streaming.runner import Changes, first_deliveries, keep_current, publish_batches
 
 ALERT_WINDOW = "10 minutes"
 ALERT_SLIDE = "5 minutes"
@@ -28,6 +28,7 @@ def request_window_stream(
     late_hours: int = 2,
     files_per_batch: int | None = None,
     every: str | None = None,
+    remember: str | None = None,
 ) -> DataFrame:
     """Keep the number of requests per hour and endpoint, and list those that came too late.
 
@@ -43,18 +44,17 @@ def request_window_stream(
         (F.coalesce("auth_header", F.lit("")) == "").alias("without_header"),
     )
     hourly = (
-        requests.where(~too_late)
-        .dropDuplicates(["request_id"])
+        first_deliveries(requests.where(~too_late), "request_id", remember)
         .groupBy(F.window("ts", "1 hour")["start"].alias("window_start"), "endpoint")
         .agg(F.count("*").alias("n_requests"), F.count_if("without_header").alias("n_without_header"))
     )
-    late = requests.where(too_late).select("request_id", "ts", "received_at").distinct()
+    late = first_deliveries(requests.where(too_late), "request_id", remember)
     target = Output(spark, output)
     keep_current(
         target,
         every,
         hourly_counts=Changes(hourly, ["window_start", "endpoint"]),
-        too_late=Changes(late),
+        too_late=Changes(late.select("request_id", "ts", "received_at")),
     )
     return target.read("hourly_counts")
 
@@ -66,6 +66,7 @@ def failed_login_stream(
     threshold: int = 5,
     files_per_batch: int | None = None,
     every: str | None = None,
+    remember: str | None = None,
 ) -> DataFrame:
     """Keep an alert for each address and sliding ten-minute window with too many failed logins.
 
@@ -94,7 +95,7 @@ def failed_login_stream(
             release.merge("alerts", counts.where(F.col("n_failures") >= threshold), _ALERT_KEY)
 
     target = Output(spark, output)
-    publish_batches(presented.dropDuplicates(["request_id"]), target, write, every)
+    publish_batches(first_deliveries(presented, "request_id", remember), target, write, every)
     return target.read("alerts")
 
 

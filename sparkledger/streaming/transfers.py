@@ -13,7 +13,7 @@ from sparkledger.sources.catalog import ACCOUNTS, TRANSFERS
 from sparkledger.sources.tables import Inputs
 from sparkledger.storage.outputs import Draft, Output
 from sparkledger.storage.scratch import Scratch
-from sparkledger.streaming.runner import publish_batches
+from sparkledger.streaming.runner import first_deliveries, publish_batches
 
 ARRIVAL_ORDER = ("received_at", "transfer_id")
 _COUNTS = ("n_accepted", "n_rejected")
@@ -25,6 +25,7 @@ def transfer_intake_stream(
     output: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    remember: str | None = None,
 ) -> DataFrame:
     """Store each transfer once: the sound ones by booking date, the others in a quarantine."""
     accounts = ACCOUNTS.read(spark, inputs)
@@ -46,7 +47,8 @@ def transfer_intake_stream(
             release.append("quarantine", judged.where(~is_sound))
 
     target = Output(spark, output)
-    publish_batches(_new_transfers(spark, inputs, files_per_batch), target, write, every)
+    delivered = TRANSFERS.stream(spark, inputs, files_per_batch)
+    publish_batches(first_deliveries(delivered, "transfer_id", remember), target, write, every)
     stored = target.latest()
     both = stored.read("transfers").unionByName(stored.read("quarantine"))
     return both.select("transfer_id", "booking_date", "amount", "verdict")
@@ -58,6 +60,7 @@ def transfer_settlement_stream(
     output: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    remember: str | None = None,
 ) -> DataFrame:
     """Settle transfers in order of arrival, publishing balances and outcomes after each batch.
 
@@ -83,9 +86,6 @@ def transfer_settlement_stream(
             release.merge("balances", after, ["account_id"])
             release.append("outcomes", settled.outcomes.drop("payee"))
 
-    publish_batches(_new_transfers(spark, inputs, files_per_batch), target, write, every)
+    delivered = TRANSFERS.stream(spark, inputs, files_per_batch)
+    publish_batches(first_deliveries(delivered, "transfer_id", remember), target, write, every)
     return target.read("balances")
-
-
-def _new_transfers(spark: SparkSession, inputs: Inputs, files_per_batch: int | None) -> DataFrame:
-    return TRANSFERS.stream(spark, inputs, files_per_batch).dropDuplicates(["transfer_id"])

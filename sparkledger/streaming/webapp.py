@@ -14,7 +14,7 @@ from sparkledger.session import cached
 from sparkledger.sources.catalog import UI_EVENTS
 from sparkledger.sources.tables import Inputs
 from sparkledger.storage.outputs import DELETED, Draft, Output
-from sparkledger.streaming.runner import Changes, keep_current, publish_batches
+from sparkledger.streaming.runner import Changes, first_deliveries, keep_current, publish_batches
 
 
 def event_counter_stream(
@@ -23,10 +23,11 @@ def event_counter_stream(
     output: str | None = None,
     files_per_batch: int | None = None,
     every: str | None = None,
+    remember: str | None = None,
 ) -> DataFrame:
     """Keep each user's up/down counter current. Copies count once and late presses always count."""
     events = user_events(UI_EVENTS.stream(spark, inputs, files_per_batch))
-    updates = counters(events.dropDuplicates(["event_id"]))
+    updates = counters(first_deliveries(events, "event_id", remember))
     target = Output(spark, output)
     keep_current(target, every, counters=Changes(updates, ["user_id"]))
     return target.read("counters")
@@ -53,6 +54,7 @@ def ui_visit_stream(
     idle_minutes: int = 30,
     files_per_batch: int | None = None,
     every: str | None = None,
+    remember: str | None = None,
 ) -> DataFrame:
     """Keep a table of visits: runs of a user's presses without a longer pause between them.
 
@@ -71,7 +73,7 @@ def ui_visit_stream(
             release.merge("visits", _visit_changes(pieces, idle), ["user_id", "first_ts"])
 
     target = Output(spark, output)
-    publish_batches(events.dropDuplicates(["event_id"]), target, write, every)
+    publish_batches(first_deliveries(events, "event_id", remember), target, write, every)
     return target.read("visits")
 
 

@@ -15,6 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from sparkledger.sources.tables import TableSpec
+from sparkledger.storage.outputs import Release
 
 START = datetime(2025, 4, 1)
 
@@ -32,6 +33,10 @@ _ARROW_TYPES = {
 }
 
 
+class Stopped(Exception):
+    """Stands in for the process being killed."""
+
+
 def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
@@ -80,6 +85,18 @@ def column_of(df: DataFrame, column: str = "value") -> list:
     return [row[0] for row in rows_of(df, column)]
 
 
+def text_of(release: Release, name: str) -> str:
+    """The files of a published text or JSON table, one after another in name order."""
+    files = sorted(Path(release.paths(name)[0]).glob("part-*"))
+    return "".join(file.read_bytes().decode() for file in files)
+
+
+def final_plan(df: DataFrame) -> str:
+    """The physical plan that adaptive execution ends up with when `df` is run."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Equal as multisets; floats need only be close."""
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
