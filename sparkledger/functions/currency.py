@@ -49,14 +49,12 @@ def typed_currency(text: Column) -> Column:
 
 def conversion(amount: Column, currency: Column, rates: Sequence[Rate] = RATES) -> Column:
     """A struct of `converted` and `unit`; null for a currency without a rate."""
-    choices = [
-        F.when(
-            currency == source.lower(),
-            F.struct(convert_to_whole(amount, factor).alias("converted"), F.lit(unit).alias("unit")),
-        )
-        for source, factor, unit in rates
-    ]
-    return F.coalesce(*choices)
+
+    def at_rate(rate: Rate) -> Column:
+        converted = convert_to_whole(amount, rate.factor)
+        return F.struct(converted.alias("converted"), F.lit(rate.unit).alias("unit"))
+
+    return F.coalesce(*[F.when(currency == rate.source.lower(), at_rate(rate)) for rate in rates])
 
 
 def conversion_text(result: Column) -> Column:

@@ -28,8 +28,8 @@ INVALID_SCORE = 10.0
 def transfer_anomaly_scores(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Score every transfer by how unusual its amount, hour and payee are for its sender.
 
-    Each part is a surprise in nats: 0 for the expected, growing as the odds shrink. `score` is their
-    sum and `main_reason` names the largest. A transfer is compared with its sender's other
+    Each part is a surprise in nats: 0 for the expected, growing as the odds shrink. `score` is
+    their sum and `main_reason` names the largest. A transfer is compared with its sender's other
     transfers only, so that it cannot make itself look normal.
     """
     transfers = TRANSFERS.read_once(spark, inputs, "requested_at", *TRANSFER_FIELDS).withColumns(

@@ -40,7 +40,9 @@ def fold_of(key: str, folds: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(folds))
 
 
-def cross_fit(rows: DataFrame, key: str, estimator: Estimator, folds: int, prior: float) -> CrossFit:
+def cross_fit(
+    rows: DataFrame, key: str, estimator: Estimator, folds: int, prior: float
+) -> CrossFit:
     """Score each fold of the labelled rows by a model of the other folds, and the rest by all.
 
     `rows` have `features` and a nullable `label`, and should be cached. Where there is nothing to

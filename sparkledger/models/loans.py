@@ -37,6 +37,9 @@ RISK_INPUTS = {
     "log_balance": "ln(balance)",
 }
 
+# The instalment for a predicted mark-up, which is bounded so that the result stays finite.
+_INSTALMENT = "loan / tenure * exp(least(greatest(prediction, -20), 20))"
+
 
 @dataclass(frozen=True)
 class _Recipe:
@@ -52,8 +55,8 @@ class _Recipe:
 
 def loans_with_customers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every loan with its customer's age, rate and balance: the input of the default model."""
-    customers = CUSTOMERS.read(spark, inputs).select("customer_id", "age", "interest_rate", "balance")
-    return lookup(LOANS.read(spark, inputs), customers, "customer_id")
+    traits = CUSTOMERS.read(spark, inputs).select("customer_id", "age", "interest_rate", "balance")
+    return lookup(LOANS.read(spark, inputs), traits, "customer_id")
 
 
 def loan_default_model(
@@ -97,7 +100,7 @@ def emi_estimate_model(
         Pipeline(stages=stages),
         LinearRegression(solver="normal", regParam=1e-4),
         prior=0.0,
-        result=_adding({"estimated_emi": "loan / tenure * exp(least(greatest(prediction, -20), 20))"}),
+        result=_adding({"estimated_emi": _INSTALMENT}),
         columns=["loan_id", "emi", "estimated_emi"],
         quality=_instalment_quality,
     )
@@ -134,7 +137,7 @@ def _terms_and_type(terms: dict[str, str]) -> list:
 
 
 def _default_quality(scores: DataFrame) -> DataFrame:
-    labelled = scores.select(F.col("defaulted").cast("double").alias("label"), "probability").dropna()
+    labelled = scores.withColumn("label", F.col("defaulted").cast("double")).dropna()
     area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(labelled)
     return labelled.agg(
         F.count("*").alias("n_labelled"),

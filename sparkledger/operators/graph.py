@@ -86,9 +86,9 @@ def page_rank(
 def temporal_reach(origins: DataFrame, edges: DataFrame, scratch: Scratch) -> DataFrame:
     """The other vertices at the end of a chain from an origin whose edges' `time` strictly rises.
 
-    Gives the earliest `reached_at` and the fewest `hops`, which may belong to different chains. Only
-    vertices whose arrival just improved are followed, and only over edges that can still improve
-    one, so the work shrinks with each hop until nothing does.
+    Gives the earliest `reached_at` and the fewest `hops`, which may belong to different chains.
+    Only vertices whose arrival just improved are followed, and only over edges that can still
+    improve one, so the work shrinks with each hop until nothing does.
     """
     known = origins.select("id").distinct().withColumn("is_origin", F.lit(True))
     edges = lookup(edges, known, "id", "dst", "left_anti")

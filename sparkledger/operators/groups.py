@@ -79,8 +79,9 @@ def trailing_totals(
     `sides` maps prefixes to key columns of one type, and gives `<prefix>_count` and
     `<prefix>_<value>`. `like` is a cheap stand-in for `rows`, as for `Timeline`.
 
-    A sliding frame would add up the whole period again for every row. Here each row enters a running
-    total at its time and leaves it `length` later, and reads it after all changes of its instant.
+    A sliding frame would add up the whole period again for every row. Here each row enters a
+    running total at its time, leaves it `length` later, and reads it after all changes of its
+    own instant.
     """
 
     def steps(table: DataFrame) -> DataFrame:

@@ -61,7 +61,7 @@ class Ledger:
         )
 
     def movements(self) -> DataFrame:
-        """Per account used: `moved` in all, and how many of its own transfers went through or not."""
+        """Per account used: `moved` in all, and how many of its transfers passed and failed."""
         debit, accepted = F.col("is_debit"), F.col("accepted")
         return (
             self.legs()

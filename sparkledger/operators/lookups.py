@@ -43,7 +43,7 @@ def mark_known(
 
 
 def first_per_key(table: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """Each key's first row. An aggregate and not a window, so a hot key shrinks before shuffling."""
+    """Each key's first row. As an aggregate, it shrinks a hot key before the shuffle."""
     first = F.min_by(F.struct(*table.drop(key).columns), F.struct(*order))
     return table.groupBy(key).agg(first.alias("_row")).select(key, "_row.*")
 

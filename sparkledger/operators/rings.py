@@ -16,7 +16,7 @@ _ROLES = ("first", "second", "third")
 
 
 def timed_triangles(edges: DataFrame, within: timedelta, scratch: Scratch) -> DataFrame:
-    """All A to B, B to C, C to A with strictly rising `time`, the last at most `within` after the first.
+    """All A to B, B to C, C to A whose `time` strictly rises, by at most `within` in all.
 
     Edges join two different vertices. They come back as the structs `first`, `second` and `third`.
 

@@ -48,9 +48,9 @@ def country_record_job(
     line = F.when(is_ok, render(DISPLAY_LINE, null="null"))
     with Output(spark, output).publish() as release:
         files = release.table("files", files.withColumn("line", line))
-        documents = files.where(is_ok).select("file_id", F.col("country_name").alias("name"), "code")
+        documents = files.where(is_ok).withColumnsRenamed(PROPERTIES)
         release.lines("lines", files, "line")
-        release.json("records", documents)
+        release.json("records", documents.select("file_id", "name", "code"))
         release.table("problem_files", files.where(~is_ok).select("file_id", "file_path", "status"))
     return files.drop("file_path")
 

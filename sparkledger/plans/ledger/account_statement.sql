@@ -1,6 +1,7 @@
 -- uses: settled_transfers
 WITH legs AS (
-    SELECT from_account_id AS account_id, transfer_id, 'debit' AS leg, requested_at, -amount AS delta
+    SELECT from_account_id AS account_id, transfer_id, 'debit' AS leg, requested_at,
+           -amount AS delta
     FROM settled_transfers WHERE terms = 'standard' AND accepted
     UNION ALL
     SELECT to_account_id, transfer_id, 'credit', requested_at, amount

@@ -13,7 +13,8 @@ WITH RECURSIVE requests AS (
     SELECT 0, terms, transfer_id, false, NULL::DECIMAL(38,8), true FROM requests
     UNION ALL
     SELECT attempt + 1, terms, transfer_id, coalesce(allowed AND held >= amount, false), held,
-           bool_or(coalesce(allowed AND held >= amount, false) <> accepted) OVER (PARTITION BY terms)
+           bool_or(coalesce(allowed AND held >= amount, false) <> accepted)
+               OVER (PARTITION BY terms)
     FROM (
         SELECT *, opening + coalesce(sum(if(accepted, sign * amount, 0)) OVER (
             PARTITION BY terms, if(sign < 0, from_account_id, to_account_id) ORDER BY turn, sign

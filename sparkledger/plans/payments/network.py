@@ -48,7 +48,7 @@ def account_rank(
 
 
 def funds_trace(spark: SparkSession, inputs: Inputs, at_least: Number = 1000) -> DataFrame:
-    """The accounts that money of defaulted borrowers could have reached, how soon and how directly."""
+    """The accounts that defaulted borrowers' money could have reached, and how quickly."""
     accounts = ACCOUNTS.read(spark, inputs)
     defaulters = LOANS.read(spark, inputs).where("defaulted").select("customer_id").distinct()
     origins = _account_ids(lookup(accounts, defaulters, "customer_id", how="inner"))

@@ -73,7 +73,8 @@ class TableSpec:
         """The table's files as they appear, oldest first."""
         # The file source refuses a path to a single file, but takes a glob matching file or folder.
         parent, slash, name = self.path(inputs).rstrip("/").rpartition("/")
-        return file_stream(spark, self.schema, files_per_batch).parquet(f"{parent}{slash}{{{name}}}")
+        glob = f"{parent}{slash}{{{name}}}"
+        return file_stream(spark, self.schema, files_per_batch).parquet(glob)
 
 
 def file_stream(spark: SparkSession, schema: str, files_per_batch: int | None) -> DataStreamReader:

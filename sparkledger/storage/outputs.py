@@ -183,7 +183,8 @@ class Draft(Release):
             self.table(name, self.read(name))
 
     def _files(self, name: str, df: DataFrame) -> TableFiles:
-        return self.manifest.tables.setdefault(name, TableFiles("parquet", df.schema.jsonValue(), []))
+        empty = TableFiles("parquet", df.schema.jsonValue(), parts=[])
+        return self.manifest.tables.setdefault(name, empty)
 
     def _replace(self, name: str, df: DataFrame, file_format: str) -> DataFrame:
         part = self._write(name, df, file_format)

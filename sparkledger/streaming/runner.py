@@ -40,8 +40,8 @@ def first_deliveries(stream: DataFrame, key: str, remember: str | None) -> DataF
     """
     if not remember:
         return stream.dropDuplicates([key])
-    stamped = stream.withColumn("_seen_at", F.current_timestamp()).withWatermark("_seen_at", remember)
-    return stamped.dropDuplicatesWithinWatermark([key]).drop("_seen_at")
+    stamped = stream.withColumn("_seen", F.current_timestamp()).withWatermark("_seen", remember)
+    return stamped.dropDuplicatesWithinWatermark([key]).drop("_seen")
 
 
 def keep_current(output: Output, every: str | None, **tables: Changes) -> None:

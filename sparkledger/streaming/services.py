@@ -46,7 +46,10 @@ def request_window_stream(
     hourly = (
         first_deliveries(requests.where(~too_late), "request_id", remember)
         .groupBy(F.window("ts", "1 hour")["start"].alias("window_start"), "endpoint")
-        .agg(F.count("*").alias("n_requests"), F.count_if("without_header").alias("n_without_header"))
+        .agg(
+            F.count("*").alias("n_requests"),
+            F.count_if("without_header").alias("n_without_header"),
+        )
     )
     late = first_deliveries(requests.where(too_late), "request_id", remember)
     target = Output(spark, output)

@@ -39,10 +39,10 @@ def transfer_intake_stream(
     def write(batch: DataFrame, release: Draft) -> None:
         known = mark_known(batch, accounts, "account_id", "has_source", by="from_account_id")
         known = mark_known(known, accounts, "account_id", "has_destination", by="to_account_id")
-        booking_date = day_of("requested_at").alias("booking_date")
+        added = verdict.alias("verdict"), day_of("requested_at").alias("booking_date")
         is_sound = F.col("verdict") == "ok"
         with Scratch(spark) as scratch:
-            judged = scratch.keep(known.select(*batch.columns, verdict.alias("verdict"), booking_date))
+            judged = scratch.keep(known.select(*batch.columns, *added))
             release.append_partitioned("transfers", judged.where(is_sound), "booking_date")
             release.append("quarantine", judged.where(~is_sound))
 
@@ -65,7 +65,7 @@ def transfer_settlement_stream(
     """Settle transfers in order of arrival, publishing balances and outcomes after each batch.
 
     Each batch starts from the balances that the one before published. Decisions are final, so files
-    are expected in `received_at` order; a transfer in a file that comes out of turn is settled then.
+    are expected in `received_at` order. One that comes out of turn is settled when it comes.
     """
     target = Output(spark, output)
     opening = ACCOUNTS.read(spark, inputs).select(
@@ -77,7 +77,8 @@ def transfer_settlement_stream(
         with Scratch(spark) as scratch:
             transfers = scratch.keep(batch)
             named = F.explode(F.array("from_account_id", "to_account_id")).alias("account_id")
-            touched = filter_by_keys(release.read("balances"), transfers.select(named), "account_id")
+            balances = release.read("balances")
+            touched = filter_by_keys(balances, transfers.select(named), "account_id")
             before = scratch.keep(touched.withColumnsRenamed({c: f"{c}_before" for c in _COUNTS}))
 
             settled = ledger.settle(before, transfers, scratch, ARRIVAL_ORDER)

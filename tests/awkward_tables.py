@@ -33,7 +33,7 @@ MONEY = [
 AMOUNTS = [None, 0, -300, "0.00000001", "12.25", 40, 40, 1000, 1000, 2500, 5000, 9000, 10**12]
 CODES = ["IND", "ind", "DEU", "JPN", "NUL"]
 NUMBERS = [None, "", "007", "7", " 7", "a/b", "Ab", "ab", "0123", "0124", "0125"]
-PASSWORDS = {"ann": "pw-1", "Ann": "with:colon", "bob": "", "zoë": "pässword", "": "anon", "locked": "x"}
+PASSWORDS = {"ann": "pw-1", "Ann": "a:colon", "bob": "", "zoë": "päss", "": "anon", "locked": "x"}
 
 XML_ODDITIES = [
     None, "", "timed out", '{"error": "busy"}', "<beans/>", "<error>busy</error>", "<beans>",
@@ -161,7 +161,8 @@ class _Maker(Random):
 
     def press(self) -> tuple:
         kinds = ["increment", "increment", "decrement", "login", "logout", "convert", "Login", None]
-        amounts = [None, "", "40", "-40", "-39.9", "0.00625", "1e3", " 4", "4\n", "٤", "9" * 15, "9" * 16]
+        amounts = [None, "", "40", "-40", "-39.9", "0.00625", "1e3", " 4", "4\n", "٤"]
+        amounts += ["9" * 15, "9" * 16]
         currencies = [None, "", "rupees", "\tRUPEES\xa0", "Euro", "euro\n", "euros"]
         return self.skewed(5, 12), *map(self.choice, (kinds, amounts, currencies))
 
@@ -192,7 +193,7 @@ class _Maker(Random):
         }
 
         def record() -> dict:
-            return {name: self.choice(values) for name, values in choices.items() if self.random() < 0.9}
+            return {name: self.choice(choices[name]) for name in choices if self.random() < 0.9}
 
         style = {"indent": self.choice([None, 2]), "ensure_ascii": self.random() < 0.5}
         return json.dumps(self.some(record, 8), **style)
@@ -207,7 +208,8 @@ class _Maker(Random):
             return f"<bean{attributes}>{''.join(self.some(entry, 4))}{inside}<!-- <bean> --></bean>"
 
         def named_bean() -> str:
-            entries = f"<constructor-arg><list>{''.join(self.some(bean, 9))}</list></constructor-arg>"
+            listed = "".join(self.some(bean, 9))
+            entries = f"<constructor-arg><list>{listed}</list></constructor-arg>"
             name = self.choice(["country", "countryList", "countryList", "Country"])
             return bean(f' id="{name}"', self.choice([entries, entries, entries * 2, ""]))
 
@@ -218,7 +220,8 @@ class _Maker(Random):
 
     def csv_file(self) -> str:
         def line() -> str:
-            key = self.choice([*[self.randrange(60)] * 9, "007", '"8"', "", "-1", "9" * 18, "9" * 19])
+            odd_keys = ["007", '"8"', "", "-1", "9" * 18, "9" * 19]
+            key = self.choice([self.randrange(60)] * 9 + odd_keys)
             names = ["Asha", " Asha ", "", '""', '"Rao, ""A"""', '"open', 'mis"placed', "é" * 26]
             balances = ["", "1", "1", "-0.5", '"2.25"', "1.", "1e3", "0.123456789"]
             rest = self.choice([[], [], ["Y"], ["N"], [""], ["Yes"], ["N", "extra"]])

@@ -93,7 +93,8 @@ def test_lists(spark, inputs, output):
 @pytest.mark.parametrize("job", [files.country_lookup_job, files.country_answers])
 def test_lookups(spark, inputs, job):
     entries, expected = [entry[2:] for entry in list_entries(inputs) if entry[2] is not None], []
-    for key, path in run_sql("SELECT DISTINCT request_id, request_path FROM api_requests", inputs)[1]:
+    query = "SELECT DISTINCT request_id, request_path FROM api_requests"
+    for key, path in run_sql(query, inputs)[1]:
         if asked := re.fullmatch("/countries/([^/]+)", path):
             answers = [entry for entry in entries if entry[0].lower() == asked[1].lower()]
             expected.append((key, asked[1], bool(answers), *(answers or [(None, None)])[0]))
@@ -102,7 +103,7 @@ def test_lookups(spark, inputs, job):
 
 def test_mismatches(spark, inputs):
     table = run_sql("SELECT lower(code), country_name FROM countries", inputs)[1]
-    entries = [(code.lower(), name) for _, _, code, name in list_entries(inputs) if code is not None]
+    entries = [(code.lower(), name) for *_, code, name in list_entries(inputs) if code is not None]
     listed, known = Counter(code for code, _ in entries), {code for code, _ in table}
     unmatched = Counter(code for code, name in entries if name is None or (code, name) not in table)
 

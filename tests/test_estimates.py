@@ -20,7 +20,8 @@ def inputs(request, awkward) -> str:
 
 
 def test_active_clients(spark, inputs):
-    query = "SELECT ts::DATE, count(DISTINCT request_id), list(client_ip) FROM api_requests GROUP BY 1"
+    query = """SELECT ts::DATE, count(DISTINCT request_id), list(client_ip)
+               FROM api_requests GROUP BY 1"""
     days = sorted(run_sql(query, inputs)[1])
     clients = {day: set(addresses) - {None} for day, _, addresses in days}
 

@@ -29,8 +29,8 @@ def test_numbers_print_plainly(values):
 
 
 def test_templates_print_nulls_as_asked(values):
-    missing = F.lit(None)
-    assert values(render("{{{a}}}", a=missing), render("{a}!", "null", a=missing)) == ["{}", "null!"]
+    null = F.lit(None)
+    assert values(render("{{{a}}}", a=null), render("{a}!", "null", a=null)) == ["{}", "null!"]
 
 
 def test_products_are_rounded_once_and_away_from_zero(values):

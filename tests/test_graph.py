@@ -27,8 +27,8 @@ def test_components_of_a_long_chain_a_star_and_a_loner(spark, scratch, last_edge
     edges = [*pairwise(chain), *[(leaf, 250) for leaf in range(200, 300)]]
     table = spark.createDataFrame(edges, "src bigint, dst bigint")
 
-    groups = {}
-    for vertex, label in rows_of(connected_components(spark.range(301), table, scratch, last_edges)):
+    components, groups = connected_components(spark.range(301), table, scratch, last_edges), {}
+    for vertex, label in rows_of(components):
         groups.setdefault(label, []).append(vertex)
     assert sorted(groups.values()) == [list(range(200)), list(range(200, 300)), [300]]
 

@@ -123,7 +123,8 @@ def bank(tmp_path) -> str:
 
 def test_a_named_transfer_moves_money_and_logs_once(spark, bank, output):
     transfer_funds_job(spark, bank, output, run_id="rent")
-    again = transfer_funds_job(spark, Output(spark, output).latest().as_inputs(), output, run_id="rent")
+    own_output = Output(spark, output).latest().as_inputs()
+    again = transfer_funds_job(spark, own_output, output, run_id="rent")
     assert rows_of(again, "account_id", "balance") == [(1, 10000), (2, 17000), (3, 8000)]
     logged = column_of(Output(spark, output).read("log"))
     assert logged == ["Transferred ₹5000 from Account ID 1 to Account ID 2"]
@@ -135,8 +136,11 @@ def test_replay_publishes_outcomes_and_balances_together(spark, bank, output, st
         transfer_replay(spark, bank, output)
     assert not Output(spark, output).latest().manifest.tables
 
-    outcomes = rows_of(transfer_replay(spark, bank, output).drop("message"))
-    assert outcomes == [(0, "insufficient", 8000), (1, "transferred", 15000), (2, "transferred", 9000)]
+    assert rows_of(transfer_replay(spark, bank, output).drop("message")) == [
+        (0, "insufficient", 8000),
+        (1, "transferred", 15000),
+        (2, "transferred", 9000),
+    ]
     accounts = Output(spark, output).read(ACCOUNTS.name)
     assert rows_of(accounts, "account_id", "balance") == [(1, 14000), (2, 21000), (3, 0)]
 

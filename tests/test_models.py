@@ -101,8 +101,9 @@ def test_segments(spark, inputs, output):
     assert (distances.argmin(axis=1) == labels).mean() >= 0.97
     assert ((points - centres[labels]) ** 2).sum() <= 0.35 * (points**2).sum()
 
-    again = saved_model(spark, output).transform(CUSTOMERS.read(spark, inputs).dropna(subset=TRAITS))
-    assert all(segments[key] == segment for key, segment in rows_of(again, "customer_id", "segment"))
+    newcomers = CUSTOMERS.read(spark, inputs).dropna(subset=TRAITS)
+    again = saved_model(spark, output).transform(newcomers)
+    assert set(rows_of(again, "customer_id", "segment")) <= segments.items()
 
 
 def test_the_forecast_beats_the_average(spark, inputs):

@@ -50,7 +50,8 @@ def test_the_slower_of_two_writers_fails(spark, output):
 def test_merges_read_the_same_before_and_after_the_table_is_rewritten(spark, output, monkeypatch):
     monkeypatch.setattr(outputs, "MAX_PENDING_MERGES", 3)
     target, expected, pending = Output(spark, output), {}, []
-    for step in [{1: "a", 2: "a", 9: None}, {2: None, 3: "b"}, {2: "c", 3: "c"}, {1: None}, {4: "d"}]:
+    steps = [{1: "a", 2: "a", 9: None}, {2: None, 3: "b"}, {2: "c", 3: "c"}, {1: None}, {4: "d"}]
+    for step in steps:
         changes = spark.createDataFrame(list(step.items()), "key int, value string")
         with target.publish() as release:
             release.merge("t", changes.withColumn(DELETED, F.isnull("value")), ["key"])

@@ -83,7 +83,8 @@ def test_each_file_is_parsed_once(spark, awkward, view):
 def test_a_hot_key_is_split_even_against_a_grouped_table(spark, look_up):
     number = F.col("id")
     requests = spark.range(60_000, numPartitions=8).select(
-        F.xxhash64(number).alias("request"), F.when(number % 3 == 0, 0).otherwise(number).alias("key")
+        F.xxhash64(number).alias("request"),
+        F.when(number % 3 == 0, 0).otherwise(number).alias("key"),
     )
     table = spark.range(2000).select((number % 1000).alias("key"), number.alias("value"))
     assert "skew=true" in final_plan(look_up(requests, table))

@@ -137,13 +137,14 @@ def test_a_customer_with_too_many_loans_gets_further_documents(spark, tmp_path,
 def test_loans_without_a_schedule_are_listed(spark, awkward, output):
     instalment_calendar(spark, awkward, output)
     takes_part = "due_date IS NOT NULL AND emi > 0 AND tenure BETWEEN 1 AND 600"
-    listed = Output(spark, output).read("unscheduled").select("loan_id")
-    assert_matches_sql(listed, f"SELECT loan_id FROM loans WHERE ({takes_part}) IS NOT TRUE", awkward)
+    sql = f"SELECT loan_id FROM loans WHERE ({takes_part}) IS NOT TRUE"
+    assert_matches_sql(Output(spark, output).read("unscheduled").select("loan_id"), sql, awkward)
 
 
 def test_one_page_under_any_order(spark, awkward):
     sort_by = ["account_type:desc", "balance"]
     page = sorted_account_pages(spark, awkward, sort_by=sort_by, page_size=7, page=2)
     sql = """SELECT account_id FROM bank_accounts
-             ORDER BY account_type DESC NULLS LAST, balance NULLS LAST, account_id LIMIT 7 OFFSET 14"""
+             ORDER BY account_type DESC NULLS LAST, balance NULLS LAST, account_id
+             LIMIT 7 OFFSET 14"""
     assert_matches_sql(page.select("account_id"), sql, awkward)

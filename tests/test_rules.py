@@ -103,7 +103,8 @@ def test_bonus_goes_to_exactly_one_department_once_per_run_id(spark, tmp_path, o
 
 
 def test_reminders_include_overdue_loans_and_a_rerun_replaces_them(spark, tmp_path, output):
-    dates = [datetime(2024, 12, 6), datetime(2025, 7, 31, 12), datetime(2025, 7, 31, 12, 0, 1), None]
+    limit = datetime(2025, 7, 31, 12)
+    dates = [datetime(2024, 12, 6), limit, limit.replace(second=1), None]
     rows = [{"loan_id": n, "customer_name": "Asha", "due_date": d} for n, d in enumerate(dates)]
     inputs = write_table(tmp_path, LOANS, rows)
     for _ in range(2):

@@ -68,14 +68,15 @@ def test_batches_and_stops_do_not_change_the_result(
     assert Output(spark, output).latest().manifest.last_batch == 2
     if job.__name__ in SIDE_TABLES:
         name, condition = SIDE_TABLES[job.__name__]
-        keys = Output(spark, output).read(name).select(spec.key)
-        assert_matches_sql(keys, f"SELECT DISTINCT {spec.key} FROM {table} WHERE {condition}", inputs)
+        sql = f"SELECT DISTINCT {spec.key} FROM {table} WHERE {condition}"
+        assert_matches_sql(Output(spark, output).read(name).select(spec.key), sql, inputs)
 
 
 def test_late_events_extend_and_join_stored_visits(spark, tmp_path, output):
     def visits_after(part: int, *minutes: int) -> list[tuple]:
         presses = [(m, at(minutes=m), at(days=1), 1, "press") for m in minutes]
-        visits = webapp.ui_visit_stream(spark, write_table(tmp_path, UI_EVENTS, presses, part), output)
+        inputs = write_table(tmp_path, UI_EVENTS, presses, part)
+        visits = webapp.ui_visit_stream(spark, inputs, output)
         return rows_of(visits, "first_ts", "last_ts", "n_events")
 
     assert len(visits_after(0, 10, 70, 101)) == 3
