@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from decimal import Decimal, InvalidOperation
@@ -63,6 +64,8 @@ _OPTIONS |= {kind | None: option for kind, option in _OPTIONS.items()}
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and print where its tables were published."""
     options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     job, output = options.pop("job"), options.pop("output")
     spark = SparkSession.getActiveSession() or build_session(job.__name__)
     inputs = _inputs(spark, options.pop("input"), options.pop("after"), options.pop("tables"))

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkledger.operators.lookups import last_per_key, lookup, mark_known
+from sparkledger.operators.lookups import last_per_key, lookup, mark_known, never_broadcast
 from sparkledger.operators.rules import update_where
 
 # A probe may leave any subset of its fields open, so this allows up to 1,024 shapes of probe.
@@ -91,4 +91,5 @@ def count_examples(
         .groupBy("_probe")
         .agg(F.count("*").alias("n_matches"), F.min(key).alias("first_key"))
     )
-    return lookup(probes, totals, "_probe", F.struct(*fields)).fillna({"n_matches": 0})
+    answered = lookup(probes, never_broadcast(totals), "_probe", by=F.struct(*fields))
+    return answered.fillna({"n_matches": 0})

@@ -34,6 +34,11 @@ def lookup(
     return requests.join(keyed, wanted.eqNullSafe(F.col(_KEY)), how).drop(_KEY)
 
 
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Mark a join side that was exploded. Spark would judge it by its size before the explosion."""
+    return table.hint("merge")
+
+
 def mark_known(
     requests: DataFrame, keys: DataFrame, key: str, flag: str, by: Column | str | None = None
 ) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkledger.operators.lookups import never_broadcast
 from sparkledger.session import shuffle_partitions
 
 TILE_ROWS = 256
@@ -26,7 +27,7 @@ def expand(rows: DataFrame, group: Column, members: DataFrame) -> DataFrame:
     tiles = F.explode(F.sequence(F.lit(0), _tiles(group["size"]) - 1))
     sent = rows.select("*", group["key"].alias("key"), tiles.alias("tile"))
     spread = sent.repartition(shuffle_partitions(rows.sparkSession), "key", "tile")
-    return spread.join(members, ["key", "tile"]).drop("key", "tile")
+    return never_broadcast(spread).join(members, ["key", "tile"]).drop("key", "tile")
 
 
 def _tiles(size: Column) -> Column:

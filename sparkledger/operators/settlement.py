@@ -21,6 +21,7 @@ from __future__ import annotations
 
 import decimal
 import itertools
+import logging
 import math
 from collections.abc import Iterator, Sequence
 
@@ -33,6 +34,9 @@ from sparkledger.functions.money import MONEY, SUBTOTAL
 from sparkledger.operators.timeline import Timeline, total
 from sparkledger.storage.scratch import Pile, Scratch
 
+logger = logging.getLogger(__name__)
+
+# About how many open requests one task walks through.
 BLOCK_ROWS = 250_000
 
 
@@ -57,6 +61,7 @@ def decide(
 
     groupings = itertools.cycle(["account", "time"])
     while still_open:
+        logger.info("%d transfers are still undecided", still_open)
         unpaid = book.where(is_open | ~F.col("accepted"))
         blocks = math.ceil(still_open / block_rows)
         if blocks > 1:

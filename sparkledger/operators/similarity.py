@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkledger.operators.lookups import lookup
+from sparkledger.operators.lookups import lookup, never_broadcast
 from sparkledger.operators.pairing import expand, tiled
 from sparkledger.storage.scratch import Scratch
 
@@ -61,7 +61,7 @@ def _one_edit_apart(spellings: DataFrame, text: str, same: Sequence[str]) -> Dat
     inserted = cuts(0, "other").withColumn("same_length", F.lit(False))
     pairs = (
         cuts(1, "one")
-        .join(replaced.unionByName(inserted), "parts")
+        .join(never_broadcast(replaced.unionByName(inserted)), "parts")
         .where(~F.col("same_length") | (F.col("one") < F.col("other")))
         .select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other"))
         .distinct()

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from sparkledger.functions.clock import DEFAULT_RUN_TIME
 from sparkledger.functions.money import as_total, or_zero
-from sparkledger.operators.rules import apply_rule, change_log
+from sparkledger.functions.text import render
+from sparkledger.operators.rules import Rule, apply_rule, change_log
 from sparkledger.plans.ledger.transfers import settled_ledger
 from sparkledger.plans.loans.reminders import due_reminders
 from sparkledger.plans.rules import policies
@@ -47,6 +48,7 @@ def month_end_close(
             promoted = apply_rule(standing, promotion)
             release.table(CUSTOMERS.name, apply_rule(promoted, discount))
             changes = [
+                _settlement_log(settled),
                 change_log(settled, interest, ACCOUNTS.key),
                 change_log(standing, promotion, CUSTOMERS.key),
                 change_log(promoted, discount, CUSTOMERS.key),
@@ -59,6 +61,18 @@ def month_end_close(
     )
 
 
+def _settlement_log(settled: DataFrame) -> DataFrame:
+    """What the transfers did to each balance overall, in the form of a rule's change log."""
+    before = settled.withColumns({"closing": F.col("balance"), "balance": F.col("opening_balance")})
+    settlement = Rule(
+        "settlement",
+        F.col("closing") != F.col("balance"),
+        {"balance": F.col("closing")},
+        render("Transfers settled for Account ID: {account_id}"),
+    )
+    return change_log(before, settlement, ACCOUNTS.key)
+
+
 def _standing(customers: DataFrame, accounts: DataFrame, reminders: DataFrame) -> DataFrame:
     """The customers with their `total_balance` and `n_reminders`."""
     balances = accounts.groupBy("customer_id").agg(F.sum("balance").alias("total_balance"))

@@ -55,11 +55,14 @@ def monthly_interest_job(
     month: str = f"{DEFAULT_RUN_TIME:%Y-%m}",
     rate: Number = policies.MONTHLY_RATE,
 ) -> DataFrame:
-    """Credit a month's interest to the savings accounts, at most once per month and output."""
-    rule = policies.interest_rule(rate)
-    savings = ACCOUNTS.read(spark, inputs).where(rule.applies)
-    accounts = run_rule(savings, ACCOUNTS, rule, output, run_id=month_name(month))
-    return accounts.select("account_id", "account_holder", "balance", "message")
+    """Credit a month's interest to the savings accounts, at most once per month and output.
+
+    Accounts of other types are not loaded or logged, but stay in the published table as they are.
+    """
+    rule, accounts = policies.interest_rule(rate), ACCOUNTS.read(spark, inputs)
+    savings, others = accounts.where(rule.applies), accounts.where(~rule.applies.eqNullSafe(True))
+    updated = run_rule(savings, ACCOUNTS, rule, output, month_name(month), untouched=others)
+    return updated.where(rule.applies).select("account_id", "account_holder", "balance", "message")
 
 
 def department_bonus_job(
@@ -81,15 +84,25 @@ def rule_change_log(spark: SparkSession, inputs: Inputs, output: str | None = No
 
 
 def run_rule(
-    rows: DataFrame, spec: TableSpec, rule: Rule, output: str | None, run_id: str | None = None
+    rows: DataFrame,
+    spec: TableSpec,
+    rule: Rule,
+    output: str | None,
+    run_id: str | None = None,
+    untouched: DataFrame | None = None,
 ) -> DataFrame:
-    """Publish `rejected`, `log`, and the table under its own name with a `message` column."""
+    """Publish `rejected`, `log`, and the table under its own name with a `message` column.
+
+    `untouched` rows join the published table without passing through the load or the rule.
+    """
 
     def write(release: Draft) -> None:
         loaded = load(rows, spec)
+        updated = apply_rule(loaded.accepted, rule, log_as="message")
+        if untouched is not None:
+            updated = updated.unionByName(untouched, allowMissingColumns=True)
         release.table("rejected", loaded.rejected)
-        updated = release.table(spec.name, apply_rule(loaded.accepted, rule, log_as="message"))
-        release.lines("log", updated, "message")
+        release.lines("log", release.table(spec.name, updated), "message")
 
     run = run_id and f"{rule.name}/{run_id}"
     return Output(rows.sparkSession, output).publish_once(run, write).read(spec.name)

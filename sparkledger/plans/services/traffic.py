@@ -61,7 +61,8 @@ def approx_hot_paths(spark: SparkSession, inputs: Inputs, share: float = 0.002)
         )
     )
     merged = F.call_function("approx_top_k_combine", F.col("top"), tracked)
-    overall = sketches.agg(
+    # Under a constant key, tasks without a sketch emit nothing; an empty merge would fail.
+    overall = sketches.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_estimate", merged, listed).alias("top"),
         F.sum("requests").alias("requests"),
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "maxStringLen": str(2**31 - 1),
     "columnNameOfCorruptRecord": "corrupt",
 }
 _WHOLE_TYPES = ("int", "bigint")

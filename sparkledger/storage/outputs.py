@@ -15,6 +15,7 @@ Each output folder takes one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -29,6 +30,8 @@ from sparkledger.storage.folders import Folder, OwnFolder
 from sparkledger.storage.formats import read_files, single_line, write_files
 from sparkledger.storage.scratch import Scratch
 
+logger = logging.getLogger(__name__)
+
 # Marks the rows of a merge that remove their key.
 DELETED = "_deleted"
 
@@ -223,10 +226,12 @@ class Output:
             draft.folder.remove()
             raise
         self._manifests.create_text(_manifest_name(manifest.number), json.dumps(asdict(manifest)))
+        logger.info("published release %d of %s", manifest.number, self.path)
 
     def publish_once(self, run_id: str | None, write: Callable[[Draft], object]) -> Release:
         """Publish what `write` writes, unless the named run already has. Returns its release."""
         if number := self.latest().manifest.runs.get(run_id):
+            logger.info("%s is already in release %d of %s", run_id, number, self.path)
             return self._release(_manifest_name(number))
         with self.publish() as draft:
             write(draft)

@@ -65,7 +65,8 @@ def transfer_settlement_stream(
     """Settle transfers in order of arrival, publishing balances and outcomes after each batch.
 
     Each batch starts from the balances that the one before published. Decisions are final, so files
-    are expected in `received_at` order. One that comes out of turn is settled when it comes.
+    are expected in `received_at` order. A transfer that comes after a later one was settled is
+    settled then, and its outcome is marked `out_of_turn`.
     """
     target = Output(spark, output)
     opening = ACCOUNTS.read(spark, inputs).select(
@@ -85,8 +86,18 @@ def transfer_settlement_stream(
             counts = [(F.col(c) + F.col(f"{c}_before")).alias(c) for c in _COUNTS]
             after = settled.closing_accounts().select("account_id", "balance", *counts)
             release.merge("balances", after, ["account_id"])
-            release.append("outcomes", settled.outcomes.drop("payee"))
+            _append_outcomes(release, settled.outcomes.drop("payee"))
 
     delivered = TRANSFERS.stream(spark, inputs, files_per_batch)
     publish_batches(first_deliveries(delivered, "transfer_id", remember), target, write, every)
     return target.read("balances")
+
+
+def _append_outcomes(release: Draft, outcomes: DataFrame) -> None:
+    """Add the outcomes, and move `position`, the place in the order of arrival reached so far."""
+    place = F.struct(*ARRIVAL_ORDER)
+    reached = release.read("position").scalar() if release.has("position") else F.lit(None)
+    out_of_turn = F.coalesce(place < reached, F.lit(False))
+    release.append("outcomes", outcomes.withColumn("out_of_turn", out_of_turn))
+    last = outcomes.agg(F.max(place).alias("place"))
+    release.table("position", last.select(F.greatest("place", reached).alias("place")))

@@ -54,6 +54,10 @@ def test_hot_paths_among_more_rare_ones_than_the_sketch_holds(spark, tmp_path):
     check_hot_paths(spark, write_table(tmp_path, REQUESTS, rows + rows[-1:] * 500))
 
 
+def test_an_empty_log_has_no_hot_paths(spark, tmp_path):
+    check_hot_paths(spark, write_table(tmp_path, REQUESTS, []))
+
+
 def test_amount_quantiles(spark, inputs):
     query = """
         SELECT date_trunc('month', requested_at)::DATE, account_type, list(amount)

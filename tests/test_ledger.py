@@ -171,5 +171,10 @@ def test_a_close_resumes_without_applying_any_rule_twice(spark, bank, output, st
     assert release.manifest.number == 1
     assert column_of(release.read(ACCOUNTS.name), "balance") == [0, 14140, 21210]
     assert column_of(release.read("reminders"), "loan_id") == [1]
-    rules = column_of(release.read("change_log"), "rule_name")
-    assert rules == ["monthly_interest"] * 3 + ["senior_discount", "vip_promotion"]
+    changes = release.read("change_log").where("row_id = 1")
+    assert rows_of(changes, "rule_name", "old_value", "new_value") == [
+        ("monthly_interest", "14000", "14140"),
+        ("senior_discount", "9", "8"),
+        ("settlement", "15000", "14000"),
+        ("vip_promotion", "N", "Y"),
+    ]

@@ -91,6 +91,7 @@ def test_interest_is_credited_once_per_month(spark, tmp_path, output):
     assert credit("2025-08", own_output()) == [Decimal("-102.01"), 10201]
     assert credit("2025-07", own_output()) == [-101, 10100]
     assert Output(spark, output).latest().manifest.number == 2
+    assert column_of(ACCOUNTS.read(spark, own_output()), "balance")[1:] == [5, 10201]
 
 
 def test_bonus_goes_to_exactly_one_department_once_per_run_id(spark, tmp_path, output):

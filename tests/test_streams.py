@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from sparkledger.plain_sql import plain_sql
-from sparkledger.sources.catalog import UI_EVENTS
+from sparkledger.sources.catalog import ACCOUNTS, TRANSFERS, UI_EVENTS
 from sparkledger.storage.outputs import Output
 from sparkledger.streaming import records, services, transfers, webapp
 from tests.awkward_tables import awkward_rows, spec_of
@@ -72,6 +72,16 @@ def test_batches_and_stops_do_not_change_the_result(
         assert_matches_sql(Output(spark, output).read(name).select(spec.key), sql, inputs)
 
 
+def test_a_transfer_that_comes_out_of_turn_is_settled_and_marked(spark, tmp_path, output):
+    write_table(tmp_path, ACCOUNTS, [{"account_id": 1, "balance": 10}])
+    for part, minute in enumerate([5, 1]):
+        write_table(tmp_path, TRANSFERS, [(part, at(), at(minutes=minute), 1, None, 6)], part)
+    balances = transfers.transfer_settlement_stream(spark, str(tmp_path), output, files_per_batch=1)
+    assert rows_of(balances) == [(1, 4, 1, 1)]
+    outcomes = Output(spark, output).read("outcomes")
+    assert rows_of(outcomes, "transfer_id", "out_of_turn") == [(0, False), (1, True)]
+
+
 def test_late_events_extend_and_join_stored_visits(spark, tmp_path, output):
     def visits_after(part: int, *minutes: int) -> list[tuple]:
         presses = [(m, at(minutes=m), at(days=1), 1, "press") for m in minutes]
