@@ -17,7 +17,7 @@ from sparkledger.functions.money import MONEY, Number, exact, or_zero
 from sparkledger.functions.text import plain_number, render
 from sparkledger.operators.lookups import lookup
 from sparkledger.operators.settlement import BLOCK_ROWS, decide
-from sparkledger.operators.timeline import Timeline, latest, total
+from sparkledger.operators.timeline import Timeline, highest, total
 from sparkledger.storage.scratch import Scratch
 
 TRANSFERRED = "transferred"
@@ -99,10 +99,14 @@ def settle(
     strict: bool = False,
     block_rows: int = BLOCK_ROWS,
 ) -> Ledger:
-    """Settle distinct transfers in a unique order, each decision seeing all earlier ones."""
-    requests = transfers.select(*order, *TRANSFER_FIELDS)
-    known = accounts.select("account_id", F.struct("balance").alias("account"))
-    resolved = requests
+    """Settle transfers in a unique order, each decision seeing all earlier ones. Copies count once.
+
+    An account that could pay everything ever asked of it needs no order at all: its transfers are
+    accepted outright. Only those of accounts at risk are left to `decide`.
+    """
+    delivered = transfers.select(*order, *TRANSFER_FIELDS)
+    known = scratch.keep(_accounts_with_risk(accounts, delivered))
+    resolved = delivered.distinct()
     for side, reference in (("source", "from_account_id"), ("destination", "to_account_id")):
         resolved = lookup(resolved, known, "account_id", reference)
         resolved = resolved.withColumnRenamed("account", side)
@@ -110,10 +114,11 @@ def settle(
     source, destination = F.col("source"), F.col("destination")
     refusal = _refusal(source, destination, strict)
     screened = resolved.select(
-        *requests.columns,
+        *delivered.columns,
         F.coalesce(refusal, _status_if_paid(destination)).alias("status"),
         F.when(destination["balance"].isNotNull(), F.col("to_account_id")).alias("payee"),
-        F.when(refusal.isNotNull(), False).alias("accepted"),
+        destination["at_risk"].alias("payee_at_risk"),
+        F.when(refusal.isNotNull(), False).when(~source["at_risk"], True).alias("accepted"),
         source["balance"].alias("opening"),
         refusal.isNull().alias("eligible"),
     )
@@ -173,13 +178,26 @@ def running_balances(
     booked = Timeline(like, ["account_id"], order).running(
         legs.unionByName(openings, allowMissingColumns=True),
         line_no=total(F.col("delta").isNotNull().cast("int")),
-        start=latest(F.col("opening")),
+        start=highest(F.col("opening")),
         moved=total(F.col("delta")),
     )
     balance = F.col("start") + F.col("moved")
     return booked.select(*legs.columns, "line_no", balance.alias("balance_after"))
 
 
+def _accounts_with_risk(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
+    """Each `account` as its balance and whether that is less than the most it could lose.
+
+    A negative amount takes from the destination. Copies only make the answer more cautious.
+    """
+    source, destination, amount = map(F.col, TRANSFER_FIELDS)
+    loser = F.when(amount < 0, destination).otherwise(source).alias("account_id")
+    exposures = transfers.groupBy(loser).agg(F.sum(F.abs(amount)).alias("exposure"))
+    at_risk = (F.col("balance") < or_zero("exposure")).alias("at_risk")
+    exposed = accounts.join(exposures, "account_id", "left")
+    return exposed.select("account_id", F.struct("balance", at_risk).alias("account"))
+
+
 def _refusal(source: Column, destination: Column, strict: bool) -> Column:
     """Why a transfer fails whatever its source holds by then; null if it may go through."""
     amount = F.col("amount")

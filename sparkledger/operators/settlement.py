@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkledger.errors import UnsettledError
-from sparkledger.functions.money import MONEY, SUBTOTAL
+from sparkledger.functions.money import SUBTOTAL
 from sparkledger.operators.timeline import Timeline, total
 from sparkledger.storage.scratch import Pile, Scratch
 
@@ -46,17 +46,17 @@ def decide(
     """Fill in `accepted` for every request, taking them in a unique `order`.
 
     A request has `from_account_id`, `amount`, `opening` (its source's balance before all requests),
-    `payee` (the account that would gain the amount, if any) and `accepted`, which is false for
-    those refused whatever the balance and null for the rest.
+    `payee` (the account that would gain the amount, if any) and `payee_at_risk` (whether that could
+    matter to a decision). `accepted` is already set where the order plays no part, and else null.
     """
-    columns = requests.drop("opening").columns
+    columns = requests.drop("opening", "payee_at_risk").columns
     is_open = F.col("accepted").isNull()
     decided = Pile(scratch)
     decided.add(requests.where(~is_open).select(*columns))
 
-    candidates = requests.where(is_open)
-    timeline = _timeline(candidates, order)
-    book, still_open = scratch.keep_measured(_screen(candidates, timeline), F.count_if(is_open))
+    relevant = requests.where(is_open | (F.col("accepted") & F.col("payee_at_risk")))
+    timeline = _timeline(relevant, order)
+    book, still_open = scratch.keep_measured(_screen(relevant, timeline), F.count_if(is_open))
     decided.add(book.where(~is_open).select(*columns))
 
     groupings = itertools.cycle(["account", "time"])
@@ -83,14 +83,16 @@ def decide(
 
 
 def _legs(requests: DataFrame) -> DataFrame:
-    """Each request's effect on its source and on its payee. Paying oneself has none."""
+    """The effects of requests on the accounts that are at risk. Paying oneself has none."""
+    debit, amount = F.col("is_debit"), F.col("amount")
     moves = ~F.col("payee").eqNullSafe(F.col("from_account_id"))
+    source_at_risk = ~F.col("accepted").eqNullSafe(True)
     legs = requests.withColumn("is_debit", F.explode(F.lit([True, False])))
-    debit, amount = F.col("is_debit"), F.col("amount")
-    return legs.where(debit | (moves & F.col("payee").isNotNull())).withColumns(
+    matters = F.when(debit, source_at_risk).otherwise(moves & F.col("payee_at_risk"))
+    return legs.where(matters).withColumns(
         {
             "account_id": F.when(debit, F.col("from_account_id")).otherwise(F.col("payee")),
-            "delta": F.when(~moves, 0).when(debit, -amount).otherwise(amount).cast(MONEY),
+            "delta": F.when(~moves, 0).when(debit, -amount).otherwise(amount),
         }
     )
 
@@ -99,44 +101,50 @@ def _timeline(requests: DataFrame, order: Sequence[str]) -> Timeline:
     return Timeline(_legs(requests), ["account_id"], order)
 
 
-def _earlier(requests: DataFrame, timeline: Timeline, **conditions: Column) -> DataFrame:
-    """Each request with the sum of its source's earlier legs that meet each condition."""
-    sums = {name: total(F.when(c, F.col("delta")), before=True) for name, c in conditions.items()}
-    return timeline.running(_legs(requests), **sums).where("is_debit")
+def _with_earlier_legs(requests: DataFrame, timeline: Timeline) -> DataFrame:
+    """The open requests, each with three sums over the earlier legs of its source.
 
-
-def _screen(candidates: DataFrame, timeline: Timeline) -> DataFrame:
-    """The first pass. Adds `projected`, the source's balance if all earlier requests succeed."""
-    summed = _earlier(candidates, timeline, gains=F.col("delta") > 0, losses=F.col("delta") < 0)
-    floor, ceiling = F.col("opening") + F.col("losses"), F.col("opening") + F.col("gains")
-    accepted = F.when(floor >= F.col("amount"), True).when(ceiling < F.col("amount"), False)
-    return summed.select(
-        *candidates.drop("opening", "accepted").columns,
-        (floor + F.col("gains")).cast(SUBTOTAL).alias("projected"),
-        accepted.alias("accepted"),
+    `decided` covers those of decided requests, and `gains` and `losses` those of open ones.
+    """
+    is_open, delta = F.col("accepted").isNull(), F.col("delta")
+    # A request travels with its own debit leg only, which keeps the other legs narrow.
+    request = F.when(is_open & F.col("is_debit"), F.struct(*requests.columns))
+    summed = timeline.running(
+        _legs(requests).withColumn("request", request),
+        decided=total(F.when(~is_open, delta), before=True),
+        gains=total(F.when(is_open & (delta > 0), delta), before=True),
+        losses=total(F.when(is_open & (delta < 0), delta), before=True),
     )
+    return summed.dropna(subset="request").select("request.*", "decided", "gains", "losses")
+
+
+def _bounded(summed: DataFrame, projected: Column) -> DataFrame:
+    """Set `projected`, the source's balance if all open requests succeed, and its two bounds."""
+    return summed.withColumns(
+        {
+            "projected": projected.cast(SUBTOTAL),
+            "floor": projected.cast(SUBTOTAL) - F.col("gains"),
+            "ceiling": projected.cast(SUBTOTAL) - F.col("losses"),
+        }
+    ).drop("decided", "gains", "losses")
+
+
+def _screen(open_or_paid: DataFrame, timeline: Timeline) -> DataFrame:
+    """The first pass: decide each request whose amount lies outside its bounds."""
+    projected = F.col("opening") + F.col("decided") + F.col("gains") + F.col("losses")
+    bounded = _bounded(_with_earlier_legs(open_or_paid, timeline), projected)
+    amount = F.col("amount")
+    accepted = F.when(F.col("floor") >= amount, True).when(F.col("ceiling") < amount, False)
+    return bounded.withColumn("accepted", accepted).drop("opening", "floor", "ceiling")
 
 
-def _tighten(unpaid: DataFrame, timeline: Timeline) -> DataFrame:
+def _tighten(open_or_refused: DataFrame, timeline: Timeline) -> DataFrame:
     """Take the last pass's refusals out of `projected`, and bound the requests that are open.
 
     Accepted requests are part of `projected` already, so they are never shuffled again.
     """
-    is_open, delta = F.col("accepted").isNull(), F.col("delta")
-    summed = _earlier(
-        unpaid,
-        timeline,
-        refused=~is_open,
-        gains=is_open & (delta > 0),
-        losses=is_open & (delta < 0),
-    )
-    projected = (F.col("projected") - F.col("refused")).cast(SUBTOTAL)
-    return summed.where(is_open).select(
-        *unpaid.drop("projected").columns,
-        projected.alias("projected"),
-        (projected - F.col("gains")).alias("floor"),
-        (projected - F.col("losses")).alias("ceiling"),
-    )
+    summed = _with_earlier_legs(open_or_refused, timeline)
+    return _bounded(summed, F.col("projected") - F.col("decided"))
 
 
 def _walk(grouped: DataFrame, block_rows: int, in_time_order: bool) -> DataFrame:

@@ -10,13 +10,7 @@ from pyspark.sql import functions as F
 
 from sparkledger.errors import ControlTotalError
 from sparkledger.functions.money import MONEY, Number, or_zero
-from sparkledger.operators.ledger import (
-    TRANSFER_FIELDS,
-    Ledger,
-    outcome_message,
-    settle,
-    transfer_funds,
-)
+from sparkledger.operators.ledger import Ledger, outcome_message, settle, transfer_funds
 from sparkledger.operators.loading import load
 from sparkledger.operators.lookups import lookup_strict
 from sparkledger.sources.catalog import ACCOUNTS, TRANSFERS
@@ -29,8 +23,8 @@ def settled_ledger(
     spark: SparkSession, inputs: Inputs, scratch: Scratch, strict: bool = False
 ) -> Ledger:
     """The whole transfer log, each transfer once, settled in order of request."""
-    transfers = TRANSFERS.read_once(spark, inputs, "requested_at", *TRANSFER_FIELDS)
-    return settle(ACCOUNTS.read(spark, inputs), transfers, scratch, strict=strict)
+    accounts, transfers = ACCOUNTS.read(spark, inputs), TRANSFERS.read(spark, inputs)
+    return settle(accounts, transfers, scratch, strict=strict)
 
 
 def transfer_preview(
