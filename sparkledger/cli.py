@@ -60,6 +60,9 @@ _OPTIONS = {
 }
 _OPTIONS |= {kind | None: option for kind, option in _OPTIONS.items()}
 
+# These belong to one particular run, so the command line does not fall back on their defaults.
+_REQUIRED = "as_of closing_time month learn_from learn_to source destination amount".split()
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and print where its tables were published."""
@@ -99,6 +102,7 @@ def _add_options(command: argparse.ArgumentParser, job: Callable[..., DataFrame]
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
         if name != "output":
             option = {"default": parameter.default, "help": "default: %(default)s"}
+            option = {"required": True} if name in _REQUIRED else option
             command.add_argument(f"--{name.replace('_', '-')}", **option, **_OPTIONS[kinds[name]])
 
 

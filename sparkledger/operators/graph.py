@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkledger.operators.lookups import lookup
-from sparkledger.session import cached, shuffle_partitions
+from sparkledger.session import cached, fixed_partitions
 from sparkledger.storage.scratch import Pile, Scratch
 
 # Contraction stops at this many edges, which would otherwise take as many steps again.
@@ -160,5 +160,5 @@ def _routes(edges: DataFrame, damping: float, lane_edges: int, scratch: Scratch)
     )
     hubs = senders.where(F.col("lanes") > 1).select("src", "lanes")
     routes = lookup(shares, hubs, "src", by="dst").fillna({"lanes": 1})
-    placed = routes.repartition(shuffle_partitions(edges.sparkSession), "src", "lane")
+    placed = routes.repartition(fixed_partitions(edges.sparkSession), "src", "lane")
     return placed.sortWithinPartitions("src", "lane")

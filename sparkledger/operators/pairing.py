@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkledger.operators.lookups import never_broadcast
-from sparkledger.session import shuffle_partitions
+from sparkledger.session import fixed_partitions
 
 TILE_ROWS = 256
 
@@ -26,7 +26,7 @@ def expand(rows: DataFrame, group: Column, members: DataFrame) -> DataFrame:
     """Each row once per member of its group, a struct of `key` and `size`. Members are `tiled`."""
     tiles = F.explode(F.sequence(F.lit(0), _tiles(group["size"]) - 1))
     sent = rows.select("*", group["key"].alias("key"), tiles.alias("tile"))
-    spread = sent.repartition(shuffle_partitions(rows.sparkSession), "key", "tile")
+    spread = sent.repartition(fixed_partitions(rows.sparkSession), "key", "tile")
     return never_broadcast(spread).join(members, ["key", "tile"]).drop("key", "tile")
 
 

@@ -33,6 +33,20 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def fixed_partitions(spark: SparkSession) -> int:
+    """The width for a shuffle that Spark will not narrow later, such as a stream's state.
+
+    A cluster may grow, so it gets its full setting. One machine gains nothing beyond its cores.
+    """
+    wanted = shuffle_partitions(spark)
+    return min(wanted, spark.sparkContext.defaultParallelism) if is_local(spark) else wanted
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside the block and restore the earlier ones after it."""

@@ -19,8 +19,16 @@ class Folder:
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._path_class(self.child(name)))
+
+    def names(self, pattern: str) -> list[str]:
+        """The names of the entries matching a glob, in order."""
+        matches = self._fs.globStatus(self._path_class(self.child(pattern)))
+        return [match.getPath().getName() for match in matches or []]
+
     def last_name(self, pattern: str) -> str | None:
-        """The name that sorts last among the entries matching a glob."""
+        """The last of `names`, without fetching the others from the JVM."""
         matches = self._fs.globStatus(self._path_class(self.child(pattern)))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 

@@ -6,8 +6,8 @@ them. Readers follow the newest manifest, so a run that stops halfway is invisib
 replaces the earlier result without touching its files::
 
     output/_releases/0000000002.json
-    output/release-1-<id>/customers/   log/   rejected/
-    output/release-2-<id>/customers/   log/   rejected/
+    output/release-0000000001-<id>/customers/   log/   rejected/
+    output/release-0000000002-<id>/customers/   log/   rejected/
 
 Each output folder takes one writer at a time.
 """
@@ -35,7 +35,7 @@ logger = logging.getLogger(__name__)
 # Marks the rows of a merge that remove their key.
 DELETED = "_deleted"
 
-# The innermost partition column of a partitioned table: which release wrote the files.
+# The innermost partition column of an appended table: which release wrote the files.
 _WRITER = "written_by"
 
 # A merge writes only its changes. The table is rewritten once this many have piled up.
@@ -46,8 +46,8 @@ MAX_PENDING_MERGES = 16
 class TableFiles:
     """The folders that make up one table, relative to the output folder.
 
-    `merges` hold changes by `key` that are applied on reading. A partitioned table has one folder
-    shared by all releases, of which only what the `writers` put there counts.
+    `merges` hold changes by `key` that are applied on reading. An `appended` table has one folder
+    that all releases add to.
     """
 
     file_format: str
@@ -55,17 +55,22 @@ class TableFiles:
     parts: list[str]
     key: list[str] = field(default_factory=list)
     merges: list[str] = field(default_factory=list)
-    writers: list[str] = field(default_factory=list)
+    appended: bool = False
 
 
 @dataclass
 class Manifest:
-    """What a release holds, which named runs came up to it, and a stream's last batch in it."""
+    """What a release holds, and what came before it.
+
+    `runs` are the named runs with their release numbers, `last_batch` is a stream's latest
+    micro-batch, and `abandoned` are the releases that were begun but never published.
+    """
 
     number: int = 0
     tables: dict[str, TableFiles] = field(default_factory=dict)
     runs: dict[str, int] = field(default_factory=dict)
     last_batch: int = -1
+    abandoned: list[str] = field(default_factory=list)
 
     @classmethod
     def from_json(cls, text: str) -> Manifest:
@@ -88,8 +93,8 @@ class Release:
     def paths(self, name: str) -> list[str]:
         """The folders of a table, for handing its files to other tools."""
         files = self.manifest.tables[name]
-        if files.merges:
-            raise ValueError(f"{name} has pending merges, so its files alone are out of date")
+        if files.merges or (files.appended and self.manifest.abandoned):
+            raise ValueError(f"the files of {name} hold rows that no longer count; use read()")
         return [f"{self._root}/{part}" for part in files.parts]
 
     def as_inputs(self) -> dict[str, str]:
@@ -100,9 +105,11 @@ class Release:
     def read(self, name: str) -> DataFrame:
         files = self.manifest.tables[name]
         schema = StructType.fromJson(files.schema)
-        if files.writers:
-            shared = self._scan(files.parts, "parquet", schema.add(_WRITER, "string"))
-            return shared.where(F.col(_WRITER).isin(files.writers)).drop(_WRITER)
+        if files.appended:
+            writer, following = F.col(_WRITER), _release_name(self.manifest.number + 1)
+            rows = self._scan(files.parts, "parquet", schema.add(_WRITER, "string"))
+            published = (writer < following) & ~writer.isin(self.manifest.abandoned)
+            return rows.where(published).drop(_WRITER)
         table = self._scan(files.parts, files.file_format, schema)
         return self._apply_merges(table, files) if files.merges else table
 
@@ -131,7 +138,8 @@ class Draft(Release):
 
     def __init__(self, spark: SparkSession, root: str, manifest: Manifest) -> None:
         super().__init__(spark, root, manifest)
-        self.folder = OwnFolder(spark, root, f"release-{manifest.number}")
+        self.folder = OwnFolder(spark, root, _release_name(manifest.number))
+        self.has_appended = False
 
     def table(self, name: str, df: DataFrame) -> DataFrame:
         """Replace a table with Parquet files."""
@@ -147,27 +155,25 @@ class Draft(Release):
 
     def text(self, name: str, df: DataFrame, column: str) -> DataFrame:
         """Replace a table with the non-null values of `column`, which may span lines."""
-        return self._replace(name, df.select(F.col(column).alias("value")).dropna(), "text")
+        values = df.where(F.col(column).isNotNull()).select(F.col(column).alias("value"))
+        return self._replace(name, values, "text")
 
     def model(self, name: str, model: MLWritable) -> None:
         """Replace a Spark ML model. `paths` gives the folder to load it from."""
         model.write().save(self.folder.child(name))
         self.manifest.tables[name] = TableFiles("model", {}, [f"{self.folder.name}/{name}"])
 
-    def append(self, name: str, df: DataFrame) -> None:
-        """Add rows to a Parquet table."""
-        self._files(name, df).parts.append(self._write(name, df, "parquet"))
-
-    def append_partitioned(self, name: str, df: DataFrame, column: str) -> None:
-        """Add rows to a Parquet table that has one folder per value of `column`.
+    def append(self, name: str, df: DataFrame, folders_by: Sequence[str] = ()) -> None:
+        """Add rows to a Parquet table, which has one folder per value of the `folders_by` columns.
 
-        Rebalancing gathers a small value's rows in one file and spreads a large one's over many.
+        Rebalancing gathers a small folder's rows in one file and spreads a large one's over many.
         """
-        marked = df.withColumn(_WRITER, F.lit(self.folder.name)).hint("rebalance", column)
-        marked.write.partitionBy(column, _WRITER).parquet(f"{self._root}/{name}", mode="append")
-        files = self._files(name, df)
-        files.parts = [name]
-        files.writers.append(self.folder.name)
+        self.has_appended = True
+        rows = df.hint("rebalance", *folders_by) if folders_by else df
+        marked = rows.withColumn(_WRITER, F.lit(self.folder.name))
+        marked.write.partitionBy(*folders_by, _WRITER).parquet(f"{self._root}/{name}", "append")
+        files = TableFiles("parquet", df.schema.jsonValue(), [name], appended=True)
+        self.manifest.tables[name] = files
 
     def merge(self, name: str, changes: DataFrame, key: Sequence[str]) -> None:
         """Insert or replace rows by a non-null key, of which `changes` holds each at most once.
@@ -185,10 +191,6 @@ class Draft(Release):
         if len(files.merges) >= MAX_PENDING_MERGES:
             self.table(name, self.read(name))
 
-    def _files(self, name: str, df: DataFrame) -> TableFiles:
-        empty = TableFiles("parquet", df.schema.jsonValue(), parts=[])
-        return self.manifest.tables.setdefault(name, empty)
-
     def _replace(self, name: str, df: DataFrame, file_format: str) -> DataFrame:
         part = self._write(name, df, file_format)
         self.manifest.tables[name] = TableFiles(file_format, df.schema.jsonValue(), [part])
@@ -206,10 +208,14 @@ class Output:
         self.spark = spark
         self.path = str(path).rstrip("/") if path else Scratch(spark).new_path()
         self._manifests = Folder(spark, f"{self.path}/_releases")
+        newest = self._manifests.last_name("*.json")
+        self._number = int(newest.removesuffix(".json")) if newest else 0
 
     def latest(self) -> Release:
         """The newest release; one without tables if nothing has been published."""
-        return self._release(self._manifests.last_name("*.json"))
+        while self._manifests.has(_manifest_name(self._number + 1)):
+            self._number += 1
+        return self._release(self._number)
 
     def read(self, name: str) -> DataFrame:
         return self.latest().read(name)
@@ -223,8 +229,12 @@ class Output:
         try:
             yield draft
         except Exception:
-            draft.folder.remove()
+            # Appended rows lie elsewhere. Their folder stays, for the next release to disown.
+            if not draft.has_appended:
+                draft.folder.remove()
             raise
+        attempts = Folder(self.spark, self.path).names(f"{_release_name(manifest.number)}-*")
+        manifest.abandoned += [name for name in attempts if name != draft.folder.name]
         self._manifests.create_text(_manifest_name(manifest.number), json.dumps(asdict(manifest)))
         logger.info("published release %d of %s", manifest.number, self.path)
 
@@ -232,15 +242,17 @@ class Output:
         """Publish what `write` writes, unless the named run already has. Returns its release."""
         if number := self.latest().manifest.runs.get(run_id):
             logger.info("%s is already in release %d of %s", run_id, number, self.path)
-            return self._release(_manifest_name(number))
+            return self._release(number)
         with self.publish() as draft:
             write(draft)
             if run_id:
                 draft.manifest.runs[run_id] = draft.manifest.number
         return draft
 
-    def _release(self, name: str | None) -> Release:
-        manifest = Manifest.from_json(self._manifests.read_text(name)) if name else Manifest()
+    def _release(self, number: int) -> Release:
+        if not number:
+            return Release(self.spark, self.path, Manifest())
+        manifest = Manifest.from_json(self._manifests.read_text(_manifest_name(number)))
         return Release(self.spark, self.path, manifest)
 
 
@@ -252,3 +264,7 @@ def publish_table(df: DataFrame, output: str | None, name: str) -> DataFrame:
 
 def _manifest_name(number: int) -> str:
     return f"{number:010d}.json"
+
+
+def _release_name(number: int) -> str:
+    return f"release-{number:010d}"

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkledger.session import cached, settings
+from sparkledger.session import cached, fixed_partitions, settings
 from sparkledger.storage.outputs import Draft, Output
 
 STATE_SETTINGS = {
@@ -80,13 +80,14 @@ def publish_batches(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
-    with settings(output.spark, STATE_SETTINGS):
+    width = {"spark.sql.shuffle.partitions": str(fixed_partitions(output.spark))}
+    with settings(output.spark, STATE_SETTINGS | width):
         query = writer.start(checkpointLocation=f"{output.path}/_checkpoint")
     try:
         query.awaitTermination()
     finally:
         query.stop()
-    if not output.latest().manifest.tables:
+    if output.latest().manifest.last_batch < 0:
         # No file has arrived yet. Readers should find empty tables rather than none.
-        with output.publish() as release:
-            write(output.spark.createDataFrame([], stream.schema), release)
+        no_rows = output.spark.createDataFrame([], stream.schema)
+        output.publish_once("empty", partial(write, no_rows))

@@ -43,7 +43,7 @@ def transfer_intake_stream(
         is_sound = F.col("verdict") == "ok"
         with Scratch(spark) as scratch:
             judged = scratch.keep(known.select(*batch.columns, *added))
-            release.append_partitioned("transfers", judged.where(is_sound), "booking_date")
+            release.append("transfers", judged.where(is_sound), folders_by=["booking_date"])
             release.append("quarantine", judged.where(~is_sound))
 
     target = Output(spark, output)

@@ -38,7 +38,7 @@ def test_a_report_is_published_under_its_name_and_tables_may_lie_elsewhere(spark
     [
         ("month_end_close a b --closing-time 2025-08-01", "closing_time", datetime(2025, 8, 1)),
         ("access_audit_job a b --rules /x=A /y/**=B", "rules", {"/x": "A", "/y/**": "B"}),
-        ("transfer_funds_job a b --strict", "strict", True),
+        ("transfer_funds_job a b --source 1 --destination 2 --amount 3 --strict", "strict", True),
         ("sorted_account_pages a b --page 3", "page", 3),
     ],
 )
@@ -46,6 +46,10 @@ def test_options_get_the_types_of_their_parameters(arguments, name, value):
     assert getattr(build_parser().parse_args(arguments.split()), name) == value
 
 
-def test_a_bad_number_is_a_usage_error():
+@pytest.mark.parametrize(
+    "arguments",
+    ["vip_promotion_job a b --above lots", "monthly_interest_job a b", "transfer_funds_job a b"],
+)
+def test_bad_numbers_and_unsaid_particulars_are_usage_errors(arguments):
     with pytest.raises(SystemExit):
-        build_parser().parse_args("transfer_funds_job a b --amount lots".split())
+        build_parser().parse_args(arguments.split())

@@ -61,18 +61,25 @@ def test_merges_read_the_same_before_and_after_the_table_is_rewritten(spark, out
     assert pending == [0, 1, 2, 0, 1]
 
 
-def test_a_partitioned_table_hides_what_a_stopped_run_wrote(spark, output, stop_once):
-    def append(first: int) -> None:
+def test_an_appended_table_hides_what_failed_and_stopped_runs_wrote(spark, output, stop_once):
+    def append(first: int, then=lambda: None) -> None:
         with Output(spark, output).publish() as release:
             rows = spark.range(first, first + 2).withColumn("parity", F.col("id") % 2)
-            release.append_partitioned("t", rows, "parity")
+            release.append("t", rows, folders_by=["parity"])
+            then()
 
     append(0)
+    first_release = Output(spark, output).latest()
+    with pytest.raises(ZeroDivisionError):
+        append(2, then=lambda: 1 / 0)
     stop_once()
     with pytest.raises(Stopped):
         append(2)
+    assert column_of(Output(spark, output).read("t"), "id") == [0, 1]
+
     append(2)
     assert column_of(Output(spark, output).read("t"), "id") == [0, 1, 2, 3]
+    assert column_of(first_release.read("t"), "id") == [0, 1]
     assert sorted(p.name for p in Path(output, "t").glob("parity=*")) == ["parity=0", "parity=1"]
 
 
