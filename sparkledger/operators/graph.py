@@ -7,19 +7,15 @@ with a third of all edges never falls to one task. Each iteration is written to
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkledger.operators.lookups import lookup
+from sparkledger.operators.remainders import LAST_EDGES, follow_remainder, join_remainder
 from sparkledger.session import cached, fixed_partitions
 from sparkledger.storage.scratch import Pile, Scratch
 
-# Contraction stops at this many edges, which would otherwise take as many steps again.
-LAST_EDGES = 20_000
-
 # A vertex's outgoing edges are spread over lanes of about this many.
 LANE_EDGES = 100_000
 
@@ -45,7 +41,7 @@ def connected_components(
             break
 
     # Resolve from the smallest graph back to the largest, so that each table is joined only once.
-    resolved = _join_remainder(links)
+    resolved = scratch.keep(join_remainder(links))
     for labels in reversed(relabellings):
         later = lookup(labels, resolved.withColumnRenamed("label", "final"), "id", "label")
         resolved = later.select("id", F.coalesce("final", "label").alias("label"))
@@ -83,31 +79,37 @@ def page_rank(
     return vertices.join(arrived, "id", "left").select("id", (inflow + even_share).alias("score"))
 
 
-def temporal_reach(origins: DataFrame, edges: DataFrame, scratch: Scratch) -> DataFrame:
+def temporal_reach(
+    origins: DataFrame, edges: DataFrame, scratch: Scratch, last_edges: int = LAST_EDGES
+) -> DataFrame:
     """The other vertices at the end of a chain from an origin whose edges' `time` strictly rises.
 
     Gives the earliest `reached_at` and the fewest `hops`, which may belong to different chains.
-    Only vertices whose arrival just improved are followed, and only over edges that can still
-    improve one, so the work shrinks with each hop until nothing does.
+    Each hop follows only vertices whose arrival just improved, and drops the edges that can no
+    longer improve one. That goes on until nothing improves or at most `last_edges` are left.
     """
-    known = origins.select("id").distinct().withColumn("is_origin", F.lit(True))
-    edges = lookup(edges, known, "id", "dst", "left_anti")
-    edges = scratch.keep(lookup(edges, known, "id", "src"))
-    usable, edges = edges.where("is_origin"), edges.where(F.col("is_origin").isNull())
+    starts = origins.select("id").distinct().withColumn("usable", F.lit(True))
+    edges = lookup(edges, starts, "id", by="dst", how="left_anti")
+    edges = scratch.keep(lookup(edges, starts, "id", by="src"))
+    time, reached_at = F.col("time"), F.col("reached_at")
+    can_improve = reached_at.isNull() | (time < reached_at)
 
     arrivals = Pile(scratch)
     for hops in itertools.count(1):
-        earliest = usable.groupBy(F.col("dst").alias("id")).agg(F.min("time").alias("reached_at"))
+        entered = edges.where("usable").groupBy(F.col("dst").alias("id"))
+        earliest = entered.agg(F.min(time).alias("reached_at"))
         improved, count = scratch.keep_measured(earliest, F.count("*"))
         arrivals.add(improved.withColumn("hops", F.lit(hops)))
         if not count:
             break
-        too_late = F.coalesce(F.col("time") >= F.col("reached_at"), F.lit(False))
-        useful = lookup(edges, improved, "id", "dst").where(~too_late)
-        edges = scratch.keep(useful.select("src", "dst", "time"))
-        onward = lookup(edges, improved, "id", "src", "inner")
-        usable = onward.where(F.col("time") > F.col("reached_at"))
-    best = F.min("reached_at").alias("reached_at"), F.min("hops").alias("hops")
+        useful = lookup(edges, improved, "id", by="dst").where(can_improve)
+        onward = lookup(useful.drop("reached_at"), improved, "id", by="src")
+        marked = onward.select("src", "dst", "time", (time > reached_at).alias("usable"))
+        edges, remaining = scratch.keep_measured(marked, F.count("*"))
+        if remaining <= last_edges:
+            arrivals.add(follow_remainder(edges, hops + 1))
+            break
+    best = F.min(reached_at).alias("reached_at"), F.min("hops").alias("hops")
     return arrivals.union().groupBy("id").agg(*best)
 
 
@@ -125,28 +127,6 @@ def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("id").agg(F.min_by("label", priority("label")).alias("label"))
 
 
-def _join_remainder(links: DataFrame) -> DataFrame:
-    """Labels by union-find, for links that have been counted and found to be few."""
-
-    # Defined in here so that it travels with the task; executors need not have this package.
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents: dict[int, int] = {}
-
-        def root(vertex: int) -> int:
-            while parents.setdefault(vertex, vertex) != vertex:
-                parents[vertex] = parents[parents[vertex]]
-                vertex = parents[vertex]
-            return vertex
-
-        for batch in batches:
-            for src, dst in zip(batch["src"].to_pylist(), batch["dst"].to_pylist()):
-                parents[root(src)] = root(dst)
-        columns = list(parents), [root(vertex) for vertex in parents]
-        yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["id", "label"])
-
-    return links.coalesce(1).mapInArrow(union_find, "id bigint, label bigint")
-
-
 def _routes(edges: DataFrame, damping: float, lane_edges: int, scratch: Scratch) -> DataFrame:
     """Each edge's `share` of its source's score, its `lane`, and its destination's `lanes`."""
     edges = scratch.keep(edges)

@@ -107,8 +107,8 @@ def settle(
     delivered = transfers.select(*order, *TRANSFER_FIELDS)
     known = scratch.keep(_accounts_with_risk(accounts, delivered))
     resolved = delivered.distinct()
-    for side, reference in (("source", "from_account_id"), ("destination", "to_account_id")):
-        resolved = lookup(resolved, known, "account_id", reference)
+    for side, column in (("source", "from_account_id"), ("destination", "to_account_id")):
+        resolved = lookup(resolved, known, "account_id", by=column)
         resolved = resolved.withColumnRenamed("account", side)
 
     source, destination = F.col("source"), F.col("destination")

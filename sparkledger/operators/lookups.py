@@ -35,7 +35,7 @@ def lookup(
 
 
 def never_broadcast(table: DataFrame) -> DataFrame:
-    """Mark a join side that was exploded. Spark would judge it by its size before the explosion."""
+    """Mark a join side that was exploded. Spark would go by its size before the explosion."""
     return table.hint("merge")
 
 

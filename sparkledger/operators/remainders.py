@@ -1,0 +1,66 @@
+"""Last steps of the graph iterations, for a remainder that has been counted and found small.
+
+A long thin chain takes one iteration per few links however little data is left. Finishing it in a
+single task removes that tail. The task functions are nested so that they travel with the task, and
+executors need not have this package.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The most edges that a remainder may have.
+LAST_EDGES = 20_000
+
+
+def join_remainder(links: DataFrame) -> DataFrame:
+    """A common `label` for each `id` in each connected part, by union-find."""
+
+    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents: dict[int, int] = {}
+
+        def root(vertex: int) -> int:
+            while parents.setdefault(vertex, vertex) != vertex:
+                parents[vertex] = parents[parents[vertex]]
+                vertex = parents[vertex]
+            return vertex
+
+        for batch in batches:
+            for link in batch.to_pylist():
+                parents[root(link["src"])] = root(link["dst"])
+        if parents:
+            yield pa.record_batch({"id": list(parents), "label": list(map(root, parents))})
+
+    return links.coalesce(1).mapInArrow(union_find, "id bigint, label bigint")
+
+
+def follow_remainder(edges: DataFrame, hops: int) -> DataFrame:
+    """Each edge's `dst` as `id`, with `reached_at` and the fewest `hops` of a chain ending in it.
+
+    Edges that are `usable` end a chain of `hops` steps already. The others may continue one.
+    """
+
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fewest: dict[int, float] = {}
+        arriving, now = [], None
+        for batch in batches:
+            lengths = []
+            for edge in batch.to_pylist():
+                if edge["time"] != now:
+                    # An arrival only counts for strictly later edges.
+                    for vertex, length in arriving:
+                        fewest[vertex] = min(length, fewest.get(vertex, math.inf))
+                    arriving, now = [], edge["time"]
+                length = hops if edge["usable"] else fewest.get(edge["src"], math.inf) + 1
+                arriving.append((edge["dst"], length))
+                lengths.append(length if length < math.inf else None)
+            yield batch.append_column("hops", pa.array(lengths, pa.int32()))
+
+    schema = edges.withColumn("hops", F.lit(None).cast("int")).schema
+    followed = edges.repartition(1).sortWithinPartitions("time").mapInArrow(follow, schema)
+    return followed.select("dst", "time", "hops").dropna().toDF("id", "reached_at", "hops")

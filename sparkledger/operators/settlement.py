@@ -157,6 +157,7 @@ def _walk(grouped: DataFrame, block_rows: int, in_time_order: bool) -> DataFrame
     # Defined in here so that it travels with the task; executors need not have this package.
     def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decimal.getcontext().prec = 40
+        # Per account, by how much its later floors rise and its later ceilings fall.
         narrowed: dict[int, tuple] = {}
 
         def learn(account, delta, accepted):
@@ -171,7 +172,8 @@ def _walk(grouped: DataFrame, block_rows: int, in_time_order: bool) -> DataFrame
             if payee == source:
                 return accepted
             if accepted is None:
-                # Either way the balance ends at or above min(low, 0), and below max(high - x, x).
+                # Even unknown, it says something: a payment never overdraws its source, and a
+                # refusal means that the source holds less than the amount.
                 up += min(low, 0) - (low + min(-amount, 0))
                 down += max(high - amount, amount) - (high + max(-amount, 0))
                 narrowed[source] = (up, down)

@@ -29,7 +29,7 @@ def month_end_close(
 ) -> DataFrame:
     """Settle transfers, credit interest, promote VIPs, discount seniors and send reminders.
 
-    VIPs are judged by the total of their accounts after interest. A closing time that has already
+    Promotion goes by the total of one's accounts after interest. A closing time that has already
     been published to the output is not closed again, and a close that was stopped starts over from
     its unchanged inputs, so no rule is ever applied twice.
     """

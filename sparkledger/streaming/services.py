@@ -32,7 +32,7 @@ def request_window_stream(
 ) -> DataFrame:
     """Keep the number of requests per hour and endpoint, and list those that came too late.
 
-    Lateness is judged by each row's own two times. A watermark would judge it by the other rows of
+    Lateness follows from each row's own two times. A watermark would derive it from the rows of
     earlier batches, and the counts would depend on where batches are cut.
     """
     too_late = F.col("received_at") > F.col("ts") + span(timedelta(hours=late_hours))

@@ -49,11 +49,19 @@ def test_page_rank_with_a_hub_spread_over_lanes_and_dead_ends(spark, scratch):
     assert_same_rows(rows_of(ranked), enumerate(scores.tolist()))
 
 
-def test_the_earliest_and_the_shortest_chain_may_differ(spark, scratch):
+@pytest.mark.parametrize("last_edges", [0, 3, 100])
+def test_the_earliest_and_the_shortest_chain_may_differ(spark, scratch, last_edges):
     edges = [(0, 1, 50), (0, 2, 1), (2, 3, 2), (3, 1, 3), (1, 4, 10), (4, 5, 10), (4, 0, 11)]
+    edges += [(4, 6, 12), (1, 6, 60)]
     table = spark.createDataFrame(edges, "src bigint, dst bigint, time int")
-    reached = temporal_reach(spark.range(1), table, scratch)
-    assert rows_of(reached) == [(1, 3, 1), (2, 1, 1), (3, 2, 2), (4, 10, 4)]
+    reached = temporal_reach(spark.range(1), table, scratch, last_edges)
+    assert rows_of(reached) == [(1, 3, 1), (2, 1, 1), (3, 2, 2), (4, 10, 4), (6, 12, 2)]
+
+
+def test_money_is_followed_along_a_very_long_chain(spark, scratch):
+    chain = spark.range(15_000).selectExpr("id AS src", "id + 1 AS dst", "id AS time")
+    reached = rows_of(temporal_reach(spark.range(1), chain, scratch))
+    assert reached == [(step + 1, step, step + 1) for step in range(15_000)]
 
 
 def test_rings_in_a_dense_graph(spark, scratch, small_tiles):
