@@ -58,10 +58,11 @@ def write_table(
     if part is not None:
         path /= f"part-{part:03d}.parquet"
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(records, schema), path)
-    if part is not None:
-        modified = at(seconds=part).timestamp()
-        os.utime(path, (modified, modified))
+    # A running stream must only see the finished file, and parts in the order of their numbers.
+    hidden, modified = path.with_name(f".{path.name}"), at(seconds=part or 0).timestamp()
+    pq.write_table(pa.Table.from_pylist(records, schema), hidden)
+    os.utime(hidden, (modified, modified))
+    hidden.rename(path)
     return str(folder)
 
 

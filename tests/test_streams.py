@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
 
@@ -120,3 +122,28 @@ def test_posts_are_picked_up_from_a_folder_as_they_land(spark, tmp_path, output)
     assert rows_of(posts, "post_id", "title", "n_seen") == [(1, "final", 2)]
     unreadable = column_of(Output(spark, output).read("unreadable_files"), "file_path")
     assert [Path(path).name for path in unreadable] == ["cut.json"]
+
+
+def test_with_an_interval_a_stream_keeps_running_until_stopped(spark, tmp_path, output):
+    def deliver(part: int, kind: str) -> str:
+        return write_table(tmp_path, UI_EVENTS, [(part, at(minutes=part), at(), 1, kind)], part)
+
+    def state_after(batch: int) -> list[bool]:
+        deadline = time.monotonic() + 120
+        while Output(spark, output).latest().manifest.last_batch < batch:
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.2)
+        return column_of(Output(spark, output).read("login_states"), "logged_in")
+
+    with ThreadPoolExecutor() as pool:
+        inputs = deliver(0, "login")
+        running = pool.submit(webapp.login_state_stream, spark, inputs, output, every="1 second")
+        try:
+            assert state_after(0) == [True]
+            deliver(1, "logout")
+            assert state_after(1) == [False]
+        finally:
+            for query in spark.streams.active:
+                query.processAllAvailable()
+                query.stop()
+    assert column_of(running.result(), "greeting") == ["Please sign up."]
