@@ -7,12 +7,21 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-# No result depends on these settings; they only make the jobs faster and their logs easier to read.
-SESSION_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
+# What lets adaptive execution split a hot key in a join. Its rows compress well, so they look less
+# skewed than they are. And beyond 2,000 partitions Spark reports only average block sizes, which
+# hides skew altogether, unless it is told to report the outliers too.
+SKEW_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.shuffle.accurateBlockSkewedFactor": "2",
+}
+
+# No result depends on these settings; they only make the jobs faster and their logs easier to read.
+SESSION_DEFAULTS = {
+    **SKEW_SETTINGS,
+    "spark.sql.session.timeZone": "UTC",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -68,4 +68,6 @@ def _typed(value: Column, kind: str) -> Column:
     if kind not in _WHOLE_TYPES:
         return text.try_cast(kind)
     number = text.try_cast("decimal(38,18)")
-    return F.when(number == F.floor(number), number.try_cast(kind))
+    whole = number.try_cast(kind)
+    # The second comparison catches fractions too small for the decimal, such as 1e-30.
+    return F.when((number == whole) & (text.try_cast("double") == whole), whole)

@@ -5,10 +5,9 @@ from __future__ import annotations
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from sparkledger.operators.loading import load
-from sparkledger.operators.lookups import lookup_first, lookup_strict, mark_known
+from sparkledger.operators.lookups import lookup, lookup_first, lookup_strict, mark_known
 from sparkledger.plans.countries.files import country_list_entries
 from sparkledger.plans.feeds import json_feeds, squads
 from sparkledger.plans.loans.reminders import reminder_preview
@@ -35,6 +34,12 @@ def large_table_settings(spark):
         yield
 
 
+@pytest.fixture
+def skewed_requests(spark):
+    rows = spark.range(60_000, numPartitions=8)
+    return rows.selectExpr("xxhash64(id) AS request", "if(id % 3 = 0, 0, id) AS key")
+
+
 @pytest.mark.parametrize(
     "view",
     [
@@ -80,14 +85,15 @@ def test_each_file_is_parsed_once(spark, awkward, view):
         lambda requests, table: mark_known(requests, table, "key", "known"),
     ],
 )
-def test_a_hot_key_is_split_even_against_a_grouped_table(spark, look_up):
-    number = F.col("id")
-    requests = spark.range(60_000, numPartitions=8).select(
-        F.xxhash64(number).alias("request"),
-        F.when(number % 3 == 0, 0).otherwise(number).alias("key"),
-    )
-    table = spark.range(2000).select((number % 1000).alias("key"), number.alias("value"))
-    assert "skew=true" in final_plan(look_up(requests, table))
+def test_a_hot_key_is_split_even_against_a_grouped_table(spark, skewed_requests, look_up):
+    table = spark.range(2000).selectExpr("id % 1000 AS key", "id AS value")
+    assert "skew=true" in final_plan(look_up(skewed_requests, table))
+
+
+def test_a_hot_key_is_still_noticed_among_thousands_of_partitions(spark, skewed_requests):
+    with settings(spark, {"spark.sql.shuffle.partitions": "2400"}):
+        joined = lookup(skewed_requests, spark.range(10).toDF("key"), "key", how="inner")
+        assert "skew=true" in final_plan(joined)
 
 
 @pytest.mark.parametrize("view", [activity.top_payees, estimates.transfer_audit_sample])
