@@ -26,6 +26,24 @@ class CrossFit(NamedTuple):
     model: Transformer
 
 
+class WithoutOutliers(Estimator):
+    """A regression that is fitted again without the examples that it first missed by far.
+
+    Least squares would otherwise let a few wrongly typed labels shift every prediction.
+    """
+
+    def __init__(self, regression: Estimator, times_median_miss: float = 5.0) -> None:
+        super().__init__()
+        self._regression, self._times_median_miss = regression, times_median_miss
+
+    def _fit(self, dataset: DataFrame) -> Transformer:
+        scored = self._regression.copy().fit(dataset).transform(dataset)
+        missed = scored.withColumn("miss", F.abs(F.col("label") - F.col("prediction")))
+        [median] = missed.approxQuantile("miss", [0.5], 0.01)
+        usual = missed.where(F.col("miss") <= self._times_median_miss * median)
+        return self._regression.copy().fit(usual.select(*dataset.columns))
+
+
 def fit_each(
     spark: SparkSession, fit: Callable[[Item], Transformer], items: Iterable[Item]
 ) -> list[Transformer]:

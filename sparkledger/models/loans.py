@@ -16,7 +16,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkledger.models.fitting import FOLDS, cross_fit
+from sparkledger.models.fitting import FOLDS, WithoutOutliers, cross_fit
 from sparkledger.operators.lookups import lookup
 from sparkledger.session import cached
 from sparkledger.sources.catalog import CUSTOMERS, LOANS
@@ -98,7 +98,7 @@ def emi_estimate_model(
     ]
     recipe = _Recipe(
         Pipeline(stages=stages),
-        LinearRegression(solver="normal", regParam=1e-4),
+        WithoutOutliers(LinearRegression(solver="normal", regParam=1e-4)),
         prior=0.0,
         result=_adding({"estimated_emi": _INSTALMENT}),
         columns=["loan_id", "emi", "estimated_emi"],

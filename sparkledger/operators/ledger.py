@@ -20,6 +20,7 @@ from sparkledger.operators.settlement import BLOCK_ROWS, decide
 from sparkledger.operators.timeline import Timeline, highest, total
 from sparkledger.storage.scratch import Scratch
 
+# The statuses of an outcome. The last two occur only on strict terms.
 TRANSFERRED = "transferred"
 INSUFFICIENT = "insufficient"
 SOURCE_MISSING = "source_missing"

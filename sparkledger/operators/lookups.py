@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkledger.session import warn_if_blind_to_skew
+
 _KEY = "_lookup_key"
 
 
@@ -28,6 +30,7 @@ def lookup(
     if both sides come straight out of a shuffle, and a table that was just grouped by its key does
     not. Comparing null-safely gives the join a shuffle of its own, so the split always applies.
     """
+    warn_if_blind_to_skew(requests.sparkSession)
     by = key if by is None else by
     wanted = F.col(by) if isinstance(by, str) else by
     keyed = table.withColumnRenamed(key, _KEY).where(F.col(_KEY).isNotNull())

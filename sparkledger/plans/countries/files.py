@@ -19,6 +19,7 @@ from sparkledger.sources.xml_beans import parse_bean, parse_bean_list
 from sparkledger.storage.outputs import Output
 from sparkledger.storage.scratch import Scratch
 
+# The ids of the beans to read, their properties by column, and how a record is displayed.
 RECORD_ID = "country"
 LIST_ID = "countryList"
 PROPERTIES = {"code": "code", "country_name": "name"}

@@ -20,8 +20,10 @@ from sparkledger.sources.catalog import SQUADS
 from sparkledger.sources.tables import Inputs
 from sparkledger.storage.outputs import Draft, Output
 
+# The highest score that counts as low, and how a player is listed.
 LOW_SCORE = 70
 PLAYER_LINE = "Mr. {player_name} {score}"
+
 SELECTION_LISTS = ("first_list", "second_list")
 
 # The picks are these fixed positions, not a matter of parity: nobody after the sixth is picked.

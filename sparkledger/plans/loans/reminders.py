@@ -17,6 +17,7 @@ from sparkledger.sources.catalog import ACCOUNTS, LOANS
 from sparkledger.sources.tables import Inputs
 from sparkledger.storage.outputs import Output
 
+# How far ahead reminders look, and what they say.
 REMINDER_DAYS = 30
 REMINDER_MESSAGE = "Reminder: Loan ID {loan_id} for {customer_name} is due on {day}"
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -17,6 +18,7 @@ SKEW_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.shuffle.accurateBlockSkewedFactor": "2",
 }
+_EXACT_BLOCK_SIZES_UP_TO = 2000
 
 # No result depends on these settings; they only make the jobs faster and their logs easier to read.
 SESSION_DEFAULTS = {
@@ -42,6 +44,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def warn_if_blind_to_skew(spark: SparkSession) -> None:
+    """Warn about a session that would leave a hot join key to one task."""
+    conf = spark.conf
+    switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    averaged = (
+        shuffle_partitions(spark) > _EXACT_BLOCK_SIZES_UP_TO
+        and float(conf.get("spark.shuffle.accurateBlockSkewedFactor", None) or 0) <= 0
+    )
+    if averaged or any(conf.get(name).lower() != "true" for name in switches):
+        warnings.warn("hot join keys will not be split without SKEW_SETTINGS", stacklevel=2)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in the session's own process."""
     return spark.sparkContext.master.partition("[")[0] == "local"

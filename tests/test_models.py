@@ -67,6 +67,14 @@ def test_a_loan_is_never_scored_with_its_own_label(spark, tmp_path):
     assert distorted != pytest.approx(plain)
 
 
+def test_wrongly_typed_instalments_stand_out_and_do_not_shift_the_others(spark, tmp_path):
+    right = [round(1000 * (1.08 + 0.0001 * n)) for n in range(400)]
+    typed = [emi * 100 if n % 15 == 0 else emi for n, emi in enumerate(right)]
+    rows = [{"loan_id": n, "loan": 12000, "tenure": 12, "emi": emi} for n, emi in enumerate(typed)]
+    scores = rows_of(emi_estimate_model(spark, write_table(tmp_path, LOANS, rows)))
+    assert [estimate for _, _, estimate in scores] == pytest.approx(right, rel=0.03)
+
+
 def test_odd_rows_drop_no_loan(spark, awkward):
     probabilities = [row[2] for row in rows_of(loan_default_model(spark, awkward))]
     estimates = [row[2] for row in rows_of(emi_estimate_model(spark, awkward))]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from sparkledger.operators.lookups import lookup
 from sparkledger.session import fixed_partitions, settings, shuffle_partitions
 
 PARTITIONS = "spark.sql.shuffle.partitions"
@@ -20,3 +21,9 @@ def test_settings_are_restored_even_after_an_error(spark):
 def test_one_machine_keeps_no_more_state_partitions_than_it_has_cores(spark):
     with settings(spark, {PARTITIONS: "5000"}):
         assert fixed_partitions(spark) == spark.sparkContext.defaultParallelism
+
+
+def test_a_lookup_warns_about_a_session_that_cannot_split_hot_keys(spark):
+    unable = {"spark.sql.adaptive.skewJoin.enabled": "false"}
+    with settings(spark, unable), pytest.warns(UserWarning, match="SKEW_SETTINGS"):
+        lookup(spark.range(1), spark.range(1), "id")

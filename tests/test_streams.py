@@ -14,8 +14,9 @@ from sparkledger.plain_sql import plain_sql
 from sparkledger.sources.catalog import ACCOUNTS, TRANSFERS, UI_EVENTS
 from sparkledger.storage.outputs import Output
 from sparkledger.streaming import records, services, transfers, webapp
+from sparkledger.streaming.runner import first_deliveries, publish_batches
 from tests.awkward_tables import awkward_rows, spec_of
-from tests.support import assert_matches_sql, at, column_of, rows_of, write_table
+from tests.support import assert_matches_sql, at, column_of, final_plan, rows_of, write_table
 
 # Each stream with the table that it follows and the SQL for its final result.
 STREAMS = [
@@ -114,7 +115,7 @@ def test_posts_are_picked_up_from_a_folder_as_they_land(spark, tmp_path, output)
     assert rows_of(records.posts_upsert_stream(spark, inputs, output)) == []
 
     (landing / "a.json").write_text('[{"id": 1, "title": "draft"}]')
-    (landing / "cut.json").write_text('[{"id": 1, "ti')  # cut off on purpose
+    (landing / "cut.json").write_text('[{"id": 1, "ti')  # broken text, made up for the test
     records.posts_upsert_stream(spark, inputs, output)
     (landing / "b.json").write_text('[{"id": 1, "title": "final"}]')
     posts = records.posts_upsert_stream(spark, inputs, output)
@@ -147,3 +148,14 @@ def test_with_an_interval_a_stream_keeps_running_until_stopped(spark, tmp_path,
                 query.processAllAvailable()
                 query.stop()
     assert column_of(running.result(), "greeting") == ["Please sign up."]
+
+
+def test_what_is_done_with_a_batch_runs_adaptively(spark, awkward, output):
+    plans = []
+
+    def write(batch, release) -> None:
+        plans.append(final_plan(batch.groupBy("user_id").count()))
+
+    events = first_deliveries(UI_EVENTS.stream(spark, awkward), "event_id", remember=None)
+    publish_batches(events, Output(spark, output), write, every=None)
+    assert [plan.startswith("AdaptiveSparkPlan") for plan in plans] == [True]
