@@ -54,8 +54,9 @@ def _fit(customers: DataFrame, segments: int, starts: int) -> PipelineModel:
     with cached(scaling.transform(customers).select("features")) as points:
 
         def cluster(seed: int) -> KMeansModel:
-            k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3, predictionCol="segment")
-            return k_means.fit(points)
+            # The block solver fails when there are fewer distinct points than segments.
+            k_means = KMeans(k=segments, seed=seed, maxIter=100, tol=5e-3, solver="row")
+            return k_means.setPredictionCol("segment").fit(points)
 
         candidates = fit_each(customers.sparkSession, cluster, range(starts))
     best = min(candidates, key=lambda model: model.summary.trainingCost)

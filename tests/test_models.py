@@ -114,6 +114,12 @@ def test_segments(spark, inputs, output):
     assert set(rows_of(again, "customer_id", "segment")) <= segments.items()
 
 
+def test_customers_who_are_all_alike_share_one_segment(spark, tmp_path):
+    rows = [(key, "Asha", age, 9, 100) for key, age in enumerate([None, 40, 40, 40])]
+    segments = customer_segments(spark, write_table(tmp_path, CUSTOMERS, rows))
+    assert rows_of(segments) == [(0, None), (1, 0), (2, 0), (3, 0)]
+
+
 def test_the_forecast_beats_the_average(spark, inputs):
     rows = rows_of(transfer_volume_forecast(spark, inputs))
     query = "SELECT requested_at::DATE, count(DISTINCT transfer_id) FROM transfers GROUP BY 1"
