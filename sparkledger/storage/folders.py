@@ -65,5 +65,8 @@ class OwnFolder(Folder):
         self._fs.cancelDeleteOnExit(self._root)
         self._fs.delete(self._root, True)
 
+    def remove_child(self, name: str) -> None:
+        self._fs.delete(self._path_class(self.child(name)), True)
+
     def remove_at_exit(self) -> None:
         self._fs.deleteOnExit(self._root)

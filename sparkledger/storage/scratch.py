@@ -45,6 +45,7 @@ class Scratch:
         self._folder = OwnFolder(spark, shared_folder(spark), "scratch")
         self._folder.remove_at_exit()
         self._numbers = itertools.count()
+        self._kept: dict[DataFrame, str] = {}
 
     def __enter__(self) -> Scratch:
         return self
@@ -59,7 +60,13 @@ class Scratch:
         """Write `df` and return a scan of what was written."""
         path = self.new_path()
         df.write.parquet(path)
-        return self._spark.read.schema(df.schema).parquet(path)
+        kept = self._spark.read.schema(df.schema).parquet(path)
+        self._kept[kept] = path.rpartition("/")[2]
+        return kept
+
+    def release(self, kept: DataFrame) -> None:
+        """Remove a table that `keep` returned, once nothing will read it again."""
+        self._folder.remove_child(self._kept.pop(kept))
 
     def keep_measured(self, df: DataFrame, measure: Column) -> tuple[DataFrame, int | float | None]:
         """`keep`, plus one aggregate over the rows that is computed during the same write."""
