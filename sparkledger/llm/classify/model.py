@@ -11,7 +11,8 @@ from sparkledger.llm.classify.subwords import Bags, Subwords
 from sparkledger.llm.common.arrays import ranges
 
 # The confidence, in standard deviations, with which an n-gram must go with a class to be learnt.
-_EVIDENCE = 3.0
+_CONFIDENCE = 3.0
+_MOST_PER_TEXT = 4.0
 
 
 @dataclass(frozen=True)
@@ -101,17 +102,29 @@ class _Adam:
 def _reliability(bags: Bags, labels: np.ndarray, classes: int, size: int) -> np.ndarray:
     """How far, at least, the share of a class among the texts with an n-gram exceeds its prior.
 
-    That is Wilson's lower bound. A trace of the plain share lets tiny samples be learnt too.
+    That is Wilson's lower bound. A text counts for more the denser the n-gram is in it, as long
+    texts hold many by chance. A trace of the plain share lets tiny samples be learnt too.
     """
     label = np.repeat(labels.astype(np.min_scalar_type(classes)), np.diff(bags.bounds))
-    having, best = np.maximum(np.bincount(bags.buckets, minlength=size), 1), np.zeros(size)
-    doubt = _EVIDENCE**2 / having
-    for one, prior in enumerate(np.bincount(labels) / len(labels)):
-        share = np.bincount(bags.buckets[label == one], minlength=size) / having
+    usual = np.median(bags.shares) if len(label) else 1.0
+
+    def evidence(one: int) -> np.ndarray:
+        total = np.zeros(size)
+        for low in range(0, len(label), size):
+            own = low + np.flatnonzero(label[low : low + size] == one)
+            weights = np.minimum(np.sqrt(bags.shares[own] / usual), _MOST_PER_TEXT)
+            total += np.bincount(bags.buckets[own], weights, size)
+        return total
+
+    everything, best = sum(map(evidence, range(classes))), np.zeros(size)
+    seen = np.flatnonzero(everything)
+    doubt = _CONFIDENCE**2 / everything[seen]
+    for of_class in map(evidence, range(classes)):
+        share, prior = of_class[seen] / everything[seen], of_class.sum() / (everything.sum() + 1)
         margin = np.sqrt(doubt * share * (1 - share) + doubt**2 / 4)
         at_least = (share + doubt / 2 - margin) / (1 + doubt)
-        surely, seemingly = (np.maximum(s - prior, 0) / (1.001 - prior) for s in (at_least, share))
-        best = np.maximum(best, surely + 1e-3 * seemingly / (1 + doubt))
+        surely, seemingly = (np.maximum(s - prior, 0) / (1 - prior) for s in (at_least, share))
+        best[seen] = np.maximum(best[seen], surely + 1e-3 * seemingly / (1 + doubt))
     return np.where(best >= best.max() / 20, best, 0)
 
 
