@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import itertools
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
@@ -78,7 +79,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     else:
         publish_table(job(spark, inputs, **options), output, job.__name__)
     for name, files in Output(spark, output).latest().manifest.tables.items():
-        print(name, *[f"{output}/{part}" for part in files.parts + files.merges], sep="\t")
+        parts = itertools.chain(files.parts, files.merges, *(files.days or {}).values())
+        print(name, *[f"{output}/{part}" for part in parts], sep="\t")
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -9,7 +9,7 @@ from sparkledger.plans.countries import report as country_report
 from sparkledger.plans.customers import changes, history, intake, reports, search
 from sparkledger.plans.feeds import json_feeds, squads
 from sparkledger.plans.ledger import close, statements, transfers
-from sparkledger.plans.loans import book, reminders
+from sparkledger.plans.loans import book, collection, reminders, repricing
 from sparkledger.plans.payments import activity, estimates, network
 from sparkledger.plans.rules import jobs as rule_jobs
 from sparkledger.plans.rules import previews
@@ -50,6 +50,7 @@ COMMANDS = (
     network.transfer_rings,
     intake.customer_load_job,
     intake.constraint_check,
+    intake.customers_after_inserts,
     changes.customer_upsert,
     changes.customer_delete,
     changes.keyed_rate_update,
@@ -60,6 +61,7 @@ COMMANDS = (
     search.customers_without_accounts,
     search.match_example,
     search.similar_customers,
+    search.customer_search_job,
     reports.customer_position,
     reports.deposits_by_country,
     reports.customer_json_export,
@@ -68,6 +70,8 @@ COMMANDS = (
     book.loan_ageing,
     book.instalment_calendar,
     book.loan_owner_lookup,
+    collection.instalment_collection_job,
+    repricing.loan_repricing_job,
     country_report.country_report_job,
     country_files.country_record_job,
     country_files.country_list_scan,

@@ -7,3 +7,15 @@ class UnsettledError(RuntimeError):
 
 class ControlTotalError(RuntimeError):
     """What a job wrote does not add up to what it read."""
+
+
+class ForeignCheckpointError(RuntimeError):
+    """A stream's checkpoint is not the one that its output was written with."""
+
+
+class RunIdRequiredError(ValueError):
+    """A job that reads its own output could not tell a retry from a new run."""
+
+
+class UnreadableFilesError(RuntimeError):
+    """A strict scan met files that it could not parse."""

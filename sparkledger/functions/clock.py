@@ -17,11 +17,14 @@ EPOCH = datetime(1970, 1, 1)
 MICROSECOND = timedelta(microseconds=1)
 
 
+def in_utc(time: datetime) -> datetime:
+    """A time without a zone. One that has a zone is converted to UTC."""
+    return time.astimezone(timezone.utc).replace(tzinfo=None) if time.tzinfo else time
+
+
 def moment(time: datetime) -> Column:
-    """A time literal. One with a zone is converted to UTC."""
-    if time.tzinfo:
-        time = time.astimezone(timezone.utc).replace(tzinfo=None)
-    return F.lit(time.isoformat()).cast("timestamp_ntz")
+    """A time literal."""
+    return F.lit(in_utc(time).isoformat()).cast("timestamp_ntz")
 
 
 def span(length: timedelta) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from string import Formatter, ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -13,6 +14,20 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
+# The ways in which a text can match a term. No character is a wildcard.
+MATCH_MODES = {
+    "exact": operator.eq,
+    "starts_with": F.startswith,
+    "ends_with": F.endswith,
+    "contains": F.contains,
+}
+
+
+def text_matches(text: Column, term: Column, mode: str, ignore_case: bool = False) -> Column:
+    if mode not in MATCH_MODES:
+        raise ValueError(f"{mode!r} is not one of {list(MATCH_MODES)}")
+    return MATCH_MODES[mode](*(map(F.lower, (text, term)) if ignore_case else (text, term)))
+
 
 def render(template: str, null: str = "", **values: Column) -> Column:
     """Fill each `{name}` from `values` or the column of that name. Nulls print as `null`."""

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import CountVectorizer, Interaction, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import HashingTF, Interaction, SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,8 +23,10 @@ from sparkledger.sources.catalog import CUSTOMERS, LOANS
 from sparkledger.sources.tables import Inputs
 from sparkledger.storage.outputs import Output
 
-# The commonest loan types get a term of their own. All others, and null, share the baseline.
-MAX_LOAN_TYPES = 32
+# Every loan type is hashed to three terms, out of twice as many as there are types. Types that meet
+# in one term are then told apart by the others. Spark's exact solvers take no more terms than this.
+TYPE_HASHES = 3
+MOST_TYPE_TERMS = 2000
 
 # The numeric inputs of the default model. Amounts span orders of magnitude, hence the logarithms.
 RISK_INPUTS = {
@@ -68,16 +70,16 @@ def loan_default_model(
     """
     terms = {name: f"coalesce({sql}, 0D)" for name, sql in RISK_INPUTS.items()}
     terms |= {f"no_{name}": f"double({sql} IS NULL)" for name, sql in RISK_INPUTS.items()}
+    loans = loans_with_customers(spark, inputs)
     assembler = VectorAssembler(inputCols=[*terms, "type_vector"], outputCol="features")
     recipe = _Recipe(
-        Pipeline(stages=[*_terms_and_type(terms), assembler]),
+        Pipeline(stages=[*_terms_and_type(terms, LOANS.read(spark, inputs)), assembler]),
         GeneralizedLinearRegression(family="binomial", regParam=0.002, tol=1e-3),
         prior=0.5,
         result=_adding({"probability": "prediction"}),
         columns=["loan_id", "defaulted", "probability"],
         quality=_default_quality,
     )
-    loans = loans_with_customers(spark, inputs)
     return _run(loans.withColumn("label", F.col("defaulted").cast("double")), recipe, folds, output)
 
 
@@ -89,9 +91,10 @@ def emi_estimate_model(
     What is learnt is the logarithm of the mark-up over an interest-free instalment, as a curve in
     the tenure for each type. Estimates are therefore positive and scale with the amount.
     """
-    terms = {"log_tenure": "ln(tenure)", "root_tenure": "sqrt(least(tenure, 600))"}
+    loans = LOANS.read(spark, inputs).where((F.col("loan") > 0) & (F.col("tenure") > 0))
+    terms = {"log_tenure": "ln(tenure)", "root_tenure": "sqrt(tenure)"}
     stages = [
-        *_terms_and_type(terms),
+        *_terms_and_type(terms, loans),
         VectorAssembler(inputCols=list(terms), outputCol="curve"),
         Interaction(inputCols=["curve", "type_vector"], outputCol="curve_of_type"),
         VectorAssembler(inputCols=["curve", "curve_of_type"], outputCol="features"),
@@ -104,7 +107,6 @@ def emi_estimate_model(
         columns=["loan_id", "emi", "estimated_emi"],
         quality=_instalment_quality,
     )
-    loans = LOANS.read(spark, inputs).where((F.col("loan") > 0) & (F.col("tenure") > 0))
     mark_up = F.ln("emi") + F.ln("tenure") - F.ln("loan")
     return _run(loans.withColumn("label", mark_up), recipe, folds, output)
 
@@ -128,11 +130,15 @@ def _adding(terms: dict[str, str]) -> SQLTransformer:
     return SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
 
 
-def _terms_and_type(terms: dict[str, str]) -> list:
+def _terms_and_type(terms: dict[str, str], loans: DataFrame) -> list:
     """Stages that add the numeric terms, and the loan's type in any case as `type_vector`."""
+    kind = "coalesce(lower(trim(loan_type)), '')"
+    tokens = ", ".join(f"string(xxhash64({salt}, {kind}))" for salt in range(TYPE_HASHES))
+    kinds = loans.select(F.approx_count_distinct(F.expr(kind))).first()[0]
+    width = min(2 * kinds + 16, MOST_TYPE_TERMS)
     return [
-        _adding({**terms, "type_token": "array(coalesce(lower(trim(loan_type)), ''))"}),
-        CountVectorizer(inputCol="type_token", outputCol="type_vector", vocabSize=MAX_LOAN_TYPES),
+        _adding({**terms, "type_tokens": f"array({tokens})"}),
+        HashingTF(inputCol="type_tokens", outputCol="type_vector", numFeatures=width),
     ]
 
 

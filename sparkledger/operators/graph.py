@@ -1,52 +1,28 @@
 """Algorithms on the graph of payments. Edges have `src` and `dst`; vertices have `id`.
 
-Every step is an aggregate that combines before its shuffle, or a join that can be split, so a hub
-with a third of all edges never falls to one task. Each iteration is written to scratch space.
+Edges are partitioned once, and an iteration moves only what is known about vertices. A hub with a
+third of all edges never falls to one task. Each iteration is written to scratch space.
 """
 
 from __future__ import annotations
 
-import itertools
+import math
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkledger.operators.lookups import lookup
-from sparkledger.operators.remainders import LAST_EDGES, follow_remainder, join_remainder
+from sparkledger.operators.ordering import in_ranges
 from sparkledger.session import cached, fixed_partitions
 from sparkledger.storage.scratch import Pile, Scratch
 
 # A vertex's outgoing edges are spread over lanes of about this many.
 LANE_EDGES = 100_000
 
-
-def connected_components(
-    vertices: DataFrame, edges: DataFrame, scratch: Scratch, last_edges: int = LAST_EDGES
-) -> DataFrame:
-    """Each vertex with a `component` label that it shares with exactly those it is linked to.
-
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). Every vertex takes the label
-    that hashes lowest among itself and its neighbours, and vertices with one label become one. The
-    graph shrinks by a constant factor each time, even if it is one long chain. Once at most
-    `last_edges` are left, a single step joins those.
-    """
-    links, relabellings = scratch.keep(_undirected(edges)), []
-    while True:
-        labels = scratch.keep(_lowest_neighbours(links, seed=len(relabellings)))
-        relabellings.append(labels)
-        for end in ("src", "dst"):
-            links = lookup(links, labels, "id", end).drop(end).withColumnRenamed("label", end)
-        links, remaining = scratch.keep_measured(_undirected(links), F.count("*"))
-        if remaining <= last_edges:
-            break
-
-    # Resolve from the smallest graph back to the largest, so that each table is joined only once.
-    resolved = scratch.keep(join_remainder(links))
-    for labels in reversed(relabellings):
-        later = lookup(labels, resolved.withColumnRenamed("label", "final"), "id", "label")
-        resolved = later.select("id", F.coalesce("final", "label").alias("label"))
-    labelled = vertices.join(resolved, "id", "left")
-    return scratch.keep(labelled.select("id", F.coalesce("label", "id").alias("component")))
+# About how many consecutive edges one task follows.
+RANGE_EDGES = 100_000
 
 
 def page_rank(
@@ -67,64 +43,92 @@ def page_rank(
     arrived = vertices.select("id", F.lit(1).alias("lanes"), F.lit(0.0).alias("inflow")).limit(0)
     lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
     with cached(_routes(edges, damping, lane_edges, scratch)) as routes:
-        for _ in range(iterations):
+        for iteration in range(iterations):
             sent = arrived.select(F.col("id").alias("src"), lane.alias("lane"), "inflow")
             flows = (
                 routes.join(sent, ["src", "lane"], "left")
                 .groupBy(F.col("dst").alias("id"), "lanes")
                 .agg(F.sum((inflow + even_share) * F.col("share")).alias("inflow"))
             )
-            arrived, passed_on = scratch.keep_measured(flows, F.sum("inflow"))
-            even_share = (1 - (passed_on or 0)) / count
+            flows, passed_on = scratch.keep_measured(flows, F.sum("inflow"))
+            if iteration:
+                scratch.release(arrived)
+            arrived, even_share = flows, (1 - (passed_on or 0)) / count
     return vertices.join(arrived, "id", "left").select("id", (inflow + even_share).alias("score"))
 
 
 def temporal_reach(
-    origins: DataFrame, edges: DataFrame, scratch: Scratch, last_edges: int = LAST_EDGES
+    origins: DataFrame, edges: DataFrame, scratch: Scratch, range_edges: int = RANGE_EDGES
 ) -> DataFrame:
     """The other vertices at the end of a chain from an origin whose edges' `time` strictly rises.
 
     Gives the earliest `reached_at` and the fewest `hops`, which may belong to different chains.
-    Each hop follows only vertices whose arrival just improved, and drops the edges that can no
-    longer improve one. That goes on until nothing improves or at most `last_edges` are left.
+
+    The edges are cut into ranges of time. In each pass, every range that has news follows all chains
+    through it, however long, and arrivals that beat the known ones are news for later ranges. There
+    are never more passes than ranges, or than hops.
     """
-    starts = origins.select("id").distinct().withColumn("usable", F.lit(True))
-    edges = lookup(edges, starts, "id", by="dst", how="left_anti")
-    edges = scratch.keep(lookup(edges, starts, "id", by="src"))
-    time, reached_at = F.col("time"), F.col("reached_at")
-    can_improve = reached_at.isNull() | (time < reached_at)
-
-    arrivals = Pile(scratch)
-    for hops in itertools.count(1):
-        entered = edges.where("usable").groupBy(F.col("dst").alias("id"))
-        earliest = entered.agg(F.min(time).alias("reached_at"))
-        improved, count = scratch.keep_measured(earliest, F.count("*"))
-        arrivals.add(improved.withColumn("hops", F.lit(hops)))
-        if not count:
-            break
-        useful = lookup(edges, improved, "id", by="dst").where(can_improve)
-        onward = lookup(useful.drop("reached_at"), improved, "id", by="src")
-        marked = onward.select("src", "dst", "time", (time > reached_at).alias("usable"))
-        edges, remaining = scratch.keep_measured(marked, F.count("*"))
-        if remaining <= last_edges:
-            arrivals.add(follow_remainder(edges, hops + 1))
-            break
-    best = F.min(reached_at).alias("reached_at"), F.min("hops").alias("hops")
-    return arrivals.union().groupBy("id").agg(*best)
-
-
-def _undirected(edges: DataFrame) -> DataFrame:
-    ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
-    return edges.where(F.col("src") != F.col("dst")).select(*ends).distinct()
-
-
-def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    def priority(name: str) -> Column:
-        return F.xxhash64(F.lit(seed), name)
-
-    lower_end = F.when(priority("src") < priority("dst"), F.col("src")).otherwise(F.col("dst"))
-    offers = links.select(F.explode(F.array("src", "dst")).alias("id"), lower_end.alias("label"))
-    return offers.groupBy("id").agg(F.min_by("label", priority("label")).alias("label"))
+    spark, starts = edges.sparkSession, origins.select("id").distinct()
+    with Scratch(spark) as steps:
+        useful = steps.keep(lookup(edges, starts, "id", by="dst", how="left_anti"))
+        ranged, _ = in_ranges(useful, ["time", "src", "dst"], range_edges, steps)
+        departures = steps.keep(ranged.select(F.col("src").alias("id"), "range").distinct())
+        no_time = F.lit(None).cast(edges.schema["time"].dataType)
+        news = lookup(departures, starts, "id", how="left_semi")
+        news = news.withColumns({"hops": F.lit(0), "time": no_time})
+
+        arrivals, placed = Pile(steps), ranged.repartition(fixed_partitions(spark), "range")
+        arrivals.add(news.limit(0))
+        with cached(placed):
+            while True:
+                known = arrivals.union().select("id", F.struct("time", "hops").alias("known"))
+                found = _followed(placed, news).withColumnRenamed("id", "vertex")
+                no_better = F.expr("vertex = id AND known.time <= time AND known.hops <= hops")
+                better = found.join(known, no_better, "left_anti").withColumnRenamed("vertex", "id")
+                better = steps.keep(better)
+                arrivals.add(better)
+                onward = departures.join(better.withColumnRenamed("range", "found_in"), "id")
+                onward = onward.where(F.col("range") > F.col("found_in")).drop("found_in")
+                news, count = steps.keep_measured(onward, F.count("*"))
+                if not count:
+                    break
+        best = F.min("time").alias("reached_at"), F.min("hops").alias("hops")
+        return scratch.keep(arrivals.union().groupBy("id").agg(*best))
+
+
+def _followed(edges: DataFrame, news: DataFrame) -> DataFrame:
+    """For each `id` and number of `hops`, the earliest `time` and `range` that the news lead to."""
+
+    # Defined in here so that it travels with the task; executors need not have this package.
+    def follow(edges: pa.Table, news: pa.Table) -> pa.Table:
+        entering = news.rename_columns({"id": "dst"})
+        events = pa.concat_tables([edges, entering], promote_options="default")
+        instants = pc.rank(events["time"], null_placement="at_start", tiebreaker="dense")
+        events = events.append_column("instant", instants).sort_by("instant")
+
+        fewest: dict[int, float] = {}
+        arriving, now, rows, lengths = {}, None, [], []
+        columns = [events[name].to_pylist() for name in ("instant", "src", "dst", "hops")]
+        for row, (instant, src, dst, told) in enumerate(zip(*columns)):
+            if instant != now:
+                # An arrival only counts for strictly later edges.
+                fewest.update(arriving)
+                arriving, now = {}, instant
+            hops = fewest.get(src, math.inf) + 1 if told is None else told
+            if hops < arriving.get(dst, fewest.get(dst, math.inf)):
+                arriving[dst] = hops
+                if told is None:
+                    rows.append(row)
+                    lengths.append(hops)
+        reached = events.select(["dst", "time", "range"]).take(pa.array(rows, pa.int64()))
+        return reached.append_column("hops", pa.array(lengths, pa.int32()))
+
+    schema = edges.select("dst", "time", "range", F.lit(0).alias("hops")).schema.toNullable()
+    active = news.select(F.col("range").alias("active")).distinct()
+    ranges = edges.join(active, F.col("range") == F.col("active"), "left_semi").groupBy("range")
+    reached = ranges.cogroup(news.toDF(*news.columns).groupBy("range")).applyInArrow(follow, schema)
+    earliest = F.min("time").alias("time"), F.min("range").alias("range")
+    return reached.groupBy(F.col("dst").alias("id"), "hops").agg(*earliest)
 
 
 def _routes(edges: DataFrame, damping: float, lane_edges: int, scratch: Scratch) -> DataFrame:

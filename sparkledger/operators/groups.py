@@ -15,8 +15,6 @@ from sparkledger.operators.timeline import Timeline, total
 # Spark trims groups before the shuffle for ranks up to this setting.
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
-MAX_LIST_ENTRIES = 1_000_000
-
 
 def top_per_group(
     rows: DataFrame, key: str, order: Sequence[Column], limit: int, rank: str
@@ -33,20 +31,14 @@ def top_per_group(
 
 
 def ordered_lists(
-    rows: DataFrame, key: str, order: Sequence[str], entry: Column, name: str, max_entries: int
+    rows: DataFrame, key: str, order: Sequence[str], entry: Column, name: str
 ) -> DataFrame:
-    """Each key's entries as an array in a unique order, with `part` 0.
+    """Each key's entries as one array, in a unique order.
 
-    An array has to fit one row, so a key with more than `max_entries` goes on in parts 1, 2 and so
-    on, which are built in different tasks. Nothing is left out.
+    An array is one row and so is built in one task. One that is too large for a row fails the job.
     """
-    if rows.groupBy(key).count().where(F.col("count") > max_entries).isEmpty():
-        placed = rows.withColumn("part", F.lit(0))
-    else:
-        counted = Timeline(rows, [key], order).running(rows, _before=total(F.lit(1), before=True))
-        placed = counted.withColumn("part", F.floor(F.col("_before") / max_entries).cast("int"))
     entries = F.sort_array(F.collect_list(F.struct(*order, entry.alias("_entry"))))
-    return placed.groupBy(key, "part").agg(entries["_entry"].alias(name))
+    return rows.groupBy(key).agg(entries["_entry"].alias(name))
 
 
 def lower_median(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkledger.functions.text import text_matches
 from sparkledger.operators.lookups import last_per_key, lookup, mark_known, never_broadcast
 from sparkledger.operators.rules import update_where
 
@@ -51,10 +52,14 @@ def update_by_keys(
     return update_where(mark_known(table, keys, key, "matched"), F.col("matched"), assignments)
 
 
-def where_example(table: DataFrame, probe: Mapping[str, object]) -> DataFrame:
-    """The rows that equal one probe in each of its non-null fields."""
+def where_example(
+    table: DataFrame, probe: Mapping[str, object], mode: str = "exact", ignore_case: bool = False
+) -> DataFrame:
+    """The rows that match one probe in each of its non-null fields: text in the `mode`, else equal."""
     for name, value in probe.items():
-        if value is not None:
+        if isinstance(value, str):
+            table = table.where(text_matches(F.col(name), F.lit(value), mode, ignore_case))
+        elif value is not None:
             table = table.where(F.col(name) == value)
     return table
 

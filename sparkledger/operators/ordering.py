@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from functools import reduce
 
@@ -55,12 +56,27 @@ def union_ordered(tables: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, marked)
 
 
-def sort_page(df: DataFrame, order: Sequence[Column | str], page: int, size: int) -> DataFrame:
-    """One page, counted from 0, under an order without ties.
+def sort_page(
+    df: DataFrame, order: Sequence[Column | str], page: int, size: int, scratch: Scratch
+) -> DataFrame:
+    """One page, counted from 0, under an order without ties. A deep page costs what the first does."""
+    if page < 0 or size < 1:
+        raise ValueError("pages count from 0 and have at least one row")
+    numbered = number_rows(df, order, "_number", scratch)
+    on_page = numbered.where(F.col("_number").between(page * size + 1, (page + 1) * size))
+    return on_page.orderBy("_number").drop("_number")
+
+
+def in_ranges(
+    df: DataFrame, order: Sequence[str], range_rows: int, scratch: Scratch
+) -> tuple[DataFrame, int]:
+    """The rows with a `range` that rises along the order, and the number of ranges.
 
-    Each task keeps the first `(page + 1) * size` rows, so use `number_rows` for deep pages.
+    A range has about `range_rows` rows. They are written once, which pins the sampled bounds.
     """
-    return df.orderBy(*order).offset(page * size).limit(size)
+    ranges = max(math.ceil(df.count() / range_rows), 1)
+    ranged = df.repartitionByRange(ranges, *order).withColumn("range", F.spark_partition_id())
+    return scratch.keep(ranged), ranges
 
 
 def number_rows(

@@ -12,25 +12,31 @@ helps the rest of its block at once. Blocks alternate between two groupings:
 
 * by source account, which resolves an account's own run of debits, and
 * by time, which resolves chains across accounts. The earliest block has no unknowns before it, so
-  it is always decided. The passes therefore end, and need no limit on their number.
+  it is always decided.
+
+A grouping that leaves most of its requests open is not tried again, so the passes shrink
+geometrically. What neither can decide really depends on its past. It is written once in ranges of
+time, which are then walked one after another, each account's state being sent straight to the next
+range that needs it. Total work is thus linear in the number of transfers.
 
 Every decision is final when it is made. No task holds more than a block's worth of state.
 """
 
 from __future__ import annotations
 
-import decimal
-import itertools
 import logging
 import math
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkledger.errors import UnsettledError
-from sparkledger.functions.money import SUBTOTAL
+from sparkledger.functions.money import SUBTOTAL, TOTAL, or_zero
+from sparkledger.operators.lookups import lookup
+from sparkledger.operators.ordering import in_ranges
 from sparkledger.operators.timeline import Timeline, total
 from sparkledger.storage.scratch import Pile, Scratch
 
@@ -39,6 +45,9 @@ logger = logging.getLogger(__name__)
 # About how many open requests one task walks through.
 BLOCK_ROWS = 250_000
 
+# A pass pays if it decides at least this share of the open requests.
+WORTHWHILE_SHARE = 0.25
+
 
 def decide(
     requests: DataFrame, order: Sequence[str], scratch: Scratch, block_rows: int = BLOCK_ROWS
@@ -59,7 +68,7 @@ def decide(
     book, still_open = scratch.keep_measured(_screen(relevant, timeline), F.count_if(is_open))
     decided.add(book.where(~is_open).select(*columns))
 
-    groupings = itertools.cycle(["account", "time"])
+    groupings = ["account", "time"]
     while still_open:
         logger.info("%d transfers are still undecided", still_open)
         unpaid = book.where(is_open | ~F.col("accepted"))
@@ -67,21 +76,70 @@ def decide(
         if blocks > 1:
             timeline = _timeline(unpaid, order)
         bounded = _tighten(unpaid, timeline)
-        if blocks > 1 and next(groupings) == "account":
-            by_account = bounded.sortWithinPartitions("from_account_id", *order)
-            walked = _walk(by_account, block_rows, in_time_order=False)
+        if blocks > 1 and not groupings:
+            for piece in _sweep(bounded, order, scratch, block_rows):
+                decided.add(piece.select(*columns))
+            break
+
+        grouping = groupings.pop(0) if blocks > 1 else "time"
+        if grouping == "account":
+            grouped = bounded.sortWithinPartitions("from_account_id", *order)
         else:
-            by_time = bounded.repartitionByRange(blocks, *order).sortWithinPartitions(*order)
-            walked = _walk(by_time, block_rows, in_time_order=True)
-
+            grouped = bounded.repartitionByRange(blocks, *order).sortWithinPartitions(*order)
+        walked = _walk(grouped, block_rows, in_time_order=grouping == "time")
         book, left = scratch.keep_measured(walked, F.count_if(is_open))
-        if left >= still_open:
-            raise UnsettledError(f"{left} transfers stay undecided; is {list(order)} unique?")
+        if left and blocks == 1:
+            raise _unsettled(left, order)
+        if left <= (1 - WORTHWHILE_SHARE) * still_open:
+            groupings.append(grouping)
         still_open = left
         decided.add(book.where(~is_open).select(*columns))
     return decided.union()
 
 
+def _sweep(
+    bounded: DataFrame, order: Sequence[str], scratch: Scratch, block_rows: int
+) -> Iterator[DataFrame]:
+    """Decide all requests, one range of time after another.
+
+    For each account, a range receives by how much all earlier decisions raise its floor (`up`) and
+    lower its ceiling (`down`), adds its own, and posts the sums to the account's `next` range.
+    """
+    ranged, ranges = in_ranges(scratch.keep(bounded), order, block_rows, scratch)
+    visits = _legs(ranged).select("account_id", "range").distinct()
+    following = F.lead("range").over(Window.partitionBy("account_id").orderBy("range"))
+    routes = scratch.keep(visits.withColumn("next", following).dropna().orderBy("range"))
+
+    delta, zero = F.col("delta"), F.lit(0).cast(SUBTOTAL)
+    change = F.when(F.col("paid"), delta).otherwise(0)
+    effects = {"up": change - F.least(delta, zero), "down": change - F.greatest(delta, zero)}
+    sums = [F.sum(name).cast(SUBTOTAL).alias(name) for name in effects]
+    posted = Pile(scratch)
+    posted.add(routes.drop("range").withColumns(dict.fromkeys(effects, zero)).limit(0))
+    for number in range(ranges):
+        received = posted.union().where(F.col("next") == number).drop("next")
+        block = ranged.where(F.col("range") == number)
+        told = lookup(block, received, "account_id", by="from_account_id").withColumns(
+            {"floor": F.col("floor") + or_zero("up"), "ceiling": F.col("ceiling") + or_zero("down")}
+        )
+        in_order = told.drop(*effects).repartition("range").sortWithinPartitions(*order)
+        walked = _walk(in_order, block_rows, in_time_order=True)
+        walked, left = scratch.keep_measured(walked, F.count_if(F.col("accepted").isNull()))
+        if left:
+            raise _unsettled(left, order)
+        yield walked
+
+        as_open = {"paid": F.col("accepted"), "accepted": F.lit(None).cast("boolean")}
+        own = _legs(walked.withColumns(as_open)).withColumns(effects).select(*received.columns)
+        totals = own.union(received).groupBy("account_id").agg(*sums)
+        onward = totals.join(routes.where(F.col("range") == number).drop("range"), "account_id")
+        posted.add(scratch.keep(onward.sortWithinPartitions("next")))
+
+
+def _unsettled(count: int, order: Sequence[str]) -> UnsettledError:
+    return UnsettledError(f"{count} transfers stay undecided; is {list(order)} unique?")
+
+
 def _legs(requests: DataFrame) -> DataFrame:
     """The effects of requests on the accounts that are at risk. Paying oneself has none."""
     debit, amount = F.col("is_debit"), F.col("amount")
@@ -154,9 +212,16 @@ def _walk(grouped: DataFrame, block_rows: int, in_time_order: bool) -> DataFrame
     payee's. What is learnt may be forgotten at any time, since that only leaves bounds wider.
     """
 
-    # Defined in here so that it travels with the task; executors need not have this package.
-    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decimal.getcontext().prec = 40
+    # Defined in here so that they travel with the task; executors need not have this package.
+    def unscaled(amounts: pa.Array) -> list[int]:
+        """Decimals of one scale as the 128-bit integers that they are stored as."""
+        halves = np.frombuffer(amounts.buffers()[1], "<i8", 2 * len(amounts), 16 * amounts.offset)
+        low, high = halves[::2], halves[1::2]
+        if np.array_equal(high, low >> 63):
+            return low.tolist()
+        return [(upper << 64) + lower % 2**64 for lower, upper in zip(low.tolist(), high.tolist())]
+
+    def walk(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         # Per account, by how much its later floors rise and its later ceilings fall.
         narrowed: dict[int, tuple] = {}
 
@@ -183,12 +248,12 @@ def _walk(grouped: DataFrame, block_rows: int, in_time_order: bool) -> DataFrame
                     learn(payee, amount, accepted)
             return accepted
 
-        for batch in batches:
-            if len(narrowed) > 2 * block_rows:
+        for sources, payees, *amounts in batches:
+            if len(narrowed) > 2 * block_rows and not in_time_order:
                 narrowed.clear()
-            names = ("from_account_id", "payee", "amount", "floor", "ceiling")
-            decisions = map(step, *[batch[name].to_pylist() for name in names])
-            index = batch.schema.get_field_index("accepted")
-            yield batch.set_column(index, "accepted", pa.array(decisions, pa.bool_()))
+            decisions = map(step, sources.to_pylist(), payees.to_pylist(), *map(unscaled, amounts))
+            yield pa.array(decisions, pa.bool_())
 
-    return grouped.mapInArrow(walk, grouped.schema).drop("floor", "ceiling")
+    money = [F.col(name).cast(TOTAL) for name in ("amount", "floor", "ceiling")]
+    accepted = F.arrow_udf(walk, "boolean").asNondeterministic()("from_account_id", "payee", *money)
+    return grouped.withColumn("accepted", accepted).drop("floor", "ceiling")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ def pairs_within_one_edit(
     identical = spellings.where(F.col("size") > 1).select(
         group.alias("one"), group.alias("other"), F.lit(0).alias("distance")
     )
-    matches = identical.unionByName(_one_edit_apart(spellings, text, same))
+    matches = identical.unionByName(_one_edit_apart(spellings, text, same, scratch))
 
     members = scratch.keep(tiled(lookup(spelt, spellings, "spelling"), "member"))
     for side in ("one", "other"):
@@ -41,38 +43,56 @@ def pairs_within_one_edit(
     )
 
 
-def _one_edit_apart(spellings: DataFrame, text: str, same: Sequence[str]) -> DataFrame:
-    """The pairs of spellings at distance 1, each once.
+def _one_edit_apart(
+    spellings: DataFrame, text: str, same: Sequence[str], scratch: Scratch
+) -> DataFrame:
+    """The pairs of spellings at distance 1, each once, in time linear in the texts' length.
 
     Two texts are one edit apart exactly if, with a character cut out of one and a character or
     nothing cut out of the other, the parts before and after the cut agree. Joining on a hash of
     those parts yields hardly anything but true pairs; the final check removes hash collisions.
     """
     value, at = F.col("spelling")[text], F.col("at")
+    block = F.xxhash64(F.lit(0), *[F.col("spelling")[name] for name in same]).alias("block")
+    hashed = scratch.keep(spellings.select("key", block, _text_hashes(value).alias("hashes")))
+    cuts = hashed.select("key", "block", F.posexplode("hashes.cut").alias("at", "rest"))
+    wholes = hashed.select(F.col("key").alias("other"), "block", F.col("hashes.whole").alias("rest"))
 
-    def cuts(width: int, name: str) -> DataFrame:
-        long_enough = spellings.where(F.length(value) >= width)
-        places = long_enough.withColumn("at", F.explode(_upto(F.length(value) - width)))
-        before, after = F.substr(value, F.lit(1), at), F.substr(value, at + 1 + width)
-        parts = F.xxhash64(*[F.col("spelling")[c] for c in same], at, before, after)
-        return places.select(F.col("key").alias(name), parts.alias("parts"))
-
-    replaced = cuts(1, "other").withColumn("same_length", F.lit(True))
-    inserted = cuts(0, "other").withColumn("same_length", F.lit(False))
+    ones = never_broadcast(cuts.withColumnRenamed("key", "one"))
+    replaced = ones.join(cuts.withColumnRenamed("key", "other"), ["block", "rest", "at"])
     pairs = (
-        cuts(1, "one")
-        .join(never_broadcast(replaced.unionByName(inserted)), "parts")
-        .where(~F.col("same_length") | (F.col("one") < F.col("other")))
-        .select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other"))
-        .distinct()
+        replaced.where(F.col("one") < F.col("other"))
+        .unionByName(ones.join(wholes, ["block", "rest"]))
+        .groupBy("one", "other")
+        .agg(F.min(at).alias("at"))
     )
     details = spellings.select("key", F.struct("key", "size").alias("group"), value.alias("text"))
     for side in ("one", "other"):
         pairs = lookup(pairs, details, "key", side).drop(side)
         pairs = pairs.withColumnsRenamed({"group": side, "text": f"{side}_text"})
-    distance = F.levenshtein("one_text", "other_text", 1).alias("distance")
-    return pairs.select("one", "other", distance).where(F.col("distance") == 1)
+    one, other = (F.overlay(f"{side}_text", F.lit(""), at + 1, 1) for side in ("one", "other"))
+    confirmed = pairs.where((one == other) | (one == F.col("other_text")))
+    return confirmed.select("one", "other", F.lit(1).alias("distance"))
+
+
+def _text_hashes(text: Column) -> Column:
+    """A polynomial hash of the `whole` text, and of what is left after each possible `cut`."""
+    base = 0x9E3779B97F4A7C15
 
+    # Defined in here so that it travels with the task; executors need not have this package.
+    def hashes(texts: pa.Array) -> pa.Array:
+        strings = texts.fill_null("").to_pylist()
+        codes = np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32) + np.uint64(1)
+        sizes = [len(string) for string in strings]
+        bounds = np.cumsum([0, *sizes])
+        starts, ends = np.repeat(bounds[:-1], sizes), np.repeat(bounds[1:], sizes)
+        powers = np.cumprod(np.full(max(sizes), base, np.uint64))
+        sums = np.zeros(len(codes) + 1, np.uint64)
+        np.cumsum(codes * powers[np.arange(len(codes)) - starts], out=sums[1:])
+        # The characters after a cut move one place forward, which divides their terms by the base.
+        cut = sums[:-1] - sums[starts] + (sums[ends] - sums[1:]) * pow(base, -1, 2**64)
+        lists = pa.ListArray.from_arrays(bounds.astype(np.int32), cut.view(np.int64))
+        whole = np.diff(sums[bounds]).view(np.int64)
+        return pa.StructArray.from_arrays([whole, lists], ["whole", "cut"])
 
-def _upto(last: Column) -> Column:
-    return F.sequence(F.lit(0), last)
+    return F.arrow_udf(hashes, "whole bigint, cut array<bigint>")(F.make_valid_utf8(text))

@@ -13,7 +13,7 @@ from sparkledger.plans.services import endpoints
 from sparkledger.plans.services.details import item_requests
 from sparkledger.session import cached
 from sparkledger.sources.catalog import COUNTRIES
-from sparkledger.sources.landed import read_feed, records, unreadable_files
+from sparkledger.sources.landed import read_feed, records, scan_records, unreadable_files
 from sparkledger.sources.tables import Inputs
 from sparkledger.sources.xml_beans import parse_bean, parse_bean_list
 from sparkledger.storage.outputs import Output
@@ -29,9 +29,11 @@ DISPLAY_LINE = "Country: Country{{name='{country_name}', code='{code}'}}"
 LIST_ORDER = ("file_id", "pos")
 
 
-def country_records(spark: SparkSession, inputs: Inputs, record_id: str = RECORD_ID) -> DataFrame:
-    """The country record of each file that has one."""
-    return records(_record_files(spark, inputs, record_id)).drop("pos")
+def country_records(
+    spark: SparkSession, inputs: Inputs, record_id: str = RECORD_ID, strict: bool = False
+) -> DataFrame:
+    """The country record of each file that has one. Bad files are logged or, if `strict`, an error."""
+    return scan_records(_record_files(spark, inputs, record_id), strict).drop("pos")
 
 
 def country_record_job(
@@ -56,9 +58,11 @@ def country_record_job(
     return files.drop("file_path")
 
 
-def country_list_entries(spark: SparkSession, inputs: Inputs, list_id: str = LIST_ID) -> DataFrame:
-    """The entries of each file's country list, with their position in it."""
-    return records(_list_files(spark, inputs, list_id))
+def country_list_entries(
+    spark: SparkSession, inputs: Inputs, list_id: str = LIST_ID, strict: bool = False
+) -> DataFrame:
+    """Each file's list entries with their position. Bad files are logged or, if `strict`, an error."""
+    return scan_records(_list_files(spark, inputs, list_id), strict)
 
 
 def country_list_scan(

@@ -91,7 +91,8 @@ def keyed_rate_update(
     def write(release: Draft) -> None:
         release.table(CUSTOMERS.name, customers_after_rate_cut(spark, inputs, above, points))
 
-    return Output(spark, output).publish_once(run_id, write).read(CUSTOMERS.name)
+    published = Output(spark, output).publish_once(run_id, write, CUSTOMERS.read(spark, inputs))
+    return published.read(CUSTOMERS.name)
 
 
 def customer_snapshot_diff(spark: SparkSession, inputs: Inputs) -> DataFrame:

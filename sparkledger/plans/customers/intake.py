@@ -56,14 +56,19 @@ def constraint_check(spark: SparkSession, inputs: Inputs, output: str | None = N
     return publish_table(report, output, "violations")
 
 
-def customers_after_inserts(spark: SparkSession, inputs: Inputs) -> DataFrame:
-    """The customer table after inserting those of the feed's saves that break no constraint.
+def customers_after_inserts(
+    spark: SparkSession, inputs: Inputs, output: str | None = None
+) -> DataFrame:
+    """Insert the feed's saves, and publish the customer table and the rows that break a constraint.
 
     The inserts leave out the VIP flag, so new customers get its default.
     """
     given = [name for name in CUSTOMERS.values if name not in CUSTOMERS.defaults]
     inserts = _inserts(spark, inputs, *given).drop("change_id")
-    return load(inserts, CUSTOMERS, into=CUSTOMERS.read(spark, inputs)).accepted
+    loaded = load(inserts, CUSTOMERS, into=CUSTOMERS.read(spark, inputs))
+    with Output(spark, output).publish() as release:
+        release.table("rejected", loaded.rejected)
+        return release.table(CUSTOMERS.name, loaded.accepted)
 
 
 def _inserts(spark: SparkSession, inputs: Inputs, *columns: str) -> DataFrame:

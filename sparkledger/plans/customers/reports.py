@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sparkledger.functions.currency import EUROS_PER_RUPEE, convert_to_whole
 from sparkledger.functions.money import as_total, or_zero
-from sparkledger.operators.groups import MAX_LIST_ENTRIES, ordered_lists
+from sparkledger.operators.groups import ordered_lists
 from sparkledger.plans.rules import policies
 from sparkledger.plans.services.details import ACCOUNT_DETAILS, LOAN_DETAILS
 from sparkledger.sources.catalog import ACCOUNTS, COUNTRIES, CUSTOMERS, LOANS
@@ -81,36 +81,27 @@ def deposits_by_country(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 
 def customer_json_export(
-    spark: SparkSession,
-    inputs: Inputs,
-    output: str | None = None,
-    max_entries: int = MAX_LIST_ENTRIES,
+    spark: SparkSession, inputs: Inputs, output: str | None = None
 ) -> DataFrame:
-    """Publish one JSON document per customer with their accounts and loans, and read it back.
-
-    Lists of more than `max_entries` go on in further documents, numbered by their `part` field.
-    """
+    """Publish one JSON document per customer with their accounts and loans, and read it back."""
 
     def listed(spec: TableSpec, fields: Mapping[str, str], name: str) -> DataFrame:
         owned = spec.read(spark, inputs).dropna(subset="customer_id")
         entry = F.struct(*[F.col(column).alias(field) for column, field in fields.items()])
-        return ordered_lists(owned, "customer_id", [spec.key], entry, name, max_entries)
+        return ordered_lists(owned, "customer_id", [spec.key], entry, name)
 
-    lists = listed(ACCOUNTS, ACCOUNT_DETAILS, "account_list").join(
-        listed(LOANS, LOAN_DETAILS, "loan_list"), ["customer_id", "part"], "full"
-    )
     documents = (
         CUSTOMERS.read(spark, inputs)
-        .join(lists, "customer_id", "left")
+        .join(listed(ACCOUNTS, ACCOUNT_DETAILS, "account_list"), "customer_id", "left")
+        .join(listed(LOANS, LOAN_DETAILS, "loan_list"), "customer_id", "left")
         .select(
             "customer_id",
             "customer_name",
-            or_zero("part").alias("part"),
             *[F.coalesce(name, F.array()).alias(name) for name in ("account_list", "loan_list")],
         )
     )
     with Output(spark, output).publish() as release:
-        return release.json("customers", documents).drop("part")
+        return release.json("customers", documents)
 
 
 def _deposits(spark: SparkSession, inputs: Inputs) -> DataFrame:

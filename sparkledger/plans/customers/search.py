@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkledger.functions.text import MATCH_MODES
 from sparkledger.operators.keyed import count_examples, filter_by_keys, row_count
 from sparkledger.operators.similarity import pairs_within_one_edit
 from sparkledger.plans.customers.changes import is_save
 from sparkledger.plans.rules import policies
+from sparkledger.operators.text_search import find_terms, in_pages
 from sparkledger.sources.catalog import ACCOUNTS, CUSTOMER_FEED, CUSTOMERS, LOANS
 from sparkledger.sources.tables import Inputs
+from sparkledger.storage.outputs import publish_table
 from sparkledger.storage.scratch import Scratch
 
+# The settings for case, and the values of `ignore_case` that each searches with.
+CASE_SETTINGS = {"match": [False], "ignore": [True], "both": [False, True]}
+
 PROBE_FIELDS = ("customer_name", "age", "is_vip", "country_code")
 
 
@@ -59,3 +67,47 @@ def similar_customers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     same = ["age", "country_code"]
     pairs = pairs_within_one_edit(people, "customer_id", "name", same, Scratch(spark))
     return pairs.toDF("low_customer_id", "high_customer_id", "distance")
+
+
+def customer_search_job(
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    terms: Sequence[str] | None = None,
+    modes: Sequence[str] = tuple(MATCH_MODES),
+    case: str = "both",
+    page_size: int = 20,
+) -> DataFrame:
+    """Search customers' names for many terms at once, and publish the matches in pages with totals.
+
+    Without `terms`, every name typed on a loan is searched for, and each of its words.
+    """
+    if terms is None:
+        name = F.col("customer_name")
+        typed = F.explode(F.array_append(F.split(name, " "), name)).alias("term")
+        wanted = LOANS.read(spark, inputs).select(typed)
+    else:
+        wanted = spark.createDataFrame([(term,) for term in terms], "term string")
+    with Scratch(spark) as scratch:
+        customers = CUSTOMERS.read(spark, inputs)
+        pages = search_customers(wanted, customers, scratch, modes, case, page_size)
+        return publish_table(pages, output, "pages")
+
+
+def search_customers(
+    terms: DataFrame,
+    customers: DataFrame,
+    scratch: Scratch,
+    modes: Sequence[str] = tuple(MATCH_MODES),
+    case: str = "both",
+    page_size: int = 20,
+) -> DataFrame:
+    """The pages of `customer_ids` for each non-empty `term`, match mode and setting for case."""
+    if case not in CASE_SETTINGS or page_size < 1 or not modes:
+        raise ValueError(f"need a mode, a positive page size, and a case of {list(CASE_SETTINGS)}")
+    modes = list(dict.fromkeys(modes))
+    distinct = scratch.keep(terms.select("term").where(F.col("term") != "").distinct())
+    searches = distinct.withColumn("ignore_case", F.explode(F.lit(CASE_SETTINGS[case])))
+    matches = find_terms(searches, customers, "customer_id", "customer_name", modes, scratch)
+    in_modes = searches.select("term", F.explode(F.lit(modes)).alias("match_mode"), "ignore_case")
+    return in_pages(in_modes, scratch.keep(matches), "customer_id", page_size, "customer_ids")

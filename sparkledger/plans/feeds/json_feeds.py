@@ -18,7 +18,7 @@ from sparkledger.functions.money import MONEY, Number, ratio
 from sparkledger.functions.text import plain_number, render
 from sparkledger.session import cached
 from sparkledger.sources.json_arrays import JsonField, parse_json_arrays
-from sparkledger.sources.landed import read_feed, records, unreadable_files
+from sparkledger.sources.landed import read_feed, records, scan_records, unreadable_files
 from sparkledger.sources.tables import Inputs
 from sparkledger.storage.outputs import Draft, Output
 
@@ -62,9 +62,14 @@ RENT_LIMIT = Decimal(60000)
 RENT_BANDS = ("textRed", "textGreen")
 
 
-def feed_records(spark: SparkSession, inputs: Inputs, feed: str = "posts") -> DataFrame:
-    """The records of one feed's readable files, with `file_id` and their position in the file."""
-    return records(_parsed_files(spark, inputs, feed))
+def feed_records(
+    spark: SparkSession, inputs: Inputs, feed: str = "posts", strict: bool = False
+) -> DataFrame:
+    """The records of one feed's readable files, with `file_id` and their position in the file.
+
+    Unreadable files are logged or, if `strict`, an error.
+    """
+    return scan_records(_parsed_files(spark, inputs, feed), strict)
 
 
 def posts_ingest_job(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:

@@ -1,6 +1,8 @@
 """Jobs that move money. Balances and outcomes are published together, and only once settled.
 
-Inputs are never changed, so a job that was stopped can be started again without paying twice.
+Inputs are never changed, so a job that was stopped can be started again without paying twice. A
+`run_id` that is already in the output moves nothing again, and a job that continues from its own
+output must have one.
 """
 
 from __future__ import annotations
@@ -56,19 +58,17 @@ def transfer_funds_job(
     strict: bool = False,
     run_id: str | None = None,
 ) -> DataFrame:
-    """Load the accounts and move an amount between two of them, if the source can cover it.
-
-    A `run_id` that has already been published to the output moves nothing again.
-    """
+    """Load the accounts and move an amount between two of them, if the source can cover it."""
+    opening = ACCOUNTS.read(spark, inputs)
 
     def write(release: Draft) -> None:
-        loaded = load(ACCOUNTS.read(spark, inputs), ACCOUNTS)
+        loaded = load(opening, ACCOUNTS)
         accounts, outcome = transfer_funds(loaded.accepted, source, destination, amount, strict)
         release.table("rejected", loaded.rejected)
         release.table(ACCOUNTS.name, accounts)
         release.lines("log", release.table("outcome", outcome), "message")
 
-    published = Output(spark, output).publish_once(run_id, write)
+    published = Output(spark, output).publish_once(run_id, write, opening)
     outcome = published.read("outcome").select(F.struct("status", "message")).scalar()
     return (
         published.read(ACCOUNTS.name)
@@ -77,33 +77,43 @@ def transfer_funds_job(
     )
 
 
-def transfer_replay(spark: SparkSession, inputs: Inputs, output: str | None = None) -> DataFrame:
+def transfer_replay(
+    spark: SparkSession, inputs: Inputs, output: str | None = None, run_id: str | None = None
+) -> DataFrame:
     """Settle the transfer log in order, and publish each outcome and the closing balances."""
-    with Scratch(spark) as scratch, Output(spark, output).publish() as release:
-        ledger = settled_ledger(spark, inputs, scratch)
-        release.table(ACCOUNTS.name, ledger.closing_accounts())
-        before = (F.col("balance_after") - F.col("delta")).cast(MONEY)
-        debits = ledger.journal().where("is_debit")
-        outcomes = debits.select(
-            "transfer_id",
-            "status",
-            before.alias("balance_before"),
-            outcome_message().alias("message"),
-        )
-        return release.table("outcomes", outcomes)
+
+    def write(release: Draft) -> None:
+        with Scratch(spark) as scratch:
+            ledger = settled_ledger(spark, inputs, scratch)
+            release.table(ACCOUNTS.name, ledger.closing_accounts())
+            before = (F.col("balance_after") - F.col("delta")).cast(MONEY)
+            debits = ledger.journal().where("is_debit")
+            outcomes = debits.select(
+                "transfer_id",
+                "status",
+                before.alias("balance_before"),
+                outcome_message().alias("message"),
+            )
+            release.table("outcomes", outcomes)
+
+    published = Output(spark, output).publish_once(run_id, write, ACCOUNTS.read(spark, inputs))
+    return published.read("outcomes")
 
 
 def transfer_replay_strict(
-    spark: SparkSession, inputs: Inputs, output: str | None = None
+    spark: SparkSession, inputs: Inputs, output: str | None = None, run_id: str | None = None
 ) -> DataFrame:
     """Settle the log on terms that never lose money, and publish balances and refusals."""
-    with Scratch(spark) as scratch, Output(spark, output).publish() as release:
-        ledger = settled_ledger(spark, inputs, scratch, strict=True)
-        refused = ledger.outcomes.where(~F.col("accepted")).drop("accepted", "payee")
-        release.table("rejected", refused.withColumnRenamed("status", "reason"))
-        accounts = release.table(ACCOUNTS.name, ledger.closing_accounts())
-        check_total_kept(accounts)
-    return accounts.select(
+
+    def write(release: Draft) -> None:
+        with Scratch(spark) as scratch:
+            ledger = settled_ledger(spark, inputs, scratch, strict=True)
+            refused = ledger.outcomes.where(~F.col("accepted")).drop("accepted", "payee")
+            release.table("rejected", refused.withColumnRenamed("status", "reason"))
+            check_total_kept(release.table(ACCOUNTS.name, ledger.closing_accounts()))
+
+    published = Output(spark, output).publish_once(run_id, write, ACCOUNTS.read(spark, inputs))
+    return published.read(ACCOUNTS.name).select(
         "account_id",
         "opening_balance",
         F.col("balance").alias("closing_balance"),

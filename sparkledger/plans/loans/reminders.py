@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sparkledger.functions.clock import DEFAULT_RUN_TIME, moment
 from sparkledger.functions.money import as_total, or_zero
 from sparkledger.functions.text import day_text, render
-from sparkledger.operators.groups import MAX_LIST_ENTRIES, ordered_lists
+from sparkledger.operators.groups import ordered_lists
 from sparkledger.operators.loading import load
 from sparkledger.operators.lookups import lookup
 from sparkledger.sources.catalog import ACCOUNTS, LOANS
@@ -67,15 +67,11 @@ def reminder_digest(
     output: str | None = None,
     as_of: datetime = DEFAULT_RUN_TIME,
     days: int = REMINDER_DAYS,
-    max_entries: int = MAX_LIST_ENTRIES,
 ) -> DataFrame:
-    """Publish one JSON notice per customer with due loans, saying if their accounts cover them.
-
-    A list of more than `max_entries` loans goes on in further notices, numbered by `part`.
-    """
+    """Publish one JSON notice per customer with due loans, saying if their accounts cover them."""
     due = LOANS.read(spark, inputs).where(is_due(as_of, days)).dropna(subset="customer_id")
     order = ["due_date", "loan_id"]
-    lists = ordered_lists(due, "customer_id", order, F.col("loan_id"), "loan_ids", max_entries)
+    lists = ordered_lists(due, "customer_id", order, F.col("loan_id"), "loan_ids")
     owed = due.groupBy("customer_id").agg(
         F.min("due_date").alias("first_due"), or_zero(F.sum("emi")).alias("emi_due")
     )
@@ -85,4 +81,4 @@ def reminder_digest(
         {"funds": as_total("funds"), "shortfall": as_total(shortfall)}
     )
     with Output(spark, output).publish() as release:
-        return release.json("notices", lookup(lists, cover, "customer_id")).drop("part")
+        return release.json("notices", lookup(lists, cover, "customer_id"))

@@ -6,13 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkledger.functions.clock import day_of, month_of
+from sparkledger.functions.money import or_zero
 from sparkledger.operators.groups import top_per_group
 from sparkledger.operators.lookups import lookup
 from sparkledger.sources.catalog import ACCOUNTS, TRANSFERS
 from sparkledger.sources.tables import Inputs
+from sparkledger.storage.scratch import Scratch
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
+# Estimates up to this size are broadcast. Only with more are the amounts shuffled to them.
+BROADCAST_BYTES = 32 << 20
+_BYTES_PER_ESTIMATE = 128
+
 
 def approx_amount_quantiles(
     spark: SparkSession, inputs: Inputs, rank_error: float = 0.0002
@@ -27,11 +33,17 @@ def approx_amount_quantiles(
     group = F.struct(month_of("requested_at").alias("month_start"), "account_type")
     amounts = lookup(
         transfers.where(F.col("amount") > 0), types, "account_id", "from_account_id", "inner"
-    ).select(group.alias("group"), "amount")
+    )
+    scratch = Scratch(spark)
+    amounts = scratch.keep(amounts.select(group.alias("group"), "amount"))
 
     rounded = F.col("amount").cast("double")
     sketched = F.percentile_approx(rounded, list(QUANTILES.values()), round(1 / rank_error))
     estimates = amounts.groupBy("group").agg(sketched.alias("estimates"))
+    size = F.sum(_BYTES_PER_ESTIMATE + or_zero(F.octet_length("group.account_type")))
+    estimates, size = scratch.keep_measured(estimates, or_zero(size))
+    if size <= BROADCAST_BYTES:
+        estimates = F.broadcast(estimates)
     traced = [
         F.min(F.when(rounded == F.col("estimates")[index], F.col("amount"))).alias(name)
         for index, name in enumerate(QUANTILES)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkledger.functions.money import Number, exact
-from sparkledger.operators.graph import connected_components, page_rank, temporal_reach
+from sparkledger.operators.components import connected_components
+from sparkledger.operators.graph import page_rank, temporal_reach
 from sparkledger.operators.lookups import lookup
 from sparkledger.operators.rings import timed_triangles
 from sparkledger.plans.payments.activity import read_payments

@@ -2,7 +2,8 @@
 
 The input is never changed and the three outputs appear together, so a job that was stopped can
 simply be started again. A job with a `run_id` that has already been published to its output does
-nothing and returns that run's result, even if it is now given that very result as its input.
+nothing and returns that run's result, even if it is now given that very result as its input. Given
+its own output without a `run_id`, a job refuses to run.
 """
 
 from __future__ import annotations
@@ -105,4 +106,4 @@ def run_rule(
         release.lines("log", release.table(spec.name, updated), "message")
 
     run = run_id and f"{rule.name}/{run_id}"
-    return Output(rows.sparkSession, output).publish_once(run, write).read(spec.name)
+    return Output(rows.sparkSession, output).publish_once(run, write, rows).read(spec.name)

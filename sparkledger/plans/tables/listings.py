@@ -11,7 +11,7 @@ from sparkledger.functions.text import plain_number, render
 from sparkledger.operators.ordering import number_rows, sort_page
 from sparkledger.sources.catalog import ACCOUNTS
 from sparkledger.sources.tables import Inputs
-from sparkledger.storage.outputs import Output, publish_table
+from sparkledger.storage.outputs import Output
 from sparkledger.storage.scratch import Scratch
 
 LISTED_COLUMNS = ("account_id", "account_holder", "balance")
@@ -39,8 +39,8 @@ def account_page(
     page_size: int = PAGE_SIZE,
     page: int = 0,
 ) -> DataFrame:
-    """One early page of the sorted accounts, without sorting the rest."""
-    return sort_page(ACCOUNTS.read(spark, inputs), _order(sort_by), page, page_size)
+    """One page of the sorted accounts, however deep."""
+    return sort_page(ACCOUNTS.read(spark, inputs), _order(sort_by), page, page_size, Scratch(spark))
 
 
 def sorted_account_pages(
@@ -51,7 +51,7 @@ def sorted_account_pages(
     page_size: int = PAGE_SIZE,
     page: int | None = None,
 ) -> DataFrame:
-    """Publish all accounts in numbered pages, and return them all or just one.
+    """Publish all accounts in numbered pages with their `totals`, and return them all or just one.
 
     The files stay in page order, so a filter on `page_no` reads only the row group that holds it.
     """
@@ -60,7 +60,7 @@ def sorted_account_pages(
     sort_columns = [term.partition(":")[0] for term in sort_by]
     accounts = account_columns(spark, inputs, list(dict.fromkeys([*LISTED_COLUMNS, *sort_columns])))
     index = F.col("number") - 1
-    with Scratch(spark) as scratch:
+    with Scratch(spark) as scratch, Output(spark, output).publish() as release:
         paged = number_rows(accounts, _order(sort_by), "number", scratch).select(
             "account_id",
             F.call_function("div", index, F.lit(page_size)).alias("page_no"),
@@ -68,7 +68,9 @@ def sorted_account_pages(
             "account_holder",
             "balance",
         )
-        pages = publish_table(paged.sortWithinPartitions("page_no", "slot"), output, "pages")
+        pages = release.table("pages", paged.sortWithinPartitions("page_no", "slot"))
+        total_pages = F.coalesce(F.max("page_no") + 1, F.lit(0)).alias("total_pages")
+        release.json("totals", pages.agg(F.count("*").alias("total_rows"), total_pages))
     return pages if page is None else pages.where(F.col("page_no") == page)
 
 

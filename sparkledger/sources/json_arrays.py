@@ -12,6 +12,8 @@ _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "maxStringLen": str(2**31 - 1),
+    "maxNumLen": str(2**31 - 1),
+    "maxNestingDepth": str(2**31 - 1),
     "columnNameOfCorruptRecord": "corrupt",
 }
 _WHOLE_TYPES = ("int", "bigint")
@@ -32,9 +34,9 @@ def parse_json_arrays(files: DataFrame, fields: Mapping[str, JsonField]) -> Data
     """
     # Left to itself, Spark's parser takes a lone object for an array and ignores whatever follows
     # the first value. Inside an envelope it has to read on to the checksum that closes it.
-    checksum = F.xxhash64("file_text")
+    checksum, text = F.xxhash64("file_text"), _without_nested_numbers(F.col("file_text"), fields)
     envelope = F.concat(
-        F.lit('{"values":['), "file_text", F.lit('],"end":'), checksum.cast("string"), F.lit("}")
+        F.lit('{"values":['), text, F.lit('],"end":'), checksum.cast("string"), F.lit("}")
     )
     declared = ",".join(f"`{field.name}`:{_raw_type(field)}" for field in fields.values())
     schema = f"values array<array<struct<{declared}>>>, end bigint, corrupt string"
@@ -55,6 +57,20 @@ def parse_json_arrays(files: DataFrame, fields: Mapping[str, JsonField]) -> Data
     return parsed.withColumn("records", found).drop("file_text", "_file")
 
 
+def _without_nested_numbers(text: Column, fields: Mapping[str, JsonField]) -> Column:
+    """Rename a number field that holds an object or array, so that it is skipped like an extra one.
+
+    As a variant, such a value would fail the file if it repeats a key. Within a JSON string every
+    quote is escaped, so the pattern cannot match there.
+    """
+
+    def spellings(name: str) -> str:
+        return "".join(rf"(?:\x{{{ord(c):x}}}|\\u(?i:{ord(c):04x}))" for c in name)
+
+    names = "|".join(spellings(field.name) for field in fields.values() if field.kind != "string")
+    return F.regexp_replace(text, rf'"(?:{names})"(?=\s*+:\s*+[\[{{])', '"#"') if names else text
+
+
 def _raw_type(field: JsonField) -> str:
     """Numbers are first read as variants, so that `"n/a"` spoils one value and not the file."""
     return "string" if field.kind == "string" else "variant"

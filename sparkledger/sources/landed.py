@@ -6,15 +6,20 @@ the file is unreadable. Work is spread by file.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkledger.errors import UnreadableFilesError
 from sparkledger.functions.clock import EPOCH, MICROSECOND, moment, span
 from sparkledger.operators.ordering import list_entries
 from sparkledger.sources.catalog import LANDED_FILES
 from sparkledger.sources.tables import Inputs, file_stream
+from sparkledger.storage.scratch import Scratch
+
+logger = logging.getLogger(__name__)
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -42,6 +47,22 @@ def records(parsed: DataFrame, *file_columns: str) -> DataFrame:
     return list_entries(parsed, origin, "records", "record").select(*origin, "pos", "record.*")
 
 
+def scan_records(parsed: DataFrame, strict: bool = False) -> DataFrame:
+    """`records` for a reader that publishes nothing, and so has to speak up about bad files itself.
+
+    It logs a warning with their number and the first of their paths or, if `strict`, raises it.
+    """
+    unreadable = F.when(F.col("records").isNull(), F.col("file_path"))
+    summary = F.struct(F.count(unreadable), F.min(unreadable))
+    files, (count, first) = Scratch(parsed.sparkSession).keep_measured(parsed, summary)
+    if count:
+        message = f"{count} unreadable files give no records, among them {first}"
+        if strict:
+            raise UnreadableFilesError(message)
+        logger.warning(message)
+    return records(files)
+
+
 def unreadable_files(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("records").isNull()).select("file_id", "file_path", "landed_at")
 

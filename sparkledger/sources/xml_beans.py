@@ -25,11 +25,25 @@ _OPTIONS = {
 }
 
 # What XML allows around the root element and inside a start tag.
-_MISC = r"(?:\s|<!--.*?-->|<\?.*?\?>)*+"
-_PROLOG = rf"\ufeff?{_MISC}(?:<!DOCTYPE[^>\[]*+(?:\[.*?\]\s*)?>{_MISC})?"
-_TAG_TEXT = r"""(?:[^>"'/]|"[^"]*+"|'[^']*+')*+"""
-_EMPTY_ROOT = rf"(?s)\A{_PROLOG}<{_TAG_TEXT}/>{_MISC}\z"
-_FILLED_ROOT = rf"(?s)\A({_PROLOG}<)([^\s/>]++)({_TAG_TEXT}>.*</)\2(\s*>{_MISC})\z"
+_QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
+_COMMENT = r"<!--(?>.*?--)>"
+_INSTRUCTION = r"<\?(?![xX][mM][lL][\s?])[\p{L}_:][\p{L}\p{N}_:.-]*+(?:\?>|\s(?>.*?\?>))"
+_MISC = rf"(?:[ \t\r\n]|{_COMMENT}|{_INSTRUCTION})*+"
+_SUBSET = rf"""\[(?:{_COMMENT}|{_INSTRUCTION}|{_QUOTED}|[^\]"'])*+\]\s*+"""
+_DOCTYPE = rf"""<!DOCTYPE(?:{_QUOTED}|[^>\["'])*+(?:{_SUBSET})?>"""
+_DECLARATION = r"﻿?(?:<\?xml\s(?>.*?\?>))?+"
+_PROLOG = rf"{_DECLARATION}{_MISC}"
+_TAG_TEXT = rf"""(?:[^>"'/]|{_QUOTED})*+"""
+_EMPTY_ROOT = rf"(?s)\A{_PROLOG}<(?![!?]){_TAG_TEXT}/>{_MISC}\z"
+_FILLED_ROOT = rf"(?s)\A({_PROLOG}<)([^\s/>!?]++)({_TAG_TEXT}>.*</)\2(\s*>{_MISC})\z"
+_WITH_DOCTYPE = rf"(?s)\A({_PROLOG})({_DOCTYPE})"
+_ENTITY = rf"(?s){_COMMENT}|<!ENTITY\s++([^\s%]++)\s++({_QUOTED})|{_QUOTED}"
+_ELEMENT_PREFIX = r"(</?)[^\s<>/!?:]++:"
+
+# Entities that refer to one another can blow a small file up without end. Like other parsers, this
+# reader calls a file unreadable if they nest deeper or add more characters than this.
+MAX_ENTITY_DEPTH = 20
+MAX_ENTITY_GROWTH = 10_000_000
 
 
 def parse_bean(files: DataFrame, bean_id: str, fields: Mapping[str, str]) -> DataFrame:
@@ -53,16 +67,53 @@ def parse_bean_list(files: DataFrame, bean_id: str, fields: Mapping[str, str]) -
 def _parse(
     files: DataFrame, bean_id: str, fields: Mapping[str, str], pick: Callable[[Column], Column]
 ) -> DataFrame:
-    root = F.from_xml(_whole_document(F.col("file_text")), _SCHEMA, _OPTIONS)
-    beans = F.coalesce(F.col("_root.bean"), F.array())
+    # Elements count by their local name, but only the text as written shows if prefixes match up.
+    document = F.col("_document")
+    both = F.array(F.regexp_replace(document, _ELEMENT_PREFIX, "$1"), document)
+    spellings = F.when(document.rlike(_ELEMENT_PREFIX), both).otherwise(F.array(document))
+    roots = F.transform(spellings, lambda text: F.from_xml(text, _SCHEMA, _OPTIONS))
+    beans = F.coalesce(F.col("_roots")[0]["bean"], F.array())
     wanted = F.slice(F.filter(beans, lambda bean: bean["_id"] == bean_id), 1, 1)
 
     def record(bean: Column) -> Column:
         return F.struct(*[_property(bean, name).alias(column) for column, name in fields.items()])
 
-    readable = F.col("_root").isNotNull() & F.col("_root")["#corrupt"].isNull()
+    readable = F.forall("_roots", lambda root: root.isNotNull() & root["#corrupt"].isNull())
     found = F.when(readable, F.transform(pick(wanted), record))
-    return files.withColumn("_root", root).withColumn("records", found).drop("file_text", "_root")
+    return (
+        files.withColumn("_document", _with_entities_decoded(F.col("file_text")))
+        .withColumn("_document", _whole_document(document))
+        .withColumn("_roots", roots)
+        .withColumn("records", found)
+        .drop("file_text", "_document", "_roots")
+    )
+
+
+def _with_entities_decoded(text: Column) -> Column:
+    """The text without its document type, and with the internal entities that this declares filled in.
+
+    Spark's parser reads no document types, which also keeps it from fetching external entities.
+    """
+    doctype = F.regexp_extract(text, _WITH_DOCTYPE, 2)
+    names, values = (F.regexp_extract_all(doctype, F.lit(_ENTITY), group) for group in (1, 2))
+    limit = F.length(text) + MAX_ENTITY_GROWTH
+
+    def entity(name: Column, quoted: Column) -> Column:
+        value = F.regexp_replace(quoted, r"(?s)\A.|.\z", "")
+        value = F.regexp_replace(F.regexp_replace(value, "&#(60|x3[cC]);", "<"), "&#(38|x26);", "&")
+        in_attribute = F.regexp_replace(F.regexp_replace(value, '"', "&quot;"), "'", "&apos;")
+        value = F.when(value.contains("<"), value).otherwise(in_attribute)
+        return F.struct(F.format_string("&%s;", name).alias("reference"), value.alias("value"))
+
+    def fill(body: Column, entity: Column) -> Column:
+        uses = (F.length(body) - F.length(F.replace(body, entity.reference))) / F.length(entity.reference)
+        fits = F.length(body) + uses * F.length(entity.value) <= limit
+        return F.when(fits, F.replace(body, entity.reference, entity.value))
+
+    entities = F.filter(F.zip_with(names, values, entity), lambda entry: entry.reference != "&;")
+    steps = F.flatten(F.array_repeat(entities, F.least(F.size(names), F.lit(MAX_ENTITY_DEPTH))))
+    decoded = F.aggregate(steps, F.regexp_replace(text, _WITH_DOCTYPE, "$1 "), fill)
+    return F.when(text.contains("<!DOCTYPE"), decoded).otherwise(text)
 
 
 def _whole_document(text: Column) -> Column:

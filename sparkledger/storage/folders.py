@@ -19,6 +19,13 @@ class Folder:
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def holds(self, path: str) -> bool:
+        """Whether a path, however it is spelt, lies in this folder."""
+        other = self._path_class(path)
+        other = other.getFileSystem(self._fs.getConf()).makeQualified(other).toUri()
+        own = self._fs.makeQualified(self._root).toUri()
+        return not own.relativize(other).isAbsolute()
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._path_class(self.child(name)))
 

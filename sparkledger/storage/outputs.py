@@ -19,13 +19,16 @@ import logging
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from datetime import date
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sparkledger.errors import RunIdRequiredError
 from sparkledger.storage.folders import Folder, OwnFolder
 from sparkledger.storage.formats import read_files, single_line, write_files
 from sparkledger.storage.scratch import Scratch
@@ -38,7 +41,10 @@ DELETED = "_deleted"
 # The innermost partition column of an appended table: which release wrote the files.
 _WRITER = "written_by"
 
-# A merge writes only its changes. The table is rewritten once this many have piled up.
+# In a table by date: a row's day, and the number of the release that wrote it.
+_DAY, _VERSION = "day", "_version"
+
+# A merge writes only its changes. A table, or a day of it, is rewritten once this many pile up.
 MAX_PENDING_MERGES = 16
 
 
@@ -47,7 +53,7 @@ class TableFiles:
     """The folders that make up one table, relative to the output folder.
 
     `merges` hold changes by `key` that are applied on reading. An `appended` table has one folder
-    that all releases add to.
+    that all releases add to. A table by date has only `days`, each with its own folders of changes.
     """
 
     file_format: str
@@ -56,20 +62,22 @@ class TableFiles:
     key: list[str] = field(default_factory=list)
     merges: list[str] = field(default_factory=list)
     appended: bool = False
+    days: dict[str, list[str]] | None = None
 
 
 @dataclass
 class Manifest:
     """What a release holds, and what came before it.
 
-    `runs` are the named runs with their release numbers, `last_batch` is a stream's latest
-    micro-batch, and `abandoned` are the releases that were begun but never published.
+    `runs` are the named runs with their release numbers, `last_batch` is the latest micro-batch of
+    the stream `stream_id`, and `abandoned` are the releases that were begun but never published.
     """
 
     number: int = 0
     tables: dict[str, TableFiles] = field(default_factory=dict)
     runs: dict[str, int] = field(default_factory=dict)
     last_batch: int = -1
+    stream_id: str | None = None
     abandoned: list[str] = field(default_factory=list)
 
     @classmethod
@@ -93,7 +101,7 @@ class Release:
     def paths(self, name: str) -> list[str]:
         """The folders of a table, for handing its files to other tools."""
         files = self.manifest.tables[name]
-        if files.merges or (files.appended and self.manifest.abandoned):
+        if files.merges or files.days or (files.appended and self.manifest.abandoned):
             raise ValueError(f"the files of {name} hold rows that no longer count; use read()")
         return [f"{self._root}/{part}" for part in files.parts]
 
@@ -104,6 +112,8 @@ class Release:
 
     def read(self, name: str) -> DataFrame:
         files = self.manifest.tables[name]
+        if files.days is not None:
+            return self._read_days(files, list(files.days))
         schema = StructType.fromJson(files.schema)
         if files.appended:
             writer, following = F.col(_WRITER), _release_name(self.manifest.number + 1)
@@ -113,6 +123,26 @@ class Release:
         table = self._scan(files.parts, files.file_format, schema)
         return self._apply_merges(table, files) if files.merges else table
 
+    def read_since(self, name: str, first_day: date) -> DataFrame:
+        """A table by date from some day on. The files of earlier days are not touched."""
+        files = self.manifest.tables[name]
+        return self._read_days(files, [day for day in files.days if day >= first_day.isoformat()])
+
+    def _read_days(self, files: TableFiles, days: Sequence[str]) -> DataFrame:
+        columns = StructType.fromJson(files.schema).names
+        schema = StructType.fromJson(files.schema).add(DELETED, "boolean").add(_VERSION, "long")
+
+        def scan(changed: bool) -> DataFrame:
+            lists = [files.days[day] for day in days if (len(files.days[day]) > 1) == changed]
+            parts = [part for parts in lists for part in parts]
+            if not parts:
+                return self.spark.createDataFrame([], schema).limit(0)
+            return self._scan(parts, "parquet", schema)
+
+        newest = F.max_by(F.struct(*schema.names), _VERSION).alias("_row")
+        merged = scan(changed=True).groupBy(*files.key).agg(newest).select("_row.*")
+        return merged.union(scan(changed=False)).where(~F.col(DELETED)).select(*columns)
+
     def _apply_merges(self, table: DataFrame, files: TableFiles) -> DataFrame:
         change_schema = StructType.fromJson(files.schema).add(DELETED, "boolean")
         merges = [
@@ -191,6 +221,31 @@ class Draft(Release):
         if len(files.merges) >= MAX_PENDING_MERGES:
             self.table(name, self.read(name))
 
+    def merge_by_date(self, name: str, changes: DataFrame, key: Sequence[str], time: str) -> None:
+        """`merge` for a table that grows with time, and is stored by the date of a key column.
+
+        Only the days that change are written to, and only they are ever rewritten.
+        """
+        if DELETED not in changes.columns:
+            changes = changes.withColumn(DELETED, F.lit(False))
+        schema = changes.drop(DELETED).schema.jsonValue()
+        empty = TableFiles("parquet", schema, [], list(key), days={})
+        files = self.manifest.tables.setdefault(name, empty)
+        for day, part in self._write_days(f"{name}-changes", changes, time).items():
+            files.days.setdefault(day, []).append(part)
+
+        if piled := [day for day, parts in files.days.items() if len(parts) > MAX_PENDING_MERGES]:
+            whole = self._read_days(files, piled).withColumn(DELETED, F.lit(False))
+            rewritten = self._write_days(name, whole, time)
+            files.days |= {day: [rewritten[day]] if day in rewritten else [] for day in piled}
+
+    def _write_days(self, folder_name: str, rows: DataFrame, time: str) -> dict[str, str]:
+        marks = {_DAY: F.to_date(time), _VERSION: F.lit(self.manifest.number).cast("long")}
+        dated = rows.withColumns(marks).hint("rebalance", _DAY)
+        dated.write.partitionBy(_DAY).parquet(self.folder.child(folder_name))
+        written = self.folder.names(f"{folder_name}/{_DAY}=*")
+        return {day.partition("=")[2]: f"{self.folder.name}/{folder_name}/{day}" for day in written}
+
     def _replace(self, name: str, df: DataFrame, file_format: str) -> DataFrame:
         part = self._write(name, df, file_format)
         self.manifest.tables[name] = TableFiles(file_format, df.schema.jsonValue(), [part])
@@ -238,8 +293,18 @@ class Output:
         self._manifests.create_text(_manifest_name(manifest.number), json.dumps(asdict(manifest)))
         logger.info("published release %d of %s", manifest.number, self.path)
 
-    def publish_once(self, run_id: str | None, write: Callable[[Draft], object]) -> Release:
-        """Publish what `write` writes, unless the named run already has. Returns its release."""
+    def publish_once(
+        self, run_id: str | None, write: Callable[[Draft], object], updates: DataFrame | None = None
+    ) -> Release:
+        """Publish what `write` writes, unless the named run already has. Returns its release.
+
+        `updates` is the table that the run changes. If it was read from this very output, a retry
+        would change it twice, so the run must have a name.
+        """
+        if not run_id and updates is not None:
+            folders = {file.rpartition("/")[0] for file in updates.inputFiles()}
+            if any(map(Folder(self.spark, self.path).holds, map(unquote, folders))):
+                raise RunIdRequiredError(f"the input lies in {self.path}; give the run an id")
         if number := self.latest().manifest.runs.get(run_id):
             logger.info("%s is already in release %d of %s", run_id, number, self.path)
             return self._release(number)

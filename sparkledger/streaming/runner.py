@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
+from datetime import date
 from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkledger.errors import ForeignCheckpointError
 from sparkledger.session import cached, fixed_partitions, settings
+from sparkledger.storage.folders import Folder
 from sparkledger.storage.outputs import Draft, Output
 
 STATE_SETTINGS = {
@@ -44,6 +48,11 @@ def first_deliveries(stream: DataFrame, key: str, remember: str | None) -> DataF
     return stamped.dropDuplicatesWithinWatermark([key]).drop("_seen")
 
 
+def first_day(rows: DataFrame, time: Column | str) -> date:
+    """The earliest date of a batch; for an empty one, a date after all others."""
+    return rows.agg(F.to_date(F.min(time))).first()[0] or date.max
+
+
 def keep_current(output: Output, every: str | None, **tables: Changes) -> None:
     """Apply each stream to the table of its name. All tables advance together, batch by batch."""
     wrapped = [changes.rows.select(F.struct("*").alias(name)) for name, changes in tables.items()]
@@ -67,22 +76,35 @@ def publish_batches(
     """Let `write` turn each batch of new or updated rows into the next release.
 
     A release notes its batch. If Spark repeats a batch after a stop, its state is rebuilt but it is
-    not published again.
+    not published again. Batch numbers mean nothing under another checkpoint, so a stream refuses to
+    go on if its checkpoint was lost, reset or swapped.
     """
+    checkpoint = Folder(output.spark, f"{output.path}/_checkpoint")
+    mismatch = ForeignCheckpointError(f"{checkpoint.path} does not match the published releases")
+    published = output.latest().manifest
+    if published.last_batch >= 0 and not (
+        checkpoint.has(f"offsets/{published.last_batch}")
+        and published.stream_id in (None, _stream_id(checkpoint))
+    ):
+        raise mismatch
 
     def handle(batch: DataFrame, number: int) -> None:
-        if number <= output.latest().manifest.last_batch:
+        last = output.latest().manifest.last_batch
+        if number == last:
             batch.write.format("noop").mode("append").save()
             return
+        if number != last + 1:
+            raise mismatch
         with settings(batch.sparkSession, _BATCH_SETTINGS), output.publish() as release:
             write(batch, release)
             release.manifest.last_batch = number
+            release.manifest.stream_id = _stream_id(checkpoint)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
     width = {"spark.sql.shuffle.partitions": str(fixed_partitions(output.spark))}
     with settings(output.spark, STATE_SETTINGS | width):
-        query = writer.start(checkpointLocation=f"{output.path}/_checkpoint")
+        query = writer.start(checkpointLocation=checkpoint.path)
     try:
         query.awaitTermination()
     finally:
@@ -91,3 +113,7 @@ def publish_batches(
         # No file has arrived yet. Readers should find empty tables rather than none.
         no_rows = output.spark.createDataFrame([], stream.schema)
         output.publish_once("empty", partial(write, no_rows))
+
+
+def _stream_id(checkpoint: Folder) -> str:
+    return json.loads(checkpoint.read_text("metadata"))["id"] if checkpoint.has("metadata") else ""

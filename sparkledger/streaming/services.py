@@ -14,7 +14,13 @@ from sparkledger.sources.catalog import REQUESTS, USERS
 from sparkledger.sources.tables import Inputs
 from sparkledger.storage.outputs import Draft, Output
 from sparkledger.storage.scratch import Scratch
-from sparkledger.streaming.runner import Changes, first_deliveries, keep_current, publish_batches
+from sparkledger.streaming.runner import (
+    Changes,
+    first_day,
+    first_deliveries,
+    keep_current,
+    publish_batches,
+)
 
 ALERT_WINDOW = "10 minutes"
 ALERT_SLIDE = "5 minutes"
@@ -74,7 +80,8 @@ def failed_login_stream(
     """Keep an alert for each address and sliding ten-minute window with too many failed logins.
 
     Credentials are checked batch by batch, where a join on a hot username can be split. Only
-    request ids enter the checkpoint, and only counts enter the tables.
+    request ids enter the checkpoint, and only counts enter the tables. Those are stored by date, and
+    a batch reads no day before its earliest request.
     """
     logins = REQUESTS.stream(spark, inputs, files_per_batch).where(
         (F.col("request_path") == endpoints.AUTHENTICATE) & F.col("client_ip").isNotNull()
@@ -92,10 +99,12 @@ def failed_login_stream(
         with Scratch(spark) as scratch:
             counts = scratch.keep(_total_failures(failures))
             if release.has("failure_counts"):
-                earlier = release.read("failure_counts").join(counts, _ALERT_KEY, "left_semi")
+                recent = release.read_since("failure_counts", first_day(counts, "window_start"))
+                earlier = recent.join(counts, _ALERT_KEY, "left_semi")
                 counts = scratch.keep(_total_failures(counts.unionByName(earlier)))
-            release.merge("failure_counts", counts, _ALERT_KEY)
-            release.merge("alerts", counts.where(F.col("n_failures") >= threshold), _ALERT_KEY)
+            alerts = counts.where(F.col("n_failures") >= threshold)
+            release.merge_by_date("failure_counts", counts, _ALERT_KEY, "window_start")
+            release.merge_by_date("alerts", alerts, _ALERT_KEY, "window_start")
 
     target = Output(spark, output)
     publish_batches(first_deliveries(presented, "request_id", remember), target, write, every)

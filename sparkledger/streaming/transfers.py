@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkledger.functions.clock import day_of
+from sparkledger.functions.money import MONEY, or_zero
 from sparkledger.operators import ledger
 from sparkledger.operators.keyed import filter_by_keys
 from sparkledger.operators.lookups import mark_known
@@ -13,10 +14,11 @@ from sparkledger.sources.catalog import ACCOUNTS, TRANSFERS
 from sparkledger.sources.tables import Inputs
 from sparkledger.storage.outputs import Draft, Output
 from sparkledger.storage.scratch import Scratch
-from sparkledger.streaming.runner import first_deliveries, publish_batches
+from sparkledger.streaming.runner import first_day, first_deliveries, publish_batches
 
 ARRIVAL_ORDER = ("received_at", "transfer_id")
 _COUNTS = ("n_accepted", "n_rejected")
+_COUNTS_BEFORE = {name: f"{name}_before" for name in _COUNTS}
 
 
 def transfer_intake_stream(
@@ -64,9 +66,10 @@ def transfer_settlement_stream(
 ) -> DataFrame:
     """Settle transfers in order of arrival, publishing balances and outcomes after each batch.
 
-    Each batch starts from the balances that the one before published. Decisions are final, so files
-    are expected in `received_at` order. A transfer that comes after a later one was settled is
-    settled then, and its outcome is marked `out_of_turn`.
+    Each batch starts from the balances that the one before published. If it holds a transfer that
+    belongs before some that are settled, those are taken back and settled again with it, and their
+    outcomes are replaced. So nothing depends on where batches are cut, and a batch costs what it
+    holds plus how far back it reaches.
     """
     target = Output(spark, output)
     opening = ACCOUNTS.read(spark, inputs).select(
@@ -76,28 +79,48 @@ def transfer_settlement_stream(
 
     def write(batch: DataFrame, release: Draft) -> None:
         with Scratch(spark) as scratch:
-            transfers = scratch.keep(batch)
+            transfers = scratch.keep(batch.select(*ARRIVAL_ORDER, *ledger.TRANSFER_FIELDS))
+            overtaken = _overtaken(release, transfers, scratch)
+            if overtaken is not None:
+                transfers = transfers.union(overtaken.select(*transfers.columns))
             named = F.explode(F.array("from_account_id", "to_account_id")).alias("account_id")
-            balances = release.read("balances")
-            touched = filter_by_keys(balances, transfers.select(named), "account_id")
-            before = scratch.keep(touched.withColumnsRenamed({c: f"{c}_before" for c in _COUNTS}))
+            touched = filter_by_keys(release.read("balances"), transfers.select(named), "account_id")
+            if overtaken is not None:
+                touched = _taken_back(touched, overtaken)
+            before = scratch.keep(touched.withColumnsRenamed(_COUNTS_BEFORE))
 
             settled = ledger.settle(before, transfers, scratch, ARRIVAL_ORDER)
-            counts = [(F.col(c) + F.col(f"{c}_before")).alias(c) for c in _COUNTS]
+            counts = [(F.col(c) + F.col(earlier)).alias(c) for c, earlier in _COUNTS_BEFORE.items()]
             after = settled.closing_accounts().select("account_id", "balance", *counts)
             release.merge("balances", after, ["account_id"])
-            _append_outcomes(release, settled.outcomes.drop("payee"))
+            outcomes = settled.outcomes.drop("payee")
+            release.merge_by_date("outcomes", outcomes, ARRIVAL_ORDER, "received_at")
 
     delivered = TRANSFERS.stream(spark, inputs, files_per_batch)
     publish_batches(first_deliveries(delivered, "transfer_id", remember), target, write, every)
     return target.read("balances")
 
 
-def _append_outcomes(release: Draft, outcomes: DataFrame) -> None:
-    """Add the outcomes, and move `position`, the place in the order of arrival reached so far."""
+def _overtaken(release: Draft, transfers: DataFrame, scratch: Scratch) -> DataFrame | None:
+    """The published outcomes that come after the first of the new transfers, if there are any."""
+    if not release.has("outcomes"):
+        return None
     place = F.struct(*ARRIVAL_ORDER)
-    reached = release.read("position").scalar() if release.has("position") else F.lit(None)
-    out_of_turn = F.coalesce(place < reached, F.lit(False))
-    release.append("outcomes", outcomes.withColumn("out_of_turn", out_of_turn))
-    last = outcomes.agg(F.max(place).alias("place"))
-    release.table("position", last.select(F.greatest("place", reached).alias("place")))
+    recent = release.read_since("outcomes", first_day(transfers, "received_at"))
+    later = recent.where(place > transfers.agg(F.min(place)).scalar())
+    later, count = scratch.keep_measured(later, F.count("*"))
+    return later if count else None
+
+
+def _taken_back(balances: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The balances and counts as they were before some outcomes."""
+    movements = ledger.Ledger(balances, outcomes, ARRIVAL_ORDER).movements()
+    return (
+        balances.withColumnsRenamed(_COUNTS_BEFORE)
+        .join(movements, "account_id", "left")
+        .select(
+            "account_id",
+            (F.col("balance") - or_zero("moved")).cast(MONEY).alias("balance"),
+            *[(F.col(stored) - or_zero(c)).alias(c) for c, stored in _COUNTS_BEFORE.items()],
+        )
+    )

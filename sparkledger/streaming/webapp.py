@@ -8,13 +8,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkledger.functions.clock import period_number, span
-from sparkledger.operators.keyed import filter_by_keys
+from sparkledger.operators.lookups import lookup
 from sparkledger.plans.webapp.events import counters, login_states, user_events
 from sparkledger.session import cached
 from sparkledger.sources.catalog import UI_EVENTS
 from sparkledger.sources.tables import Inputs
 from sparkledger.storage.outputs import DELETED, Draft, Output
-from sparkledger.streaming.runner import Changes, first_deliveries, keep_current, publish_batches
+from sparkledger.streaming.runner import (
+    Changes,
+    first_day,
+    first_deliveries,
+    keep_current,
+    publish_batches,
+)
 
 
 def event_counter_stream(
@@ -59,7 +65,8 @@ def ui_visit_stream(
     """Keep a table of visits: runs of a user's presses without a longer pause between them.
 
     Spark's session windows drop late events and hold back open sessions. Here the visits table is
-    the state, so a late press may extend an old visit or join two into one.
+    the state, so a late press may extend an old visit or join two into one. Visits are stored by
+    the date on which they end, and a batch reads only those that end late enough for it to reach.
     """
     idle = timedelta(minutes=idle_minutes)
     events = user_events(UI_EVENTS.stream(spark, inputs, files_per_batch))
@@ -68,9 +75,12 @@ def ui_visit_stream(
         with cached(_visit_pieces(batch, idle)) as fresh:
             pieces = fresh.withColumn("stored", F.lit(False))
             if release.has("visits"):
-                earlier = filter_by_keys(release.read("visits"), fresh, "user_id")
-                pieces = pieces.unionByName(earlier.withColumn("stored", F.lit(True)))
-            release.merge("visits", _visit_changes(pieces, idle), ["user_id", "first_ts"])
+                reach = fresh.groupBy("user_id").agg((F.min("first_ts") - span(idle)).alias("reach"))
+                recent = release.read_since("visits", first_day(reach, "reach"))
+                near = lookup(recent, reach, "user_id").where(F.col("last_ts") >= F.col("reach"))
+                pieces = pieces.unionByName(near.drop("reach").withColumn("stored", F.lit(True)))
+            changes = _visit_changes(pieces, idle)
+            release.merge_by_date("visits", changes, ["user_id", "last_ts"], "last_ts")
 
     target = Output(spark, output)
     publish_batches(first_deliveries(events, "event_id", remember), target, write, every)
@@ -95,7 +105,7 @@ def _visit_pieces(events: DataFrame, idle: timedelta) -> DataFrame:
 
 
 def _visit_changes(pieces: DataFrame, idle: timedelta) -> DataFrame:
-    """The visits that gained a piece, and the removal of stored visits that they swallowed."""
+    """The visits that gained a piece, and the removal of stored visits that now end later."""
     in_order = Window.partitionBy("user_id").orderBy("first_ts", "stored")
     last_seen = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens = F.coalesce(F.col("first_ts") > last_seen + span(idle), F.lit(True))
@@ -104,14 +114,19 @@ def _visit_changes(pieces: DataFrame, idle: timedelta) -> DataFrame:
     )
 
     visit = Window.partitionBy("user_id", "start")
-    joined = started.withColumns(
-        {
-            "last_ts": F.max("last_ts").over(visit),
-            "n_events": F.sum("n_events").over(visit),
-            "n_conversions": F.sum("n_conversions").over(visit),
-            "changed": F.bool_or(~F.col("stored")).over(visit),
-            DELETED: F.col("stored") & (F.col("first_ts") != F.col("start")),
-        }
+    whole = {
+        "last_ts": F.max("last_ts").over(visit),
+        "n_events": F.sum("n_events").over(visit),
+        "n_conversions": F.sum("n_conversions").over(visit),
+        "changed": F.bool_or(~F.col("stored")).over(visit),
+        "stored_end": F.when(F.col("stored"), F.col("last_ts")),
+    }
+    deleted, stored_end = F.col(DELETED), F.col("stored_end")
+    return (
+        started.withColumns(whole)
+        .where("changed")
+        .withColumn(DELETED, F.explode(F.lit([False, True])))
+        .where(F.when(deleted, stored_end < F.col("last_ts")).otherwise(F.col("opens")))
+        .withColumn("last_ts", F.when(deleted, stored_end).otherwise(F.col("last_ts")))
+        .drop("stored", "opens", "start", "changed", "stored_end")
     )
-    changes = joined.where(F.col("changed") & (F.col("opens") | F.col(DELETED)))
-    return changes.drop("stored", "opens", "start", "changed")

@@ -2,8 +2,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from sparkledger.session import build_session
 from sparkledger.storage.folders import Folder
@@ -41,6 +42,20 @@ def scratch(spark: SparkSession) -> Iterator[Scratch]:
         yield folder
 
 
+@pytest.fixture
+def rows_written(monkeypatch: pytest.MonkeyPatch) -> list[int]:
+    """The sizes of all scratch tables that the test writes."""
+    keep, sizes = Scratch.keep, []
+
+    def counting(space: Scratch, df: DataFrame) -> DataFrame:
+        kept = keep(space, df)
+        sizes.append(sum(pq.read_metadata(file).num_rows for file in kept.inputFiles()))
+        return kept
+
+    monkeypatch.setattr(Scratch, "keep", counting)
+    return sizes
+
+
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")

@@ -8,7 +8,8 @@ from decimal import Decimal
 import pytest
 
 from sparkledger.cli import build_parser, main
-from sparkledger.sources.catalog import CUSTOMERS, UI_EVENTS
+from sparkledger.errors import RunIdRequiredError
+from sparkledger.sources.catalog import ACCOUNTS, CUSTOMERS, EMPLOYEES, TRANSFERS, UI_EVENTS
 from sparkledger.storage.outputs import Output
 from tests.support import START, rows_of, write_table
 
@@ -24,6 +25,35 @@ def test_one_job_continues_from_the_output_of_another(spark, tmp_path, output, c
     assert rows_of(table, "interest_rate", "is_vip") == [(Decimal("8.5"), "Y")]
 
 
+@pytest.mark.parametrize(
+    ("command", "spec", "column"),
+    [
+        ("senior_discount_job", CUSTOMERS, "interest_rate"),
+        ("keyed_rate_update", CUSTOMERS, "interest_rate"),
+        ("department_bonus_job", EMPLOYEES, "salary"),
+        ("transfer_funds_job --source 1 --destination 2 --amount 5", ACCOUNTS, "balance"),
+        ("transfer_replay", ACCOUNTS, "balance"),
+    ],
+)
+def test_a_job_that_continues_from_its_own_output_applies_once(
+    spark, tmp_path, output, command, spec, column
+):
+    write_table(tmp_path, CUSTOMERS, [(1, "Asha", 65, 9)])
+    write_table(tmp_path, EMPLOYEES, [(1, "Asha", "HR", 100)])
+    write_table(tmp_path, ACCOUNTS, [(1, "1", 1, "Asha", "savings", 20000)])
+    inputs = write_table(tmp_path, TRANSFERS, [(1, START, START, 1, 2, 5)])
+
+    def run(*options: str) -> list:
+        main([*command.split(), inputs, output, *options])
+        return rows_of(Output(spark, output).read(spec.name), column)
+
+    first = run()
+    with pytest.raises(RunIdRequiredError):
+        run("--after", output)
+    second = run("--after", output, "--run-id", "july")
+    assert first != second == run("--after", output, "--run-id", "july")
+
+
 def test_a_report_is_published_under_its_name_and_tables_may_lie_elsewhere(spark, tmp_path, output):
     folder = write_table(tmp_path, UI_EVENTS, [(1, START, START, 5, "convert", "3", "Yen")])
     where = ["unused", output, "--tables", f"ui_events={UI_EVENTS.path(folder)}"]

@@ -11,9 +11,10 @@ import pytest
 
 from sparkledger.plans.countries import files
 from sparkledger.plans.countries.report import country_report_job
-from sparkledger.sources.catalog import COUNTRIES
+from sparkledger.sources.catalog import COUNTRIES, LANDED_FILES
 from sparkledger.storage.outputs import Output
 from tests.support import (
+    START,
     assert_same_rows,
     column_of,
     data_folder,
@@ -123,6 +124,42 @@ def test_records_come_from_a_folder_of_files_and_by_any_id(spark, tmp_path):
     assert column_of(result, "line") == ["Country: Country{name='Côte', code='null'}"]
 
 
+def test_rare_xml_is_read_as_pythons_parser_reads_it(spark, tmp_path, caplog):
+    def document(value: str = "India", declared: str | None = None, prefix: str = "") -> str:
+        doctype = "" if declared is None else f"<!DOCTYPE beans [{declared}]>"
+        bean = f'<{prefix}bean id="country"><{prefix}property name="name" value="{value}"/>'
+        return f'{doctype}<{prefix}beans xmlns:b="u">{bean}</{prefix}bean></{prefix}beans>'
+
+    # The malformed and hostile files here are made up for the test.
+    laughs = "".join(f'<!ENTITY e{n} "{f"&e{n + 1};" * 10}">' for n in range(12))
+    texts = [
+        document("&n;", '<!ENTITY n "India"><!ENTITY n "Second">'),
+        document("&a;!", "<!ENTITY b 'C&#244;te \"d\" ]> &amp;'><!ENTITY a '&b; &b;'>"),
+        document("&n;", '<!-- <!ENTITY n "India"> -->'),
+        document("&n;", '<!ENTITY n SYSTEM "file:///etc/hostname">'),
+        document("&a;", '<!ENTITY a "&b;"><!ENTITY b "&a;">'),
+        document("&e0;", f'{laughs}<!ENTITY e12 "ha">'),
+        "<!DOCTYPE beans [<!ENTITY bean \"<bean id='country'/>\">]><beans>&bean;</beans>",
+        document() + "<!-- a -- b -->",
+        document() + '<?xml version="1.0"?>',
+        '<?xml version="1.0"?>' + document() + "<!-- a - b --><?xml-style a?>",
+        document(prefix="b:"),
+        document(prefix="undeclared:"),
+        document(prefix="b:").replace("</b:bean>", "</bean>"),
+        document().replace('id="country"', 'id="country" b:id="other"'),
+    ]
+    rows = [(n, "country_record", f"{n}.xml", START, text) for n, text in enumerate(texts)]
+    inputs = write_table(tmp_path, LANDED_FILES, rows)
+    expected = [
+        (key, "ok", code_and_name(beans[0])[1]) if beans else (key, "unreadable", None)
+        for key, beans in first_beans(inputs, "country_record", "country").items()
+    ]
+    result = files.country_record_job(spark, inputs)
+    assert rows_of(result, "file_id", "status", "country_name") == expected
+    assert files.country_records(spark, inputs).count() == 6
+    assert "8 unreadable files" in caplog.text
+
+
 def test_the_report_has_one_heading_and_whole_blocks(spark, tmp_path, output):
     rows = [("BBB", "Bé & Co", 2**33, "", None), ("AAA", None, None, "Alpha", "Coin")]
     country_report_job(spark, write_table(tmp_path, COUNTRIES, rows), output)

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from datetime import timedelta
 from itertools import combinations, pairwise, product
+from pathlib import Path
 from random import Random
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 
 from sparkledger.operators import pairing
-from sparkledger.operators.graph import connected_components, page_rank, temporal_reach
+from sparkledger.operators.components import connected_components
+from sparkledger.operators.graph import page_rank, temporal_reach
 from sparkledger.operators.rings import timed_triangles
 from sparkledger.operators.similarity import pairs_within_one_edit
 from tests.support import assert_same_rows, at, rows_of
@@ -21,13 +24,13 @@ def small_tiles(monkeypatch):
     monkeypatch.setattr(pairing, "TILE_ROWS", 3)
 
 
-@pytest.mark.parametrize("last_edges", [0, 40])
-def test_components_of_a_long_chain_a_star_and_a_loner(spark, scratch, last_edges):
+@pytest.mark.parametrize("block_edges", [1, 40])
+def test_components_of_a_long_chain_a_star_and_a_loner(spark, scratch, block_edges):
     chain = Random(1).sample(range(200), 200)
     edges = [*pairwise(chain), *[(leaf, 250) for leaf in range(200, 300)]]
     table = spark.createDataFrame(edges, "src bigint, dst bigint")
 
-    components, groups = connected_components(spark.range(301), table, scratch, last_edges), {}
+    components, groups = connected_components(spark.range(301), table, scratch, block_edges), {}
     for vertex, label in rows_of(components):
         groups.setdefault(label, []).append(vertex)
     assert sorted(groups.values()) == [list(range(200)), list(range(200, 300)), [300]]
@@ -47,21 +50,43 @@ def test_page_rank_with_a_hub_spread_over_lanes_and_dead_ends(spark, scratch):
     table = spark.createDataFrame(edges, "src bigint, dst bigint, weight double")
     ranked = page_rank(spark.range(30), table, scratch, iterations=4, lane_edges=4)
     assert_same_rows(rows_of(ranked), enumerate(scores.tolist()))
+    assert len(list(Path(urlparse(scratch.new_path()).path).parent.glob("step-*"))) == 3
 
 
-@pytest.mark.parametrize("last_edges", [0, 3, 100])
-def test_the_earliest_and_the_shortest_chain_may_differ(spark, scratch, last_edges):
+@pytest.mark.parametrize("range_edges", [1, 3, 100])
+def test_the_earliest_and_the_shortest_chain_may_differ(spark, scratch, range_edges):
     edges = [(0, 1, 50), (0, 2, 1), (2, 3, 2), (3, 1, 3), (1, 4, 10), (4, 5, 10), (4, 0, 11)]
     edges += [(4, 6, 12), (1, 6, 60)]
     table = spark.createDataFrame(edges, "src bigint, dst bigint, time int")
-    reached = temporal_reach(spark.range(1), table, scratch, last_edges)
+    reached = temporal_reach(spark.range(1), table, scratch, range_edges)
     assert rows_of(reached) == [(1, 3, 1), (2, 1, 1), (3, 2, 2), (4, 10, 4), (6, 12, 2)]
 
 
-def test_money_is_followed_along_a_very_long_chain(spark, scratch):
-    chain = spark.range(15_000).selectExpr("id AS src", "id + 1 AS dst", "id AS time")
-    reached = rows_of(temporal_reach(spark.range(1), chain, scratch))
-    assert reached == [(step + 1, step, step + 1) for step in range(15_000)]
+def test_money_is_followed_along_a_very_long_chain(spark, scratch, rows_written):
+    chain = spark.range(100_000).selectExpr("id AS src", "id + 1 AS dst", "id AS time")
+    reached = rows_of(temporal_reach(spark.range(1), chain, scratch, range_edges=20_000))
+    assert reached == [(step + 1, step, step + 1) for step in range(100_000)]
+    assert sum(rows_written) < 6 * 100_000
+
+
+def test_a_very_long_chain_is_one_component(spark, scratch):
+    chain = spark.range(100_000).selectExpr("id AS src", "id + 1 AS dst")
+    components = connected_components(spark.range(100_001), chain, scratch, block_edges=20_000)
+    assert rows_of(components.groupBy("component").count(), "count") == [(100_001,)]
+
+
+def test_chains_through_many_ranges_with_tied_times(spark, scratch):
+    random = Random(5)
+    edges = [(*random.sample(range(40), 2), random.randrange(12)) for _ in range(200)]
+    expected, ends, hops = {}, {(0, -1), (1, -1)}, 0
+    while ends := {(b, t) for a, b, t in edges for end, since in ends if a == end and t > since}:
+        hops += 1
+        for vertex, time in ends:
+            earliest, fewest = expected.get(vertex, (time, hops))
+            expected[vertex] = min(earliest, time), fewest
+    table = spark.createDataFrame(edges, "src bigint, dst bigint, time int")
+    reached = temporal_reach(spark.range(2), table, scratch, range_edges=25)
+    assert rows_of(reached) == sorted((key, *best) for key, best in expected.items() if key > 1)
 
 
 def test_rings_in_a_dense_graph(spark, scratch, small_tiles):
@@ -103,3 +128,11 @@ def test_pairs_within_one_edit(spark, scratch, small_tiles):
     table = spark.createDataFrame(rows, "id bigint, name string, block int")
     found = pairs_within_one_edit(table, "id", "name", ["block"], scratch)
     assert_same_rows(rows_of(found), [pair for pair in pairs if pair[2] <= 1])
+
+
+def test_matching_takes_time_in_proportion_to_the_length_of_names(spark, scratch):
+    """Work that is quadratic in the length would take hours for these."""
+    name = "".join(Random(6).choices("abé", k=300_000))
+    rows = [(1, name), (2, name[:1000] + name[1001:]), (3, name[:-1] + "x"), (4, "x" + name + "x")]
+    table = spark.createDataFrame(rows, "id bigint, name string")
+    assert rows_of(pairs_within_one_edit(table, "id", "name", [], scratch)) == [(1, 2, 1), (1, 3, 1)]

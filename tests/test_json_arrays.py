@@ -6,7 +6,9 @@ from decimal import Decimal
 
 import pytest
 
+from sparkledger.errors import UnreadableFilesError
 from sparkledger.functions.money import MONEY
+from sparkledger.plans.feeds.json_feeds import feed_records
 from sparkledger.sources.json_arrays import JsonField, parse_json_arrays
 from sparkledger.sources.landed import records
 from tests.support import rows_of
@@ -19,6 +21,8 @@ LARGEST = 2**63 - 1
     [
         ("int", {"7": 7, "-0": 0, "7.0": 7, "1e3": 1000, "2147483648": None, '"7"': None}),
         ("int", {"7.5": None, "1e-30": None, "1e999": None, "true": None, "[7]": None}),
+        ("int", {'{"a": 1, "a": 2}': None, '[{"a": 1, "a": 2}]': None, "9" * 1200: None, "1": 1}),
+        ("int", {'2, "extra": ' + "9" * 1200: 2, '3, "deep": ' + "[" * 1500 + "]" * 1500: 3}),
         ("bigint", {str(LARGEST): LARGEST, str(LARGEST + 1): None, f"{LARGEST}.5": None}),
         (MONEY, {"9999999999999999.99999999": Decimal("9999999999999999.99999999"), "1e16": None}),
         (MONEY, {"0.000000015": Decimal("0.00000002"), "4.5E2": 450, '""': None}),
@@ -36,3 +40,13 @@ def test_a_text_beyond_the_parsers_usual_limit_is_read_whole(spark):
     files = spark.range(1).selectExpr("id AS file_id", f"{text} AS file_text")
     parsed = records(parse_json_arrays(files, {"body": JsonField("body")}))
     assert rows_of(parsed.selectExpr("length(body)")) == [(21_000_000,)]
+
+
+def test_a_scan_reports_the_files_that_it_leaves_out(spark, tmp_path, caplog):
+    (tmp_path / "good.json").write_text(r'[{"id": {"a": 1, "a": 2}, "title": "\"id\": ["}]')
+    (tmp_path / "cut.json").write_text('[{"id": 1, "ti')  # broken text, made up for the test
+    inputs = {"posts": str(tmp_path)}
+    assert rows_of(feed_records(spark, inputs), "post_id", "title") == [(None, '"id": [')]
+    assert "1 unreadable files" in caplog.text and "cut.json" in caplog.text
+    with pytest.raises(UnreadableFilesError, match="cut.json"):
+        feed_records(spark, inputs, strict=True)

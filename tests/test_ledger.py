@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from decimal import Decimal
+from itertools import pairwise
 from random import Random
 
 import pytest
@@ -75,6 +76,20 @@ def test_a_chain_in_which_each_transfer_depends_on_the_one_before(spark, opening
     check_settlement(spark, balances, [(n, n + 1, 100) for n in range(2000)], block_rows=1200)
 
 
+def test_a_chain_over_twenty_blocks_is_written_only_a_few_times(spark, rows_written):
+    balances = dict.fromkeys(range(2001), 0) | {0: 100}
+    check_settlement(spark, balances, [(n, n + 1, 100) for n in range(2000)], block_rows=100)
+    assert sum(rows_written) < 9 * 2000
+
+
+def test_money_that_circles_is_carried_past_ranges_that_do_not_touch_it(spark):
+    """The amounts do not fit 64 bits once their decimal places are counted."""
+    amount, random = 10**15, Random(7)
+    path = [0, *[random.randrange(60) for _ in range(240)]]
+    transfers = [step for a, b in pairwise(path) for step in ((a, b, amount), (a, b, amount))]
+    check_settlement(spark, dict.fromkeys(range(60), 1) | {0: amount}, transfers, block_rows=100)
+
+
 SOME_ACCOUNT = st.none() | st.integers(0, 4)
 SOME_MONEY = st.none() | st.integers(-3, 8)
 

@@ -75,6 +75,19 @@ def test_wrongly_typed_instalments_stand_out_and_do_not_shift_the_others(spark,
     assert [estimate for _, _, estimate in scores] == pytest.approx(right, rel=0.03)
 
 
+def test_every_one_of_a_hundred_loan_types_counts(spark, tmp_path):
+    write_table(tmp_path, CUSTOMERS, [])
+    rows = [
+        {"loan_id": n, "loan": 12000, "tenure": 12, "loan_type": f"type {n % 100}"}
+        | {"emi": 1000 + 5 * (n % 100), "defaulted": n % 100 % 3 == 0}
+        for n in range(3000)
+    ]
+    inputs = write_table(tmp_path, LOANS, rows)
+    errors = [abs(guess / emi - 1) for _, emi, guess in rows_of(emi_estimate_model(spark, inputs))]
+    assert np.quantile(errors, 0.9) < 0.01
+    assert all((p > 0.5) == bad for _, bad, p in rows_of(loan_default_model(spark, inputs)))
+
+
 def test_odd_rows_drop_no_loan(spark, awkward):
     probabilities = [row[2] for row in rows_of(loan_default_model(spark, awkward))]
     estimates = [row[2] for row in rows_of(emi_estimate_model(spark, awkward))]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sparkledger.storage import outputs, scratch
 from sparkledger.storage.outputs import DELETED, Output
 from sparkledger.storage.scratch import CHECKPOINT_SETTING, Pile, Scratch, shared_folder
-from tests.support import Stopped, column_of, rows_of
+from tests.support import Stopped, at, column_of, rows_of
 
 
 def test_readers_see_the_old_tables_until_all_new_ones_are_there(spark, output):
@@ -61,6 +61,22 @@ def test_merges_read_the_same_before_and_after_the_table_is_rewritten(spark, out
     assert pending == [0, 1, 2, 0, 1]
 
 
+def test_a_table_by_date_reads_the_same_before_and_after_a_day_is_rewritten(
+    spark, output, monkeypatch
+):
+    monkeypatch.setattr(outputs, "MAX_PENDING_MERGES", 2)
+    target, expected = Output(spark, output), {}
+    for step in [{1: "a", 2: "a", 30: "a"}, {2: None, 3: "b"}, {1: None, 3: None}, {}, {2: "c"}]:
+        rows = [(at(hours=hour), value) for hour, value in step.items()]
+        changes = spark.createDataFrame(rows, "time timestamp_ntz, value string")
+        with target.publish() as release:
+            marked = changes.withColumn(DELETED, F.isnull("value"))
+            release.merge_by_date("t", marked, ["time"], "time")
+        expected = {time: value for time, value in (expected | dict(rows)).items() if value}
+        assert rows_of(target.read("t")) == sorted(expected.items())
+    assert list(map(len, release.manifest.tables["t"].days.values())) == [1, 1]
+
+
 def test_an_appended_table_hides_what_failed_and_stopped_runs_wrote(spark, output, stop_once):
     def append(first: int, then=lambda: None) -> None:
         with Output(spark, output).publish() as release:

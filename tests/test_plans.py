@@ -8,7 +8,8 @@ import pytest
 
 from sparkledger.operators.loading import load
 from sparkledger.operators.lookups import lookup, lookup_first, lookup_strict, mark_known
-from sparkledger.plans.countries.files import country_list_entries
+from sparkledger.operators.ordering import sort_page
+from sparkledger.plans.countries.files import LIST_ID, PROPERTIES
 from sparkledger.plans.feeds import json_feeds, squads
 from sparkledger.plans.loans.reminders import reminder_preview
 from sparkledger.plans.payments import activity, estimates
@@ -17,7 +18,19 @@ from sparkledger.plans.services import details, security
 from sparkledger.plans.webapp.events import counter_history
 from sparkledger.session import settings
 from sparkledger.sources.catalog import CUSTOMERS
-from tests.support import final_plan
+from sparkledger.sources.json_arrays import parse_json_arrays
+from sparkledger.sources.landed import read_feed, records
+from sparkledger.sources.xml_beans import parse_bean_list
+from tests.support import column_of, final_plan
+
+
+def json_records(spark, inputs):
+    files = read_feed(spark, inputs, "offices")
+    return records(parse_json_arrays(files, json_feeds.FEEDS["offices"]))
+
+
+def xml_records(spark, inputs):
+    return records(parse_bean_list(read_feed(spark, inputs, "country_list"), LIST_ID, PROPERTIES))
 
 
 @pytest.fixture(autouse=True)
@@ -46,9 +59,9 @@ def skewed_requests(spark):
         previews.discounted_customers,
         previews.rule_messages,
         previews.interest_compounding,
-        json_feeds.student_scores,
+        json_records,
         squads.picked_players,
-        country_list_entries,
+        xml_records,
         lambda spark, inputs: load(CUSTOMERS.read(spark, inputs), CUSTOMERS).accepted,
     ],
 )
@@ -63,7 +76,7 @@ def test_row_by_row_work_neither_shuffles_nor_leaves_the_jvm(spark, awkward, vie
         (details.account_details, "StringStartsWith(request_path,/accounts/)", "auth_header"),
         (security.issued_tokens, "EqualTo(request_path,/authenticate)", "client_ip"),
         (activity.transfer_netting, "GreaterThan(amount", "received_at"),
-        (json_feeds.rent_bands, "EqualTo(feed,offices)", "file_path"),
+        (json_records, "EqualTo(feed,offices)", "file_path"),
     ],
 )
 def test_filters_and_column_choices_reach_the_scan(spark, awkward, view, pushed, unread):
@@ -72,7 +85,7 @@ def test_filters_and_column_choices_reach_the_scan(spark, awkward, view, pushed,
     assert unread not in plan
 
 
-@pytest.mark.parametrize("view", [json_feeds.student_scores, country_list_entries])
+@pytest.mark.parametrize("view", [json_records, xml_records])
 def test_each_file_is_parsed_once(spark, awkward, view):
     assert len(re.findall("from_json|from_xml", final_plan(view(spark, awkward)))) == 1
 
@@ -108,3 +121,15 @@ def test_every_window_runs_within_slices_or_over_their_summaries(spark, awkward,
     assert len(windows) > 1
     assert all("_slice" in window for window in windows)
     assert not re.search("Cartesian|NestedLoop|SinglePartition", plan)
+
+
+def test_amounts_are_not_shuffled_to_their_quantiles(spark, awkward):
+    plan = final_plan(estimates.approx_amount_quantiles(spark, awkward))
+    assert re.findall(r"\w+Join", plan) == ["BroadcastHashJoin"]
+    assert plan.count("Exchange hashpartitioning") == plan.count("partial_count") == 1
+
+
+def test_a_deep_page_is_not_merged_in_one_task(spark, scratch):
+    page = sort_page(spark.range(200_000).selectExpr("-id AS value"), ["value"], 9000, 20, scratch)
+    assert not re.search("TakeOrdered|Limit", final_plan(page))
+    assert column_of(page) == list(range(-19_999, -19_979))

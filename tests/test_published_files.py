@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from sparkledger.plans.customers.changes import customer_delete, customer_upsert
+from sparkledger.plans.customers.intake import customers_after_inserts
 from sparkledger.plans.customers.reports import customer_json_export
 from sparkledger.plans.feeds import json_feeds, squads
 from sparkledger.plans.loans.book import instalment_calendar
@@ -118,20 +119,32 @@ def test_saves_and_deletes_account_for_the_keys_they_could_not_use(
     assert column_of(Output(spark, output).read("saves_without_key"), "change_id") == [4]
 
 
-def test_a_customer_with_too_many_loans_gets_further_documents(spark, tmp_path, output, documents):
+def test_a_customer_with_over_a_million_loans_gets_one_document(spark, tmp_path, output):
+    count = 1_000_001
     write_table(tmp_path, catalog.CUSTOMERS, [(1, "Asha")])
-    write_table(tmp_path, catalog.ACCOUNTS, [(1, "007", 1, "Asha", None, 4)])
-    loans = [{"loan_id": n, "customer_id": 1, "emi": n, "due_date": START} for n in range(5)]
-    inputs = write_table(tmp_path, catalog.LOANS, loans)
-
-    customer_json_export(spark, inputs, output, max_entries=3)
-    first, second = sorted(documents("customers"), key=lambda document: document["part"])
-    assert [loan["emi"] for loan in first["loan_list"] + second["loan_list"]] == [0, 1, 2, 3, 4]
-    assert first["account_list"] == [{"number": "007", "type": None, "balance": 4}]
-    assert second["account_list"] == []
-
-    notices = reminder_digest(spark, inputs, max_entries=3)
-    assert rows_of(notices, "loan_ids", "shortfall") == [([0, 1, 2], 6), ([3, 4], 6)]
+    inputs = write_table(tmp_path, catalog.ACCOUNTS, [(1, "007", 1, "Asha", None, 4)])
+    columns = ["id AS loan_id", "1L AS customer_id", "2L AS emi", f"TIMESTAMP_NTZ'{START}' due_date"]
+    spark.range(count).selectExpr(*columns).write.parquet(catalog.LOANS.path(inputs))
+
+    exported = customer_json_export(spark, inputs, output)
+    assert rows_of(exported.selectExpr("size(account_list)", "size(loan_list)")) == [(1, count)]
+    notices = reminder_digest(spark, inputs).selectExpr(f"loan_ids[{count - 1}]", "shortfall")
+    assert rows_of(notices) == [(count - 1, 2 * count - 4)]
+
+
+def test_inserts_that_break_a_constraint_are_published(spark, tmp_path, output):
+    write_table(tmp_path, catalog.CUSTOMERS, [(1,)])
+    feed = [(n, START, START, "save", key) for n, key in enumerate([1, 2, None])]
+    inputs = write_table(tmp_path, catalog.CUSTOMER_FEED, feed)
+    assert column_of(customers_after_inserts(spark, inputs, output), "customer_id") == [1, 2]
+    assert column_of(Output(spark, output).read("rejected"), "customer_id") == [None, 1]
+
+
+@pytest.mark.parametrize(("rows", "pages"), [(0, 0), (6, 2), (7, 3)])
+def test_pages_come_with_their_totals(spark, tmp_path, output, documents, rows, pages):
+    inputs = write_table(tmp_path, catalog.ACCOUNTS, [(key,) for key in range(rows)])
+    sorted_account_pages(spark, inputs, output, page_size=3)
+    assert documents("totals") == [{"total_rows": rows, "total_pages": pages}]
 
 
 def test_loans_without_a_schedule_are_listed(spark, awkward, output):

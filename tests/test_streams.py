@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
@@ -10,8 +11,10 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from sparkledger.errors import ForeignCheckpointError
 from sparkledger.plain_sql import plain_sql
-from sparkledger.sources.catalog import ACCOUNTS, TRANSFERS, UI_EVENTS
+from sparkledger.sources.catalog import ACCOUNTS, REQUESTS, TRANSFERS, UI_EVENTS, USERS
+from sparkledger.storage import outputs
 from sparkledger.storage.outputs import Output
 from sparkledger.streaming import records, services, transfers, webapp
 from sparkledger.streaming.runner import first_deliveries, publish_batches
@@ -48,9 +51,6 @@ def test_batches_and_stops_do_not_change_the_result(
 ):
     tables, spec, inputs = awkward_rows(), spec_of(table), str(tmp_path)
     rows = tables.pop(table)
-    if job is transfers.transfer_settlement_stream:
-        rows = sorted(rows, key=lambda row: (row[2], row[0]))
-        rows += rows[:20]
     for name, static in tables.items():
         write_table(tmp_path, spec_of(name), static)
 
@@ -75,14 +75,61 @@ def test_batches_and_stops_do_not_change_the_result(
         assert_matches_sql(Output(spark, output).read(name).select(spec.key), sql, inputs)
 
 
-def test_a_transfer_that_comes_out_of_turn_is_settled_and_marked(spark, tmp_path, output):
-    write_table(tmp_path, ACCOUNTS, [{"account_id": 1, "balance": 10}])
-    for part, minute in enumerate([5, 1]):
-        write_table(tmp_path, TRANSFERS, [(part, at(), at(minutes=minute), 1, None, 6)], part)
-    balances = transfers.transfer_settlement_stream(spark, str(tmp_path), output, files_per_batch=1)
-    assert rows_of(balances) == [(1, 4, 1, 1)]
+@pytest.mark.parametrize(("minutes", "files_per_batch"), [((5, 5), 1), ((5, 5), 2), ((3000, 1), 1)])
+def test_a_transfer_in_a_later_file_still_gets_its_turn(
+    spark, tmp_path, output, minutes, files_per_batch
+):
+    write_table(tmp_path, ACCOUNTS, [{"account_id": n, "balance": 10 * (n == 1)} for n in (1, 2, 3)])
+    for part, (key, payee) in enumerate([(2, 3), (1, 2)]):
+        write_table(tmp_path, TRANSFERS, [(key, at(), at(minutes=minutes[part]), 1, payee, 6)], part)
+    balances = transfers.transfer_settlement_stream(spark, str(tmp_path), output, files_per_batch)
+    assert rows_of(balances) == [(1, 4, 1, 1), (2, 6, 0, 0), (3, 0, 0, 0)]
     outcomes = Output(spark, output).read("outcomes")
-    assert rows_of(outcomes, "transfer_id", "out_of_turn") == [(0, False), (1, True)]
+    assert rows_of(outcomes, "transfer_id", "status") == [(1, "transferred"), (2, "insufficient")]
+
+
+def test_a_stream_refuses_a_checkpoint_that_is_not_its_outputs_own(spark, tmp_path, output):
+    inputs = write_table(tmp_path, UI_EVENTS, [(1, at(), at(), 1, "increment")], 0)
+    other, copy, bare = (str(tmp_path / name) for name in ("other", "copy", "bare"))
+    for folder in (output, other):
+        webapp.event_counter_stream(spark, inputs, folder)
+    write_table(tmp_path, UI_EVENTS, [(2, at(), at(), 1, "increment")], 1)
+
+    shutil.copytree(output, copy, ignore=shutil.ignore_patterns("_checkpoint"))
+    with pytest.raises(ForeignCheckpointError):
+        webapp.event_counter_stream(spark, inputs, copy)
+    shutil.copytree(f"{other}/_checkpoint", f"{copy}/_checkpoint")
+    with pytest.raises(ForeignCheckpointError):
+        webapp.event_counter_stream(spark, inputs, copy)
+    shutil.copytree(f"{other}/_checkpoint", f"{bare}/_checkpoint")
+    with pytest.raises(StreamingQueryException, match="ForeignCheckpointError"):
+        webapp.event_counter_stream(spark, inputs, bare)
+    assert column_of(webapp.event_counter_stream(spark, inputs, output), "counter") == [2]
+
+
+@pytest.mark.parametrize(
+    ("job", "spec", "values", "table"),
+    [
+        (webapp.ui_visit_stream, UI_EVENTS, (1, "press"), "visits"),
+        (services.failed_login_stream, REQUESTS, ("10.0.0.1", "/authenticate"), "failure_counts"),
+    ],
+)
+def test_a_new_day_reads_and_rewrites_no_older_one(
+    spark, tmp_path, output, monkeypatch, job, spec, values, table
+):
+    def deliver(part: int, *hours: int) -> dict[str, list[str]]:
+        write_table(tmp_path, spec, [(h, at(hours=h), at(hours=h), *values) for h in hours], part)
+        job(spark, write_table(tmp_path, USERS, []), output)
+        return Output(spark, output).latest().manifest.tables[table].days
+
+    monkeypatch.setattr(outputs, "MAX_PENDING_MERGES", 1)
+    before = deliver(0, 12, 36, 60)
+    for file in Path(output).glob("*/*/day=2025-04-0[12]/*.parquet"):
+        file.write_bytes(b"spoilt for the test, so that reading it would fail")
+    after = deliver(1, 62, 84)
+    assert [day for day in after if after[day] != before.get(day)] == ["2025-04-03", "2025-04-04"]
+    recent = Output(spark, output).latest().read_since(table, at(days=2).date())
+    assert recent.count() == (3 if table == "visits" else 6)
 
 
 def test_late_events_extend_and_join_stored_visits(spark, tmp_path, output):
