@@ -61,7 +61,7 @@ def fit_languages(
     Part of the sample is not trained on. It sets the temperature, and the lowest threshold above
     which predictions are right with the given `precision`.
     """
-    labelled = docs.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
+    labelled = docs.select(text_col, F.col(lang_col).cast("string")).toDF("text", "lang")
     examples = labelled_sample(labelled, "lang", sample)
     if not len(examples):
         return LanguageModel()
@@ -81,9 +81,9 @@ def fit_languages(
 def calibrate(logits: np.ndarray, labels: np.ndarray, precision: float) -> tuple[float, float]:
     """The temperature of least cross-entropy (Guo and others, 2017), and a threshold.
 
-    Targets are softened by the rule of succession, or a sample without mistakes would make the model
-    certain of everything. A calibrated score of `precision` is good enough, so the threshold is
-    never higher than that.
+    Targets are softened by the rule of succession, or a sample without mistakes would make the
+    model certain of everything. A calibrated score of `precision` is good enough, so the threshold
+    is never higher than that.
     """
     count, classes = logits.shape
     targets = (count * np.eye(classes)[labels] + 1) / (count + classes)
@@ -101,7 +101,10 @@ def calibrate(logits: np.ndarray, labels: np.ndarray, precision: float) -> tuple
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """Add each whole text's likeliest language `lang_pred`, its `score`, and `rejected`.
 
-    A text that is null or has no letter is `und` with score 0, and rejected; so is every text if the
-    model had nothing to learn from. On a tie the first language by code point wins.
+    A text that is null or has no letter is `und` with score 0, and rejected; so is every text if
+    the model had nothing to learn from. On a tie the first language by code point wins. Rows are
+    judged one by one, so repeated rows agree and an empty table stays empty. Columns with the three
+    names are replaced, and all others are passed on.
     """
-    return annotate(docs, text_col, model.predict, "lang_pred string, score double, rejected boolean")
+    schema = "lang_pred string, score double, rejected boolean"
+    return annotate(docs, text_col, model.predict, schema)

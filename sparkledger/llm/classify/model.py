@@ -1,4 +1,4 @@
-"""Subword embeddings averaged into a linear softmax (Joulin, Grave, Bojanowski and Mikolov, 2017)."""
+"""Subword embeddings averaged into a linear softmax (Joulin and others, 2017)."""
 
 from __future__ import annotations
 

@@ -70,7 +70,7 @@ class Subwords:
         return (cells % self.size).astype(np.int32), shares.astype(np.float32), sizes
 
     def _characters(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Lower-cased code points, with 0 before each text and for all that is not part of a word."""
+        """Lower-cased code points, with 0 before each text and for all that is not in a word."""
         strings = texts.fill_null("").to_pylist()
         joined = " ".join(["", *strings, " " * self.longest])
         codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)

@@ -1,4 +1,4 @@
-"""Scoring texts for toxicity. An unseen misspelling shares n-gram vectors with the word it hides."""
+"""Scoring texts for toxicity. A new misspelling shares n-gram vectors with the word it hides."""
 
 from __future__ import annotations
 
@@ -45,7 +45,9 @@ def score_toxicity(
 ) -> DataFrame:
     """Add each whole text's `score`, from 0 to 1, and `predicted`: 1 from the threshold on.
 
-    A null or empty text has no n-grams and gets the model's base score. Equal texts score alike.
+    A null or empty text has no n-grams and gets the model's base score. Rows are scored one by one,
+    so repeated rows agree and an empty table stays empty. Columns with the two names are replaced,
+    and all others are passed on.
     """
 
     def score(texts: pa.Array) -> pa.Array:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -38,6 +38,11 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def named(names: Iterable[str]) -> list[Column]:
+    """The columns with exactly these names, even if they hold dots or backticks."""
+    return [F.col(f"`{name.replace('`', '``')}`") for name in names]
+
+
 def utf8(text: Column | str) -> Column:
     """The bytes of a text; none for a null."""
     column = F.col(text) if isinstance(text, str) else text

@@ -1,7 +1,7 @@
 """Counting fingerprints across a corpus, to find the places whose fingerprint occurs again.
 
-There is a fingerprint for every few bytes of text, so a shuffled row for each would be several times
-the corpus. Each task therefore packs its fingerprints by bucket, at about ten bytes apiece.
+There is a fingerprint for every few bytes of text, so a shuffled row for each would be several
+times the corpus. Each task therefore packs its fingerprints by bucket, at about ten bytes apiece.
 
 A fingerprint is two independent hashes. Its `route` picks the bucket, and its `mark` is compared
 there. Buckets keep their size as the corpus grows, and so does the chance that a given fingerprint

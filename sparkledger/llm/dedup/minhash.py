@@ -66,7 +66,7 @@ def signatures(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def band_buckets(signatures: np.ndarray, band_rows: int) -> np.ndarray:
-    """A hash per band of `band_rows` neighbouring bins. Buckets of different bands are unrelated."""
+    """A hash per band of `band_rows` neighbouring bins. Different bands share no bucket."""
     bands = BINS // band_rows
     salted = scramble(signatures + np.arange(1, BINS + 1, dtype=np.uint64) * BASE)
     return salted[:, : bands * band_rows].reshape(-1, bands, band_rows).sum(axis=2).view(np.int64)

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkledger.llm.common.arrays import list_array, struct_array
-from sparkledger.llm.common.frames import Workspace, annotate, unused_name
+from sparkledger.llm.common.frames import Workspace, annotate, named, unused_name
 from sparkledger.llm.dedup.minhash import (
     BINS,
     PLANE_WORDS,
@@ -88,13 +88,14 @@ def near_duplicate_groups(
 
     `kept` says that the row has that least id. A null or wordless text is linked with nothing, and
     long texts are read whole. Rows that share an id are still separate documents. A null id is the
-    least only in a group that has no other.
+    least only in a group that has no other. No other column is read, and an empty table gives no
+    rows.
     """
     rows = _components(docs, similarity, id_col, text_col)
     least = rows.groupBy("component").agg(F.min("key.id").alias("component_id"))
     kept = F.col("key.id").eqNullSafe(F.col("component_id")).alias("kept")
-    named = lookup(rows, least, "component")
-    return named.select(F.col("key.id").alias(id_col), "n_shingles", "component_id", kept)
+    grouped = lookup(rows, least, "component")
+    return grouped.select(F.col("key.id").alias(id_col), "n_shingles", "component_id", kept)
 
 
 def drop_near_duplicates(
@@ -112,7 +113,7 @@ def drop_near_duplicates(
     first = F.min(F.struct(F.col("key.id").isNull(), "key"))["key"]
     winners = rows.groupBy("component").agg(first.alias(key)).select(key)
     keyed = docs.withColumn(key, _row_key(id_col, text_col))
-    return keyed.join(winners, key, "left_semi").dropDuplicates([key]).select(*map(docs.__getitem__, docs.columns))
+    return keyed.join(winners, key, "left_semi").dropDuplicates([key]).select(named(docs.columns))
 
 
 def _row_key(id_col: str, text_col: str) -> Column:
@@ -132,8 +133,8 @@ def _components(docs: DataFrame, similarity: Similarity, id_col: str, text_col:
 
         links = steps.keep(_confirmed(_stars(members), sets, similarity))
         labels = component_labels(links, steps)
-        missed = _confirmed(_further_stars(members, labels, sets, similarity, steps), sets, similarity)
-        missed, count = steps.keep_measured(missed, F.count("*"))
+        further = _further_stars(members, labels, sets, similarity, steps)
+        missed, count = steps.keep_measured(_confirmed(further, sets, similarity), F.count("*"))
         if count:
             labels = component_labels(links.union(missed), steps)
 
@@ -148,11 +149,11 @@ def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
     def sign(texts: pa.Array) -> pa.Array:
         hashes, bounds = shingle_sets(texts, width)
-        sets = [hashes[low:high] for low, high in pairwise(bounds.tolist())]
+        digests = [xxhash.xxh3_128_digest(hashes[low:high]) for low, high in pairwise(bounds)]
         signed, sizes = signatures(hashes, bounds), np.diff(bounds)
         return struct_array(
             n_shingles=sizes,
-            digest=pa.array([xxhash.xxh3_128_digest(s) if len(s) else None for s in sets], "binary"),
+            digest=pa.array(digests, "binary", mask=sizes == 0),
             buckets=_lists(band_buckets(signed, band_rows), sizes == 0),
             sketch=_lists(sketches(signed), sizes < BINS),
         )
@@ -203,11 +204,12 @@ def _stars(members: DataFrame) -> DataFrame:
 
 
 def _confirmed(edges: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The edges whose ends are similar enough, first by their sketches and then on the full sets."""
+    """The edges whose ends are similar enough, first by their sketches and then on full sets."""
 
     def with_ends(edges: DataFrame, column: str) -> DataFrame:
         for end in ("src", "dst"):
-            edges = lookup(edges, sets.select("node", F.col(column).alias(f"of_{end}")), "node", end)
+            of_end = sets.select("node", F.col(column).alias(f"of_{end}"))
+            edges = lookup(edges, of_end, "node", end)
         return edges
 
     one, other = F.col("of_src"), F.col("of_dst")

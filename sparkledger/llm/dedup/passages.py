@@ -27,10 +27,11 @@ def remove_repeated_passages(
     All occurrences go, the first too, and those within one document too. Every window is hashed and
     counted, and the repeated ones merge into maximal intervals.
 
-    Gives a row per input row: the id, `n_words`, `n_removed`, `removed` (half-open intervals of word
-    positions) and `kept_text` (the other words, joined by one space). A null text has no words, and
-    one shorter than a window loses none. Ids are only passed on, so they may be null or repeated; a
-    repeated row repeats all its windows. Long texts are read whole.
+    Gives a row per input row: the id, `n_words`, `n_removed`, `removed` (half-open intervals of
+    word positions) and `kept_text` (the other words, joined by one space). A null text has no
+    words, one shorter than a window loses none, and long ones are read whole. Ids are only passed
+    on, so they may be null or repeated; a repeated row repeats all its windows. No other column is
+    read, and an empty table gives no rows.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")

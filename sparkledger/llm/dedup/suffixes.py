@@ -66,7 +66,8 @@ def remove_repeated_bytes(
     Gives a row per input row: the id, `n_bytes`, `n_removed`, `removed` (maximal half-open byte
     intervals) and `kept`, which is binary because a cut may fall inside a character. A null text is
     empty, and long ones are read whole. Null ids come last. Rows that share an id are ordered by a
-    hash of their text, and of equal rows one counts as the first.
+    hash of their text, and of equal rows one counts as the first. No other column is read, and an
+    empty table gives no rows.
 
     An anchor with more than `run_rows` suffixes would overfill a part of the sort. Its windows are
     set apart and compared one by one, which is as exact and spreads over all tasks.
@@ -144,7 +145,8 @@ class _Windows:
             copy = _seen_before(content.dictionary_encode().indices.to_numpy())
             order = ids[found.row], ties[found.row], addresses
             anchor = found.anchor - found.start, found.anchor_hash.view(np.int64)
-            tables.append(pa.table([*order, sizes, *anchor, content], _STRETCHES.names).filter(~copy))
+            described = pa.table([*order, sizes, *anchor, content], _STRETCHES.names)
+            tables.append(described.filter(~copy))
             starts, ends = merge_intervals(addresses[copy], (addresses + sizes)[copy])
             tables.append(pa.table({"address": starts, "size": ends - starts}))
         return pa.concat_tables(tables, promote_options="default").combine_chunks()
@@ -187,8 +189,8 @@ class _Windows:
             inside = slice(*np.searchsorted(limits, [low, low + len(anchors)]))
             cuts = np.sort(np.concatenate([run_bounds(anchors), limits[inside] - low]))
             cuts = cuts[run_bounds(cuts)[:-1]]
-            start, end, anchor = low + cuts[:-1], low + cuts[1:] + self.length - 1, anchors[cuts[:-1]]
-            row = np.searchsorted(bounds, start, side="right") - 1
+            start, end = low + cuts[:-1], low + cuts[1:] + self.length - 1
+            row, anchor = np.searchsorted(bounds, start, side="right") - 1, anchors[cuts[:-1]]
             found = _Stretches(row, start, end, low + anchor, hashes[anchor])
             yield found.select(end <= bounds[row + 1])
 
@@ -216,7 +218,7 @@ def _precedence(block: Block) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _later_windows(stretches: DataFrame, length: int) -> DataFrame:
-    """The `address` and `size` of each window of the stretches that is not the first of its kind."""
+    """The `address` and `size` of each window of the stretches that is not its first copy."""
     skips = F.explode(F.sequence(F.lit(0), F.col("size") - length))
     skip = F.col("skip")
     windows = stretches.withColumn("skip", skips).select(

@@ -31,13 +31,14 @@ def plan_mixture(
     """Decide how often the mix takes each document. Adds `size`, `source_size`, `target`, `copies`.
 
     `weights` has the source column and `weight`. Sources share the `budget`, by default the sum of
-    all sizes, by weight. No target exceeds `max_epochs` times its source's size; the excess is shared
-    again. A source is taken whole as often as fits. For what remains, its documents are counted by
-    exact size, a knapsack says how many of each size to take, and a seeded hash says which.
+    all sizes, by weight. No target exceeds `max_epochs` times its source's size; the excess is
+    shared again. A source is taken whole as often as fits. For what remains, its documents are
+    counted by exact size, a knapsack says how many of each size to take, and a seeded hash which.
 
     A null source is a source of its own, and one without a positive weight gets nothing. A null or
     negative size is 0, and such documents come along only with whole epochs. Every row counts, with
     a null or repeated id too. Reruns agree, up to rows that are equal in source, size and id.
+    Columns with the four names are replaced, and an empty table stays empty.
     """
     workspace = Workspace(docs.sparkSession)
     row = unused_name(docs, "row")

@@ -45,7 +45,8 @@ def pack_documents(
     `sequence_id` and `offset` there, and its `ids` as little-endian unsigned 32-bit integers. Every
     document ends in `end_id`, so a null or empty text is that one token; a long one spans as many
     sequences as it needs. Each row is packed, whether its id is null or repeated, and `doc_offset`,
-    the place of its first token in the stream, tells such rows apart.
+    the place of its first token in the stream, tells such rows apart. No other column is read, and
+    an empty table gives no pieces.
     """
     if sequence_length < 1:
         raise ValueError("a sequence needs at least one token")
@@ -70,8 +71,8 @@ def assemble_sequences(
 ) -> DataFrame:
     """Put pieces together: a row per `sequence_id` with `n_tokens`, `ids` and `boundaries`.
 
-    `boundaries` lists each piece's `offset`, `length`, document and `start`, which is what attention
-    masks are made from. A short sequence is padded, unless its length is a power of two.
+    `boundaries` lists each piece's `offset`, `length`, document and `start`, from which attention
+    masks are made. A short sequence is padded, unless its length is a power of two.
     """
     piece = F.struct("offset", "length", id_col, "start", "ids")
     grouped = pieces.groupBy("sequence_id").agg(

@@ -16,7 +16,7 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True, eq=False)
 class BoostedTrees:
-    """Complete binary trees, one per row. Node n sends a value above its cut to 2n + 1, else to 2n."""
+    """Complete binary trees, one per row. Node n leads to 2n + 1 above its cut, else to 2n."""
 
     features: np.ndarray
     cuts: np.ndarray

@@ -58,12 +58,14 @@ _STRICT = {
 
 _AT = r"(?: ?@ ?| ?[\[({]at[\])}] ?| at )"
 _DOT = r"(?:\.| ?[\[({](?:dot|\.)[\])}] ?| dot )"
+_DOMAIN = rf"[\w-]{{1,63}}+(?:{_DOT}[\w-]{{2,63}}+){{1,4}}"
+_ACCOUNT = r"(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
 
 # The generators. They overlap freely, and the first group of a match is the candidate.
 _LOOSE = [
     (kind, re.compile(pattern, re.IGNORECASE))
     for kind, pattern in [
-        ("email", rf"(?<![\w.%+-])(?=([\w.%+-]{{1,64}}+{_AT}[\w-]{{1,63}}+(?:{_DOT}[\w-]{{2,63}}+){{1,4}}))"),
+        ("email", rf"(?<![\w.%+-])(?=([\w.%+-]{{1,64}}+{_AT}{_DOMAIN}))"),
         ("ip", rf"(?<![\w.])([0-9]{{1,3}}(?:{_DOT}[0-9]{{1,3}}){{3}})(?![0-9])"),
         ("ip", r"(?<![\w:])([0-9a-f]{1,4}(?::{1,2}[0-9a-f]{1,4}){2,7})(?!\w)"),
         ("card", r"(?<![0-9])(?=([0-9]{4}(?:[ ./-]?[0-9]{4}){3})(?![0-9]))"),
@@ -71,7 +73,7 @@ _LOOSE = [
         ("phone", r"(?<!\w)(?=((?:\+?1[ .-]?)?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4})(?!\w))"),
         ("phone", r"(?<![\w.-])(\(?0[0-9]{1,4}\)?(?:[ ./-]?[0-9]{2,4}+){2,4})(?!\w)"),
         ("ssn", r"(?<![\w-])([0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4})(?![\w-])"),
-        ("iban", r"(?<!\w)((?-i:[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?))(?!\w)"),
+        ("iban", rf"(?<!\w)((?-i:[A-Z]{{2}}[0-9]{{2}}{_ACCOUNT}))(?!\w)"),
         ("secret", r"""[=:] {0,2}["']?([^\s"'=:,;]{6,}+)"""),
         ("secret", r"(?<![\w-])((?=[a-z_-]*+[0-9])[a-z0-9_-]{16,}+|(?-i:[A-Z]{20}))(?!\w)"),
     ]

@@ -120,7 +120,8 @@ def invented_examples(count: int, seed: int = 0) -> Iterator[Example]:
 
 
 def _words(random: Random) -> str:
-    formats = random.choices(["{a:1-9} ", "{A:1}{a:1-8} ", "{9:1-6} "], [8, 2, 1], k=random.randint(0, 4))
+    count = random.randint(0, 4)
+    formats = random.choices(["{a:1-9} ", "{A:1}{a:1-8} ", "{9:1-6} "], [8, 2, 1], k=count)
     return _fill("".join(formats), random)
 
 

@@ -92,9 +92,12 @@ def fit_span_model(
 def redact_personal_data(docs: DataFrame, model: SpanModel, text_col: str = "text") -> DataFrame:
     """Add `base_spans` (the strict matches), `spans` (those and the model's) and `redacted_text`.
 
-    Spans have a `kind` and a `start` and `end` in code points, and are ordered by kind and start. In
-    the redacted text each stretch of overlapping spans is one placeholder, such as `<EMAIL>`. Texts
-    are searched whole and each on its own; a null text has no spans and stays null.
+    Spans have a `kind` and a `start` and `end` in code points, and are ordered by kind and start.
+    In the redacted text each stretch of overlapping spans is one placeholder, such as `<EMAIL>`.
+
+    Texts are searched whole and each on its own, so repeated rows agree and an empty table stays
+    empty. A null or empty text has no spans and stays as it is. Columns with the three names are
+    replaced, and all others are passed on.
     """
 
     def search(texts: pa.Array) -> pa.Array:

@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sparkledger.llm.common.frames import Workspace, unused_name
+from sparkledger.llm.common.frames import Workspace
 from sparkledger.llm.quality.robust import RobustFit, chi_square_quantile
 from sparkledger.llm.quality.statistics import with_text_statistics
 
-# The coordinates of a document: a transform that makes a ratio of two counts roughly normal, and the
-# difference in it that is too small to matter even in a group whose documents are all alike.
+# The coordinates of a document: a transform that makes a ratio of two counts roughly normal, and
+# the difference in it that is too small to matter even in a group whose documents are all alike.
 COORDINATES = (
     (F.log1p, "word_chars", "n_words", 0.05),
     (F.sqrt, "n_symbols", "word_chars", 0.03),
@@ -21,6 +21,9 @@ COORDINATES = (
     (F.sqrt, "n_repeat_words", "n_words", 0.15),
 )
 
+# The group of all documents. Those of a language and source are named by a JSON object.
+_CORPUS = "corpus"
+
 
 def judge_quality(
     docs: DataFrame,
@@ -39,10 +42,12 @@ def judge_quality(
     their squared Mahalanobis `distance` from it is one that a share of `false_alarms` of normal
     documents would exceed.
 
-    Null is a group value like any other. A group of fewer than `min_group` such documents is held to
-    the estimate of the whole corpus; if that is as small, there is no distance and no rejection.
-    Repeated rows count as often as they occur, and get the same verdict. The counted rows are
-    written once, so turn `keep_text` off unless the result needs the text.
+    Null is a group value like any other. A group of fewer than `min_group` such documents is held
+    to the estimate of the whole corpus; if that is as small, there is no distance and no rejection.
+    Repeated rows count as often as they occur, and get the same verdict. Columns with the names of
+    added ones are replaced, and an empty table stays empty.
+
+    The counted rows are written once, so turn `keep_text` off unless the result needs the text.
     """
     workspace = Workspace(docs.sparkSession)
     words, repeated = F.col("n_words"), F.col("n_repeat_words")
@@ -51,18 +56,15 @@ def judge_quality(
     counted = workspace.keep(counted if keep_text else counted.drop(text_col))
 
     x = F.array(*[scale(_ratio(part, whole)) / unit for scale, part, whole, unit in COORDINATES])
-    own_group, corpus = F.to_json(F.struct(F.lit(0), *group_cols)), F.lit("")
-    groups = F.explode(F.array(own_group, corpus)).alias("group")
+    own_group = F.to_json(F.struct(F.lit(0), *group_cols))
+    groups = F.explode(F.array(own_group, F.lit(_CORPUS))).alias("group")
     points = counted.where(~F.col("base_failed")).select(groups, x.alias("x"))
     fit = RobustFit(workspace.keep(points), len(COORDINATES), workspace)
 
-    pooled = unused_name(counted, "pooled")
-    measured = fit.with_distance(counted, corpus, x, pooled, min_group)
-    measured = fit.with_distance(measured, own_group, x, "distance", min_group)
-    distance = F.coalesce("distance", pooled)
-    usual = F.coalesce(distance, F.lit(0.0)) <= chi_square_quantile(1 - false_alarms, len(COORDINATES))
-    verdict = {"distance": distance, "kept": ~F.col("base_failed") & usual}
-    return measured.withColumns(verdict).drop(pooled)
+    measured = fit.with_distance(counted, own_group, x, min_group, fallback=_CORPUS)
+    limit = chi_square_quantile(1 - false_alarms, len(COORDINATES))
+    usual = F.coalesce(F.col("distance") <= limit, F.lit(True))
+    return measured.withColumn("kept", ~F.col("base_failed") & usual)
 
 
 def _ratio(part: str, whole: str) -> Column:

@@ -20,7 +20,8 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparkledger.operators.lookups import lookup
+from sparkledger.llm.common.frames import named
+from sparkledger.operators.lookups import first_per_key, lookup
 from sparkledger.storage.scratch import Scratch
 
 # Estimates take some 300 bytes each. Up to this many are broadcast; more are joined by shuffle.
@@ -58,17 +59,29 @@ class RobustFit:
             if log_det is None or previous - log_det < _CONVERGED:
                 break
             previous = log_det
-        best = F.min_by(F.struct("size", "centre", "factor", "log_det"), F.struct("log_det", "start"))
-        self.estimates = estimates.groupBy("group").agg(best.alias("best")).select("group", "best.*")
+        self.estimates = first_per_key(estimates, "group", ["log_det", "start"])
 
     def with_distance(
-        self, rows: DataFrame, group: Column, x: Column, name: str, least_size: int = 0
+        self,
+        rows: DataFrame,
+        group: Column,
+        x: Column,
+        least_size: int = 0,
+        fallback: str | None = None,
     ) -> DataFrame:
-        """Add the squared Mahalanobis distance, or null in a group of under `least_size` points."""
-        fitted = self.estimates.where(F.col("size") >= least_size).select("group", "centre", "factor")
-        points = rows.select(F.struct(*map(rows.__getitem__, rows.columns)).alias("row"), group.alias("group"), x.alias("x"))
+        """Add the squared Mahalanobis `distance` of each row's `x` from its group's estimate.
+
+        A group of under `least_size` points borrows the estimate of the group named `fallback`. The
+        distance is null if that is as small, or if the row's group had no points at all.
+        """
+        large = F.col("size") >= least_size
+        lender = F.when(large, F.col("group")).otherwise(fallback).alias("lender")
+        borrowers, lenders = self.estimates.select("group", lender), self.estimates.where(large)
+        fitted = lookup(borrowers, self._small(lenders), "group", by="lender")
+        points = rows.select(F.struct(named(rows.columns)), group, x).toDF("row", "group", "x")
         measured = self._measured(lookup(points, self._small(fitted), "group"))
-        return measured.select(F.col("row").withField(name, F.col("distance")).alias("row")).select("row.*")
+        extended = F.col("row").withField("distance", F.col("distance"))
+        return measured.select(extended.alias("row")).select("row.*")
 
     def _small(self, estimates: DataFrame) -> DataFrame:
         return F.broadcast(estimates) if self._count <= BROADCAST_ESTIMATES else estimates
@@ -138,8 +151,10 @@ class RobustFit:
         factor = {cell: f"factor[{place}]" for place, cell in enumerate(self._cells)}
         for i in self._axes:
             known = "".join(f" - {factor[i, j]} * z_{j}" for j in range(i))
-            points = points.withColumn(f"z_{i}", F.expr(f"(x[{i}] - centre[{i}]{known}) / {factor[i, i]}"))
-        return points.withColumn("distance", F.expr(" + ".join(f"z_{i} * z_{i}" for i in self._axes)))
+            whitened = F.expr(f"(x[{i}] - centre[{i}]{known}) / {factor[i, i]}")
+            points = points.withColumn(f"z_{i}", whitened)
+        squares = " + ".join(f"z_{i} * z_{i}" for i in self._axes)
+        return points.withColumn("distance", F.expr(squares))
 
 
 def chi_square_cdf(value: float, freedom: int) -> float:

@@ -56,7 +56,8 @@ def _repeat_words(words: Column) -> Column:
             places = [side["at"] + step for side in (window, previous) for step in range(3)]
             return F.when(equal(window, previous), F.array(*places))
 
-        return F.size(F.array_distinct(F.flatten(F.array_compact(F.transform(ordered, with_previous)))))
+        repeats = F.array_compact(F.transform(ordered, with_previous))
+        return F.size(F.array_distinct(F.flatten(repeats)))
 
     # As the argument of a lambda, the sorted array is computed once and not for every window.
     return F.when(count > 1, F.transform(F.array(windows), covered)[0]).otherwise(0)

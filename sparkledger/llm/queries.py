@@ -58,7 +58,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity. The labels of the `held_out` fifth are not learnt from."""
     docs, held_out = read_table(spark, folder), _in_fold(0, of=5)
     model = fit_toxicity(docs, read_table(spark, folder, "labels").where(~held_out))
-    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 
 def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:

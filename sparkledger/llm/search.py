@@ -30,6 +30,9 @@ BLOCK_COMPONENTS = 1 << 21
 # No score of two vectors below this squared length overflows 64 bits.
 MAX_SQUARED_NORM = 2.0**61
 
+# A matrix product is so much faster per pair that it pays until fewer than this share are left.
+_SPARSE_SHARE = 1 / 32
+
 _PAIRS_AT_ONCE = 1 << 18
 _COMPONENTS_AT_ONCE = 1 << 16
 _ROUNDING = 1e-9
@@ -63,7 +66,7 @@ def top_k(
 
     A row takes no part if its id, its vector or a component is null, or if the vector is too long
     for a 64-bit score. Short vectors are padded with zeros. An integer id counts once, with the
-    lexicographically least of its vectors.
+    lexicographically least of its vectors. No other column is read; an empty side gives no rows.
     """
     if metric not in METRICS or k < 1:
         raise ValueError(f"need k >= 1 and one of the metrics {METRICS}")
@@ -154,26 +157,33 @@ def _survivors(
     allowed = norms - 2.0 * bars[:, None] if metric == "inner_product" else -1.0 * bars[:, None]
     # The statistics keep a vector's length, so the bound is `norms` less twice their product.
     needed = (norms * (1 - _ROUNDING) - allowed) / 2
-    asking = np.arange(len(bars))
-    for of_queries, of_rows in zip(queries.levels, rows.levels):
-        alive = of_queries[asking] @ of_rows[offered].T >= needed
-        live_queries, live_rows = alive.any(axis=1), alive.any(axis=0)
-        if not (live_queries.all() and live_rows.all()):
-            asking, offered = asking[live_queries], offered[live_rows]
-            needed, alive = needed[live_queries][:, live_rows], alive[live_queries][:, live_rows]
-    query, row = np.nonzero(alive)
-    return asking[query], offered[row]
+    levels, alive = list(zip(queries.levels, rows.levels)), np.ones(needed.shape, bool)
+    while levels and np.count_nonzero(alive) > _SPARSE_SHARE * alive.size:
+        of_queries, of_rows = levels.pop(0)
+        alive &= of_queries @ of_rows[offered].T >= needed
+    query, column = np.nonzero(alive)
+    for of_queries, of_rows in levels:
+        passes = _products(of_queries, of_rows, query, offered[column]) >= needed[query, column]
+        query, column = query[passes], column[passes]
+    return query, offered[column]
 
 
 def _exact_scores(
     queries: _Block, rows: _Block, query: np.ndarray, row: np.ndarray, metric: str
 ) -> np.ndarray:
-    products = np.empty(len(query), np.int64)
-    step = max(_COMPONENTS_AT_ONCE // rows.vectors.shape[1], 1)
-    for low in range(0, len(query), step):
-        some = slice(low, low + step)
-        pairs = queries.vectors[query[some]], rows.vectors[row[some]]
-        products[some] = np.einsum("ij,ij->i", *pairs)
+    products = _products(queries.vectors, rows.vectors, query, row)
     if metric == "inner_product":
         return products
     return 2 * products - queries.squared_norms[query] - rows.squared_norms[row]
+
+
+def _products(
+    of_queries: np.ndarray, of_rows: np.ndarray, query: np.ndarray, row: np.ndarray
+) -> np.ndarray:
+    """The inner product for each pair of a `query` and a `row`."""
+    products = np.empty(len(query), of_rows.dtype)
+    step = max(_COMPONENTS_AT_ONCE // of_rows.shape[1], 1)
+    for low in range(0, len(query), step):
+        some = slice(low, low + step)
+        products[some] = np.einsum("ij,ij->i", of_queries[query[some]], of_rows[row[some]])
+    return products
