@@ -2,9 +2,9 @@
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py INPUT_FOLDER OUTPUT
 
-Each stage takes all that the one before it kept, and all but the last give documents with the columns
-they were given. A stage's result is written before the next reads it, so a lost executor costs no
-more than the stage in progress.
+Each stage takes all that the one before it kept, and all but the last give documents with the
+columns they were given. A stage's result is written before the next reads it, so a lost executor
+costs no more than the stage in progress.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkledger.llm.common.frames import Workspace
+from sparkledger.llm.common.frames import Workspace, named
 from sparkledger.llm.dedup.near_duplicates import drop_near_duplicates
 from sparkledger.llm.mixing import plan_mixture, repeat_documents
 from sparkledger.llm.pii.redaction import fit_span_model, redact_personal_data
@@ -52,7 +52,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document as often as the mix takes it: up to three times, under the same id."""
-    planned = plan_mixture(_enveloped(docs, "doc_id", "text", "source"), rotating_weights(docs), word_count())
+    enveloped = _enveloped(docs, "doc_id", "text", "source")
+    planned = plan_mixture(enveloped, rotating_weights(docs), word_count())
     return _opened(repeat_documents(planned), docs)
 
 
@@ -82,8 +83,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _enveloped(docs: DataFrame, *needed: str) -> DataFrame:
-    """The needed columns, and all others in a struct where no operator's output can replace them."""
-    others = [docs[f"`{name}`"] for name in docs.columns if name not in needed]
+    """The needed columns, and the others in a struct where no operator can replace them."""
+    others = named(name for name in docs.columns if name not in needed)
     envelope = [F.struct(*others).alias("others")] if others else []
     return docs.select(*[name for name in needed if name in docs.columns], *envelope)
 
