@@ -31,14 +31,16 @@ _INSTRUCTION = r"<\?(?![xX][mM][lL][\s?])[\p{L}_:][\p{L}\p{N}_:.-]*+(?:\?>|\s(?>
 _MISC = rf"(?:[ \t\r\n]|{_COMMENT}|{_INSTRUCTION})*+"
 _SUBSET = rf"""\[(?:{_COMMENT}|{_INSTRUCTION}|{_QUOTED}|[^\]"'])*+\]\s*+"""
 _DOCTYPE = rf"""<!DOCTYPE(?:{_QUOTED}|[^>\["'])*+(?:{_SUBSET})?>"""
-_DECLARATION = r"﻿?(?:<\?xml\s(?>.*?\?>))?+"
+_DECLARATION = r"\uFEFF?(?:<\?xml\s(?>.*?\?>))?+"
 _PROLOG = rf"{_DECLARATION}{_MISC}"
 _TAG_TEXT = rf"""(?:[^>"'/]|{_QUOTED})*+"""
 _EMPTY_ROOT = rf"(?s)\A{_PROLOG}<(?![!?]){_TAG_TEXT}/>{_MISC}\z"
 _FILLED_ROOT = rf"(?s)\A({_PROLOG}<)([^\s/>!?]++)({_TAG_TEXT}>.*</)\2(\s*>{_MISC})\z"
 _WITH_DOCTYPE = rf"(?s)\A({_PROLOG})({_DOCTYPE})"
 _ENTITY = rf"(?s){_COMMENT}|<!ENTITY\s++([^\s%]++)\s++({_QUOTED})|{_QUOTED}"
-_ELEMENT_PREFIX = r"(</?)[^\s<>/!?:]++:"
+_ELEMENT_PREFIX = r"(</?)([^\s<>/!?:]++):"
+_USED_PREFIX = rf"(?s){_COMMENT}|{_INSTRUCTION}|<!\[CDATA\[.*?]]>|{_ELEMENT_PREFIX}"
+_DECLARED_PREFIX = r"\sxmlns:([^\s=]++)\s*+="
 
 # Entities that refer to one another can blow a small file up without end. Like other parsers, this
 # reader calls a file unreadable if they nest deeper or add more characters than this.
@@ -70,7 +72,8 @@ def _parse(
     # Elements count by their local name, but only the text as written shows if prefixes match up.
     document = F.col("_document")
     both = F.array(F.regexp_replace(document, _ELEMENT_PREFIX, "$1"), document)
-    spellings = F.when(document.rlike(_ELEMENT_PREFIX), both).otherwise(F.array(document))
+    prefixed = F.when(_declares_its_prefixes(document), both)
+    spellings = F.when(document.rlike(_ELEMENT_PREFIX), prefixed).otherwise(F.array(document))
     roots = F.transform(spellings, lambda text: F.from_xml(text, _SCHEMA, _OPTIONS))
     beans = F.coalesce(F.col("_roots")[0]["bean"], F.array())
     wanted = F.slice(F.filter(beans, lambda bean: bean["_id"] == bean_id), 1, 1)
@@ -89,8 +92,14 @@ def _parse(
     )
 
 
+def _declares_its_prefixes(text: Column) -> Column:
+    used = F.regexp_extract_all(text, F.lit(_USED_PREFIX), 2)
+    declared = F.concat(F.regexp_extract_all(text, F.lit(_DECLARED_PREFIX), 1), F.lit(["", "xml"]))
+    return F.size(F.array_except(used, declared)) == 0
+
+
 def _with_entities_decoded(text: Column) -> Column:
-    """The text without its document type, and with the internal entities that this declares filled in.
+    """The text without its document type, and with the internal entities of that filled in.
 
     Spark's parser reads no document types, which also keeps it from fetching external entities.
     """
@@ -106,7 +115,8 @@ def _with_entities_decoded(text: Column) -> Column:
         return F.struct(F.format_string("&%s;", name).alias("reference"), value.alias("value"))
 
     def fill(body: Column, entity: Column) -> Column:
-        uses = (F.length(body) - F.length(F.replace(body, entity.reference))) / F.length(entity.reference)
+        referring = F.length(body) - F.length(F.replace(body, entity.reference))
+        uses = referring / F.length(entity.reference)
         fits = F.length(body) + uses * F.length(entity.value) <= limit
         return F.when(fits, F.replace(body, entity.reference, entity.value))
 
