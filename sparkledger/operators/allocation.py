@@ -22,9 +22,9 @@ def allocate(
 ) -> DataFrame:
     """Empty each fund before touching the next. Both sides have a positive `amount`.
 
-    The last column of either order is that side's id. Gives the key, both ids, the `amount` paid and
-    what is `left` in the fund. What no fund covers comes as one row per claim without a fund. A null
-    key has no funds.
+    The last column of either order is that side's id. Gives the key, both ids, the `amount` paid
+    and what is `left` in the fund. What no fund covers comes as one row per claim without a fund. A
+    null key has no funds.
 
     Laid end to end, a key's claims and its funds cut one line into stretches, and each stretch is a
     payment. So they are merged like two timelines, and no claim is paired with every fund.

@@ -64,9 +64,9 @@ def temporal_reach(
 
     Gives the earliest `reached_at` and the fewest `hops`, which may belong to different chains.
 
-    The edges are cut into ranges of time. In each pass, every range that has news follows all chains
-    through it, however long, and arrivals that beat the known ones are news for later ranges. There
-    are never more passes than ranges, or than hops.
+    The edges are cut into ranges of time. In each pass, every range that has news follows all
+    chains through it, however long, and arrivals that beat the known ones are news for later
+    ranges. There are never more passes than ranges, or than hops.
     """
     spark, starts = edges.sparkSession, origins.select("id").distinct()
     with Scratch(spark) as steps:

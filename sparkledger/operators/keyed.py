@@ -55,7 +55,7 @@ def update_by_keys(
 def where_example(
     table: DataFrame, probe: Mapping[str, object], mode: str = "exact", ignore_case: bool = False
 ) -> DataFrame:
-    """The rows that match one probe in each of its non-null fields: text in the `mode`, else equal."""
+    """The rows that match each non-null field of one probe: text in the `mode`, the rest equal."""
     for name, value in probe.items():
         if isinstance(value, str):
             table = table.where(text_matches(F.col(name), F.lit(value), mode, ignore_case))

@@ -59,7 +59,7 @@ def union_ordered(tables: Sequence[DataFrame]) -> DataFrame:
 def sort_page(
     df: DataFrame, order: Sequence[Column | str], page: int, size: int, scratch: Scratch
 ) -> DataFrame:
-    """One page, counted from 0, under an order without ties. A deep page costs what the first does."""
+    """One page, counted from 0, under an order without ties. Every page costs the same."""
     if page < 0 or size < 1:
         raise ValueError("pages count from 0 and have at least one row")
     numbered = number_rows(df, order, "_number", scratch)

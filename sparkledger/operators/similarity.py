@@ -56,7 +56,7 @@ def _one_edit_apart(
     block = F.xxhash64(F.lit(0), *[F.col("spelling")[name] for name in same]).alias("block")
     hashed = scratch.keep(spellings.select("key", block, _text_hashes(value).alias("hashes")))
     cuts = hashed.select("key", "block", F.posexplode("hashes.cut").alias("at", "rest"))
-    wholes = hashed.select(F.col("key").alias("other"), "block", F.col("hashes.whole").alias("rest"))
+    wholes = hashed.select("key", "block", "hashes.whole").toDF("other", "block", "rest")
 
     ones = never_broadcast(cuts.withColumnRenamed("key", "one"))
     replaced = ones.join(cuts.withColumnRenamed("key", "other"), ["block", "rest", "at"])

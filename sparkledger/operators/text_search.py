@@ -18,7 +18,12 @@ PROBE_CHARACTERS = 24
 
 
 def find_terms(
-    searches: DataFrame, table: DataFrame, key: str, text: str, modes: Sequence[str], scratch: Scratch
+    searches: DataFrame,
+    table: DataFrame,
+    key: str,
+    text: str,
+    modes: Sequence[str],
+    scratch: Scratch,
 ) -> DataFrame:
     """For distinct searches of `term` and `ignore_case`, each `match_mode` and key that matches.
 
@@ -31,7 +36,7 @@ def find_terms(
     texts = scratch.keep(texts)
 
     probe = F.xxhash64(ignore_case, F.left(_folded(term), F.lit(PROBE_CHARACTERS)))
-    asked = scratch.keep(searches.select(F.struct(term, ignore_case).alias("search"), probe.alias("key")))
+    asked = scratch.keep(searches.select(F.struct(term, ignore_case), probe).toDF("search", "key"))
     probes = asked.groupBy("key").agg(F.count("*").alias("size"))
     cases = [row[0] for row in searches.select(ignore_case).distinct().take(2)]
     offered = (
@@ -61,8 +66,8 @@ def in_pages(
 ) -> DataFrame:
     """Each search's matching keys, ascending, in lists of `page_size` with `page_no` and totals.
 
-    A search is all columns of `searches`. One without matches gets a single, empty page. Matches are
-    numbered in slices, so a search that finds a third of the table is no burden on one task.
+    A search is all columns of `searches`. One without matches gets a single, empty page. Matches
+    are numbered in slices, so a search that finds a third of the table is no burden on one task.
     """
     search = F.struct(*searches.columns).alias("search")
     found = matches.select(search, key)
@@ -83,7 +88,7 @@ def _folded(text: Column) -> Column:
 
 
 def _windows(text: Column) -> Column:
-    """What follows each position. A look-ahead gets them all in one pass over a text of any length."""
+    """What follows each position. A look-ahead gets them all in one pass over the text."""
     pattern = f"(?s)(?=(.{{1,{PROBE_CHARACTERS}}}))."
     return F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(pattern)))).alias("window")
 

@@ -32,7 +32,7 @@ LIST_ORDER = ("file_id", "pos")
 def country_records(
     spark: SparkSession, inputs: Inputs, record_id: str = RECORD_ID, strict: bool = False
 ) -> DataFrame:
-    """The country record of each file that has one. Bad files are logged or, if `strict`, an error."""
+    """Each file's country record, if any. Bad files are logged or, if `strict`, an error."""
     return scan_records(_record_files(spark, inputs, record_id), strict).drop("pos")
 
 
@@ -61,7 +61,7 @@ def country_record_job(
 def country_list_entries(
     spark: SparkSession, inputs: Inputs, list_id: str = LIST_ID, strict: bool = False
 ) -> DataFrame:
-    """Each file's list entries with their position. Bad files are logged or, if `strict`, an error."""
+    """Each file's numbered list entries. Bad files are logged or, if `strict`, an error."""
     return scan_records(_list_files(spark, inputs, list_id), strict)
 
 

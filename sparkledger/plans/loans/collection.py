@@ -30,8 +30,8 @@ def instalment_collection_job(
 ) -> DataFrame:
     """Collect one instalment per due loan, and publish debits, arrears and new balances together.
 
-    A customer's loans are served oldest first, from their accounts in order of id, and no account is
-    overdrawn. A time that has already been published to the output collects nothing again.
+    A customer's loans are served oldest first, from their accounts in order of id, and no account
+    is overdrawn. A time that has already been published to the output collects nothing again.
     """
     accounts = ACCOUNTS.read(spark, inputs)
     owed = (

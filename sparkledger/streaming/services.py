@@ -80,8 +80,8 @@ def failed_login_stream(
     """Keep an alert for each address and sliding ten-minute window with too many failed logins.
 
     Credentials are checked batch by batch, where a join on a hot username can be split. Only
-    request ids enter the checkpoint, and only counts enter the tables. Those are stored by date, and
-    a batch reads no day before its earliest request.
+    request ids enter the checkpoint, and only counts enter the tables. Those are stored by date,
+    and a batch reads no day before its earliest request.
     """
     logins = REQUESTS.stream(spark, inputs, files_per_batch).where(
         (F.col("request_path") == endpoints.AUTHENTICATE) & F.col("client_ip").isNotNull()

@@ -75,7 +75,8 @@ def ui_visit_stream(
         with cached(_visit_pieces(batch, idle)) as fresh:
             pieces = fresh.withColumn("stored", F.lit(False))
             if release.has("visits"):
-                reach = fresh.groupBy("user_id").agg((F.min("first_ts") - span(idle)).alias("reach"))
+                earliest = F.min("first_ts") - span(idle)
+                reach = fresh.groupBy("user_id").agg(earliest.alias("reach"))
                 recent = release.read_since("visits", first_day(reach, "reach"))
                 near = lookup(recent, reach, "user_id").where(F.col("last_ts") >= F.col("reach"))
                 pieces = pieces.unionByName(near.drop("reach").withColumn("stored", F.lit(True)))

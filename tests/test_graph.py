@@ -135,4 +135,5 @@ def test_matching_takes_time_in_proportion_to_the_length_of_names(spark, scratch
     name = "".join(Random(6).choices("abé", k=300_000))
     rows = [(1, name), (2, name[:1000] + name[1001:]), (3, name[:-1] + "x"), (4, "x" + name + "x")]
     table = spark.createDataFrame(rows, "id bigint, name string")
-    assert rows_of(pairs_within_one_edit(table, "id", "name", [], scratch)) == [(1, 2, 1), (1, 3, 1)]
+    pairs = pairs_within_one_edit(table, "id", "name", [], scratch)
+    assert rows_of(pairs) == [(1, 2, 1), (1, 3, 1)]

@@ -123,7 +123,7 @@ def test_a_customer_with_over_a_million_loans_gets_one_document(spark, tmp_path,
     count = 1_000_001
     write_table(tmp_path, catalog.CUSTOMERS, [(1, "Asha")])
     inputs = write_table(tmp_path, catalog.ACCOUNTS, [(1, "007", 1, "Asha", None, 4)])
-    columns = ["id AS loan_id", "1L AS customer_id", "2L AS emi", f"TIMESTAMP_NTZ'{START}' due_date"]
+    columns = ["id loan_id", "1L customer_id", "2L emi", f"TIMESTAMP_NTZ'{START}' due_date"]
     spark.range(count).selectExpr(*columns).write.parquet(catalog.LOANS.path(inputs))
 
     exported = customer_json_export(spark, inputs, output)

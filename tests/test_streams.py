@@ -79,9 +79,11 @@ def test_batches_and_stops_do_not_change_the_result(
 def test_a_transfer_in_a_later_file_still_gets_its_turn(
     spark, tmp_path, output, minutes, files_per_batch
 ):
-    write_table(tmp_path, ACCOUNTS, [{"account_id": n, "balance": 10 * (n == 1)} for n in (1, 2, 3)])
+    accounts = [{"account_id": n, "balance": 10 * (n == 1)} for n in (1, 2, 3)]
+    write_table(tmp_path, ACCOUNTS, accounts)
     for part, (key, payee) in enumerate([(2, 3), (1, 2)]):
-        write_table(tmp_path, TRANSFERS, [(key, at(), at(minutes=minutes[part]), 1, payee, 6)], part)
+        transfer = key, at(), at(minutes=minutes[part]), 1, payee, 6
+        write_table(tmp_path, TRANSFERS, [transfer], part)
     balances = transfers.transfer_settlement_stream(spark, str(tmp_path), output, files_per_batch)
     assert rows_of(balances) == [(1, 4, 1, 1), (2, 6, 0, 0), (3, 0, 0, 0)]
     outcomes = Output(spark, output).read("outcomes")
