@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,7 +39,8 @@ def component_labels(
         links, remaining = steps.keep_measured(_undirected(edges), F.count("*"))
         relabellings = []
         while remaining:
-            labels = steps.keep(_best_offers(links, len(relabellings), block_edges))
+            blocks = links.hint("rebalance", "src").coalesce(math.ceil(remaining / block_edges))
+            labels = steps.keep(_best_offers(blocks, len(relabellings), block_edges))
             relabellings.append(labels)
             merged = links
             for end in ("src", "dst"):
@@ -87,7 +89,7 @@ def _best_offers(links: DataFrame, seed: int, block_edges: int) -> DataFrame:
 
     ends = [F.col(end).cast("bigint") for end in ("src", "dst")]
     hashes = [F.xxhash64(F.lit(seed), end) for end in ends]
-    hashed = links.hint("rebalance", "src").select(*ends, *hashes).toDF("src", "dst", "h1", "h2")
+    hashed = links.select(*ends, *hashes).toDF("src", "dst", "h1", "h2")
     offered = hashed.mapInArrow(offers, "id bigint, label bigint")
     best = F.min_by("label", F.xxhash64(F.lit(seed), "label"))
     return offered.groupBy("id").agg(best.alias("label"))
