@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from contextlib import AbstractContextManager
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,11 +23,16 @@ _THRIFTY_SETTINGS = {
 }
 
 
+def thrifty(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, written tables are compressed and free the shuffle files that made them."""
+    return settings(spark, _THRIFTY_SETTINGS)
+
+
 class Workspace(Scratch):
-    """Scratch space that compresses its tables and frees the shuffle files that made them."""
+    """Scratch space that is always `thrifty`."""
 
     def keep(self, df: DataFrame) -> DataFrame:
-        with settings(df.sparkSession, _THRIFTY_SETTINGS):
+        with thrifty(df.sparkSession):
             return super().keep(df)
 
 

@@ -4,78 +4,27 @@
 2. Nodes fall into a bucket per band. A bucket proposes edges only from its hubs to its members, so
    there are at most two per node and band, however large the bucket is.
 3. An edge becomes a link if the full sets are similar enough, and links form components.
-4. A star misses two members that resemble each other but not the hub. So where a bucket still spans
-   several components, each member outside the largest becomes a hub in turn. Before that, an exact
-   bound dismisses members with too little in common with other components. It is what keeps
-   documents that merely share a passage from being paired.
+4. A star misses two members that resemble each other but not the hub. So the nodes of buckets that
+   still span several components get an exact check, in `prefixes`.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-from fractions import Fraction
-from functools import reduce
 from itertools import pairwise
-from operator import add
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkledger.llm.common.arrays import list_array, struct_array
-from sparkledger.llm.common.frames import Workspace, annotate, named, unused_name
-from sparkledger.llm.dedup.minhash import (
-    BINS,
-    PLANE_WORDS,
-    band_buckets,
-    shingle_sets,
-    signatures,
-    sketches,
-)
+from sparkledger.llm.common.frames import Workspace, annotate, named, thrifty, unused_name
+from sparkledger.llm.dedup.minhash import BINS, band_buckets, shingle_sets, signatures, sketches
+from sparkledger.llm.dedup.prefixes import crossing_edges
+from sparkledger.llm.dedup.similarity import Similarity
 from sparkledger.operators.components import component_labels
-from sparkledger.operators.lookups import lookup
-from sparkledger.operators.pairing import expand, tiled
-
-# Bands are as long as they can be while a pair right at the threshold shares no bucket this rarely.
-MISS_CHANCE = 2e-6
-
-# Sketches dismiss a pair that is this many standard deviations below the threshold.
-_SKETCH_MARGIN = 5.5
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Two texts are linked if their sets of word shingles have at least this Jaccard similarity."""
-
-    threshold: float = 0.75
-    shingle_words: int = 5
-
-    def __post_init__(self) -> None:
-        if not 0 < self.threshold <= 1 or self.shingle_words < 1:
-            raise ValueError("need a threshold in (0, 1] and at least one word per shingle")
-
-    @property
-    def band_rows(self) -> int:
-        misses = {rows: (1 - self.threshold**rows) ** (BINS // rows) for rows in range(1, BINS + 1)}
-        return max((rows for rows, miss in misses.items() if miss <= MISS_CHANCE), default=1)
-
-    def reached(self, common: Column, union: Column) -> Column:
-        exact = Fraction(str(self.threshold)).limit_denominator(10**6)
-        return common.cast("bigint") * exact.denominator >= union.cast("bigint") * exact.numerator
-
-    def plausible(self, sketch: Column, other: Column) -> Column:
-        def differing(word: int) -> Column:
-            low, high = (sketch[at].bitwiseXOR(other[at]) for at in (word, PLANE_WORDS + word))
-            return F.bit_count(low.bitwiseOR(high))
-
-        # Unequal values agree in two bits one time in four. Borrowed bins repeat one another, so in
-        # small sets the count varies far more, and those are never dismissed.
-        chance = (1 - self.threshold) * 3 / 4
-        most = BINS * chance + _SKETCH_MARGIN * math.sqrt(2 * BINS * chance * (1 - chance))
-        return F.coalesce(reduce(add, map(differing, range(PLANE_WORDS))) <= most, F.lit(True))
+from sparkledger.operators.lookups import first_per_key, lookup
 
 
 def near_duplicate_groups(
@@ -124,20 +73,18 @@ def _components(docs: DataFrame, similarity: Similarity, id_col: str, text_col:
     """Each row's `key`, `n_shingles` and an arbitrary label of its `component`."""
     workspace = Workspace(docs.sparkSession)
     texts = docs.select(_row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text"))
-    with Workspace(docs.sparkSession) as steps:
+    with Workspace(docs.sparkSession) as steps, thrifty(docs.sparkSession):
         rows = steps.keep(_signed(texts, similarity))
-        classes = steps.keep(rows.groupBy("digest").agg(F.min("row").alias("node")).dropna())
-        nodes = rows.withColumnRenamed("row", "node").join(classes, "node", "left_semi")
-        members = steps.keep(_shared_buckets(nodes, steps))
-        sets = steps.keep(_full_sets(texts, nodes.join(members, "node", "left_semi"), similarity))
-
-        links = steps.keep(_confirmed(_stars(members), sets, similarity))
-        labels = component_labels(links, steps)
-        further = _further_stars(members, labels, sets, similarity, steps)
-        missed, count = steps.keep_measured(_confirmed(further, sets, similarity), F.count("*"))
-        if count:
-            labels = component_labels(links.union(missed), steps)
+        members = steps.keep(_shared_buckets(rows))
+        involved = rows.withColumnRenamed("row", "node").join(members, "node", "left_semi")
+        sets = steps.keep(_full_sets(texts, involved, similarity))
 
+        labels = component_labels(_confirmed(_stars(members), sets, similarity), steps)
+        crossing = crossing_edges(_in_mixed_buckets(members, labels), sets, similarity, steps)
+        missed = _confirmed(crossing, sets, similarity)
+        labels = component_labels(labels.toDF("src", "dst").union(missed), steps)
+
+        classes = rows.groupBy("digest").agg(F.min("row").alias("node"))
         labelled = lookup(rows, lookup(classes, labels, "id", "node"), "digest")
         component = F.coalesce("label", "node", "row").alias("component")
         return workspace.keep(labelled.select("key", "n_shingles", component))
@@ -168,21 +115,15 @@ def _lists(matrix: np.ndarray, absent: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(bounds, matrix.ravel(), mask=pa.array(absent))
 
 
-def _shared_buckets(nodes: DataFrame, workspace: Workspace) -> DataFrame:
-    """Each `node` of each `bucket` that has several, with the bucket's two `hubs`.
-
-    One hub is drawn at random, and so is a typical member. The other is the smallest set, which is
-    the most similar to all where documents are variations on one template.
-    """
-    members = nodes.select(F.explode("buckets").alias("bucket"), "node", "n_shingles", "digest")
-    draw = F.xxhash64("digest")
-    size_then_draw = F.shiftleft("n_shingles", 32) + F.shiftrightunsigned(draw, 32)
-    hubs = F.array(F.min_by("node", draw), F.min_by("node", size_then_draw))
-    counts = members.groupBy("bucket").count()
-    shared = workspace.keep(counts.where(F.col("count") > 1).select("bucket"))
-    together = workspace.keep(lookup(members, shared.hint("shuffle_hash"), "bucket", how="inner"))
-    chosen = together.groupBy("bucket").agg(hubs.alias("hubs"))
-    return lookup(together.select("bucket", "node"), chosen, "bucket")
+def _shared_buckets(rows: DataFrame) -> DataFrame:
+    """Each `node` of each `bucket` that has several, and the `company` it has in all of them."""
+    worded = rows.where(F.col("digest").isNotNull()).drop("key", "sketch")
+    nodes = first_per_key(worded, "digest", ["row"]).withColumnRenamed("row", "node")
+    members = nodes.select(F.explode("buckets").alias("bucket"), "node", "n_shingles")
+    shared = members.groupBy("bucket").count().where(F.col("count") > 1)
+    together = lookup(members, shared.hint("shuffle_hash"), "bucket", how="inner")
+    company = F.sum("count").over(Window.partitionBy("node"))
+    return together.withColumn("company", company).drop("count")
 
 
 def _full_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -199,7 +140,16 @@ def _full_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
 
 
 def _stars(members: DataFrame) -> DataFrame:
-    edges = members.select(F.explode("hubs").alias("src"), F.col("node").alias("dst"))
+    """Edges to all members of a bucket from the two that are likeliest to resemble them.
+
+    Among edited copies that is the original, which has the most company. Among documents that add
+    to a common passage it is the smallest.
+    """
+    company, size = F.col("company"), F.col("n_shingles")
+    central = F.min_by("node", F.struct(-company, size, "node"))
+    smallest = F.min_by("node", F.struct(size, -company, "node"))
+    hubs = members.groupBy("bucket").agg(F.array(central, smallest).alias("hubs"))
+    edges = lookup(members, hubs, "bucket").select(F.explode("hubs"), "node").toDF("src", "dst")
     return edges.where(F.col("src") != F.col("dst")).distinct()
 
 
@@ -221,53 +171,14 @@ def _confirmed(edges: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
         # Out of an explode, the intersection is computed once and not for each use in the filter.
         F.explode(F.array(F.size(F.array_intersect(one, other)))).alias("common"),
     )
-    common = F.col("common")
-    return overlaps.where(similarity.reached(common, F.col("both") - common)).select("src", "dst")
+    similar = F.col("both") - F.col("common") <= similarity.largest_union(F.col("common"))
+    return overlaps.where(similar).select("src", "dst")
 
 
-def _further_stars(
-    members: DataFrame,
-    labels: DataFrame,
-    sets: DataFrame,
-    similarity: Similarity,
-    workspace: Workspace,
-) -> DataFrame:
-    """Edges for all pairs that share a bucket, are not yet connected, and could be similar."""
+def _in_mixed_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each `node`, with its `label`, that shares a bucket with a node of another component."""
     labelled = lookup(members, labels, "id", "node")
     labelled = labelled.select("bucket", "node", F.coalesce("label", "node").alias("label"))
-    unsettled = workspace.keep(_in_mixed_groups(labelled, "bucket"))
-    suspects = sets.join(unsettled.select("node", "label").distinct(), "node")
-
-    # Two nodes have no more in common than what either shares with other components, and the rest
-    # of each counts towards their union.
-    shingles = suspects.select("node", "label", F.explode("shingles").alias("shingle"))
-    crossing = _in_mixed_groups(shingles, "shingle").groupBy("node").count()
-    size, shared = F.col("n_shingles"), F.col("count")
-    bounded = sets.drop("shingles").join(crossing, "node").where(similarity.reached(shared, size))
-    able = workspace.keep(unsettled.join(bounded, "node"))
-    least_own = able.groupBy("bucket").agg(F.min(size - shared).alias("least_own"))
-    able = lookup(able, least_own, "bucket")
-    able = able.where(similarity.reached(shared, size + F.col("least_own")))
-    member = F.struct("node", "label", "sketch", size.alias("size"), shared.alias("shared"))
-    able = workspace.keep(able.select(F.col("bucket").alias("key"), member.alias("member")))
-
-    parts = able.groupBy("key", "member.label").count()
-    largest = F.max_by("label", F.struct("count", "label")).alias("largest")
-    able = lookup(able, parts.groupBy("key").agg(F.sum("count").alias("size"), largest), "key")
-    hubs = able.where(F.col("member.label") != F.col("largest"))
-    hubs = hubs.select(F.col("member").alias("hub"), F.struct("key", "size").alias("bucket"))
-    hub, member = F.col("hub"), F.col("member")
-    common = F.least(hub["shared"], member["shared"])
-    edges = expand(hubs, F.col("bucket"), tiled(able, "member")).where(
-        (hub["label"] != member["label"])
-        & similarity.reached(common, hub["size"] + member["size"] - common)
-        & similarity.plausible(hub["sketch"], member["sketch"])
-    )
-    ends = hub["node"], member["node"]
-    return edges.select(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst")).distinct()
-
-
-def _in_mixed_groups(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose `key` occurs with more than one `label`."""
-    groups = rows.groupBy(key).agg((F.min("label") < F.max("label")).alias("mixed"))
-    return lookup(rows, groups.where("mixed").select(key).hint("shuffle_hash"), key, how="inner")
+    buckets = labelled.groupBy("bucket").agg((F.min("label") < F.max("label")).alias("mixed"))
+    mixed = lookup(labelled, buckets.where("mixed"), "bucket", how="left_semi")
+    return mixed.select("node", "label").distinct()

@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from sparkledger.llm.dedup import near_duplicates
 from sparkledger.llm.dedup.minhash import shingle_sets, signatures
 from sparkledger.llm.dedup.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpora import Doc, documents, odd_docs, prose, words_of
@@ -23,7 +24,7 @@ def shingles_of(text: str | None) -> set[tuple]:
 def brute_force(docs: list[Doc]) -> list[tuple]:
     sets, group = [shingles_of(doc.text) for doc in docs], list(range(len(docs)))
     for one, other in combinations(range(len(docs)), 2):
-        common = len(sets[one] & sets[other])
+        common = group[one] != group[other] and len(sets[one] & sets[other])
         if common and 100 * common >= 75 * (len(sets[one]) + len(sets[other]) - common):
             group = [group[one] if label == group[other] else label for label in group]
     rows = []
@@ -75,14 +76,25 @@ def test_a_link_is_found_in_crowded_buckets_whose_hubs_resemble_neither_end(spar
     assert rows_of(near_duplicate_groups(documents(spark, docs))) == expected
 
 
-def test_large_groups_cost_in_proportion_to_their_size(spark, rows_written):
-    random, size = Random(2), 1200
+def test_large_groups_need_only_a_few_edges_per_document(spark, monkeypatch):
+    proposed, confirmed = [], near_duplicates._confirmed
+
+    def counting(edges, sets, similarity):
+        proposed.append(edges.count())
+        return confirmed(edges, sets, similarity)
+
+    random = Random(2)
     template, passage = prose(random, 150), prose(random, 100)
-    near = [edited(random, template, 1) for _ in range(size)]
-    sharing = [f"{passage} {prose(random, 40)}" for _ in range(size)]
-    groups = near_duplicate_groups(documents(spark, map(Doc, range(2 * size), near + sharing)))
-    assert rows_of(groups.where("kept"), "doc_id") == [(n,) for n in (0, *range(size, 2 * size))]
-    assert max(rows_written) <= 100 * 2 * size
+    sibling = edited(random, template, 8)
+    texts = [
+        *[edited(random, template, number % 10) for number in range(600)],
+        *[edited(random, sibling, 1) for _ in range(300)],
+        *[f"{passage} {prose(random, random.randint(5, 60))}" for _ in range(500)],
+    ]
+    docs = list(map(Doc, range(len(texts)), texts))
+    monkeypatch.setattr(near_duplicates, "_confirmed", counting)
+    assert rows_of(near_duplicate_groups(documents(spark, docs))) == brute_force(docs)
+    assert sum(proposed) < 10 * len(docs)
 
 
 def test_exactly_one_row_of_each_group_stays_with_all_its_columns(spark):
