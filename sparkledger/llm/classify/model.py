@@ -39,10 +39,16 @@ class SubwordClassifier:
     bias: np.ndarray
 
     def logits(self, texts: pa.Array) -> np.ndarray:
-        # Averaging and the linear layer commute, and there are fewer classes than dimensions.
-        table = np.zeros((self.subwords.size, len(self.bias)), np.float32)
-        table[self.learnt] = self.embeddings @ self.weights
-        return self.subwords.average(texts, table) + self.bias
+        # Averaging and the linear layer commute, so whichever is narrower gets averaged.
+        dimensions, classes = self.weights.shape
+        if classes < dimensions:
+            return self._average(texts, self.embeddings @ self.weights) + self.bias
+        return self._average(texts, self.embeddings) @ self.weights + self.bias
+
+    def _average(self, texts: pa.Array, learnt_rows: np.ndarray) -> np.ndarray:
+        table = np.zeros((self.subwords.size, learnt_rows.shape[1]), np.float32)
+        table[self.learnt] = learnt_rows
+        return self.subwords.average(texts, table)
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:

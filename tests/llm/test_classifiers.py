@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from sparkledger.llm.classify.language import calibrate, fit_languages, identify_language
-from sparkledger.llm.classify.model import softmax
+from sparkledger.llm.classify.model import Training, softmax, train
 from sparkledger.llm.classify.subwords import Subwords
 from sparkledger.llm.classify.toxicity import fit_toxicity, score_toxicity
 from sparkledger.llm.common.sampling import SampleBound, labelled_sample
@@ -76,6 +76,13 @@ def test_languages_are_told_apart_and_unsure_texts_are_rejected(spark):
     assert found[-1][0] in SYLLABLES and found[-1][1]
 
 
+def test_more_classes_than_dimensions_can_be_learnt():
+    random, labels = Random(0), np.arange(400) % 20
+    texts = pa.array([" ".join(random.choices(f"xyz{chr(97 + n)}", k=60)) for n in labels])
+    model = train(texts[:300], labels[:300], 20, Subwords(1, 2), Training(dimensions=8))
+    assert np.mean(model.logits(texts[300:]).argmax(axis=1) == labels[300:]) > 0.95
+
+
 def test_without_known_languages_every_text_is_undetermined(spark):
     docs = documents(spark, [Doc(1, "some words", lang=None)])
     identified = identify_language(docs, fit_languages(docs))
