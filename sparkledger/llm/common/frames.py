@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager, ExitStack, contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,8 @@ _THRIFTY_SETTINGS = {
     "parquet.block.size": str(16 << 20),
 }
 
+_SCOPE: ContextVar[ExitStack] = ContextVar("scope")
+
 
 def thrifty(spark: SparkSession) -> AbstractContextManager[None]:
     """Inside the block, written tables are compressed and free the shuffle files that made them."""
@@ -31,6 +34,22 @@ def thrifty(spark: SparkSession) -> AbstractContextManager[None]:
 class Workspace(Scratch):
     """Scratch space that is always `thrifty`."""
 
+    def __init__(self, spark: SparkSession) -> None:
+        super().__init__(spark)
+        if scope := _SCOPE.get(None):
+            scope.push(self)
+
+    @staticmethod
+    @contextmanager
+    def scope() -> Iterator[None]:
+        """Remove all workspaces made inside the block when it ends.
+
+        An operator's result reads from its workspace, so write the result before then.
+        """
+        with ExitStack() as scope:
+            scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+            yield
+
     def keep(self, df: DataFrame) -> DataFrame:
         with thrifty(df.sparkSession):
             return super().keep(df)
