@@ -75,7 +75,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` of a folder, and give the packed pieces."""
     workspace, docs = Workspace(spark), read_table(spark, sf_dir)
     for number, (_, stage) in enumerate(STAGES):
-        written = workspace.keep(stage(spark, docs, sf_dir))
+        with Workspace.scope():
+            written = workspace.keep(stage(spark, docs, sf_dir))
         if number:
             workspace.release(docs)
         docs = written
