@@ -9,6 +9,8 @@ import pyarrow.parquet as pq
 
 import corpus_pipeline
 from sparkledger.llm.common.frames import Workspace
+from sparkledger.storage.folders import Folder
+from sparkledger.storage.scratch import shared_folder
 from tests.llm.corpora import SYLLABLES, Doc, arrow_documents, documents, odd_docs, prose, words_of
 from tests.support import rows_of
 
@@ -47,6 +49,9 @@ def test_every_stage_takes_effect_and_keeps_the_columns(spark):
     assert Counter(row[0] for row in rows_of(docs.where("start = 0"), "doc_id")) == ids["mixing"]
 
 
-def test_an_empty_corpus_passes_all_stages(spark, tmp_path):
+def test_an_empty_corpus_passes_all_stages_and_only_the_result_is_left(spark, tmp_path):
+    shared = Folder(spark, shared_folder(spark))
+    before = len(shared.names("*"))
     pq.write_table(arrow_documents([], clashing=False), tmp_path / "documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    assert len(shared.names("*")) == before + 1
