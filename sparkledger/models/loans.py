@@ -11,7 +11,13 @@ from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import HashingTF, Interaction, SQLTransformer, VectorAssembler
+from pyspark.ml.feature import (
+    HashingTF,
+    Interaction,
+    SQLTransformer,
+    VarianceThresholdSelector,
+    VectorAssembler,
+)
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,10 +76,9 @@ def loan_default_model(
     """
     terms = {name: f"coalesce({sql}, 0D)" for name, sql in RISK_INPUTS.items()}
     terms |= {f"no_{name}": f"double({sql} IS NULL)" for name, sql in RISK_INPUTS.items()}
-    loans = loans_with_customers(spark, inputs)
-    assembler = VectorAssembler(inputCols=[*terms, "type_vector"], outputCol="features")
+    book, loans = LOANS.read(spark, inputs), loans_with_customers(spark, inputs)
     recipe = _Recipe(
-        Pipeline(stages=[*_terms_and_type(terms, LOANS.read(spark, inputs)), assembler]),
+        Pipeline(stages=[*_terms_and_type(terms, book), *_varying([*terms, "type_vector"], book)]),
         GeneralizedLinearRegression(family="binomial", regParam=0.002, tol=1e-3),
         prior=0.5,
         result=_adding({"probability": "prediction"}),
@@ -96,7 +101,9 @@ def emi_estimate_model(
     stages = [
         *_terms_and_type(terms, loans),
         VectorAssembler(inputCols=list(terms), outputCol="curve"),
-        Interaction(inputCols=["curve", "type_vector"], outputCol="curve_of_type"),
+        # An interaction needs named terms, which hashing does not give and an assembler does.
+        VectorAssembler(inputCols=["type_vector"], outputCol="type_terms"),
+        Interaction(inputCols=["curve", "type_terms"], outputCol="curve_of_type"),
         VectorAssembler(inputCols=["curve", "curve_of_type"], outputCol="features"),
     ]
     recipe = _Recipe(
@@ -142,6 +149,16 @@ def _terms_and_type(terms: dict[str, str], loans: DataFrame) -> list:
     ]
 
 
+def _varying(terms: list[str], loans: DataFrame) -> list:
+    """Stages that make `features` of the terms. Constant ones would keep the fit from settling."""
+    if loans.isEmpty():
+        return [VectorAssembler(inputCols=terms, outputCol="features")]
+    return [
+        VectorAssembler(inputCols=terms, outputCol="all_terms"),
+        VarianceThresholdSelector(featuresCol="all_terms", outputCol="features"),
+    ]
+
+
 def _default_quality(scores: DataFrame) -> DataFrame:
     labelled = scores.withColumn("label", F.col("defaulted").cast("double")).dropna()
     area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(labelled)

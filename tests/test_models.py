@@ -106,6 +106,14 @@ def test_a_loan_book_with_no_labels_or_no_defaults(spark, tmp_path, label):
     assert all(0 <= probability <= 0.5 for _, _, probability in scores)
 
 
+@pytest.mark.parametrize("size", [0, 6])
+def test_a_loan_book_in_which_nothing_varies(spark, tmp_path, size):
+    write_table(tmp_path, CUSTOMERS, [])
+    rows = [{"loan_id": n, "loan": 1000, "defaulted": n % 2 == 0} for n in range(size)]
+    scores = rows_of(loan_default_model(spark, write_table(tmp_path, LOANS, rows)))
+    assert [0 <= probability <= 1 for _, _, probability in scores] == [True] * size
+
+
 def test_segments(spark, inputs, output):
     segments = dict(rows_of(customer_segments(spark, inputs, output)))
     customers = run_sql(f"SELECT customer_id, {', '.join(TRAITS)} FROM bank_customers", inputs)[1]
