@@ -30,6 +30,12 @@ def run_bounds(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edges)
 
 
+def seen_before(values: np.ndarray | pa.Array) -> np.ndarray:
+    """Which values equal one further left. Dictionary codes rise exactly at the new ones."""
+    codes = pc.dictionary_encode(values).indices.to_numpy()
+    return np.diff(np.maximum.accumulate(codes), prepend=-1) == 0
+
+
 def owners(bounds: np.ndarray) -> np.ndarray:
     """For each element of the flat array, the number of its list."""
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))

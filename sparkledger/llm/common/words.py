@@ -37,10 +37,6 @@ class Words:
         self.bounds = np.searchsorted(self.starts, offsets)
         self.counts = np.diff(self.bounds)
 
-    def values(self) -> pa.Array:
-        """Every word as a binary value."""
-        return binary_array(self.data[self._inside], bounds_of(self.ends - self.starts))
-
     def hashes(self) -> np.ndarray:
         """A hash of all bytes of each word, which are taken eight at a time."""
         eights = np.ndarray(len(self.data), "<u8", np.pad(self.data, (0, 8)), strides=(1,))

@@ -22,6 +22,7 @@ from sparkledger.llm.common.arrays import (
     gathered,
     pack_gaps,
     run_bounds,
+    seen_before,
     text_slices,
     unpack_gaps,
 )
@@ -64,14 +65,15 @@ def repeated_places(
 def _packed_by_bucket(fingerprints: pa.Table, buckets: int) -> pa.RecordBatch:
     """Count within the batch first. A mark's lowest bit says that it is known to repeat.
 
-    Only one of several copies has to go to its bucket. The others need no answer, and are dealt out
-    by address, so a passage that is everywhere does not flood one bucket.
+    Only one of several copies has to go to its bucket: the first, so that a task that is run again
+    deals alike. The others need no answer and are dealt out by address, so a passage that is
+    everywhere does not flood one bucket.
     """
     routes, addresses = fingerprints["route"].to_numpy().copy(), fingerprints["address"].to_numpy()
     marks = fingerprints["mark"].to_numpy() & ~np.uint64(1)
-    earlier, later = _equal_pairs(marks)
-    marks[earlier] |= 1
-    marks[later] |= 1
+    copies = np.flatnonzero(_occurs_again(marks))
+    marks[copies] |= 1
+    later = copies[seen_before(marks[copies])]
     routes[later] = addresses[later] >> 6
     bucket = (scramble(routes) % buckets).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
@@ -87,15 +89,12 @@ def _packed_by_bucket(fingerprints: pa.Table, buckets: int) -> pa.RecordBatch:
 
 def _count_bucket(bucket: pa.Table) -> pa.Table:
     marks = flat_bytes(bucket["marks"])[0].view(np.uint64)
-    repeated = marks & 1 == 1
-    for side in _equal_pairs(marks >> 1):
-        repeated[side] = True
+    repeated = (marks & 1 == 1) | _occurs_again(marks >> 1)
     return by_page(places=np.sort(unpack_gaps(bucket["places"])[repeated]))
 
 
-def _equal_pairs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs that chain each group of equal values together."""
-    order = np.argsort(values)
-    ordered = values[order]
-    equal = np.flatnonzero(ordered[1:] == ordered[:-1])
-    return order[equal], order[equal + 1]
+def _occurs_again(values: np.ndarray) -> np.ndarray:
+    order, again = np.argsort(values), np.zeros(len(values), bool)
+    equal = np.flatnonzero(np.diff(values[order]) == 0)
+    again[order[equal]] = again[order[equal + 1]] = True
+    return again

@@ -32,6 +32,7 @@ from sparkledger.llm.common.arrays import (
     interval_mask,
     merge_intervals,
     run_bounds,
+    seen_before,
     substrings,
 )
 from sparkledger.llm.common.frames import Workspace
@@ -142,7 +143,7 @@ class _Windows:
             found = found.select(np.lexsort((ties[found.row], ids[found.row])))
             content, sizes = substrings(data, found.start, found.end), found.end - found.start
             addresses = block.addresses[found.row] + found.start - bounds[found.row]
-            copy = _seen_before(content.dictionary_encode().indices.to_numpy())
+            copy = seen_before(content)
             order = ids[found.row], ties[found.row], addresses
             anchor = found.anchor - found.start, found.anchor_hash.view(np.int64)
             described = pa.table([*order, sizes, *anchor, content], _STRETCHES.names)
@@ -172,7 +173,7 @@ class _Windows:
             having = np.flatnonzero((least <= lead) & (lead <= most))
             right = np.cumsum(shared_after < self.length - lead)[by_age[having]]
             left = np.cumsum(shared_before < lead)[left_rank[having]]
-            later = having[_seen_before(right * (len(most) + 1) + left)]
+            later = having[seen_before(right * (len(most) + 1) + left)]
             longest[later], shortest[later] = lead, np.minimum(shortest[later], lead)
 
         # All windows of a suffix hold its anchor, so together they cover one interval.
@@ -204,12 +205,6 @@ def _sliding_argmin(hashes: np.ndarray, width: int) -> np.ndarray:
     return (lowest & 0xFFFFFFFF).view(np.int64)
 
 
-def _seen_before(values: np.ndarray) -> np.ndarray:
-    """Which values equal one further left. Dictionary codes rise exactly at the new ones."""
-    codes = pa.array(values).dictionary_encode().indices.to_numpy()
-    return np.diff(np.maximum.accumulate(codes), prepend=-1) == 0
-
-
 def _precedence(block: Block) -> tuple[np.ndarray, np.ndarray]:
     """Each text's `id` and `tie`. Null ids follow even the largest id."""
     ids = block.ids.cast(pa.int64()).fill_null(np.iinfo(np.int64).max).to_numpy()

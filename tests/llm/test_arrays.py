@@ -28,7 +28,7 @@ def test_words_end_at_ascii_white_space_and_at_the_end_of_their_text(texts):
     words, expected = Words(pa.array(texts, pa.string())), list(map(words_of, texts))
     flat = [word.encode() for of_text in expected for word in of_text]
     assert words.counts.tolist() == list(map(len, expected))
-    assert words.values().to_pylist() == flat
+    assert [words.data[low:high].tobytes() for low, high in zip(words.starts, words.ends)] == flat
     hashes = words.hashes().tolist()
     assert len(set(zip(flat, hashes))) == len(set(flat)) == len(set(hashes))
     joined = words.joined(np.ones(len(flat), bool)).to_pylist()
