@@ -16,13 +16,15 @@ from sparkledger.functions.text import plain_number
 class Rule:
     """Which rows to change, their new values and what to log. All of them see the old row.
 
-    A row for which `applies` is null is left alone.
+    A row for which `applies` is null is left alone. An `idempotent` rule changes nothing the second
+    time, so it is safe to retry on its own result.
     """
 
     name: str
     applies: Column
     assignments: Mapping[str, Column]
     message: Column
+    idempotent: bool = False
 
 
 def update_where(table: DataFrame, applies: Column, assignments: Mapping[str, Column]) -> DataFrame:

@@ -106,4 +106,5 @@ def run_rule(
         release.lines("log", release.table(spec.name, updated), "message")
 
     run = run_id and f"{rule.name}/{run_id}"
-    return Output(rows.sparkSession, output).publish_once(run, write, rows).read(spec.name)
+    updates = None if rule.idempotent else rows
+    return Output(rows.sparkSession, output).publish_once(run, write, updates).read(spec.name)

@@ -45,6 +45,7 @@ def promotion_rule(above: Number = VIP_BALANCE, balance: str = "balance") -> Rul
         F.col(balance) > exact(above),
         {"is_vip": F.lit(VIP)},
         render(PROMOTION_MESSAGE),
+        idempotent=True,
     )
 
 

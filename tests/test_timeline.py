@@ -74,7 +74,8 @@ def test_rows_are_numbered_through_all_partitions(spark, table, rows, scratch):
         numbered = rows_of(number_rows(table, order, "number", scratch), "number", "id")
     ids = [row[2] for row in sorted(rows, key=lambda row: (-row[1], row[2]))]
     assert numbered == list(enumerate(ids, start=1))
-    assert [row.id for row in sort_page(table, order, page=3, size=7).collect()] == ids[21:28]
+    page = sort_page(table, order, page=3, size=7, scratch=scratch)
+    assert [row.id for row in page.collect()] == ids[21:28]
 
 
 @pytest.mark.parametrize("limit", [2, 1500])
@@ -85,11 +86,7 @@ def test_top_rows_per_group(table, rows, limit):
     assert_same_rows(rows_of(top, "id", "rank"), expected)
 
 
-def test_a_long_list_goes_on_in_further_parts(table, rows):
-    lists = ordered_lists(table, "key", ["time", "id"], F.col("id"), "ids", max_entries=500)
-    expected = [
-        (key, start // 500, [row[2] for row in group[start : start + 500]])
-        for key, group in by_key(rows).items()
-        for start in range(0, len(group), 500)
-    ]
+def test_each_key_gets_one_whole_list_in_order(table, rows):
+    lists = ordered_lists(table, "key", ["time", "id"], F.col("id"), "ids")
+    expected = [(key, [row[2] for row in group]) for key, group in by_key(rows).items()]
     assert_same_rows(rows_of(lists), expected)
