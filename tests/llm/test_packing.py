@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 from sparkledger.llm.packing import assemble_sequences, pack_documents
 from sparkledger.llm.tokens import Encoder, vocabulary_path
 from tests.llm.corpora import Doc, documents, odd_docs, prose
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows
 
 BY_WORD, BY_BYTE = "word_bpe_49k.json", "byte_bpe_50k.json"
 END, PAD = 2, 7
