@@ -45,7 +45,7 @@ def country_record_job(
     files = (
         _record_files(spark, inputs, record_id)
         .withColumns({"status": status.otherwise("ok"), "record": F.get(found, 0)})
-        .select("file_id", "file_path", "status", "record.*")
+        .select("file_id", "file_path", "status", "problem", "record.*")
     )
     is_ok = F.col("status") == "ok"
     line = F.when(is_ok, render(DISPLAY_LINE, null="null"))
@@ -54,8 +54,9 @@ def country_record_job(
         documents = files.where(is_ok).withColumnsRenamed(PROPERTIES)
         release.lines("lines", files, "line")
         release.json("records", documents.select("file_id", "name", "code"))
-        release.table("problem_files", files.where(~is_ok).select("file_id", "file_path", "status"))
-    return files.drop("file_path")
+        problems = files.where(~is_ok).select("file_id", "file_path", "status", "problem")
+        release.table("problem_files", problems)
+    return files.drop("file_path", "problem")
 
 
 def country_list_entries(

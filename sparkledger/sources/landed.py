@@ -7,7 +7,8 @@ the file is unreadable. Work is spread by file.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,17 @@ def read_feed(spark: SparkSession, inputs: Inputs, feed: str) -> DataFrame:
     return LANDED_FILES.read(spark, inputs).where(F.col("feed") == feed)
 
 
+def read_feeds(spark: SparkSession, inputs: Inputs, feeds: Sequence[str]) -> DataFrame:
+    """`read_feed` for one or more feeds. Those that lie in the table take one scan together."""
+    if not feeds:
+        raise ValueError("name at least one feed")
+    in_folders = {feed for feed in feeds if isinstance(inputs, Mapping) and feed in inputs}
+    parts = [read_feed(spark, inputs, feed) for feed in sorted(in_folders)]
+    if in_table := sorted(set(feeds) - in_folders):
+        parts.append(LANDED_FILES.read(spark, inputs).where(F.col("feed").isin(in_table)))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def stream_feed(
     spark: SparkSession, inputs: Inputs, feed: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -64,7 +76,9 @@ def scan_records(parsed: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def unreadable_files(parsed: DataFrame) -> DataFrame:
-    return parsed.where(F.col("records").isNull()).select("file_id", "file_path", "landed_at")
+    """The files that give no records, with their `problem` if the reader names it."""
+    known = [name for name in ("file_path", "landed_at", "problem") if name in parsed.columns]
+    return parsed.where(F.col("records").isNull()).select("file_id", *known)
 
 
 def _as_landed(files: DataFrame, feed: str) -> DataFrame:

@@ -10,135 +10,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_PROPERTIES = "property:array<struct<_name:string,_value:string>>"
-_LISTS = f"`constructor-arg`:array<struct<list:array<struct<bean:array<struct<{_PROPERTIES}>>>>>>"
-_SCHEMA = f"bean array<struct<_id:string,{_PROPERTIES},{_LISTS}>>, `#corrupt` string"
-_OPTIONS = {
-    "ignoreSurroundingSpaces": "false",
-    "valueTag": "#text",
-    "columnNameOfCorruptRecord": "#corrupt",
-}
-
-# What XML allows around the root element and inside a start tag.
-_QUOTED = r"""(?:"[^"]*+"|'[^']*+')"""
-_COMMENT = r"<!--(?>.*?--)>"
-_INSTRUCTION = r"<\?(?![xX][mM][lL][\s?])[\p{L}_:][\p{L}\p{N}_:.-]*+(?:\?>|\s(?>.*?\?>))"
-_MISC = rf"(?:[ \t\r\n]|{_COMMENT}|{_INSTRUCTION})*+"
-_SUBSET = rf"""\[(?:{_COMMENT}|{_INSTRUCTION}|{_QUOTED}|[^\]"'])*+\]\s*+"""
-_DOCTYPE = rf"""<!DOCTYPE(?:{_QUOTED}|[^>\["'])*+(?:{_SUBSET})?>"""
-_DECLARATION = r"\uFEFF?(?:<\?xml\s(?>.*?\?>))?+"
-_PROLOG = rf"{_DECLARATION}{_MISC}"
-_TAG_TEXT = rf"""(?:[^>"'/]|{_QUOTED})*+"""
-_EMPTY_ROOT = rf"(?s)\A{_PROLOG}<(?![!?]){_TAG_TEXT}/>{_MISC}\z"
-_FILLED_ROOT = rf"(?s)\A({_PROLOG}<)([^\s/>!?]++)({_TAG_TEXT}>.*</)\2(\s*>{_MISC})\z"
-_WITH_DOCTYPE = rf"(?s)\A({_PROLOG})({_DOCTYPE})"
-_ENTITY = rf"(?s){_COMMENT}|<!ENTITY\s++([^\s%]++)\s++({_QUOTED})|{_QUOTED}"
-_ELEMENT_PREFIX = r"(</?)([^\s<>/!?:]++):"
-_USED_PREFIX = rf"(?s){_COMMENT}|{_INSTRUCTION}|<!\[CDATA\[.*?]]>|{_ELEMENT_PREFIX}"
-_DECLARED_PREFIX = r"\sxmlns:([^\s=]++)\s*+="
-
-# Entities that refer to one another can blow a small file up without end. Like other parsers, this
-# reader calls a file unreadable if they nest deeper or add more characters than this.
-MAX_ENTITY_DEPTH = 20
-MAX_ENTITY_GROWTH = 10_000_000
+from sparkledger.sources.xml_documents import parse_xml, shape
+
+_PATH_TO_ENTRIES = ("constructor-arg", "list", "bean")
 
 
 def parse_bean(files: DataFrame, bean_id: str, fields: Mapping[str, str]) -> DataFrame:
     """Replace `file_text` with `records`: the root's first bean with that id, or none.
 
     `fields` maps column names to property names. An absent property is null and the first of
-    repeated ones counts. `records` is null for a file that is not well-formed.
+    repeated ones counts. For a file that is not well-formed `records` is null, and `problem` has
+    the parser's complaint with its line and column.
     """
-    return _parse(files, bean_id, fields, lambda beans: beans)
+    return _parse(files, bean_id, fields, path=())
 
 
 def parse_bean_list(files: DataFrame, bean_id: str, fields: Mapping[str, str]) -> DataFrame:
     """Like `parse_bean`, but the records are the entries of that bean's list, in file order."""
-
-    def entries(beans: Column) -> Column:
-        return _children(_children(_children(beans, "constructor-arg"), "list"), "bean")
-
-    return _parse(files, bean_id, fields, entries)
+    return _parse(files, bean_id, fields, _PATH_TO_ENTRIES)
 
 
 def _parse(
-    files: DataFrame, bean_id: str, fields: Mapping[str, str], pick: Callable[[Column], Column]
+    files: DataFrame, bean_id: str, fields: Mapping[str, str], path: Sequence[str]
 ) -> DataFrame:
-    # Elements count by their local name, but only the text as written shows if prefixes match up.
-    document = F.col("_document")
-    both = F.array(F.regexp_replace(document, _ELEMENT_PREFIX, "$1"), document)
-    prefixed = F.when(_declares_its_prefixes(document), both)
-    spellings = F.when(document.rlike(_ELEMENT_PREFIX), prefixed).otherwise(F.array(document))
-    roots = F.transform(spellings, lambda text: F.from_xml(text, _SCHEMA, _OPTIONS))
-    beans = F.coalesce(F.col("_roots")[0]["bean"], F.array())
-    wanted = F.slice(F.filter(beans, lambda bean: bean["_id"] == bean_id), 1, 1)
+    """The records are the elements that `path` leads to from the wanted bean."""
+    children = {"property": shape("name", "value")}
+    for name in reversed(path):
+        children = {name: shape(**children)}
+    parsed = parse_xml(files, shape(bean=shape("id", **children)))
+
+    beans = F.coalesce(F.col("root.bean"), F.array())
+    elements = F.slice(F.filter(beans, lambda bean: bean["@id"] == bean_id), 1, 1)
+    for name in path:
+        elements = F.flatten(F.array_compact(elements[name]))
 
     def record(bean: Column) -> Column:
         return F.struct(*[_property(bean, name).alias(column) for column, name in fields.items()])
 
-    readable = F.forall("_roots", lambda root: root.isNotNull() & root["#corrupt"].isNull())
-    found = F.when(readable, F.transform(pick(wanted), record))
-    return (
-        files.withColumn("_document", _with_entities_decoded(F.col("file_text")))
-        .withColumn("_document", _whole_document(document))
-        .withColumn("_roots", roots)
-        .withColumn("records", found)
-        .drop("file_text", "_document", "_roots")
-    )
-
-
-def _declares_its_prefixes(text: Column) -> Column:
-    used = F.regexp_extract_all(text, F.lit(_USED_PREFIX), 2)
-    declared = F.concat(F.regexp_extract_all(text, F.lit(_DECLARED_PREFIX), 1), F.lit(["", "xml"]))
-    return F.size(F.array_except(used, declared)) == 0
-
-
-def _with_entities_decoded(text: Column) -> Column:
-    """The text without its document type, and with the internal entities of that filled in.
-
-    Spark's parser reads no document types, which also keeps it from fetching external entities.
-    """
-    doctype = F.regexp_extract(text, _WITH_DOCTYPE, 2)
-    names, values = (F.regexp_extract_all(doctype, F.lit(_ENTITY), group) for group in (1, 2))
-    limit = F.length(text) + MAX_ENTITY_GROWTH
-
-    def entity(name: Column, quoted: Column) -> Column:
-        value = F.regexp_replace(quoted, r"(?s)\A.|.\z", "")
-        value = F.regexp_replace(F.regexp_replace(value, "&#(60|x3[cC]);", "<"), "&#(38|x26);", "&")
-        in_attribute = F.regexp_replace(F.regexp_replace(value, '"', "&quot;"), "'", "&apos;")
-        value = F.when(value.contains("<"), value).otherwise(in_attribute)
-        return F.struct(F.format_string("&%s;", name).alias("reference"), value.alias("value"))
-
-    def fill(body: Column, entity: Column) -> Column:
-        referring = F.length(body) - F.length(F.replace(body, entity.reference))
-        uses = referring / F.length(entity.reference)
-        fits = F.length(body) + uses * F.length(entity.value) <= limit
-        return F.when(fits, F.replace(body, entity.reference, entity.value))
-
-    entities = F.filter(F.zip_with(names, values, entity), lambda entry: entry.reference != "&;")
-    steps = F.flatten(F.array_repeat(entities, F.least(F.size(names), F.lit(MAX_ENTITY_DEPTH))))
-    decoded = F.aggregate(steps, F.regexp_replace(text, _WITH_DOCTYPE, "$1 "), fill)
-    return F.when(text.contains("<!DOCTYPE"), decoded).otherwise(text)
-
-
-def _whole_document(text: Column) -> Column:
-    """The text, prepared so that the parser rejects it unless the root spans the whole file.
-
-    Spark's parser stops at the root's end tag and would accept anything after it. Giving the first
-    start tag and the last end tag a name of their own makes it prove that the two belong together.
-    """
-    renamed = F.regexp_replace(text, _FILLED_ROOT, "$1whole-file$3whole-file$4")
-    return F.when(text.rlike(_FILLED_ROOT), renamed).when(text.rlike(_EMPTY_ROOT), text)
-
-
-def _children(elements: Column, name: str) -> Column:
-    return F.flatten(F.array_compact(elements[name]))
+    found = F.when(F.col("root").isNotNull(), F.transform(elements, record))
+    return parsed.withColumn("records", found).drop("root")
 
 
 def _property(bean: Column, name: str) -> Column:
-    return F.get(F.filter(bean["property"], lambda entry: entry["_name"] == name), 0)["_value"]
+    return F.get(F.filter(bean["property"], lambda entry: entry["@name"] == name), 0)["@value"]
