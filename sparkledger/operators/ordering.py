@@ -56,17 +56,6 @@ def union_ordered(tables: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, marked)
 
 
-def sort_page(
-    df: DataFrame, order: Sequence[Column | str], page: int, size: int, scratch: Scratch
-) -> DataFrame:
-    """One page, counted from 0, under an order without ties. Every page costs the same."""
-    if page < 0 or size < 1:
-        raise ValueError("pages count from 0 and have at least one row")
-    numbered = number_rows(df, order, "_number", scratch)
-    on_page = numbered.where(F.col("_number").between(page * size + 1, (page + 1) * size))
-    return on_page.orderBy("_number").drop("_number")
-
-
 def in_ranges(
     df: DataFrame, order: Sequence[str], range_rows: int, scratch: Scratch
 ) -> tuple[DataFrame, int]:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkledger.functions.text import plain_number, render
-from sparkledger.operators.ordering import number_rows, sort_page
+from sparkledger.operators.ordering import number_rows
+from sparkledger.operators.paging import SortKey, sort_page
 from sparkledger.sources.catalog import ACCOUNTS
 from sparkledger.sources.tables import Inputs
 from sparkledger.storage.outputs import Output
@@ -39,8 +40,26 @@ def account_page(
     page_size: int = PAGE_SIZE,
     page: int = 0,
 ) -> DataFrame:
-    """One page of the sorted accounts, however deep."""
-    return sort_page(ACCOUNTS.read(spark, inputs), _order(sort_by), page, page_size, Scratch(spark))
+    """One page of the sorted accounts, however deep. Only the rows around it are sorted."""
+    accounts = ACCOUNTS.read(spark, inputs)
+    return sort_page(accounts, _untied(sort_by), page, page_size, Scratch(spark)).rows
+
+
+def account_page_job(
+    spark: SparkSession,
+    inputs: Inputs,
+    output: str | None = None,
+    sort_by: Sequence[str] = RICHEST_FIRST,
+    page_size: int = PAGE_SIZE,
+    page: int = 0,
+) -> DataFrame:
+    """Publish one `page` of the sorted accounts with the list's `totals`, and sort no other."""
+    with Scratch(spark) as scratch, Output(spark, output).publish() as release:
+        accounts = ACCOUNTS.read(spark, inputs)
+        rows, *totals = sort_page(accounts, _untied(sort_by), page, page_size, scratch)
+        schema = "page_no bigint, total_rows bigint, total_pages bigint"
+        release.json("totals", spark.createDataFrame([(page, *totals)], schema).coalesce(1))
+        return release.table("page", rows)
 
 
 def sorted_account_pages(
@@ -57,11 +76,12 @@ def sorted_account_pages(
     """
     if page_size < 1:
         raise ValueError("page_size must be at least 1")
-    sort_columns = [term.partition(":")[0] for term in sort_by]
-    accounts = account_columns(spark, inputs, list(dict.fromkeys([*LISTED_COLUMNS, *sort_columns])))
+    keys = list(map(SortKey.parse, _untied(sort_by)))
+    needed = dict.fromkeys([*LISTED_COLUMNS, *[key.name for key in keys]])
+    accounts = account_columns(spark, inputs, list(needed))
     index = F.col("number") - 1
     with Scratch(spark) as scratch, Output(spark, output).publish() as release:
-        paged = number_rows(accounts, _order(sort_by), "number", scratch).select(
+        paged = number_rows(accounts, [key.ordering() for key in keys], "number", scratch).select(
             "account_id",
             F.call_function("div", index, F.lit(page_size)).alias("page_no"),
             (index % page_size).cast("int").alias("slot"),
@@ -92,13 +112,5 @@ def account_text_report(
         return release.lines("report", report, "line").toDF("line")
 
 
-def _order(sort_by: Sequence[str]) -> list[Column]:
-    """Terms like `balance:desc` or `account_holder` as an order: nulls last, ties by key."""
-    directions = {"": F.asc_nulls_last, "asc": F.asc_nulls_last, "desc": F.desc_nulls_last}
-    order = []
-    for term in sort_by:
-        name, _, direction = term.partition(":")
-        if direction not in directions:
-            raise ValueError(f"{term!r} must end in :asc or :desc")
-        order.append(directions[direction](name))
-    return [*order, F.asc(ACCOUNTS.key)]
+def _untied(sort_by: Sequence[str]) -> list[str]:
+    return [*sort_by, ACCOUNTS.key]

@@ -8,7 +8,7 @@ import pytest
 
 from sparkledger.operators.loading import load
 from sparkledger.operators.lookups import lookup, lookup_first, lookup_strict, mark_known
-from sparkledger.operators.ordering import sort_page
+from sparkledger.operators.paging import sort_page
 from sparkledger.plans.countries.files import LIST_ID, PROPERTIES
 from sparkledger.plans.feeds import json_feeds, squads
 from sparkledger.plans.loans.reminders import reminder_preview
@@ -61,7 +61,6 @@ def skewed_requests(spark):
         previews.interest_compounding,
         json_records,
         squads.picked_players,
-        xml_records,
         lambda spark, inputs: load(CUSTOMERS.read(spark, inputs), CUSTOMERS).accepted,
     ],
 )
@@ -69,6 +68,11 @@ def test_row_by_row_work_neither_shuffles_nor_leaves_the_jvm(spark, awkward, vie
     assert not re.search("Exchange|Python|Arrow", final_plan(view(spark, awkward)))
 
 
+def test_xml_files_are_scanned_once_and_not_shuffled(spark, awkward):
+    steps = re.findall(r"Exchange|FileScan|\w*Python\w*", final_plan(xml_records(spark, awkward)))
+    assert steps == ["ArrowEvalPython", "FileScan"]
+
+
 @pytest.mark.parametrize(
     ("view", "pushed", "unread"),
     [
@@ -77,6 +81,7 @@ def test_row_by_row_work_neither_shuffles_nor_leaves_the_jvm(spark, awkward, vie
         (security.issued_tokens, "EqualTo(request_path,/authenticate)", "client_ip"),
         (activity.transfer_netting, "GreaterThan(amount", "received_at"),
         (json_records, "EqualTo(feed,offices)", "file_path"),
+        (xml_records, "EqualTo(feed,country_list)", "file_path"),
     ],
 )
 def test_filters_and_column_choices_reach_the_scan(spark, awkward, view, pushed, unread):
@@ -130,6 +135,7 @@ def test_amounts_are_not_shuffled_to_their_quantiles(spark, awkward):
 
 
 def test_a_deep_page_is_not_merged_in_one_task(spark, scratch):
-    page = sort_page(spark.range(200_000).selectExpr("-id AS value"), ["value"], 9000, 20, scratch)
+    values = spark.range(200_000).selectExpr("-id AS value")
+    page = sort_page(values, ["value"], 9000, 20, scratch).rows
     assert not re.search("TakeOrdered|Limit", final_plan(page))
     assert column_of(page) == list(range(-19_999, -19_979))
