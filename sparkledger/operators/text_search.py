@@ -11,10 +11,11 @@ from sparkledger.functions.text import text_matches
 from sparkledger.operators.lookups import lookup
 from sparkledger.operators.pairing import expand, tiled
 from sparkledger.operators.timeline import Timeline, total
+from sparkledger.session import fixed_partitions
 from sparkledger.storage.scratch import Scratch
 
-# Terms are found by up to this many of their first characters, and then compared whole.
-PROBE_CHARACTERS = 24
+# A term of up to this many characters is looked for whole, and a longer one by a window this wide.
+WINDOW_CHARACTERS = 24
 
 
 def find_terms(
@@ -27,28 +28,14 @@ def find_terms(
 ) -> DataFrame:
     """For distinct searches of `term` and `ignore_case`, each `match_mode` and key that matches.
 
-    Rows with one text are searched once. Each such text offers all its short substrings, and an
-    equi-join finds the terms that begin like one of them; those are then checked in every mode.
+    Rows with one text are searched once, and only its `candidate_pairs` are checked in every mode.
     """
     term, ignore_case, folded = F.col("term"), F.col("ignore_case"), F.col("folded")
     named = table.where(F.col(text).isNotNull()).select(key, F.col(text).alias("text"))
     texts = named.groupBy("text").agg(F.min(key).alias("key"), F.count("*").alias("size"))
-    texts = scratch.keep(texts)
+    texts = scratch.keep(texts.repartition(fixed_partitions(table.sparkSession), "key"))
 
-    probe = F.xxhash64(ignore_case, F.left(_folded(term), F.lit(PROBE_CHARACTERS)))
-    asked = scratch.keep(searches.select(F.struct(term, ignore_case), probe).toDF("search", "key"))
-    probes = asked.groupBy("key").agg(F.count("*").alias("size"))
-    cases = [row[0] for row in searches.select(ignore_case).distinct().take(2)]
-    offered = (
-        texts.withColumn("ignore_case", F.explode(F.lit(cases).cast("array<boolean>")))
-        .select(F.col("key").alias("text_key"), ignore_case, _windows(_folded(F.col("text"))))
-        .select("text_key", F.explode(_prefix_hashes(F.col("window"))).alias("key"))
-    )
-    hits = lookup(offered, probes, "key", how="inner").distinct()
-    hits = hits.select("text_key", F.struct("key", "size").alias("probe"))
-    pairs = expand(hits, F.col("probe"), tiled(lookup(asked, probes, "key"), "search"))
-
-    pairs = lookup(pairs, texts, "key", "text_key").select("*", "search.*")
+    pairs = lookup(candidate_pairs(searches, texts, scratch), texts, "key", "text_key")
     passed = [F.when(text_matches(folded, _folded(term), mode), mode) for mode in modes]
     matches = pairs.withColumn("folded", _folded(F.col("text"))).select(
         term,
@@ -61,6 +48,43 @@ def find_terms(
     return found.select(term, F.explode("modes").alias("match_mode"), ignore_case, key)
 
 
+def candidate_pairs(searches: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each search with the `text_key` of every text that holds the rarest window of its term.
+
+    Texts offer their substrings of the widths that some term needs, and an equi-join keeps those
+    that some term has. A short term is its own only window, so all its candidates are matches. A
+    long one picks the window that the fewest texts hold, so what many names share pairs nobody.
+    """
+    term = _folded(F.col("term"))
+    width = F.least(F.length(term), F.lit(WINDOW_CHARACTERS))
+    numbered = searches.withColumn("number", F.monotonically_increasing_id())
+    needs = F.struct(F.collect_set("ignore_case"), F.collect_set(width))
+    numbered, (cases, widths) = scratch.keep_measured(numbered, needs)
+
+    windows = numbered.select("number", "ignore_case", width.alias("width"), _windows(term))
+    wanted = windows.where(F.length("window") == F.col("width"))
+    wanted = wanted.select("number", F.xxhash64("ignore_case", "window").alias("key"))
+    offered = (
+        texts.withColumn("ignore_case", F.explode(F.lit(cases).cast("array<boolean>")))
+        .select(F.col("key").alias("text_key"), "ignore_case", _windows(_folded(F.col("text"))))
+        .select("text_key", F.explode(_prefix_hashes(F.col("window"), widths)).alias("key"))
+        .dropna(subset="key")
+    )
+    hits = lookup(offered, scratch.keep(wanted.select("key").distinct()), "key", how="left_semi")
+    hits = scratch.keep(hits.distinct())
+
+    counted = lookup(wanted, hits.groupBy("key").count(), "key").fillna({"count": 0})
+    rarest = counted.groupBy("number").agg(F.min_by("key", F.struct("count", "key")).alias("key"))
+    search = F.struct("term", "ignore_case").alias("search")
+    asked = scratch.keep(numbered.join(rarest, "number").select(search, "key"))
+
+    probes = asked.groupBy("key").agg(F.count("*").alias("size"))
+    probed = lookup(hits, probes, "key", how="inner")
+    probed = probed.select("text_key", F.struct("key", "size").alias("probe"))
+    pairs = expand(probed, F.col("probe"), tiled(lookup(asked, probes, "key"), "search"))
+    return pairs.select("search.*", "text_key")
+
+
 def in_pages(
     searches: DataFrame, matches: DataFrame, key: str, page_size: int, name: str
 ) -> DataFrame:
@@ -89,11 +113,14 @@ def _folded(text: Column) -> Column:
 
 def _windows(text: Column) -> Column:
     """What follows each position. A look-ahead gets them all in one pass over the text."""
-    pattern = f"(?s)(?=(.{{1,{PROBE_CHARACTERS}}}))."
+    pattern = f"(?s)(?=(.{{1,{WINDOW_CHARACTERS}}}))."
     return F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(pattern)))).alias("window")
 
 
-def _prefix_hashes(window: Column) -> Column:
-    sizes = range(1, PROBE_CHARACTERS + 1)
-    hashes = [F.xxhash64("ignore_case", F.left(window, F.lit(size))) for size in sizes]
-    return F.slice(F.array(*hashes), 1, F.length(window))
+def _prefix_hashes(window: Column, widths: Sequence[int]) -> Column:
+    """A hash for each width, which is null where the window is narrower."""
+    hashes = [
+        F.when(F.length(window) >= width, F.xxhash64("ignore_case", F.left(window, F.lit(width))))
+        for width in sorted(widths)
+    ]
+    return F.array(*hashes).cast("array<bigint>")

@@ -9,6 +9,7 @@ from itertools import product
 import pytest
 
 from sparkledger.operators.keyed import where_example
+from sparkledger.operators.text_search import candidate_pairs
 from sparkledger.plans.customers.search import customer_search_job
 from sparkledger.sources.catalog import CUSTOMERS
 from tests.support import assert_same_rows, column_of, rows_of, write_table
@@ -52,3 +53,17 @@ def test_a_table_of_terms_against_comparing_each_with_each_name(spark, tmp_path)
     inputs = write_table(tmp_path, CUSTOMERS, customers)
     found = customer_search_job(spark, inputs, terms=[*terms, "Ann", ""], page_size=7)
     assert_same_rows(rows_of(found), expected)
+
+
+@pytest.mark.parametrize("template", ["{long} {n:05}", "{long} {n:05} {long}"])
+def test_names_that_share_long_parts_give_no_more_candidates_than_matches(spark, scratch, template):
+    names = [template.format(long="The State Cooperative Bank Branch", n=n) for n in range(2000)]
+    texts = spark.createDataFrame(list(enumerate(names)), "key bigint, text string")
+    searches = texts.selectExpr("text AS term", "explode(array(false, true)) AS ignore_case")
+    expected = [(name, case, key) for key, name in enumerate(names) for case in (False, True)]
+    assert rows_of(candidate_pairs(searches, texts, scratch)) == expected
+
+
+def test_no_terms_give_no_pages(spark, tmp_path):
+    inputs = write_table(tmp_path, CUSTOMERS, enumerate(NAMES))
+    assert customer_search_job(spark, inputs, terms=[""]).isEmpty()
