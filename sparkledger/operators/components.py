@@ -34,13 +34,14 @@ def component_labels(
     each block of edges, every vertex is offered the lowest-hashing vertex that it can reach. It
     takes its best offer, and vertices with one label become one. The graph shrinks by a constant
     factor or more each time, even if it is one long chain, and a hub's edges need never meet.
+
+    Blocks of a single edge take more passes, but need no Python on the executors.
     """
     with Scratch(edges.sparkSession) as steps:
         links, remaining = steps.keep_measured(_undirected(edges), F.count("*"))
         relabellings = []
         while remaining:
-            blocks = links.hint("rebalance", "src").coalesce(math.ceil(remaining / block_edges))
-            labels = steps.keep(_best_offers(blocks, len(relabellings), block_edges))
+            labels = steps.keep(_best_offers(links, remaining, len(relabellings), block_edges))
             relabellings.append(labels)
             merged = links
             for end in ("src", "dst"):
@@ -62,7 +63,19 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("src") != F.col("dst")).select(*ends).distinct()
 
 
-def _best_offers(links: DataFrame, seed: int, block_edges: int) -> DataFrame:
+def _best_offers(links: DataFrame, count: int, seed: int, block_edges: int) -> DataFrame:
+    if block_edges == 1:
+        src_is_lower = F.xxhash64(F.lit(seed), "src") < F.xxhash64(F.lit(seed), "dst")
+        lower = F.when(src_is_lower, F.col("src")).otherwise(F.col("dst"))
+        offered = links.select(F.explode(F.array("src", "dst")), lower).toDF("id", "label")
+    else:
+        blocks = links.hint("rebalance", "src").coalesce(math.ceil(count / block_edges))
+        offered = _offers_in_blocks(blocks, seed, block_edges)
+    best = F.min_by("label", F.xxhash64(F.lit(seed), "label"))
+    return offered.groupBy("id").agg(best.alias("label"))
+
+
+def _offers_in_blocks(links: DataFrame, seed: int, block_edges: int) -> DataFrame:
     # The task functions are nested so that they travel with the task.
     def offers_in(block: pa.Table) -> pa.RecordBatch:
         src, dst, src_hash, dst_hash = (column.to_numpy() for column in block.columns)
@@ -90,6 +103,4 @@ def _best_offers(links: DataFrame, seed: int, block_edges: int) -> DataFrame:
     ends = [F.col(end).cast("bigint") for end in ("src", "dst")]
     hashes = [F.xxhash64(F.lit(seed), end) for end in ends]
     hashed = links.select(*ends, *hashes).toDF("src", "dst", "h1", "h2")
-    offered = hashed.mapInArrow(offers, "id bigint, label bigint")
-    best = F.min_by("label", F.xxhash64(F.lit(seed), "label"))
-    return offered.groupBy("id").agg(best.alias("label"))
+    return hashed.mapInArrow(offers, "id bigint, label bigint")
