@@ -6,8 +6,8 @@ from sparkledger.models import anomalies, forecast, segments
 from sparkledger.models import loans as loan_models
 from sparkledger.plans.countries import files as country_files
 from sparkledger.plans.countries import report as country_report
-from sparkledger.plans.customers import changes, history, intake, reports, search
-from sparkledger.plans.feeds import json_feeds, squads
+from sparkledger.plans.customers import changes, consolidation, history, intake, reports, search
+from sparkledger.plans.feeds import json_feeds, schema_audit, squads
 from sparkledger.plans.ledger import close, statements, transfers
 from sparkledger.plans.loans import book, collection, reminders, repricing
 from sparkledger.plans.payments import activity, estimates, network
@@ -61,6 +61,7 @@ COMMANDS = (
     search.customers_without_accounts,
     search.match_example,
     search.similar_customers,
+    consolidation.customer_consolidation_job,
     search.customer_search_job,
     reports.customer_position,
     reports.deposits_by_country,
@@ -90,6 +91,7 @@ COMMANDS = (
     json_feeds.cohort_status_job,
     json_feeds.office_rent_job,
     json_feeds.book_list_job,
+    schema_audit.feed_schema_audit_job,
     squads.player_score_job,
     squads.squad_merge_job,
     conversions.currency_convert_job,
@@ -100,6 +102,7 @@ COMMANDS = (
     controls.table_row_counts,
     controls.orphan_references,
     listings.sorted_account_pages,
+    listings.account_page_job,
     listings.account_json_export,
     listings.account_text_report,
     extract.account_extract_job,

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkledger.operators.components import component_labels
 from sparkledger.operators.lookups import lookup, never_broadcast
 from sparkledger.operators.pairing import expand, tiled
 from sparkledger.storage.scratch import Scratch
@@ -22,10 +23,7 @@ def pairs_within_one_edit(
     Gives `low_key`, `high_key` and `distance`. Rows that agree in everything are first collapsed
     into one spelling, so a common name is matched once and only multiplied in the result.
     """
-    spelt = rows.select(F.col(key).alias("member"), F.struct(*same, text).alias("spelling"))
-    spellings = scratch.keep(
-        spelt.groupBy("spelling").agg(F.min("member").alias("key"), F.count("*").alias("size"))
-    )
+    spelt, spellings = _spellings(rows, key, text, same, scratch)
     group = F.struct("key", "size")
     identical = spellings.where(F.col("size") > 1).select(
         group.alias("one"), group.alias("other"), F.lit(0).alias("distance")
@@ -43,6 +41,58 @@ def pairs_within_one_edit(
     )
 
 
+def groups_within_one_edit(
+    rows: DataFrame, key: str, text: str, same: Sequence[str], scratch: Scratch
+) -> DataFrame:
+    """Each row's integer key with `first_key`: the least that a chain of such pairs leads to.
+
+    The pairs themselves are never listed. Equal spellings are one node, and those that differ in
+    one place are linked only to the first of them, so the work is linear in the texts' length.
+    """
+    spelt, spellings = _spellings(rows, key, text, same, scratch)
+    labels = component_labels(_spanning_links(spellings, text, same, scratch), scratch)
+    firsts = labels.groupBy("label").agg(F.min("id").alias("first_key"))
+    grouped = lookup(spellings, lookup(labels, firsts, "label"), "id", "key")
+    grouped = grouped.select("spelling", F.coalesce("first_key", "key").alias("first_key"))
+    return lookup(spelt, grouped, "spelling").select(F.col("member").alias(key), "first_key")
+
+
+def _spellings(
+    rows: DataFrame, key: str, text: str, same: Sequence[str], scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """Each `member` with its `spelling`, and each spelling with its least `key` and its `size`."""
+    spelt = rows.select(F.col(key).alias("member"), F.struct(*same, text).alias("spelling"))
+    summary = F.min("member").alias("key"), F.count("*").alias("size")
+    return spelt, scratch.keep(spelt.groupBy("spelling").agg(*summary))
+
+
+def _spanning_links(
+    spellings: DataFrame, text: str, same: Sequence[str], scratch: Scratch
+) -> DataFrame:
+    """Links from `src` to `dst` that connect the same spellings as all pairs at distance 1 do.
+
+    Hashes only pick the cuts that are worth making. The links come from the texts that are left,
+    so a collision can neither make a link nor hide one.
+    """
+    cuts, wholes = _hashed_cuts(spellings, text, same, scratch)
+    place = ["block", "rest", "at"]
+    shared = cuts.groupBy(*place).count().where(F.col("count") > 1)
+    replacing = never_broadcast(cuts).join(shared, place, "left_semi")
+    # All cuts within a run of one character leave the same text, so the first of them will do.
+    deleting = never_broadcast(cuts.where("opens_run")).join(wholes, ["block", "rest"], "left_semi")
+
+    def made(some_cuts: DataFrame) -> DataFrame:
+        left = F.overlay(F.col("spelling")[text], F.lit(""), F.col("at") + 1, 1)
+        rest = F.col("spelling").withField(text, left).alias("rest")
+        return some_cuts.join(spellings, "key").select(F.col("key").alias("src"), "at", rest)
+
+    replaced = scratch.keep(made(replacing).select("src", F.struct("rest", "at").alias("place")))
+    hubs = replaced.groupBy("place").agg(F.min("src").alias("dst"))
+    shortened = lookup(made(deleting), spellings, "spelling", "rest", how="inner")
+    stars = lookup(replaced, hubs, "place").select("src", "dst")
+    return stars.union(shortened.select("src", "key"))
+
+
 def _one_edit_apart(
     spellings: DataFrame, text: str, same: Sequence[str], scratch: Scratch
 ) -> DataFrame:
@@ -53,10 +103,8 @@ def _one_edit_apart(
     those parts yields hardly anything but true pairs; the final check removes hash collisions.
     """
     value, at = F.col("spelling")[text], F.col("at")
-    block = F.xxhash64(F.lit(0), *[F.col("spelling")[name] for name in same]).alias("block")
-    hashed = scratch.keep(spellings.select("key", block, _text_hashes(value).alias("hashes")))
-    cuts = hashed.select("key", "block", F.posexplode("hashes.cut").alias("at", "rest"))
-    wholes = hashed.select("key", "block", "hashes.whole").toDF("other", "block", "rest")
+    cuts, wholes = _hashed_cuts(spellings, text, same, scratch)
+    cuts = cuts.drop("opens_run")
 
     ones = never_broadcast(cuts.withColumnRenamed("key", "one"))
     replaced = ones.join(cuts.withColumnRenamed("key", "other"), ["block", "rest", "at"])
@@ -75,6 +123,22 @@ def _one_edit_apart(
     return confirmed.select("one", "other", F.lit(1).alias("distance"))
 
 
+def _hashed_cuts(
+    spellings: DataFrame, text: str, same: Sequence[str], scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """Per `block` of the same columns: the `rest` after each cut `at` a place, and whole texts."""
+    block = F.xxhash64(F.lit(0), *[F.col("spelling")[name] for name in same]).alias("block")
+    hashes = _text_hashes(F.col("spelling")[text]).alias("hashes")
+    hashed = scratch.keep(spellings.select("key", block, hashes))
+
+    def marked(rest: Column, at: Column) -> Column:
+        opens_run = ~rest.eqNullSafe(F.get("hashes.cut", at - 1))
+        return F.struct(at.alias("at"), rest.alias("rest"), opens_run.alias("opens_run"))
+
+    cuts = hashed.select("key", "block", F.inline(F.transform("hashes.cut", marked)))
+    return cuts, hashed.select("key", "block", "hashes.whole").toDF("other", "block", "rest")
+
+
 def _text_hashes(text: Column) -> Column:
     """A polynomial hash of the `whole` text, and of what is left after each possible `cut`."""
     base = 0x9E3779B97F4A7C15

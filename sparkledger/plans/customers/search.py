@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from sparkledger.functions.text import MATCH_MODES
 from sparkledger.operators.keyed import count_examples, filter_by_keys, row_count
 from sparkledger.operators.similarity import pairs_within_one_edit
+from sparkledger.operators.text_search import find_terms, in_pages
 from sparkledger.plans.customers.changes import is_save
 from sparkledger.plans.rules import policies
-from sparkledger.operators.text_search import find_terms, in_pages
 from sparkledger.sources.catalog import ACCOUNTS, CUSTOMER_FEED, CUSTOMERS, LOANS
 from sparkledger.sources.tables import Inputs
 from sparkledger.storage.outputs import publish_table
@@ -23,6 +23,9 @@ CASE_SETTINGS = {"match": [False], "ignore": [True], "both": [False, True]}
 
 PROBE_FIELDS = ("customer_name", "age", "is_vip", "country_code")
 
+# Two registrations of one person agree in these, and nearly in the name.
+IDENTITY_FIELDS = ("age", "country_code")
+
 
 def senior_customers(
     spark: SparkSession, inputs: Inputs, older_than: int = policies.SENIOR_AGE
@@ -58,17 +61,17 @@ def match_example(spark: SparkSession, inputs: Inputs) -> DataFrame:
 
 def similar_customers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Probable double registrations: same age and country, and names at most one typo apart."""
-    people = (
-        CUSTOMERS.read(spark, inputs)
-        .withColumn("name", F.lower(F.trim("customer_name")))
-        .where(F.col("name") != "")
-        .dropna(subset=["age", "country_code"])
-    )
-    same = ["age", "country_code"]
-    pairs = pairs_within_one_edit(people, "customer_id", "name", same, Scratch(spark))
+    people = comparable_people(CUSTOMERS.read(spark, inputs))
+    pairs = pairs_within_one_edit(people, "customer_id", "name", IDENTITY_FIELDS, Scratch(spark))
     return pairs.toDF("low_customer_id", "high_customer_id", "distance")
 
 
+def comparable_people(customers: DataFrame) -> DataFrame:
+    """The customers of whom enough is known to compare them, with a `name` to compare by."""
+    named = customers.withColumn("name", F.lower(F.trim("customer_name")))
+    return named.where(F.col("name") != "").dropna(subset=IDENTITY_FIELDS)
+
+
 def customer_search_job(
     spark: SparkSession,
     inputs: Inputs,
