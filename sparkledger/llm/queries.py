@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkledger.llm.classify.language import fit_languages, identify_language
 from sparkledger.llm.classify.toxicity import fit_toxicity, score_toxicity
+from sparkledger.llm.clustering import cluster_vectors
 from sparkledger.llm.common.frames import Workspace
+from sparkledger.llm.common.vectors import quantise
 from sparkledger.llm.common.words import WORD_PATTERN
 from sparkledger.llm.dedup.near_duplicates import near_duplicate_groups
 from sparkledger.llm.dedup.passages import remove_repeated_passages
@@ -17,7 +21,7 @@ from sparkledger.llm.packing import pack_documents
 from sparkledger.llm.pii.candidates import BASE_KINDS
 from sparkledger.llm.pii.redaction import fit_span_model, redact_personal_data
 from sparkledger.llm.quality.outliers import judge_quality
-from sparkledger.llm.search import quantise, top_k
+from sparkledger.llm.search import top_k
 from sparkledger.llm.tokens import vocabulary_path
 from sparkledger.operators.ordering import number_rows
 
@@ -31,11 +35,26 @@ def read_table(spark: SparkSession, folder: str, name: str = "documents") -> Dat
 
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest integer inner product."""
-    embeddings = read_table(spark, folder, "embeddings")
-    vectors = embeddings.select("vec_id", quantise(F.col("embedding"), 256).alias("vector"))
+    vectors = _quantised_embeddings(spark, folder)
     return top_k(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5, skip_own_id=True)
 
 
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's cluster, of forty, with the inertias and a digest of the centroid."""
+    vectors = _quantised_embeddings(spark, folder)
+    found = cluster_vectors(vectors, clusters=40, dimensions=64, iterations=5, seed=2)
+    digests = [sha256(",".join(map(str, one)).encode()).hexdigest() for one in found.centroids]
+    cluster = F.col("cluster")
+    return found.assigned.select(
+        "vec_id",
+        cluster,
+        "distance",
+        F.lit(found.inertias).cast("array<bigint>")[cluster].alias("cluster_inertia"),
+        F.lit(sum(found.inertias)).cast("bigint").alias("inertia"),
+        F.lit(digests).cast("array<string>")[cluster].alias("centroid_sha256"),
+    )
+
+
 def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's strict matches as counts and a digest, and all spans as `kind:start:end`."""
 
@@ -137,6 +156,11 @@ def pack_with_checksums(docs: DataFrame, tokenizer_folder: str | None = None) ->
     return pieces.select("doc_id", "start", "length", checksum, *place, "ids")
 
 
+def _quantised_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    embeddings = read_table(spark, folder, "embeddings")
+    return embeddings.select("vec_id", quantise(F.col("embedding"), 256).alias("vector"))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """A stable split by the checksum of the id's digits. A null id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

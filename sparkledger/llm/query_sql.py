@@ -1,4 +1,4 @@
-"""What four of the queries must return, as plain SQL for DuckDB with no regard for scale."""
+"""What five of the queries must return, as plain SQL for DuckDB with no regard for scale."""
 
 NEAREST_EMBEDDINGS_SQL = """
 WITH vectors AS (
@@ -16,6 +16,43 @@ FROM scores
 QUALIFY rank <= 5
 """
 
+EMBEDDING_CLUSTERS_SQL = """
+WITH RECURSIVE components AS MATERIALIZED (
+    SELECT vec_id, generate_subscripts(embedding, 1) AS axis,
+           floor(256 * unnest(embedding)::DOUBLE)::BIGINT AS x
+    FROM embeddings
+    WHERE len(embedding) = 64 AND len(list_filter(embedding, lambda x: isfinite(x))) = 64
+), seeds AS (
+    SELECT vec_id, (row_number() OVER (ORDER BY sha256('2:' || vec_id)) - 1)::INT AS cluster
+    FROM components WHERE axis = 1
+    QUALIFY cluster < 40
+), centroids(step, cluster, axis, c) AS (
+    SELECT 0, cluster, axis, x FROM seeds JOIN components USING (vec_id)
+    UNION ALL
+    SELECT step + 1, cluster, axis, coalesce(mean, c)
+    FROM centroids LEFT JOIN (
+        SELECT cluster, axis, floor(sum(x) / count(*))::BIGINT AS mean
+        FROM components JOIN (
+            SELECT vec_id, cluster FROM components JOIN centroids USING (axis)
+            GROUP BY vec_id, cluster
+            QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY sum((x - c) ** 2), cluster) = 1
+        ) USING (vec_id)
+        GROUP BY cluster, axis
+    ) USING (cluster, axis)
+    WHERE step < 5
+), assigned AS (
+    SELECT vec_id, cluster, sum((x - c) * (x - c))::BIGINT AS distance,
+           sha256(string_agg(c, ',' ORDER BY axis)) AS centroid_sha256
+    FROM components JOIN centroids USING (axis) WHERE step = 5
+    GROUP BY vec_id, cluster
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1
+)
+SELECT vec_id, cluster, distance,
+       (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+       (sum(distance) OVER ())::BIGINT AS inertia, centroid_sha256
+FROM assigned
+"""
+
 NEAR_DUPLICATES_SQL = r"""
 WITH RECURSIVE split AS (
     SELECT doc_id, regexp_extract_all(

@@ -32,11 +32,12 @@ def fold_of(doc_id: int, folds: int) -> int:
     ("query", "sql"),
     [
         (queries.nearest_embeddings, query_sql.NEAREST_EMBEDDINGS_SQL),
+        (queries.embedding_clusters, query_sql.EMBEDDING_CLUSTERS_SQL),
         (queries.near_duplicate_report, query_sql.NEAR_DUPLICATES_SQL),
         (queries.repeated_bytes_report, query_sql.REPEATED_BYTES_SQL),
         (queries.repeated_passages_report, query_sql.REPEATED_PASSAGES_SQL),
     ],
-    ids=["embeddings", "near_duplicates", "bytes", "passages"],
+    ids=["embeddings", "clusters", "near_duplicates", "bytes", "passages"],
 )
 def test_query_matches_sql(spark, query, sql):
     assert_matches_sql(query(spark, data_folder("sf0.001")), sql, data_folder("sf0.001"))
