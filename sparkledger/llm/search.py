@@ -1,10 +1,15 @@
-"""Exact top-k search over integer vectors, pruned by segment means and deviations.
+"""Exact top-k search over vectors of whole numbers, pruned by segment means and deviations.
 
 Cut two vectors into segments of n components. Their squared distance is at least the sum over the
 segments of n * ((mean - mean')^2 + (deviation - deviation')^2) (Hwang, Han and Ahn, 2012). As the
 inner product is (|q|^2 + |x|^2 - distance^2) / 2, the same sum bounds it from above. Shorter
-segments cost more and bound better, so they are tried from coarse to fine, and only the pairs that
-survive all of them are scored exactly.
+segments cost more and bound better, so they are tried from coarse to fine:
+
+1. The coarsest segment is the whole vector. Both sides are sorted by it into blocks.
+2. Each block of queries is searched in its likeliest block of rows. A query's k-th score there is
+   its bar.
+3. Another pair of blocks is shuffled only if their statistics leave room to reach one of the bars.
+4. Within a pair, ever shorter segments rule out single rows, and the survivors are scored exactly.
 """
 
 from __future__ import annotations
@@ -13,22 +18,23 @@ import math
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkledger.llm.common.arrays import run_bounds
 from sparkledger.llm.common.frames import Workspace
+from sparkledger.llm.common.vectors import EXACT_DOUBLES, exact_integers, is_finite, matrix_of
 from sparkledger.operators.groups import top_per_group
-from sparkledger.session import fixed_partitions
+from sparkledger.operators.pairing import expand, tiled
 
 METRICS = ("inner_product", "euclidean")
 
-# About the most vector components that a task gets, of queries and of candidates each.
+# The most vector components that a task gets, of queries and of candidates each, or one vector.
 BLOCK_COMPONENTS = 1 << 21
 
-# No score of two vectors below this squared length overflows 64 bits.
-MAX_SQUARED_NORM = 2.0**61
+# Scores are clipped to this size. One that reaches it is an error, but only if it is in the result.
+_OVERFLOW = 2**63 - 1
+_NO_BAR = -(2**63)
 
 # A matrix product is so much faster per pair that it pays until fewer than this share are left.
 _SPARSE_SHARE = 1 / 32
@@ -36,16 +42,8 @@ _SPARSE_SHARE = 1 / 32
 _PAIRS_AT_ONCE = 1 << 18
 _COMPONENTS_AT_ONCE = 1 << 16
 _ROUNDING = 1e-9
-
-
-def quantise(vector: Column, scale: int) -> Column:
-    """`floor(scale * x)` for each component; null for those that are null or not finite."""
-
-    def component(value: Column) -> Column:
-        scaled = value.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
-
-    return F.transform(vector, component)
+_BLOCKS = ["query_block", "row_block"]
+_STATISTICS = ("mean", "deviation")
 
 
 def top_k(
@@ -60,36 +58,52 @@ def top_k(
 ) -> DataFrame:
     """Each query's `k` best candidates, or all if fewer: `query_id`, `rank`, the id and `score`.
 
-    The score is the inner product, or the negated squared distance. Ties go to the smaller id. Both
-    sides are dealt into blocks of bounded size and every pair of blocks is one unit of work, so
-    neither has to fit a machine.
+    The score is the inner product, or the negated squared distance. Ties go to the smaller id.
+    Neither side has to fit a machine, and copies of one vector fill as many blocks as they need.
 
-    A row takes no part if its id, its vector or a component is null, or if the vector is too long
-    for a 64-bit score. Short vectors are padded with zeros. An integer id counts once, with the
-    lexicographically least of its vectors. No other column is read; an empty side gives no rows.
+    A row takes no part if its id, its vector or a component is null or not finite. All others do,
+    however large; a score in the result that does not fit 64 bits is an error. Short vectors count
+    as padded with zeros. An integer id counts once, with the lexicographically least of its
+    vectors. No other column is read; an empty side gives no rows.
     """
     if metric not in METRICS or k < 1:
         raise ValueError(f"need k >= 1 and one of the metrics {METRICS}")
-    workspace = Workspace(queries.sparkSession)
-    shape = F.struct(F.count("*").alias("rows"), F.max(F.size("vector")).alias("width"))
-    asked, (n_asked, width) = workspace.keep_measured(_usable(queries, id_col, vector_col), shape)
-    rows, (n_rows, other) = workspace.keep_measured(_usable(candidates, id_col, vector_col), shape)
-    width = max(width or 1, other or 1)
-    row_blocks = max(math.ceil(n_rows * width / block_components), 1)
-    query_blocks = max(
-        math.ceil(n_asked * width / block_components),
-        math.ceil(fixed_partitions(queries.sparkSession) / row_blocks),
-    )
-
-    def search(asked: pa.Table, rows: pa.Table) -> pa.Table:
-        return _search_block(_Block(asked, width), _Block(rows, width), k, metric, skip_own_id)
-
-    blocks = ("query_block", "row_block")
-    left = _dealt(asked, "query_block", query_blocks, "row_block", row_blocks).groupBy(*blocks)
-    right = _dealt(rows, "row_block", row_blocks, "query_block", query_blocks).groupBy(*blocks)
-    found = left.cogroup(right).applyInArrow(search, "query_id bigint, id bigint, score bigint")
-    best = top_per_group(found, "query_id", [-F.col("score"), F.col("id")], k, "rank")
-    return best.select("query_id", "rank", F.col("id").alias(id_col), "score")
+    workspace, asks = Workspace(queries.sparkSession), F.col("asks")
+    wanted = F.col(id_col).cast("bigint"), vector_col
+    both = queries.select(F.lit(True), *wanted).union(candidates.select(F.lit(False), *wanted))
+    vectors = workspace.keep(_in_blocks(both.toDF("asks", "id", "vector"), block_components))
+    pairs = _block_pairs(vectors, metric, k, workspace)
+
+    def in_task(asked: pa.Table, rows: pa.Table) -> pa.Table:
+        asked, rows = asked.sort_by("id"), rows.sort_by("id")
+        # A tie with a bar from another block may still win, by its id.
+        bars = asked["bar"].fill_null(-_OVERFLOW).to_numpy() - 1
+        with np.errstate(over="ignore", invalid="ignore"):
+            return _search_block(_Block(asked), _Block(rows), bars, k, metric, skip_own_id)
+
+    def searched(asked: DataFrame, pairs: DataFrame) -> DataFrame:
+        left, right = _sent(asked, pairs, "query_block"), _sent(vectors, pairs, "row_block")
+        return left.groupBy(_BLOCKS).cogroup(right.groupBy(_BLOCKS)).applyInArrow(
+            in_task, "query_id bigint, id bigint, score bigint"
+        )
+
+    likeliest = F.max_by("row_block", F.struct("appeal", "row_block")).alias("row_block")
+    homes = workspace.keep(pairs.groupBy("query_block").agg(likeliest))
+    asked = vectors.where(asks)
+    first = workspace.keep(searched(asked.withColumn("bar", F.lit(None).cast("bigint")), homes))
+
+    kth_score = F.when(F.count("*") == k, F.min("score")).alias("bar")
+    asked = asked.join(first.groupBy(F.col("query_id").alias("id")).agg(kth_score), "id", "left")
+    lowest_bar = F.min(F.coalesce("bar", F.lit(-math.inf))).alias("bar")
+    bars = asked.groupBy(F.col("block").alias("query_block")).agg(lowest_bar)
+    hopeful = pairs.join(bars, "query_block").where(F.col("promise") >= F.col("bar"))
+    further = workspace.keep(hopeful.select(_BLOCKS).join(homes, _BLOCKS, "left_anti"))
+
+    found, score = first.union(searched(asked, further)), F.col("score")
+    best = top_per_group(found, "query_id", [-score, F.col("id")], k, "rank")
+    complaint = F.format_string("a score of query %d does not fit 64 bits", "query_id")
+    checked = F.when(F.abs(score) < _OVERFLOW, score).otherwise(F.raise_error(complaint))
+    return best.select("query_id", "rank", F.col("id").alias(id_col), checked.alias("score"))
 
 
 def segment_statistics(vectors: np.ndarray, length: int) -> np.ndarray:
@@ -99,42 +113,106 @@ def segment_statistics(vectors: np.ndarray, length: int) -> np.ndarray:
     return np.hstack([segments.mean(axis=2), segments.std(axis=2)]) * math.sqrt(length)
 
 
-def _usable(df: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    vector = F.col(vector_col).cast("array<bigint>").alias("vector")
-    rows = df.select(F.col(id_col).cast("bigint").alias("id"), vector)
-    squared_norm = F.aggregate("vector", F.lit(0.0), lambda so_far, x: so_far + F.pow(x, 2))
-    usable = rows.where(F.col("id").isNotNull() & (squared_norm < MAX_SQUARED_NORM))
-    return usable.groupBy("id").agg(F.min("vector").alias("vector"))
+def _in_blocks(vectors: DataFrame, block_components: int) -> DataFrame:
+    """Add the scaled `mean` and `deviation`, and a `block` of one side, `width` and like norms.
+
+    Widths are powers of two, so no vector is padded to more than twice its size.
+    """
+    usable = vectors.where(F.col("id").isNotNull() & is_finite(F.col("vector")))
+    distinct = usable.groupBy("asks", "id").agg(F.min("vector").alias("vector"))
+    width = F.pow(2, F.ceil(F.log2(F.greatest(F.size("vector"), F.lit(1)))))
+    total = F.aggregate("vector", F.lit(0.0), lambda so_far, x: so_far + x)
+    squares = F.aggregate("vector", F.lit(0.0), lambda so_far, x: so_far + F.pow(x, 2))
+    described = distinct.withColumns(
+        {"width": width, "mean": total / F.sqrt(width), "norm": F.sqrt(squares)}
+    )
+
+    norm, mean, width = F.col("norm"), F.col("mean"), F.col("width")
+    ordered = described.orderBy("asks", width, F.rint(2 * F.log2(norm)), mean, "id")
+    capacity = F.greatest(F.floor(block_components / width), F.lit(1))
+    number = F.call_function("div", F.monotonically_increasing_id(), capacity).alias("number")
+    deviation = F.sqrt(F.greatest(norm * norm - mean * mean, F.lit(0.0)))
+    return ordered.withColumns({"block": F.struct("asks", width, number), "deviation": deviation})
+
 
+def _block_pairs(vectors: DataFrame, metric: str, k: int, workspace: Workspace) -> DataFrame:
+    """Each block of queries with each block of rows, from the ranges of their statistics alone.
 
-def _dealt(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-    """Each row in one block of its own side, and sent to every block of the other."""
-    dealt = rows.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(own_blocks)).cast("int"))
-    return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))))
+    No score in a pair exceeds its `promise`. Its `appeal` ranks how high a bar it may give.
+    """
+    spare = math.sqrt(_ROUNDING) * F.col("norm")
+    ranges = [
+        F.array(F.min(F.col(name) - spare), F.max(F.col(name) + spare)).alias(name)
+        for name in _STATISTICS
+    ]
+    boxes = vectors.groupBy("block").agg(F.count("*").alias("rows"), *ranges)
+    asks = F.col("block.asks")
+    boxes, count = workspace.keep_measured(boxes, F.count_if(~asks))
+
+    everything = {"key": F.lit(0), "size": F.lit(max(count, 1))}
+    offered = boxes.where(~asks).select(F.struct("*").alias("row")).withColumns(everything)
+    asking = boxes.where(asks).select(F.struct("*").alias("query"))
+    group = F.struct(*[value.alias(name) for name, value in everything.items()])
+    query, row = F.col("query"), F.col("row")
+
+    def at_best(name: str) -> Column:
+        one, other = query[name], row[name]
+        if metric == "inner_product":
+            return F.greatest(*[one[end] * other[side] for end in (0, 1) for side in (0, 1)])
+        return -F.pow(F.greatest(one[0] - other[1], other[0] - one[1], F.lit(0.0)), 2)
+
+    def at_centres(name: str) -> Column:
+        one, other = ((box[name][0] + box[name][1]) / 2 for box in (query, row))
+        return one * other if metric == "inner_product" else -F.pow(one - other, 2)
+
+    # Statistics over different widths say nothing about one another.
+    comparable = query["block"]["width"] == row["block"]["width"]
+    promise = F.when(comparable, sum(map(at_best, _STATISTICS))).otherwise(math.inf)
+    appeal = F.struct(row["rows"] > k, comparable, sum(map(at_centres, _STATISTICS)))
+    paired = expand(asking, group, tiled(offered, "row"))
+    rated = paired.select(query["block"], row["block"], promise, appeal)
+    return rated.toDF(*_BLOCKS, "promise", "appeal")
+
+
+def _sent(vectors: DataFrame, pairs: DataFrame, side: str) -> DataFrame:
+    """Each vector once for every pair that has its block on this side."""
+    joined = vectors.withColumnRenamed("block", side).join(pairs, side)
+    names = [name for name in (*_BLOCKS, "id", "vector", "bar") if name in joined.columns]
+    # Both sides of a cogroup come from the same tables, and fresh names keep them apart.
+    return joined.select(names).toDF(*names)
 
 
 class _Block:
-    """Vectors in order of their ids, with their segment statistics from coarse to fine."""
+    """The `ids` of some vectors, and those as `stored` and as `doubles`."""
 
-    def __init__(self, rows: pa.Table, width: int) -> None:
-        rows = rows.sort_by("id")
-        self.ids = rows["id"].to_numpy()
-        self.vectors = np.zeros((len(rows), width), np.int64)
-        present = np.arange(width) < pc.list_value_length(rows["vector"]).to_numpy()[:, None]
-        self.vectors[present] = pc.list_flatten(rows["vector"]).to_numpy()
-        self.squared_norms = np.einsum("ij,ij->i", self.vectors, self.vectors)
-        lengths = [2 * 4**level for level in range(max((width.bit_length() - 1) // 2, 1))]
-        self.levels = [segment_statistics(self.vectors, length) for length in reversed(lengths)]
+    def __init__(self, rows: pa.Table) -> None:
+        self.ids, self.stored = rows["id"].to_numpy(), matrix_of(rows["vector"])
+        self.doubles = self.stored.astype(np.float64, copy=False)
+        self.squared_norms = np.einsum("ij,ij->i", self.doubles, self.doubles)
 
+    def levels(self, width: int) -> list[np.ndarray]:
+        """The statistics from coarse to fine. Segments of two would cost as much as the score."""
+        lengths = [4**power for power in range((width.bit_length() - 1) // 2, 0, -1)]
+        return [segment_statistics(self.doubles[:, :width], length) for length in lengths]
 
-def _search_block(queries: _Block, rows: _Block, k: int, metric: str, skip_own: bool) -> pa.Table:
-    """Go through the rows in growing steps. A query's k-th best so far is the bar for the rest."""
+
+def _search_block(
+    queries: _Block, rows: _Block, bars: np.ndarray, k: int, metric: str, skip_own: bool
+) -> pa.Table:
+    """Each query's best rows above its bar. It goes through them in growing steps, raising that."""
+    width = min(queries.doubles.shape[1], rows.doubles.shape[1])
+    levels, low = list(zip(queries.levels(width), rows.levels(width))), 0
     query = row = score = np.empty(0, np.int64)
-    bars, low = np.full(len(queries.ids), np.iinfo(np.int64).min), 0
     while low < len(rows.ids) and len(bars):
         high = min(low + min(low + k, max(_PAIRS_AT_ONCE // len(bars), k)), len(rows.ids))
-        asking, offered = _survivors(queries, rows, np.arange(low, high), bars, metric)
-        exact = _exact_scores(queries, rows, asking, offered, metric)
+        needed = _needed_products(queries.squared_norms, rows.squared_norms[low:high], bars, metric)
+        asking, offered = _survivors([(ours, theirs[low:high]) for ours, theirs in levels], needed)
+        ours, theirs = queries.doubles[:, :width], rows.doubles[low:high, :width]
+        products = _full_products(ours, theirs, asking, offered)
+        near = ~(products < needed[asking, offered])
+        asking, offered = asking[near], offered[near] + low
+
+        exact = _exact_scores(queries, rows, asking, offered, products[near], metric)
         # Ids ascend, so a tie with the bar loses.
         better = (exact > bars[asking]) & ~(skip_own & (queries.ids[asking] == rows.ids[offered]))
         query, row = np.append(query, asking[better]), np.append(row, offered[better])
@@ -149,39 +227,62 @@ def _search_block(queries: _Block, rows: _Block, k: int, metric: str, skip_own:
     return pa.table({"query_id": queries.ids[query], "id": rows.ids[row], "score": score})
 
 
+def _needed_products(
+    of_queries: np.ndarray, of_rows: np.ndarray, bars: np.ndarray, metric: str
+) -> np.ndarray:
+    """From squared norms, the inner product below which a pair cannot beat the query's bar."""
+    norms = of_queries[:, None] + of_rows
+    least = np.where(bars == _NO_BAR, -np.inf, bars)[:, None]
+    return (least if metric == "inner_product" else (least + norms) / 2) - _ROUNDING * norms
+
+
 def _survivors(
-    queries: _Block, rows: _Block, offered: np.ndarray, bars: np.ndarray, metric: str
+    levels: list[tuple[np.ndarray, np.ndarray]], needed: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs whose distance no level can show to be too large for the query's bar."""
-    norms = queries.squared_norms[:, None] + rows.squared_norms[offered].astype(np.float64)
-    allowed = norms - 2.0 * bars[:, None] if metric == "inner_product" else -1.0 * bars[:, None]
-    # The statistics keep a vector's length, so the bound is `norms` less twice their product.
-    needed = (norms * (1 - _ROUNDING) - allowed) / 2
-    levels, alive = list(zip(queries.levels, rows.levels)), np.ones(needed.shape, bool)
+    """The pairs that no level rules out. Statistics keep norms, so their product is the bound."""
+    alive = np.ones(needed.shape, bool)
     while levels and np.count_nonzero(alive) > _SPARSE_SHARE * alive.size:
         of_queries, of_rows = levels.pop(0)
-        alive &= of_queries @ of_rows[offered].T >= needed
-    query, column = np.nonzero(alive)
+        alive &= ~(of_queries @ of_rows.T < needed)
+    query, row = np.nonzero(alive)
     for of_queries, of_rows in levels:
-        passes = _products(of_queries, of_rows, query, offered[column]) >= needed[query, column]
-        query, column = query[passes], column[passes]
-    return query, offered[column]
+        passes = ~(_products(of_queries, of_rows, query, row) < needed[query, row])
+        query, row = query[passes], row[passes]
+    return query, row
+
+
+def _full_products(
+    of_queries: np.ndarray, of_rows: np.ndarray, query: np.ndarray, row: np.ndarray
+) -> np.ndarray:
+    if len(query) > _SPARSE_SHARE * len(of_queries) * len(of_rows):
+        return (of_queries @ of_rows.T)[query, row]
+    return _products(of_queries, of_rows, query, row)
 
 
 def _exact_scores(
-    queries: _Block, rows: _Block, query: np.ndarray, row: np.ndarray, metric: str
+    queries: _Block,
+    rows: _Block,
+    query: np.ndarray,
+    row: np.ndarray,
+    products: np.ndarray,
+    metric: str,
 ) -> np.ndarray:
-    products = _products(queries.vectors, rows.vectors, query, row)
-    if metric == "inner_product":
-        return products
-    return 2 * products - queries.squared_norms[query] - rows.squared_norms[row]
+    """Scores from products in doubles. Those too large to be exact are redone in integers."""
+    norms = queries.squared_norms[query] + rows.squared_norms[row]
+    scores = (products if metric == "inner_product" else 2 * products - norms).astype(np.int64)
+    for at in np.flatnonzero(2 * norms >= EXACT_DOUBLES):
+        pair = queries.stored[query[at]], rows.stored[row[at]]
+        one, other = exact_integers(matrix_of(pa.array(pair)))
+        score = one @ other if metric == "inner_product" else (one - other) @ (other - one)
+        scores[at] = max(min(int(score), _OVERFLOW), -_OVERFLOW)
+    return scores
 
 
 def _products(
     of_queries: np.ndarray, of_rows: np.ndarray, query: np.ndarray, row: np.ndarray
 ) -> np.ndarray:
     """The inner product for each pair of a `query` and a `row`."""
-    products = np.empty(len(query), of_rows.dtype)
+    products = np.empty(len(query))
     step = max(_COMPONENTS_AT_ONCE // of_rows.shape[1], 1)
     for low in range(0, len(query), step):
         some = slice(low, low + step)

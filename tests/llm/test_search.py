@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from itertools import zip_longest
 
 import numpy as np
 import pyarrow as pa
@@ -10,14 +11,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkledger.llm import search
-from sparkledger.llm.search import METRICS, quantise, segment_statistics, top_k
+from sparkledger.llm.common.vectors import quantise
+from sparkledger.llm.search import METRICS, segment_statistics, top_k
 from tests.support import rows_of
 
 
 def brute_force(vectors: dict, queries, k: int, metric: str = "inner_product") -> list[tuple]:
     def score(one, other) -> int:
         if metric == "euclidean":
-            return -sum((a - b) ** 2 for a, b in zip(one, other))
+            return -sum((a - b) ** 2 for a, b in zip_longest(one, other, fillvalue=0))
         return sum(a * b for a, b in zip(one, other))
 
     rows = []
@@ -55,7 +57,6 @@ def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
         (6, [1.0, None]),
         (7, [math.nan, 1.0]),
         (8, [1.0, -math.inf]),
-        (9, [1e30, 1.0]),
         (None, [1.0, 1.0]),
     ]
     embeddings = spark.createDataFrame(rows, "vec_id bigint, embedding array<float>")
@@ -64,6 +65,34 @@ def test_odd_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     assert rows_of(top_k(vectors, vectors, 5, skip_own_id=True)) == brute_force(usable, usable, 5)
 
 
+def test_huge_vectors_take_part_and_only_a_reported_overflow_is_an_error(spark):
+    floats = {0: [1, 0], 1: [7e6, 0], 2: [0.5, 0], 50: [0, 7e6]}
+    floats |= {3: [-(2.0**90), 2.0**-8], 4: [3, 7e6]}
+    table = pa.table({"vec_id": list(floats), "embedding": list(floats.values())})
+    vectors = spark.createDataFrame(table).withColumn("vector", quantise(F.col("embedding"), 256))
+    queries = vectors.where("vec_id % 50 = 0")
+    exact = {n: [int(256 * x) for x in vector] for n, vector in floats.items()}
+    assert rows_of(top_k(queries, vectors, 4, skip_own_id=True)) == brute_force(exact, [0, 50], 4)
+    with pytest.raises(Exception, match="a score of query 0 does not fit"):
+        top_k(queries, vectors, 5, skip_own_id=True).collect()
+
+
+@pytest.mark.parametrize("metric", METRICS)
+def test_most_pairs_of_blocks_are_never_shuffled(spark, rows_written, metric):
+    random = np.random.default_rng(0)
+    spread = random.integers(-9, 10, (2000, 8)) + random.integers(1, 3000, (2000, 1))
+    vectors = dict(enumerate([*spread.tolist(), [1] * 200_000]))
+    table = pa.table({"vec_id": list(vectors), "vector": list(vectors.values())})
+    rows = spark.createDataFrame(table)
+    found = top_k(rows.where("vec_id % 20 = 1"), rows, 3, metric, True, block_components=8 * 16)
+    expected = brute_force(vectors, range(1, 200, 20), 3, metric)
+    assert rows_of(found.where("query_id < 200")) == expected
+
+    _, blocks, query_blocks, _, further_pairs = rows_written
+    assert blocks < 2100 / 16 + 10, "the wide vector should leave the other blocks as they are"
+    assert query_blocks + further_pairs < 0.4 * query_blocks * (blocks - query_blocks)
+
+
 def test_an_empty_side_gives_no_rows(spark):
     one = spark.createDataFrame(pa.table({"vec_id": [1], "vector": [[1, 2]]}))
     assert top_k(one, one.limit(0), 3).isEmpty()
@@ -78,17 +107,17 @@ def test_bounds_rise_from_coarse_to_fine_and_never_pass_the_distance():
 
 
 def test_few_pairs_are_scored_exactly(monkeypatch):
-    scored, exact_scores = [], search._exact_scores
+    scored, full_products = [], search._full_products
 
-    def counting(queries, rows, query, row, metric):
+    def counting(of_queries, of_rows, query, row):
         scored.append(len(query))
-        return exact_scores(queries, rows, query, row, metric)
+        return full_products(of_queries, of_rows, query, row)
 
-    monkeypatch.setattr(search, "_exact_scores", counting)
+    monkeypatch.setattr(search, "_full_products", counting)
     vectors = dict(enumerate(random_walks(3000, 64).tolist()))
     rows = pa.table({"id": list(vectors), "vector": list(vectors.values())})
-    blocks = search._Block(rows[:10], 64), search._Block(rows, 64)
-    found = search._search_block(*blocks, 5, "euclidean", skip_own=True)
+    blocks, bars = (search._Block(rows[:10]), search._Block(rows)), np.full(10, search._NO_BAR)
+    found = search._search_block(*blocks, bars, 5, "euclidean", skip_own=True)
     expected = brute_force(vectors, range(10), 5, "euclidean")
     assert found["id"].to_pylist() == [row[2] for row in expected]
     assert sum(scored) < 0.05 * 10 * len(vectors)
