@@ -12,7 +12,13 @@ from random import Random
 from typing import NamedTuple
 
 from sparkledger.llm.pii.candidates import KINDS, Span, digits_of, passes_luhn
-from sparkledger.llm.pii.features import CUES, KEY_PREFIXES, iban_remainder
+from sparkledger.llm.pii.features import (
+    CUES,
+    KEY_PREFIXES,
+    NOT_MAILBOXES,
+    PASSWORD_CUES,
+    iban_remainder,
+)
 
 # In a format, `{9:4}` is four digits and `{x:8-40}` eight to forty hex digits, and so on.
 _ALPHABETS = {
@@ -65,30 +71,62 @@ _AMBIGUOUS = {
     "email": ["{a:3-9} at {a:4-8}.{a:2-3}"],
     "phone": ["{2:1}{9:9}", "{2:1}{9:2} {9:3} {9:4}", "0{9:2-4} {9:6-8}", "0{9:2} {9:4} {9:4}"],
     "ssn": ["{9:9}", "{9:3} {9:2} {9:4}"],
-    "secret": ["{x:8-24}", "{x:32-64}", "{z:8-40}", "{a:5-9}{9:1-4}{!:0-1}"],
+    "secret": ["{x:8-24}", "{x:32-64}", "{z:8-40}", "{z:4-9}-{z:4-9}_{z:4-20}"],
 }
 
-# Formats that the generators propose although they are harmless.
+# Passwords that people choose. A plain word counts only in quotes, or prose would be lost.
+_PASSWORDS = ["{A:0-1}{a:5-9}{9:1-4}{!:0-1}", "{z:3-8}{9:1}{!:1}{z:2-6}"]
+_PLAIN_PASSWORD = "{a:6-20}"
+
+# What follows any cue in prose and code without being personal data: words, names, calls, dates.
+_ORDINARY = [
+    "{a:6-16}",
+    "{a:6-12}{!:0-1}",
+    "{A:1}{a:5-12}",
+    "{a:2-6}é{a:3-6}",
+    "{A:0-1}{a:1-10}-{a:4-9}",
+    "{a:2-9}_{a:3-9}",
+    "{a:3-8}{A:1}{a:2-8}",
+    "{A:1}{a:2-8}{A:1}{a:2-8}",
+    "{A:3-9}_{A:3-9}",
+    "{a:2-9}.{a:3-9}_{a:2-6}",
+    "{a:2-9}.{a:3-9}({a:0-8})",
+    "{a:2-9}.{a:3-9}[",
+    "{a:5-12})",
+    "{a:3-9}[{9:1}]",
+    "${A:3-8}_{A:3-8}",
+    "<{a:3-6}-{a:3-8}>",
+    "/{a:3-8}/{a:3-9}",
+    "https://{a:4-9}.{a:2-3}/{a:3-12}",
+    "20{9:2}-{9:2}-{9:2}",
+    "{9:2}:{9:2}:{9:2}",
+    "0.{9:4-9}",
+    "{9:1-2}.{9:1-2}.9{9:2}.{9:1-3}",
+    "{9:1-2}.{9:1}.{9:1}.3{9:2-3}",
+]
+_SITES = [f"{word} at {{a:4-8}}.{{a:2-3}}" for word in NOT_MAILBOXES]
+
+# Further formats that the generators propose, and that are harmless unless a cue announces them.
 _HARMLESS = [
     "{9:4} {9:4} {9:4} {9:4}",
     "{9:15-22}",
-    "{9:2}:{9:2}:{9:2}",
     "{x:2}:{x:2}:{x:2}:{x:2}:{x:2}:{x:2}",
-    "{9:1-2}.{9:1-2}.9{9:2}.{9:1-3}",
     "0{9:1}/{9:2}/20{9:2}",
     "0{9:1}.{9:2}.19{9:2}",
-    "20{9:2}-{9:2}-{9:2}",
-    "0.{9:4-9}",
     "{A:2}{9:2}{Z:12-18}",
     "{x:8}-{x:4}-{x:4}-{x:4}-{x:12}",
     "{a:4-9}-{a:4-9}-{a:3-6}-20{9:2}",
     "{a:4-9}_{a:4-9}_{a:4-6}{9:1}",
-    "https://{a:4-9}.{a:2-3}/{a:3-12}",
-    "{a:6-16}",
-    "{A:1}{a:5-12}",
     "{A:20}",
 ]
-_LEAD_INS = ["{} ", "{}: ", "{}=", '{} = "', '"{}": "', "{} is "]
+
+_NO_CUES = ["{a:2-9}", "{a:2-9}", "{a:2-9}", "{9:1-6}"]
+_BARE_LEAD_INS = ["{} ", "{}: ", "{}=", "{} = ", "{} is ", "{} word: "]
+_QUOTING_LEAD_INS = ['{} = "', '"{}": "']
+_LEAD_INS = _BARE_LEAD_INS + _QUOTING_LEAD_INS
+
+# Secrets have the least form of all kinds, and so need the most examples.
+_KIND_MIX = [*KINDS, "card", "phone", *["secret"] * 4]
 
 
 class Example(NamedTuple):
@@ -102,23 +140,44 @@ def invented_examples(count: int, seed: int = 0) -> Iterator[Example]:
     """Lines of nonsense words around one value. About half of the values are personal data."""
     random = Random(seed)
     for _ in range(count):
-        kind, personal = random.choice([*KINDS, "secret", "phone"]), random.random() < 0.5
-        ambiguous = kind in _AMBIGUOUS and random.random() < 0.5
-        formats = _AMBIGUOUS[kind] if ambiguous else _EVIDENT[kind] if personal else _HARMLESS
+        kind, personal = random.choice(_KIND_MIX), random.random() < 0.5
+        formats, cues, lead_ins = _recipe(kind, personal, random)
         value = _fill(random.choice(formats), random)
         value = _with_checksum(kind, value) if personal else value
 
-        announced = personal and ambiguous or random.random() < 0.4
-        cues = CUES[kind if personal else "harmless"].split()
-        cue = random.choice(cues) if announced else _fill("{a:2-9}", random)
-        lead_in = random.choice(_LEAD_INS if announced or random.random() < 0.5 else ["{} "])
-        before = _words(random) + lead_in.format(cue) if announced or random.random() < 0.9 else ""
+        cue = _fill(random.choice(cues.split() or _NO_CUES), random)
+        lead_in = random.choice(lead_ins if cues or random.random() < 0.5 else ["{} "])
+        before = _words(random) + lead_in.format(cue) if cues or random.random() < 0.9 else ""
         close = '" ' if before.endswith('"') else random.choice([" ", " ", ". ", ", ", "!! "])
         after = close + _words(random) if random.random() < 0.9 else ""
         spans = [Span(kind, len(before), len(before) + len(value))] if personal else []
         yield Example(before + value + after, spans)
 
 
+def _recipe(kind: str, personal: bool, random: Random) -> tuple[list[str], str, list[str]]:
+    """What to draw an example from: formats, the cues before them if any, and the lead-ins."""
+    chance, announced = random.random(), random.random() < 0.4
+    if personal and kind == "secret" and chance < 0.1:
+        return [_PLAIN_PASSWORD], PASSWORD_CUES, _QUOTING_LEAD_INS
+    if personal and kind == "secret" and chance < 0.3:
+        return _PASSWORDS, PASSWORD_CUES, _LEAD_INS
+    if kind in _AMBIGUOUS and chance > 0.6:
+        return _AMBIGUOUS[kind], CUES[kind if personal else "harmless"], _LEAD_INS
+    if personal and kind == "secret" and chance < 0.4:
+        return _EVIDENT[kind], CUES["harmless"], _LEAD_INS
+    if personal:
+        return _EVIDENT[kind], CUES[kind] if announced else "", _LEAD_INS
+
+    # The hard negatives: the very cues of personal data, with something ordinary after them.
+    if kind == "secret" and chance < 0.15:
+        return _ORDINARY, PASSWORD_CUES, _BARE_LEAD_INS
+    if kind == "secret" and chance < 0.55:
+        return _ORDINARY, CUES[kind].removeprefix(PASSWORD_CUES), _LEAD_INS
+    if chance < 0.2:
+        return _SITES if kind == "email" else _ORDINARY, CUES[kind], _LEAD_INS
+    return _HARMLESS * 4 + _ORDINARY, CUES["harmless"] if announced else "", _LEAD_INS
+
+
 def _words(random: Random) -> str:
     count = random.randint(0, 4)
     formats = random.choices(["{a:1-9} ", "{A:1}{a:1-8} ", "{9:1-6} "], [8, 2, 1], k=count)

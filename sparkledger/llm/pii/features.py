@@ -11,6 +11,9 @@ from sparkledger.llm.pii.candidates import KINDS, Span, digits_of, has_byte_part
 
 CONTEXT_CHARACTERS = 48
 
+# Unlike "key" or "token", these words hardly ever stand for anything but a credential.
+PASSWORD_CUES = "password passwd pwd passwort contraseña"
+
 # Words that announce each kind of personal data, and words that announce harmless look-alikes.
 CUES = {
     "email": "email mail contact write courriel correo",
@@ -19,7 +22,7 @@ CUES = {
     "phone": "phone tel telephone call mobile cell fax telefon téléphone teléfono",
     "ssn": "ssn social security taxpayer",
     "iban": "iban account bank konto compte cuenta",
-    "secret": "password passwd pwd secret token key apikey bearer passwort contraseña",
+    "secret": f"{PASSWORD_CUES} secret token key apikey bearer",
     "harmless": "order invoice isbn version serial tracking sku ticket build commit checksum sha"
     " uuid id total reference part ratio time mac",
 }
@@ -27,8 +30,12 @@ CUES = {
 # How the keys of well-known services begin.
 KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "glpat-", "sk-", "sk_live_", "xoxb-")
 
-_CUE_SETS = [frozenset(words.split()) for words in CUES.values()]
+# What stands before "at" when a sentence names a site and not a mailbox.
+NOT_MAILBOXES = ("us", "me", "them", "him", "her", "it", "form", "page", "online", "available")
+
+_CUE_SETS = [frozenset(words.split()) for words in (*CUES.values(), PASSWORD_CUES)]
 _LETTERS = re.compile(r"[^\W\d_]+")
+_WORDS = re.compile(r"[A-Z]?[^\W\dA-Z_]{2,}|[A-Z]{3,}(?![a-z])")
 
 
 def features(text: str, span: Span) -> list[float]:
@@ -66,6 +73,9 @@ def _format(value: str) -> list[float]:
         value.startswith(KEY_PREFIXES),
         " at " in value.lower(),
         "dot" in _LETTERS.findall(value.lower()),
+        value.lower().partition(" ")[0] in NOT_MAILBOXES,
+        sum(map(str.isalnum, _WORDS.sub("", value))),
+        value[0] in "$<{%/",
     ]
 
 

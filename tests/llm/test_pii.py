@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import time
+from pydoc_data.topics import topics
 from random import Random
 
 import numpy as np
@@ -12,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from sparkledger.llm.pii.boosting import boost, platt_scaling, sigmoid
-from sparkledger.llm.pii.candidates import find_spans
+from sparkledger.llm.pii.candidates import KINDS, find_spans
 from sparkledger.llm.pii.examples import invented_examples
 from sparkledger.llm.pii.redaction import (
     SpanModel,
@@ -21,6 +22,7 @@ from sparkledger.llm.pii.redaction import (
     with_placeholders,
 )
 from tests.llm.corpora import Doc, documents, odd_docs, prose
+from tests.llm.written_examples import written_examples
 from tests.support import assert_same_rows, rows_of
 
 FRAGMENTS = [
@@ -79,6 +81,10 @@ def test_strict_matches_are_those_of_the_plain_patterns(text):
         ("commit 9f86d081884c7d659a2feaa0c55ad015", "commit 9f86d081884c7d659a2feaa0c55ad015"),
         ("serial 4111111111111112", "serial 4111111111111112"),
         ("version 1.2.900.4", "version 1.2.900.4"),
+        ("The key: consistency matters most.", "The key: consistency matters most."),
+        ("Key takeaway: practice daily.", "Key takeaway: practice daily."),
+        ("The secret: patience and time.", "The secret: patience and time."),
+        ("Primary key: customer_id", "Primary key: customer_id"),
     ],
 )
 def test_format_and_context_decide(model, text, redacted):
@@ -96,6 +102,20 @@ def test_unseen_examples_are_redacted_precisely_and_nearly_completely(model):
     assert right / (right + missed) > 0.95
 
 
+@pytest.mark.parametrize("kind", KINDS)
+def test_precision_and_recall_on_examples_written_by_hand(model, kind):
+    found, marked = set(), set()
+    for text, spans in written_examples():
+        found |= {(text, span) for span in model.detect(text)[1] if span.kind == kind}
+        marked |= {(text, span) for span in spans if span.kind == kind}
+    assert len(found & marked) >= 0.85 * max(len(found), len(marked))
+
+
+def test_a_programming_manual_is_left_alone(model):
+    base, spans = model.detect("\n".join(topics.values()))
+    assert len(spans) - len(base) <= 1
+
+
 def test_odd_rows_pass_unchanged_and_long_texts_are_searched_to_the_end(spark, model):
     long = prose(Random(0), 60_000, "de")
     docs = [Doc(1, f"{long} ann@example.org"), *odd_docs()]
