@@ -31,7 +31,7 @@ def judge_quality(
     min_words: int = 50,
     max_repeat_percent: int = 50,
     false_alarms: float = 1e-5,
-    min_group: int = 25,
+    even_size: float = 20,
     text_col: str = "text",
     keep_text: bool = True,
 ) -> DataFrame:
@@ -42,8 +42,10 @@ def judge_quality(
     their squared Mahalanobis `distance` from it is one that a share of `false_alarms` of normal
     documents would exceed.
 
-    Null is a group value like any other. A group of fewer than `min_group` such documents is held
-    to the estimate of the whole corpus; if that is as small, there is no distance and no rejection.
+    Every estimate is blended with that of the whole corpus, half and half at `even_size` documents.
+    So a source with one odd document cannot vouch for it, one with ten alike can, and no size
+    switches the method. Null is a group value like any other.
+
     Repeated rows count as often as they occur, and get the same verdict. Columns with the names of
     added ones are replaced, and an empty table stays empty.
 
@@ -60,11 +62,11 @@ def judge_quality(
     groups = F.explode(F.array(own_group, F.lit(_CORPUS))).alias("group")
     points = counted.where(~F.col("base_failed")).select(groups, x.alias("x"))
     fit = RobustFit(workspace.keep(points), len(COORDINATES), workspace)
+    fit.shrink_towards(_CORPUS, even_size)
 
-    measured = fit.with_distance(counted, own_group, x, min_group, fallback=_CORPUS)
     limit = chi_square_quantile(1 - false_alarms, len(COORDINATES))
-    usual = F.coalesce(F.col("distance") <= limit, F.lit(True))
-    return measured.withColumn("kept", ~F.col("base_failed") & usual)
+    kept = ~F.col("base_failed") & (F.col("distance") <= limit)
+    return fit.with_distance(counted, own_group, x).withColumn("kept", kept)
 
 
 def _ratio(part: str, whole: str) -> Column:

@@ -12,6 +12,7 @@ sorted or gathered, however large it is.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterable
 from functools import reduce
@@ -22,7 +23,9 @@ from pyspark.sql import functions as F
 
 from sparkledger.llm.common.frames import named
 from sparkledger.operators.lookups import first_per_key, lookup
-from sparkledger.storage.scratch import Scratch
+from sparkledger.storage.scratch import Pile, Scratch
+
+logger = logging.getLogger(__name__)
 
 # Estimates take some 300 bytes each. Up to this many are broadcast; more are joined by shuffle.
 BROADCAST_ESTIMATES = 50_000
@@ -30,12 +33,16 @@ BROADCAST_ESTIMATES = 50_000
 _SHELLS_PER_E_FOLD = 16
 _CONVERGED = 0.01
 
+# What tells one series of steps from another, and the log-determinant that it had before a step.
+_SERIES = ("group", "start", "previous")
+
 
 class RobustFit:
     """Estimates for each `group` of `points`, whose `x` is an array of `dimensions` doubles.
 
-    `ridge` is added to every variance, so coordinates should be in comparable units. Steps end when
-    the mean log-determinant stops falling, or after `max_steps`.
+    `ridge` is added to every variance, so coordinates should be in comparable units. Each start of
+    each group takes steps until its own log-determinant stops falling. Any that are still moving
+    after `max_steps` keep their last estimate, and are counted in `unsettled` and in a warning.
     """
 
     def __init__(
@@ -49,37 +56,42 @@ class RobustFit:
     ) -> None:
         self._axes, self._support, self._ridge = range(dimensions), support, ridge
         self._cells = [(i, j) for i in self._axes for j in range(i + 1)]
-        estimates, self._count = scratch.keep_measured(self._starts(points), F.count("*"))
-        previous = math.inf
+        self._scratch, settled, moves = scratch, Pile(scratch), F.col("moves")
+        starts = self._starts(points).withColumn("log_det", F.lit(math.inf))
+        moving, self._count = scratch.keep_measured(starts, F.count("*"))
         for _ in range(max_steps):
-            step = self._concentrated(points, estimates)
-            better, log_det = scratch.keep_measured(step, F.avg("log_det"))
-            scratch.release(estimates)
-            estimates = better
-            if log_det is None or previous - log_det < _CONVERGED:
+            step = self._concentrated(points, moving)
+            step = step.withColumn("moves", F.col("previous") - F.col("log_det") >= _CONVERGED)
+            step, self.unsettled = scratch.keep_measured(step, F.count_if(moves))
+            settled.add(step.where(~moves))
+            moving = step.where(moves)
+            if not self.unsettled:
                 break
-            previous = log_det
-        self.estimates = first_per_key(estimates, "group", ["log_det", "start"])
+        else:
+            logger.warning("%d estimates still move after %d steps", self.unsettled, max_steps)
+        ends = settled.union().union(moving).drop("previous", "moves")
+        self.estimates = scratch.keep(first_per_key(ends, "group", ["log_det", "start"]))
 
-    def with_distance(
-        self,
-        rows: DataFrame,
-        group: Column,
-        x: Column,
-        least_size: int = 0,
-        fallback: str | None = None,
-    ) -> DataFrame:
+    def shrink_towards(self, group: str, even_size: float) -> None:
+        """Blend every estimate with that of one group, and the more so the fewer points it has.
+
+        The blend has the mean and covariance of a mixture of the two distributions. A group of
+        `even_size` points has half of it, and its odds go with the square of its size.
+        """
+        moments = self.estimates.select("group", "size", *self._moments_of_estimate())
+        if prior := moments.where(F.col("group") == group).first():
+            lent = 1 / (1 + F.pow(F.col("size") / even_size, 2))
+            blend = {s: (1 - lent) * F.col(s) + lent * prior[s] for s in moments.columns[2:]}
+            blended = self._estimate(moments.withColumns(blend), inflation=1.0, ridge=0.0)
+            self.estimates = self._scratch.keep(blended)
+
+    def with_distance(self, rows: DataFrame, group: Column, x: Column) -> DataFrame:
         """Add the squared Mahalanobis `distance` of each row's `x` from its group's estimate.
 
-        A group of under `least_size` points borrows the estimate of the group named `fallback`. The
-        distance is null if that is as small, or if the row's group had no points at all.
+        It is null if the row's group had no points.
         """
-        large = F.col("size") >= least_size
-        lender = F.when(large, F.col("group")).otherwise(fallback).alias("lender")
-        borrowers, lenders = self.estimates.select("group", lender), self.estimates.where(large)
-        fitted = lookup(borrowers, self._small(lenders), "group", by="lender")
         points = rows.select(F.struct(named(rows.columns)), group, x).toDF("row", "group", "x")
-        measured = self._measured(lookup(points, self._small(fitted), "group"))
+        measured = self._measured(lookup(points, self._small(self.estimates), "group"))
         extended = F.col("row").withField("distance", F.col("distance"))
         return measured.select(extended.alias("row")).select("row.*")
 
@@ -88,7 +100,8 @@ class RobustFit:
 
     def _starts(self, points: DataFrame) -> DataFrame:
         """The plain mean and covariance, and a sphere around the coordinates' medians."""
-        plain = self._estimate(self._moments(points.withColumn("start", F.lit(0))), inflation=1.0)
+        moments = self._moments(points, "group", F.lit(0).alias("start"))
+        plain = self._estimate(moments, inflation=1.0, ridge=self._ridge)
 
         values = points.select("group", F.posexplode("x").alias("axis", "value"))
         counts = values.groupBy("group", "axis", F.round("value", 1).alias("value")).count()
@@ -101,32 +114,43 @@ class RobustFit:
         return plain.unionByName(central, allowMissingColumns=True)
 
     def _concentrated(self, points: DataFrame, estimates: DataFrame) -> DataFrame:
-        current = self._small(estimates.select("group", "start", "centre", "factor"))
+        earlier = estimates.withColumn("previous", F.col("log_det"))
+        current = self._small(earlier.select(*_SERIES, "centre", "factor"))
         shell = F.floor(_SHELLS_PER_E_FOLD * F.log(F.col("distance") + 1e-3)).alias("shell")
-        shells = self._moments(self._measured(points.join(current, "group")), shell)
+        shells = self._moments(self._measured(points.join(current, "group")), *_SERIES, shell)
 
         # The shell in which the support is reached counts in part.
-        whole, n = Window.partitionBy("group", "start"), F.col("n")
+        whole, n = Window.partitionBy(*_SERIES), F.col("n")
         size, within = F.sum(n).over(whole), F.sum(n).over(whole.orderBy("shell")) - n
         part = F.greatest(F.least((self._support * size - within) / n, F.lit(1.0)), F.lit(0.0))
-        sums = shells.drop("group", "start", "shell").columns
-        nearest = shells.withColumn("part", part).groupBy("group", "start")
+        sums = shells.drop(*_SERIES, "shell").columns
+        nearest = shells.withColumn("part", part).groupBy(*_SERIES)
         moments = nearest.agg(
             F.sum(n).alias("size"), *[F.sum(F.col("part") * F.col(s)).alias(s) for s in sums]
         )
         # The nearest points of a normal distribution vary less than all of them, by a known factor.
         edge = chi_square_quantile(self._support, len(self._axes))
-        return self._estimate(moments, self._support / chi_square_cdf(edge, len(self._axes) + 2))
+        inflation = self._support / chi_square_cdf(edge, len(self._axes) + 2)
+        return self._estimate(moments, inflation, self._ridge)
 
-    def _moments(self, points: DataFrame, *keys: Column) -> DataFrame:
+    def _moments(self, points: DataFrame, *keys: Column | str) -> DataFrame:
         x = F.col("x")
-        return points.groupBy("group", "start", *keys).agg(
+        return points.groupBy(*keys).agg(
             F.count("*").alias("n"),
             *[F.sum(x[i]).alias(f"sum_{i}") for i in self._axes],
             *[F.sum(x[i] * x[j]).alias(f"sum_{i}_{j}") for i, j in self._cells],
         )
 
-    def _estimate(self, moments: DataFrame, inflation: float) -> DataFrame:
+    def _moments_of_estimate(self) -> list[Column]:
+        """The moments, per point, of the distribution that a `centre` and `factor` describe."""
+        factor = {cell: f"factor[{place}]" for place, cell in enumerate(self._cells)}
+        moments = {"n": "1D", **{f"sum_{i}": f"centre[{i}]" for i in self._axes}}
+        for i, j in self._cells:
+            covariance = " + ".join(f"{factor[i, k]} * {factor[j, k]}" for k in range(j + 1))
+            moments[f"sum_{i}_{j}"] = f"{covariance} + centre[{i}] * centre[{j}]"
+        return [F.expr(moment).alias(name) for name, moment in moments.items()]
+
+    def _estimate(self, moments: DataFrame, inflation: float, ridge: float) -> DataFrame:
         """The `centre`, the covariance's Cholesky `factor` row by row, and its `log_det`."""
         mean = [F.col(f"sum_{i}") / F.col("n") for i in self._axes]
         factor = {(i, j): F.col(f"factor_{i}_{j}") for i, j in self._cells}
@@ -136,11 +160,11 @@ class RobustFit:
             return covariance - _sum(factor[i, k] * factor[j, k] for k in range(j))
 
         for j in self._axes:
-            pivot = F.sqrt(F.greatest(unexplained(j, j), F.lit(0.0)) + self._ridge)
+            pivot = F.sqrt(F.greatest(unexplained(j, j), F.lit(0.0)) + ridge)
             below = {f"factor_{i}_{j}": unexplained(i, j) / pivot for i in self._axes[j + 1 :]}
             moments = moments.withColumns({f"factor_{j}_{j}": pivot, **below})
         return moments.select(
-            *[name for name in ("group", "start", "size") if name in moments.columns],
+            *[name for name in (*_SERIES, "size") if name in moments.columns],
             F.array(*mean).alias("centre"),
             F.array(*factor.values()).alias("factor"),
             (2 * _sum(F.log(factor[i, i]) for i in self._axes)).alias("log_det"),

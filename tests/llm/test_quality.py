@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -66,6 +67,31 @@ def test_the_estimate_ignores_a_fifth_of_outliers_and_distances_are_mahalanobis(
     assert rejected.sum() < 1030
 
 
+def test_each_small_group_reaches_the_least_determinant_of_all_its_subsets(spark, scratch):
+    random = np.random.default_rng(0)
+    clouds = random.normal(0, 1, (20, 12, 2)) + random.normal(0, 50, (20, 1, 2))
+    clouds[:, :3] += random.choice([-30, 30], (20, 3, 2)) + random.normal(0, 9, (20, 3, 2))
+    table = pa.table({"group": np.arange(20).repeat(12), "x": list(clouds.reshape(-1, 2))})
+    fit = RobustFit(spark.createDataFrame(table).coalesce(2), 2, scratch, ridge=1e-9)
+    for cloud, (_, centre) in zip(clouds, rows_of(fit.estimates, "group", "centre"), strict=True):
+        best = min(combinations(cloud, 9), key=lambda x: np.linalg.det(np.cov(x, rowvar=False)))
+        assert centre == pytest.approx(np.mean(best, axis=0))
+
+
+def test_a_slow_group_goes_on_after_many_quick_ones_have_settled(spark, scratch, caplog):
+    slow = np.random.default_rng(0).normal(0, [10, 0.001], (400, 2))
+    slow[:100, 1] = np.geomspace(0.02, 5, 100)
+    x = np.vstack([slow, np.tile([[0, 0], [1, 0], [0, 3], [100, 90]], (500, 1))])
+    groups = np.concatenate([np.full(400, -1), np.arange(500).repeat(4)])
+    points = spark.createDataFrame(pa.table({"group": groups, "x": list(x)})).coalesce(2)
+    fit = RobustFit(points, 2, scratch, ridge=1e-9)
+    centre = fit.estimates.where("group = -1").first().centre
+    assert centre == pytest.approx(slow[100:].mean(axis=0))
+    assert not fit.unsettled and "still move" not in caplog.text
+    assert RobustFit(points, 2, scratch, max_steps=1).unsettled == 1002
+    assert "1002 estimates still move" in caplog.text
+
+
 def test_documents_are_held_to_their_own_group_without_any_python(spark, monkeypatch):
     random, plans, keep = Random(0), [], Scratch.keep
 
@@ -78,6 +104,8 @@ def test_documents_are_held_to_their_own_group_without_any_python(spark, monkeyp
 
     usual = [Doc(1, prose(random, random.randint(50, 600))) for _ in range(300)]
     usual += [Doc(1, table_text(), None, "tables") for _ in range(40)]
+    usual += [Doc(1, table_text(), "en", f"{n} tables") for n in (24, 25) for _ in range(n)]
+    usual += [Doc(1, prose(random, 100), source="more prose") for _ in range(150)]
     usual += [Doc(1, prose(random, 50), source="rare")]
     unusual = [Doc(2, table_text()) for _ in range(20)]
     unusual += [Doc(2, prose(random, 150).upper()), Doc(2, table_text(), source="rare")]
@@ -99,9 +127,9 @@ def test_documents_are_held_to_their_own_group_without_any_python(spark, monkeyp
 
 
 @pytest.mark.parametrize("docs", [[], [Doc(1, prose(Random(0), 80).upper())]])
-def test_too_few_documents_give_no_distance_and_no_rejection(spark, docs):
+def test_a_lone_document_is_all_that_is_usual(spark, docs):
     judged = judge_quality(documents(spark, docs))
-    assert rows_of(judged, "distance", "kept") == [(None, True)] * len(docs)
+    assert rows_of(judged, "distance", "kept") == [(pytest.approx(0), True)] * len(docs)
 
 
 @pytest.mark.parametrize(("chance", "freedom", "value"), [(0.95, 1, 3.841), (0.999, 5, 20.515)])
