@@ -5,6 +5,9 @@
 Each stage takes all that the one before it kept, and all but the last give documents with the
 columns they were given. A stage's result is written before the next reads it, so a lost executor
 costs no more than the stage in progress.
+
+For every stage, an empty table gives an empty table. Further columns, whatever their names, have no
+effect; the first four stages pass them on unchanged.
 """
 
 from __future__ import annotations
@@ -14,33 +17,41 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sparkledger.llm.classify.language import fit_languages, identify_language
 from sparkledger.llm.common.frames import Workspace, named
 from sparkledger.llm.dedup.near_duplicates import drop_near_duplicates
 from sparkledger.llm.mixing import plan_mixture, repeat_documents
 from sparkledger.llm.pii.redaction import fit_span_model, redact_personal_data
-from sparkledger.llm.queries import (
-    pack_with_checksums,
-    read_table,
-    rotating_weights,
-    with_languages,
-    word_count,
-)
+from sparkledger.llm.queries import pack_with_checksums, read_table, rotating_weights, word_count
 from sparkledger.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents whose language the model rejects, null and letterless texts among them."""
-    identified = with_languages(_enveloped(docs, "doc_id", "text", "lang"))
+    """Learn the languages from `lang`, and drop the documents that the model rejects.
+
+    Null, empty and letterless texts go, and so does one that two languages tie for. A long text is
+    judged whole. Other nulls do not matter, and repeated rows stay or go together. If no document
+    has a language, a warning is logged and all with letters stay.
+    """
+    identified = identify_language(_enveloped(docs, "text"), fit_languages(docs))
     return _opened(identified.where(~F.col("rejected")), docs)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near duplicates, repeated rows included, keep the one with the least id."""
+    """Of each group of near duplicates, repeated rows included, keep the one with the least id.
+
+    If several have that id, one of them stays; a null id comes last. Long texts are compared whole.
+    Null and empty texts resemble nothing, and only lose their exact repeats under the same id.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and correct `n_chars`. Every document stays."""
+    """Replace personal data by placeholders, and correct `n_chars`. Every row stays.
+
+    A long text is searched to its end. Null and empty texts, and all other columns, are unchanged.
+    Repeated rows are redacted alike, and spans that overlap or tie become one placeholder.
+    """
     searched = redact_personal_data(_enveloped(docs, "text", "n_chars"), fit_span_model())
     redacted = F.col("redacted_text")
     changes = {"text": redacted}
@@ -51,14 +62,23 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as often as the mix takes it: up to three times, under the same id."""
+    """Give each document as often as the mix takes it: up to three times, under the same id.
+
+    A text is taken whole, however long. Null and empty ones weigh nothing, and come along whenever
+    all of their source does. A null source is a source of its own. Repeated rows count each time,
+    and a hash of the id breaks ties between documents of one size.
+    """
     enveloped = _enveloped(docs, "doc_id", "text", "source")
     planned = plan_mixture(enveloped, rotating_weights(docs), word_count())
     return _opened(repeat_documents(planned), docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row's tokens into the pieces of sequences of 4,096, each with its `ids`."""
+    """Cut every row's tokens into the pieces of sequences of 4,096, each with its `ids`.
+
+    A null or empty text is just the token that ends a document, and a long one fills as many
+    sequences as it needs. Rows with a null or repeated id are each packed in a place of their own.
+    """
     return pack_with_checksums(docs)
 
 
