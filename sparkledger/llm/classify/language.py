@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,9 +16,11 @@ from sparkledger.llm.common.arrays import struct_array
 from sparkledger.llm.common.frames import annotate
 from sparkledger.llm.common.sampling import SampleBound, labelled_sample
 
+logger = logging.getLogger(__name__)
+
 UNDETERMINED = "und"
-SAMPLE = SampleBound(rows=3_000, size=4_500_000)
-TRAINING = Training(steps=200, rate=0.3, rows=8_192)
+SAMPLE = SampleBound(rows=3_000, size=4_500_000, passages=True)
+TRAINING = Training(dimensions=14, steps=5_000, rate=10.0, least_rate=3.0)
 SUBWORDS = Subwords(1, 4, bucket_bits=17, padding=4)
 
 # One example in this many is set aside for calibration, if a language has that many.
@@ -39,12 +42,12 @@ class LanguageModel:
 
     def predict(self, texts: pa.Array) -> pa.Array:
         names, scores = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
+        lettered = np.array([any(map(str.isalpha, text or "")) for text in texts.to_pylist()])
         if self.classifier:
-            lettered = np.array([any(map(str.isalpha, text or "")) for text in texts.to_pylist()])
             chances = softmax(self.classifier.logits(texts) / self.temperature)[lettered]
             names[lettered] = np.array(self.languages, object)[chances.argmax(axis=1)]
             scores[lettered] = chances.max(axis=1).round(9)
-        rejected = scores < self.threshold
+        rejected = scores < self.threshold if self.classifier else ~lettered
         return struct_array(lang_pred=pa.array(names, "string"), score=scores, rejected=rejected)
 
 
@@ -56,7 +59,7 @@ def fit_languages(
     text_col: str = "text",
     lang_col: str = "lang",
 ) -> LanguageModel:
-    """Learn from a `sample` of the documents that have a text and a language.
+    """Learn from a `sample` of passages from anywhere in the texts that have a language.
 
     Part of the sample is not trained on. It sets the temperature, and the lowest threshold above
     which predictions are right with the given `precision`.
@@ -64,6 +67,7 @@ def fit_languages(
     labelled = docs.select(text_col, F.col(lang_col).cast("string")).toDF("text", "lang")
     examples = labelled_sample(labelled, "lang", sample)
     if not len(examples):
+        logger.warning("no text has a language to learn from, so none will be told or rejected")
         return LanguageModel()
     texts = examples["text"].combine_chunks()
     languages, labels = np.unique(examples["label"].to_numpy(), return_inverse=True)
@@ -101,10 +105,10 @@ def calibrate(logits: np.ndarray, labels: np.ndarray, precision: float) -> tuple
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """Add each whole text's likeliest language `lang_pred`, its `score`, and `rejected`.
 
-    A text that is null or has no letter is `und` with score 0, and rejected; so is every text if
-    the model had nothing to learn from. On a tie the first language by code point wins. Rows are
-    judged one by one, so repeated rows agree and an empty table stays empty. Columns with the three
-    names are replaced, and all others are passed on.
+    A text that is null or has no letter is `und` with score 0, and rejected. If the model had
+    nothing to learn from, all other texts are `und` too, but none of them is rejected. On a tie the
+    first language by code point wins. Rows are judged one by one, so repeated rows agree and an
+    empty table stays empty. Columns with the three names are replaced, and others are passed on.
     """
     schema = "lang_pred string, score double, rejected boolean"
     return annotate(docs, text_col, model.predict, schema)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -10,133 +11,127 @@ import pyarrow as pa
 from sparkledger.llm.classify.subwords import Bags, Subwords
 from sparkledger.llm.common.arrays import ranges
 
-# The confidence, in standard deviations, with which an n-gram must go with a class to be learnt.
+# The confidence, in standard deviations, with which an n-gram must go with a class to learn fast.
 _CONFIDENCE = 3.0
 _MOST_PER_TEXT = 4.0
+_TEXTS_AT_ONCE = 256
+
+# The step sizes of the softmax layer.
+_WEIGHT_RATE, _BIAS_RATE = 0.01, 0.05
 
 
 @dataclass(frozen=True)
 class Training:
-    """Stochastic gradient descent with Adam's step sizes, on at most `rows` embeddings."""
+    """Stochastic gradient descent, one text per step, with AdaGrad's step size per embedding.
+
+    That starts at `rate` for the n-grams that mark a class best, and at `least_rate` for the rest.
+    """
 
     dimensions: int = 8
-    steps: int = 400
-    batch: int = 64
-    rate: float = 1.0
-    rows: int = 16_384
+    steps: int = 6_000
+    rate: float = 10.0
+    least_rate: float = 3.0
     smoothing: float = 0.002
     seed: int = 0
 
 
 @dataclass(frozen=True, eq=False)
 class SubwordClassifier:
-    """`embeddings` of the buckets in `learnt`, all others being zero, and the softmax layer."""
+    """The softmax layer, and `embeddings` of all buckets `seen` in training. Others are zero."""
 
     subwords: Subwords
-    learnt: np.ndarray
+    seen: np.ndarray
     embeddings: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
 
     def logits(self, texts: pa.Array) -> np.ndarray:
-        # Averaging and the linear layer commute, so whichever is narrower gets averaged.
-        dimensions, classes = self.weights.shape
-        if classes < dimensions:
-            return self._average(texts, self.embeddings @ self.weights) + self.bias
-        return self._average(texts, self.embeddings) @ self.weights + self.bias
+        table, layer = self._table_and_layer
+        return self.subwords.average(texts, table) @ layer + self.bias
 
-    def _average(self, texts: pa.Array, learnt_rows: np.ndarray) -> np.ndarray:
-        table = np.zeros((self.subwords.size, learnt_rows.shape[1]), np.float32)
-        table[self.learnt] = learnt_rows
-        return self.subwords.average(texts, table)
+    @cached_property
+    def _table_and_layer(self) -> tuple[np.ndarray, np.ndarray]:
+        # Averaging and the linear layer commute, so whichever is narrower gets averaged.
+        rows, layer = self.embeddings, self.weights
+        if len(self.bias) < len(layer):
+            rows, layer = rows @ layer, np.eye(len(self.bias))
+        table = np.zeros((self.subwords.size, rows.shape[1]), np.float32)
+        table[self.seen] = rows
+        return table, layer
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:
-    powers = np.exp(logits - logits.max(axis=1, keepdims=True))
-    return powers / powers.sum(axis=1, keepdims=True)
+    powers = np.exp(logits - logits.max(axis=-1, keepdims=True))
+    return powers / powers.sum(axis=-1, keepdims=True)
 
 
 def train(
     texts: pa.Array, labels: np.ndarray, classes: int, subwords: Subwords, training: Training
 ) -> SubwordClassifier:
-    """Fit embeddings and softmax together to texts whose labels count from 0.
+    """Fit the softmax and the embedding of every n-gram in texts whose labels count from 0.
 
-    A few telling words vanish in the mean of a long text, and plain descent would sooner memorise
-    the other words. So each embedding's step is scaled by how reliably its n-gram marks a class.
+    A step touches only the rows of its own text, so the width of the hash alone bounds the memory.
+    A few telling words vanish in the mean of a long text, and equal steps would sooner memorise the
+    other words. So an embedding's steps are larger the more reliably its n-gram marks a class.
     """
-    random = np.random.default_rng(training.seed)
-    bags = subwords.bags(texts)
-    reliability = _reliability(bags, labels, classes, subwords.size)
-    learnt = np.argsort(-reliability, kind="stable")[: training.rows]
-    learnt = learnt[reliability[learnt] > 0]
-    bags = _restricted(bags, learnt, subwords.size)
-
-    embeddings = np.zeros((len(learnt), training.dimensions), np.float32)
-    weights = random.standard_normal((training.dimensions, classes)).astype(np.float32)
+    random, bags = np.random.default_rng(training.seed), subwords.bags(texts)
+    seen, reliability = _reliability(bags, labels, classes, subwords.size)
+    # A row holds an embedding, its summed squared gradients and its rate, and is moved as a whole.
+    state = np.zeros((subwords.size, training.dimensions + 2), np.float32)
+    state[seen, -1] = training.least_rate + training.rate * reliability
+    rows = state.view(f"V{state[0].nbytes}").ravel()
+
+    weights = random.standard_normal((training.dimensions, classes), np.float32)
+    weights -= weights.mean(axis=1, keepdims=True)
+    weights /= 2 * np.linalg.norm(weights, axis=0) + 1e-9
     bias = np.zeros(classes, np.float32)
-    pace = (reliability[learnt, None] / reliability.max(initial=1e-12)).astype(np.float32)
-    optimisers = _Adam(embeddings, training.rate * pace), _Adam(weights, 0.05), _Adam(bias, 0.05)
-    targets = np.eye(classes) * (1 - training.smoothing) + training.smoothing / classes
-
-    for step in range(training.steps):
-        batch = random.integers(len(labels), size=training.batch)
-        sizes = bags.bounds[batch + 1] - bags.bounds[batch]
-        entries, text = ranges(bags.bounds[batch], sizes), np.repeat(np.arange(len(batch)), sizes)
-        shares = np.zeros((len(batch), len(learnt)), np.float32)
-        shares[text, bags.buckets[entries]] = bags.shares[entries]
-
-        hidden = shares @ embeddings
-        error = (softmax(hidden @ weights + bias) - targets[labels[batch]]).astype(np.float32)
-        gradients = shares.T @ (error @ weights.T), hidden.T @ error, error.sum(axis=0)
-        for optimiser, gradient in zip(optimisers, gradients):
-            optimiser.step(gradient, 1 - step / training.steps)
-    return SubwordClassifier(subwords, learnt, embeddings, weights, bias)
-
-
-class _Adam:
-    def __init__(self, values: np.ndarray, rate: float | np.ndarray) -> None:
-        self._values, self._rate, self._steps = values, rate, 0
-        self._mean, self._square = np.zeros_like(values), np.zeros_like(values)
-
-    def step(self, gradient: np.ndarray, fraction: float) -> None:
-        self._steps += 1
-        self._mean += (gradient - self._mean) * max(0.1, 1 / self._steps)
-        self._square += (gradient * gradient - self._square) * max(0.01, 1 / self._steps)
-        self._values -= fraction * self._rate * self._mean / (np.sqrt(self._square) + 1e-9)
-
-
-def _reliability(bags: Bags, labels: np.ndarray, classes: int, size: int) -> np.ndarray:
-    """How far, at least, the share of a class among the texts with an n-gram exceeds its prior.
-
-    That is Wilson's lower bound. A text counts for more the denser the n-gram is in it, as long
-    texts hold many by chance. A trace of the plain share lets tiny samples be learnt too.
+    # A rare class's texts come more often in an epoch, by the root of how much rarer it is.
+    peers = np.bincount(labels)[labels]
+    epoch = np.arange(len(labels)).repeat(np.sqrt(peers.max() / peers).round().astype(int))
+    epochs = [random.permutation(epoch) for _ in range(training.steps // len(epoch) + 1)]
+
+    for step, text in enumerate(np.concatenate(epochs)[: training.steps]):
+        bag = slice(bags.bounds[text], bags.bounds[text + 1])
+        own, shares = state.take(bags.buckets[bag], axis=0), bags.shares[bag]
+        hidden = (shares @ own)[:-2]
+        error = softmax(hidden @ weights + bias) - training.smoothing / classes
+        error[labels[text]] -= 1 - training.smoothing
+
+        slope, remaining = weights @ error, 1 - step / training.steps
+        own[:, -2] += shares * shares * (slope @ slope)
+        own[:, :-2] -= np.outer(slope, shares * own[:, -1] / np.sqrt(own[:, -2] + 1e-9)).T
+        rows[bags.buckets[bag]] = own.view(rows.dtype).ravel()
+        weights -= remaining * _WEIGHT_RATE * np.outer(hidden, error)
+        bias -= remaining * _BIAS_RATE * error
+    return SubwordClassifier(subwords, seen.astype(np.int32), state[seen, :-2], weights, bias)
+
+
+def _reliability(
+    bags: Bags, labels: np.ndarray, classes: int, size: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that occur and, from 0 to 1, how far some class exceeds its prior in their texts.
+
+    That is by Wilson's lower bound. A text counts for more the denser the n-gram is in it, as long
+    texts hold many by chance.
     """
-    label = np.repeat(labels.astype(np.min_scalar_type(classes)), np.diff(bags.bounds))
-    usual = np.median(bags.shares) if len(label) else 1.0
-
-    def evidence(one: int) -> np.ndarray:
-        total = np.zeros(size)
-        for low in range(0, len(label), size):
-            own = low + np.flatnonzero(label[low : low + size] == one)
-            weights = np.minimum(np.sqrt(bags.shares[own] / usual), _MOST_PER_TEXT)
-            total += np.bincount(bags.buckets[own], weights, size)
-        return total
-
-    everything, best = sum(map(evidence, range(classes))), np.zeros(size)
-    seen = np.flatnonzero(everything)
-    doubt = _CONFIDENCE**2 / everything[seen]
-    for of_class in map(evidence, range(classes)):
-        share, prior = of_class[seen] / everything[seen], of_class.sum() / (everything.sum() + 1)
+    usual = np.median(bags.shares) if len(bags.shares) else 1.0
+
+    def evidence(label: int) -> tuple[np.ndarray, np.ndarray]:
+        total, texts = np.zeros(size), np.flatnonzero(labels == label)
+        for some in np.array_split(texts, len(texts) // _TEXTS_AT_ONCE + 1):
+            entries = ranges(bags.bounds[some], np.diff(bags.bounds)[some])
+            weights = np.minimum(np.sqrt(bags.shares[entries] / usual), _MOST_PER_TEXT)
+            total += np.bincount(bags.buckets[entries], weights, size)
+        return np.flatnonzero(total), total[total > 0]
+
+    by_class, everything, best = list(map(evidence, range(classes))), np.zeros(size), np.zeros(size)
+    for buckets, amounts in by_class:
+        everything[buckets] += amounts
+    for buckets, amounts in by_class:
+        share, prior = amounts / everything[buckets], amounts.sum() / (everything.sum() + 1)
+        doubt = _CONFIDENCE**2 / everything[buckets]
         margin = np.sqrt(doubt * share * (1 - share) + doubt**2 / 4)
         at_least = (share + doubt / 2 - margin) / (1 + doubt)
-        surely, seemingly = (np.maximum(s - prior, 0) / (1 - prior) for s in (at_least, share))
-        best[seen] = np.maximum(best[seen], surely + 1e-3 * seemingly / (1 + doubt))
-    return np.where(best >= best.max() / 20, best, 0)
-
-
-def _restricted(bags: Bags, learnt: np.ndarray, size: int) -> Bags:
-    """The bags with only the learnt buckets, renumbered from 0."""
-    numbers = np.full(size, -1, np.int32)
-    numbers[learnt] = np.arange(len(learnt))
-    kept = np.flatnonzero(numbers[bags.buckets] >= 0)
-    return Bags(numbers[bags.buckets[kept]], bags.shares[kept], np.searchsorted(kept, bags.bounds))
+        best[buckets] = np.maximum(best[buckets], (at_least - prior) / (1 - prior))
+    seen = np.flatnonzero(everything)
+    return seen, best[seen] / best.max(initial=1e-12)

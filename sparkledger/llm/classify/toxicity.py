@@ -14,7 +14,7 @@ from sparkledger.llm.common.frames import annotate
 from sparkledger.llm.common.sampling import SampleBound, labelled_sample
 
 SAMPLE = SampleBound(rows=4_000, size=5_000_000)
-TRAINING = Training(steps=600, rate=3.0, rows=4_096)
+TRAINING = Training(dimensions=4, steps=6_000, rate=500.0, least_rate=0.03)
 
 # Digits and these symbols stand in for letters in disguised words.
 SUBWORDS = Subwords(3, 6, bucket_bits=20, also_in_words="0123456789@", padding=600)

@@ -2,26 +2,37 @@
 
 from __future__ import annotations
 
+import logging
+from collections import Counter
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sparkledger.llm.common.frames import Workspace
+from sparkledger.llm.common.frames import Workspace, utf8
 from sparkledger.operators.lookups import lookup
 
+logger = logging.getLogger(__name__)
+
 # A text's chance to be drawn falls with its length plus this many bytes.
 _FIXED_COST = 1000
 
+# So many candidates are drawn for each row of the bound, by their hashes and sizes alone.
+_CANDIDATES_PER_ROW = 8
+
 
 @dataclass(frozen=True)
 class SampleBound:
-    """The most texts, and bytes of text, that a model is fitted on. Texts are never cut."""
+    """The most examples, and bytes of text, that a model is fitted on.
+
+    An example is a whole text. With `passages` it is any one of the equal parts, of at most
+    `size / rows` bytes, that a text is cut into; that suits labels which hold for every part.
+    """
 
     rows: int
     size: int
+    passages: bool = False
 
 
 def labelled_sample(
@@ -32,34 +43,69 @@ def labelled_sample(
     labels: DataFrame | None = None,
     id_col: str = "doc_id",
 ) -> pa.Table:
-    """Distinct texts as `text`, with their `label`, in an order that depends only on the texts.
+    """Distinct examples as `text`, with their `label`, in an order that depends only on the texts.
 
-    The label is a column of `docs`, or of `labels` if that table is given. Each label gets about an
-    equal part of the bound, and shorter texts are likelier, so that more of them fit. Empty and
-    unlabelled texts are left out. Of several labels for one text, the greatest counts.
+    The label is a column of `docs`, or of `labels` if that table is given. Every label has an equal
+    part of the bound to itself, and what one leaves is open to all. An example that does not fit is
+    passed over, and shorter ones are likelier. Empty and unlabelled texts are left out. Of several
+    labels for one text, the greatest counts.
     """
-    text = F.make_valid_utf8(F.col(text_col).cast("string"))
-    described = F.xxhash64(text_col).alias("key"), F.octet_length(text_col).alias("size")
+    key, size = F.xxhash64(text_col).alias("key"), F.octet_length(text_col).alias("size")
     if labels is None:
-        rows = docs.select(*described, F.col(label_col).alias("label"))
+        rows = docs.select(key, size, F.col(label_col).alias("label"))
     else:
         known = labels.groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).alias("label"))
-        rows = lookup(docs.select(*described, F.col(id_col).alias("id")), known, "id", how="inner")
-    usable = rows.where(F.col("label").isNotNull() & F.col("size").between(1, bound.size))
+        rows = lookup(docs.select(key, size, F.col(id_col).alias("id")), known, "id", how="inner")
+
+    usable = rows.where(F.col("label").isNotNull() & (F.col("size") > 0))
+    drawn, classes = _candidates(usable, bound)
+    drawn = drawn.filter(_fitting(drawn, classes, bound))
+    if missing := classes - len(drawn["label"].unique()):
+        logger.warning("%d of %d labels have no example that fits %s", missing, classes, bound)
+
+    chosen = F.broadcast(docs.sparkSession.createDataFrame(drawn))
+    found = docs.select(key, utf8(text_col).alias("bytes")).join(chosen, "key")
+    part = F.substring("bytes", F.col("start") + 1, F.col("size")).cast("string")
+    examples = found.select("draw", F.make_valid_utf8(part).alias("text"), "label").distinct()
+    return examples.toArrow().sort_by("draw").select(["text", "label"])
 
-    with Workspace(docs.sparkSession) as steps:
-        greatest = F.max("size").alias("size"), F.max("label").alias("label")
-        distinct = steps.keep(usable.groupBy("key").agg(*greatest))
-        appeal = 1 / (F.col("size") + _FIXED_COST)
+
+def _candidates(texts: DataFrame, bound: SampleBound) -> tuple[pa.Table, int]:
+    """Examples in a random order in which the labels take turns, and the number of labels."""
+    size, parts, part = F.col("size"), F.col("parts"), F.col("part")
+    cut_into = F.ceil(size / max(bound.size // bound.rows, 1)) if bound.passages else F.lit(1)
+    appeal = 1 / (size / parts + _FIXED_COST)
+
+    with Workspace(texts.sparkSession) as steps:
+        greatest = F.max(size).alias("size"), F.max("label").alias("label")
+        distinct = steps.keep(texts.groupBy("key").agg(*greatest)).withColumn("parts", cut_into)
         classes = distinct.groupBy("label").agg(F.sum(appeal).alias("appeal"))
         classes, count = steps.keep_measured(classes, F.count("*"))
-        # Of each label, about n texts have a turn below n.
-        turn = F.shiftrightunsigned("key", 11) / 2.0**53 * F.col("appeal") / appeal
-        queued = lookup(distinct, classes, "label").withColumn("turn", turn)
-        near = queued.where(F.col("turn") <= 8 * bound.rows / max(count, 1))
-        drawn = near.orderBy("turn", "key").limit(bound.rows).toArrow()
-
-    drawn = drawn.filter(np.cumsum(drawn["size"].to_numpy(), dtype=np.int64) <= bound.size)
-    chosen = docs.sparkSession.createDataFrame(drawn.select(["key", "label"]))
-    found = docs.select(described[0], text.alias("text")).join(F.broadcast(chosen), "key")
-    return found.dropDuplicates(["key"]).toArrow().sort_by("key").select(["text", "label"])
+
+        start, end = (F.call_function("div", size * n, parts).cast("int") for n in (part, part + 1))
+        draw = F.xxhash64("key", part)
+        # Of each label, about n examples have a turn below n. A text's parts share its chance.
+        turn = F.shiftrightunsigned(draw, 11) / 2.0**53 * F.col("appeal") / appeal * parts
+        examples = (
+            lookup(distinct, classes, "label")
+            .withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
+            .withColumns({"draw": draw, "turn": turn, "start": start, "size": end - start})
+        )
+        most = _CANDIDATES_PER_ROW * bound.rows
+        first = examples.where(F.col("turn") <= most / max(count, 1)).orderBy("turn", "draw")
+        return first.limit(most).select("key", "draw", "start", "size", "label").toArrow(), count
+
+
+def _fitting(candidates: pa.Table, classes: int, bound: SampleBound) -> pa.Array:
+    """Which candidates to take: first each label within its own part, then all within the rest."""
+    queue = list(zip(candidates["label"].to_pylist(), candidates["size"].to_pylist()))
+    taken, rows, sizes = [False] * len(queue), Counter(), Counter()
+    rows_left, size_left = bound.rows, bound.size
+    for sharers in (classes, 1):
+        for number, (label, size) in enumerate(queue):
+            has_room = sharers * (rows[label] + 1) <= bound.rows and rows_left > 0
+            fits = sharers * (sizes[label] + size) <= bound.size and size <= size_left
+            if has_room and fits and not taken[number]:
+                taken[number], rows_left, size_left = True, rows_left - 1, size_left - size
+                rows[label], sizes[label] = rows[label] + 1, sizes[label] + size
+    return pa.array(taken, pa.bool_())

@@ -101,8 +101,9 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language. The `held_out` quarter is not learnt from."""
-    identified = with_languages(read_table(spark, folder))
-    return identified.select("doc_id", "held_out", "lang_pred", "score", "rejected")
+    docs, held_out = read_table(spark, folder), _in_fold(2, of=4)
+    identified = identify_language(docs, fit_languages(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
 
 
 def repeated_bytes_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,13 +132,6 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
 
 
-def with_languages(docs: DataFrame) -> DataFrame:
-    """`identify_language` with a model of the documents that are not `held_out`."""
-    held_out = _in_fold(2, of=4)
-    model = fit_languages(docs.where(~held_out))
-    return identify_language(docs, model).withColumn("held_out", held_out)
-
-
 def word_count() -> Column:
     return F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0))
 

@@ -2,19 +2,30 @@
 
 from __future__ import annotations
 
+import math
+import unicodedata
+from collections import Counter
+from itertools import groupby
 from random import Random
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from sparkledger.llm.classify.language import calibrate, fit_languages, identify_language
-from sparkledger.llm.classify.model import Training, softmax, train
+from sparkledger.llm.classify.language import (
+    LanguageModel,
+    calibrate,
+    fit_languages,
+    identify_language,
+)
+from sparkledger.llm.classify.model import SubwordClassifier, Training, softmax, train
 from sparkledger.llm.classify.subwords import Subwords
 from sparkledger.llm.classify.toxicity import fit_toxicity, score_toxicity
 from sparkledger.llm.common.sampling import SampleBound, labelled_sample
 from tests.llm.corpora import SYLLABLES, Doc, documents, odd_docs, prose
-from tests.support import rows_of
+from tests.support import data_folder, rows_of
 
 LABELS = "doc_id bigint, toxic int"
 
@@ -23,6 +34,45 @@ INSULTS = ["nincompoop", "blockhead", "dumbbell", "numbskull"]
 DISGUISED = ["nincompooop", "BLOCKHEADS", "dumbbe11", "numbskul"]
 
 
+def plain_buckets(text: str | None, subwords: Subwords) -> list[int]:
+    """The hashed n-grams of each lower-cased word with its two ends, one character at a time."""
+
+    def in_word(character: str) -> bool:
+        return unicodedata.category(character)[0] in "LM" or character in subwords.also_in_words
+
+    def bucket(codes: list[int]) -> int:
+        hashed = 1
+        for code in codes:
+            hashed = ((hashed ^ hashed >> 15) + code) * 0x9E3779B1 % 2**32
+        return hashed >> 32 - subwords.bucket_bits
+
+    runs = [list(run) for is_word, run in groupby(text or "", in_word) if is_word]
+    words = [[0, *[ord(character.lower()[0]) for character in run], 0] for run in runs]
+    sizes = range(subwords.shortest, subwords.longest + 1)
+    ngrams = [w[at : at + size] for w in words for size in sizes for at in range(len(w) - size + 1)]
+    return list(filter(None, (bucket(ngram) for ngram in ngrams if ngram != [0])))
+
+
+def plain_chances(model: SubwordClassifier, texts: list[str | None]) -> list[list[float]]:
+    """For each text, the softmax of the linear layer over the mean of its n-grams' embeddings."""
+    embeddings, chances = dict(zip(model.seen.tolist(), model.embeddings.tolist())), []
+    for text in texts:
+        buckets = plain_buckets(text, model.subwords)
+        vectors = [embeddings[bucket] for bucket in buckets if bucket in embeddings]
+        mean = [sum(axis) / (len(buckets) + model.subwords.padding) for axis in zip(*vectors)]
+        layer = zip(model.weights.T.tolist(), model.bias.tolist())
+        logits = [bias + sum(m * w for m, w in zip(mean, weights)) for weights, bias in layer]
+        powers = [math.exp(logit - max(logits)) for logit in logits]
+        chances.append([power / sum(powers) for power in powers])
+    return chances
+
+
+def accuracy(model: LanguageModel, docs: list[Doc]) -> float:
+    """The share of the documents that get their own language and are not rejected."""
+    found = model.predict(pa.array([doc.text for doc in docs])).to_pylist()
+    return np.mean([f["lang_pred"] == d.lang and not f["rejected"] for f, d in zip(found, docs)])
+
+
 def abusive(random: Random, insults: list[str], words: int = 120) -> str:
     return " ".join(f"{prose(random, 30)} {random.choice(insults)}" for _ in range(words // 30))
 
@@ -83,10 +133,45 @@ def test_more_classes_than_dimensions_can_be_learnt():
     assert np.mean(model.logits(texts[300:]).argmax(axis=1) == labels[300:]) > 0.95
 
 
-def test_without_known_languages_every_text_is_undetermined(spark):
-    docs = documents(spark, [Doc(1, "some words", lang=None)])
-    identified = identify_language(docs, fit_languages(docs))
-    assert rows_of(identified, "lang_pred", "score", "rejected") == [("und", 0, True)]
+def test_without_known_languages_every_text_is_undetermined_but_none_with_letters_rejected(spark):
+    docs = documents(spark, [Doc(1, "some words", lang=None), Doc(2, "123", lang=None)])
+    found = rows_of(identify_language(docs, fit_languages(docs)), "lang_pred", "score", "rejected")
+    assert found == [("und", 0, False), ("und", 0, True)]
+
+
+def test_a_hundred_languages_of_one_alphabet_are_told_apart(spark):
+    random = Random(0)
+    syllables = ["".join(random.choices(ascii_lowercase, k=3)) for _ in range(2500)]
+    spellings = [syllables[number::100] for number in range(100)]
+
+    def written(number: int) -> Doc:
+        words = [random.choices(spellings[number % 100], k=random.randint(1, 4)) for _ in range(80)]
+        return Doc(number, " ".join(map("".join, words)), f"l{number % 100}")
+
+    model = fit_languages(documents(spark, map(written, range(3000))))
+    new = list(map(written, range(400)))
+    assert accuracy(model, new) > 0.98
+
+
+def test_a_few_very_long_texts_cost_no_other_language_its_examples(spark):
+    random, given = Random(0), pq.read_table(f"{data_folder('sf0.01')}/documents.parquet")
+    words = ["".join(random.choices(["kka", "uu", "jy", "vä", "ssa"], k=3)) for _ in range(99)]
+    books = [Doc(-n, " ".join(random.choices(words, k=280_000)), "fi") for n in range(1, 6)]
+    docs = [Doc(**row) for row in given.select(Doc._fields).to_pylist()]
+    model = fit_languages(documents(spark, docs[:750] + books))
+    assert set(model.languages) == {doc.lang for doc in docs + books}
+
+    new = [*docs[750:], Doc(-9, " ".join(words), "fi")]
+    assert accuracy(model, new) > 0.98
+
+
+def test_every_ngram_of_the_examples_gets_an_embedding():
+    random, subwords = Random(0), Subwords(3, 6, bucket_bits=20)
+    texts = [prose(random, 200, lang) for lang in list(SYLLABLES) * 20]
+    model = train(pa.array(texts), np.arange(60) % 3, 3, subwords, Training(steps=60))
+    occurring = {bucket for text in texts for bucket in plain_buckets(text, subwords)}
+    assert set(model.seen[model.embeddings.any(axis=1)]) == occurring
+    assert len(occurring) > 30_000
 
 
 def test_calibration_undoes_overconfidence_and_its_threshold_gives_the_precision():
@@ -119,3 +204,13 @@ def test_the_training_sample_is_bounded_balanced_and_repeatable(spark):
     assert by_rows == by_size
     assert len(by_rows) == 100
     assert 35 <= by_rows["label"].to_pylist().count("de") <= 65
+
+
+def test_a_text_that_does_not_fit_is_passed_over_and_shuts_nobody_out(spark, caplog):
+    docs = [Doc(n, f"text number {n:05}", "en" if n % 2 else "de") for n in range(200)]
+    docs += [Doc(n, f"{n}" * 900, "long") for n in range(5)] + [Doc(9, "x" * 9000, "too long")]
+    sample = labelled_sample(documents(spark, docs), "lang", SampleBound(500, 4000))
+    taken = Counter(sample["label"].to_pylist())
+    assert taken["long"] >= 1 and min(taken["en"], taken["de"]) >= 1000 // 17
+    assert 4000 - 17 < sum(map(len, sample["text"].to_pylist())) <= 4000
+    assert "1 of 4 labels have no example" in caplog.text

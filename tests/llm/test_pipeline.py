@@ -6,13 +6,88 @@ from collections import Counter
 from random import Random
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from sparkledger.llm.common.frames import Workspace
 from sparkledger.storage.folders import Folder
 from sparkledger.storage.scratch import shared_folder
-from tests.llm.corpora import SYLLABLES, Doc, arrow_documents, documents, odd_docs, prose, words_of
-from tests.support import rows_of
+from tests.llm.corpora import (
+    CLASHING,
+    SYLLABLES,
+    Doc,
+    arrow_documents,
+    documents,
+    odd_docs,
+    prose,
+    words_of,
+)
+from tests.llm.test_packing import ids_of
+from tests.support import assert_same_rows, rows_of
+
+STAGES = dict(corpus_pipeline.STAGES)
+
+
+@pytest.fixture(scope="module")
+def odd() -> list[Doc]:
+    """Odd rows with a text of over a megabyte, and documents that tie in text or in size."""
+    random = Random(1)
+    tied = [Doc(n, prose(random, 50), source="tied") for n in range(20)]
+    return [*odd_docs(long_words=170_000), *tied, tied[0]._replace(doc_id=20)]
+
+
+def kept_by(spark, stage: str, docs: list[Doc]) -> list[Doc]:
+    """What one stage makes of some documents. It must pass the clashing columns on as they are."""
+    given = documents(spark, docs)
+    result = STAGES[stage](spark, given, "unused")
+    assert result.dtypes == given.dtypes
+    rows = rows_of(result)
+    assert {row[5:] for row in rows} == {tuple(CLASHING)}
+    assert all(n_chars == (text and len(text) or n_chars) for _, text, _, _, n_chars, *_ in rows)
+    return [Doc(*row[:4]) for row in rows]
+
+
+def test_the_language_stage_drops_texts_without_letters(spark, odd):
+    lettered = [doc for doc in odd if words_of(doc.text)]
+    assert_same_rows(kept_by(spark, "language_id", odd), lettered)
+
+
+def test_the_language_stage_passes_an_unlabelled_corpus_on_and_says_so(spark, odd, caplog):
+    unlabelled = [doc._replace(lang=None) for doc in odd]
+    lettered = [doc for doc in unlabelled if words_of(doc.text)]
+    assert_same_rows(kept_by(spark, "language_id", unlabelled), lettered)
+    assert "no text has a language to learn from" in caplog.text
+
+
+def test_the_deduplication_stage_drops_repeated_rows_and_later_copies(spark, odd):
+    distinct = {doc for doc in odd if doc.doc_id != 20}
+    assert_same_rows(kept_by(spark, "near_dedup", odd + odd[:2]), distinct)
+
+
+def test_the_redaction_stage_changes_nothing_but_personal_data(spark, odd):
+    def signed(signature: str) -> list[Doc]:
+        return [d._replace(text=f"{d.text} {signature}") if d.text else d for d in odd]
+
+    # The address is made up for the test.
+    assert_same_rows(kept_by(spark, "pii", signed("ann@example.org")), signed("<EMAIL>"))
+
+
+def test_the_mixing_stage_repeats_small_sources_and_takes_rows_whole(spark, odd):
+    given, taken = Counter(odd), Counter(kept_by(spark, "mixing", odd))
+    assert set(taken) <= set(given)
+    for doc, count in given.items():
+        assert taken[doc] <= count if doc.source == "web" else taken[doc] == 3 * count
+    assert taken[max(odd, key=lambda doc: len(doc.text or ""))] == 1
+
+
+def test_the_packing_stage_places_every_token_of_every_row(spark, odd):
+    packed = STAGES["packing"](spark, documents(spark, odd), "unused")
+    pieces = rows_of(packed, "sequence_id", "offset", "length", "start", "doc_id", "doc_tokens")
+    expected = [(doc.doc_id, len(ids_of(doc.text or "")) + 1) for doc in odd]
+    assert_same_rows([piece[4:] for piece in pieces if piece[3] == 0], expected)
+    starts = [4096 * sequence + offset for sequence, offset, *_ in pieces]
+    ends = [start + piece[2] for start, piece in zip(starts, pieces)]
+    assert [*starts, sum(tokens for _, tokens in expected)] == [0, *ends]
 
 
 def test_every_stage_takes_effect_and_keeps_the_columns(spark):

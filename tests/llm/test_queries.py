@@ -13,6 +13,7 @@ import pytest
 
 from sparkledger.llm import queries, query_sql
 from sparkledger.llm.pii.candidates import BASE_KINDS
+from tests.llm.test_classifiers import plain_chances
 from tests.llm.test_packing import END, ids_of
 from tests.llm.test_pii import strict_matches
 from tests.llm.test_quality import COUNTS, counts_of
@@ -66,7 +67,7 @@ def test_toxicity_is_right_on_held_out_labels_and_does_not_depend_on_them(spark,
 
     assert all(held_out == (fold_of(doc_id, 5) == 0) for doc_id, held_out, *_ in rows)
     cases = Counter((labels.get(doc_id), said) for doc_id, held_out, _, said in rows if held_out)
-    assert cases[1, 1] > 9 * max(cases[1, 0], cases[0, 1])
+    assert cases[1, 1] > 18 * max(cases[1, 0], cases[0, 1])
 
 
 def test_languages_are_right_on_held_out_documents(spark):
@@ -76,6 +77,30 @@ def test_languages_are_right_on_held_out_documents(spark):
     assert np.mean([lang == langs[n] and not rejected for n, _, lang, _, rejected in rows]) > 0.98
 
 
+def test_both_classifiers_score_as_plain_hashing_mean_and_softmax_do(spark, monkeypatch):
+    texts, models = sample_column("sf0.001", "documents", "text"), []
+
+    def remembering(fit):
+        def fit_and_remember(*arguments):
+            models.append(fit(*arguments))
+            return models[-1]
+
+        return fit_and_remember
+
+    for name in ("fit_toxicity", "fit_languages"):
+        monkeypatch.setattr(queries, name, remembering(getattr(queries, name)))
+    scored = rows_of(queries.toxicity_scores(spark, data_folder("sf0.001")))[::3]
+    chances = plain_chances(models[0], [texts[row[0]] for row in scored])
+    assert [row[2] for row in scored] == pytest.approx([toxic for _, toxic in chances], abs=1e-5)
+
+    told = rows_of(queries.language_predictions(spark, data_folder("sf0.001")))[::3]
+    chances = plain_chances(models[1].classifier, [texts[row[0]] for row in told])
+    tempered = np.array(chances) ** (1 / models[1].temperature)
+    assert [row[2] for row in told] == [models[1].languages[n] for n in tempered.argmax(axis=1)]
+    scores = tempered.max(axis=1) / tempered.sum(axis=1)
+    assert [row[3] for row in told] == pytest.approx(scores, abs=1e-5)
+
+
 def test_quality_keeps_good_documents_and_rejects_more_than_the_base_rules(spark):
     texts = sample_column("sf0.01", "documents", "text")
     good = sample_column("sf0.01", "labels", "quality")
