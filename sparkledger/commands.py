@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from sparkledger.models import anomalies, forecast, segments
+from sparkledger.models import anomalies, forecast, fraud, segments
 from sparkledger.models import loans as loan_models
 from sparkledger.plans.countries import files as country_files
 from sparkledger.plans.countries import report as country_report
@@ -120,4 +120,5 @@ COMMANDS = (
     segments.customer_segments,
     forecast.transfer_volume_forecast,
     anomalies.transfer_anomaly_scores,
+    fraud.transfer_fraud_model,
 )

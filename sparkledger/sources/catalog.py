@@ -96,6 +96,9 @@ SQUADS = TableSpec(
     },
 )
 
+# The transfers that staff looked into. `fraudulent` is null while they have not decided.
+REVIEWS = TableSpec("transfer_reviews", {"transfer_id": "bigint", "fraudulent": "boolean"})
+
 LANDED_FILES = TableSpec(
     "landed_files",
     {
@@ -165,6 +168,7 @@ TABLES = (
     COUNTRIES,
     USERS,
     SQUADS,
+    REVIEWS,
     LANDED_FILES,
     TRANSFERS,
     CUSTOMER_FEED,

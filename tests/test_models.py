@@ -12,9 +12,10 @@ from pyspark.ml import PipelineModel
 
 from sparkledger.models.anomalies import transfer_anomaly_scores
 from sparkledger.models.forecast import transfer_volume_forecast
+from sparkledger.models.fraud import transfer_fraud_model
 from sparkledger.models.loans import emi_estimate_model, loan_default_model, loans_with_customers
 from sparkledger.models.segments import TRAITS, customer_segments
-from sparkledger.sources.catalog import ACCOUNTS, CUSTOMERS, LOANS, TRANSFERS
+from sparkledger.sources.catalog import ACCOUNTS, CUSTOMERS, LOANS, REVIEWS, TRANSFERS
 from sparkledger.storage.outputs import Output
 from tests.support import assert_same_rows, at, data_folder, rows_of, run_sql, write_table
 
@@ -179,3 +180,21 @@ def test_planted_anomalies_score_highest_and_for_the_right_reason(spark, tmp_pat
     assert len(scored) == len(rows)
     assert [reason for _, _, reason in scored[:4]] == list(planted)
     assert min(score for _, score, _ in scored[:4]) > 3 * max(score for _, score, _ in scored[4:])
+
+
+def test_reviews_teach_a_better_ranking_than_the_anomaly_score(spark, inputs, output):
+    scores = transfer_fraud_model(spark, inputs, output, folds=2)
+    rows = rows_of(scores, "fraudulent", "fraud_score")
+    assert [(len(rows),)] == run_sql("SELECT count(DISTINCT transfer_id) FROM transfers", inputs)[1]
+    fraud, honest = [np.array([s for label, s in rows if label is side]) for side in (True, False)]
+    quality = Output(spark, output).read("quality").first()
+    area = quality.fraud_score_area_under_roc
+    assert area == pytest.approx((fraud[:, None] > honest).mean(), abs=0.005)
+    assert area > quality.anomaly_score_area_under_roc > 0.7
+
+
+def test_without_a_decided_review_no_transfer_is_likelier_fraud(spark, tmp_path):
+    write_table(tmp_path, ACCOUNTS, [(1,), (2,)])
+    write_table(tmp_path, TRANSFERS, [(1, at(), at(), 1, 2, 5), (2, at(), at(), None, 2, None)])
+    scores = transfer_fraud_model(spark, write_table(tmp_path, REVIEWS, [(1, None), (9, True)]))
+    assert rows_of(scores, "transfer_id", "fraud_score") == [(1, 0.5), (2, 0.5)]
