@@ -10,40 +10,43 @@ fingerprint thus depends on its text alone, and those of different corpora can b
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkledger.llm.common.frames import named
+
 BITS = 64
 
 # Terms are lower-cased runs of letters and digits, and runs of other visible characters.
 TERM_PATTERN = r"[\p{L}\p{M}\p{N}]++|[^\s\p{L}\p{M}\p{N}\p{Z}]++"
 FULL_WEIGHT_LENGTH = 8
 
-# Votes are counted for four bits at once, in the 16-bit lanes of a long. No weight reaches 256, so
-# this many terms fill no lane beyond 15 bits.
-_LANE_BITS = 16
-_ONE_PER_LANE = 0x0001_0001_0001_0001
-_TERMS_PER_TALLY = 128
+# A term's code is its hash with its length in the lowest bits, so that only longs need sorting.
+_LENGTH_MASK = 15
 
 
 def fingerprint_documents(
-    docs: DataFrame, text_col: str = "text", fingerprint_col: str = "fingerprint"
+    docs: DataFrame, keep: Sequence[str] = ("doc_id",), text_col: str = "text"
 ) -> DataFrame:
-    """Add the `simhash` of each whole text, however long, in place of any column of that name.
+    """For each row, a few narrow columns to `keep`, and the `fingerprint` of its whole text.
 
-    Each is computed within its row, so nothing is shuffled, repeated rows agree, and an empty table
-    stays empty. It works on streams too.
+    That is a long. A tied vote gives a 0 bit, so a null or blank text gives 0. Votes are added up
+    in the task that reads the text, however long it is, and only their sums are shuffled. Repeated
+    rows stay repeated, no other column is read, and an empty table stays empty.
     """
-    return docs.withColumn(fingerprint_col, simhash(F.col(text_col)))
-
-
-def simhash(text: Column) -> Column:
-    """The fingerprint as a long. A tied vote gives a 0 bit, so a null or blank text gives 0."""
-    lowered = F.lower(F.coalesce(text.cast("string"), F.lit("")))
-    terms = F.sort_array(F.regexp_extract_all(lowered, F.lit(TERM_PATTERN), 0))
-    return _once(_once(terms, _votes), _elected_bits)
+    text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
+    # Equal rows multiply all their votes alike, so those of one partition can be counted together.
+    identity = {
+        "row": F.struct(named(keep)),
+        "text_hash": F.xxhash64(text),
+        "partition": F.spark_partition_id(),
+    }
+    rows = docs.select(*identity.values(), _sorted_codes(text)).toDF(*identity, "codes")
+    tallies = _votes(rows).groupBy(*identity).agg(F.count_if("ends_row").alias("rows"), _elected())
+    repeated = tallies.select("row", "fingerprint", F.explode(F.sequence(F.lit(1), "rows")))
+    return repeated.select("row.*", "fingerprint")
 
 
 def hamming_distance(one: Column, other: Column) -> Column:
@@ -59,54 +62,33 @@ def as_hex(fingerprint: Column) -> Column:
     return F.lower(F.lpad(F.hex(fingerprint), BITS // 4, "0"))
 
 
-def _votes(terms: Column) -> Column:
-    """The `hash` and `weight` of each run of equal terms in a sorted list."""
-    places = F.sequence(F.lit(1), F.size(terms))
-    ends = F.filter(places, lambda at: ~F.get(terms, at - 1).eqNullSafe(F.get(terms, at)))
-
-    def vote(end: Column, start: Column) -> Column:
-        term, count = terms[end - 1], end - F.coalesce(start, F.lit(0))
-        weight = F.least(F.length(term), F.lit(FULL_WEIGHT_LENGTH)) * (1 + F.ln(count))
-        return F.struct(F.xxhash64(term).alias("hash"), F.floor(weight).alias("weight"))
-
-    return _once(ends, lambda ends: F.transform(ends, lambda end, n: vote(end, F.get(ends, n - 1))))
-
-
-def _elected_bits(votes: Column) -> Column:
-    """The bits that more than half of the weight is in favour of."""
-
-    def tally(some: Column) -> Column:
-        def in_favour(shift: Column) -> Column:
-            return _sum(some, lambda v: _bits(v["hash"], shift, _ONE_PER_LANE) * v["weight"])
-
-        return F.transform(_up_to(_LANE_BITS), in_favour)
-
-    def elect(tallies: Column, weight: Column) -> Column:
-        def value(bit: Column) -> Column:
-            shift, lane = bit % _LANE_BITS, (1 << _LANE_BITS) - 1
-            in_favour = _sum(tallies, lambda sums: _bits(sums[shift], bit - shift, lane))
-            return F.call_function("shiftleft", (2 * in_favour > weight).cast("bigint"), bit)
-
-        return _sum(_up_to(BITS), value)
-
-    starts = F.sequence(F.lit(1), F.size(votes) + 1, F.lit(_TERMS_PER_TALLY))
-    parts = F.transform(starts, lambda start: F.slice(votes, start, _TERMS_PER_TALLY))
-    counted = F.struct(F.transform(parts, tally), _sum(votes, lambda vote: vote["weight"]))
-    return _once(counted, lambda both: elect(both["col1"], both["col2"]))
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`. As the argument of a lambda, the value is computed once and not at each use."""
-    return F.transform(F.array(value), use)[0]
-
-
-def _sum(items: Column, term: Callable[[Column], Column]) -> Column:
-    return F.aggregate(items, F.lit(0).cast("bigint"), lambda so_far, item: so_far + term(item))
-
-
-def _bits(value: Column, shift: Column, mask: int) -> Column:
-    return F.call_function("shiftrightunsigned", value, shift).bitwiseAND(mask)
-
-
-def _up_to(count: int) -> Column:
-    return F.sequence(F.lit(0), F.lit(count - 1))
+def _sorted_codes(text: Column) -> Column:
+    def code(term: Column) -> Column:
+        length = F.least(F.length(term), F.lit(FULL_WEIGHT_LENGTH))
+        return F.xxhash64(term).bitwiseAND(~_LENGTH_MASK).bitwiseOR(length)
+
+    terms = F.regexp_extract_all(F.lower(text), F.lit(TERM_PATTERN), 0)
+    return F.sort_array(F.transform(terms, code))
+
+
+def _votes(rows: DataFrame) -> DataFrame:
+    """A `hash` and `weight` for each run of equal `codes`, and a weightless one that `ends_row`."""
+    codes, code = F.col("codes"), F.col("code")
+    places = F.sequence(F.lit(1), F.size(codes))
+    ends = F.filter(places, lambda at: ~F.get(codes, at - 1).eqNullSafe(F.get(codes, at)))
+    runs = F.arrays_zip(F.array_distinct(codes), F.array_prepend("ends", 0), "ends")
+    terms = rows.withColumn("ends", ends).select(
+        *rows.drop("codes").columns, F.inline_outer(runs).alias("code", "start", "end")
+    )
+    weight = F.floor(code.bitwiseAND(_LENGTH_MASK) * (1 + F.ln(F.col("end") - F.col("start"))))
+    return terms.withColumns(
+        {"hash": F.xxhash64(code), "weight": F.zeroifnull(weight), "ends_row": code.isNull()}
+    )
+
+
+def _elected() -> Column:
+    """An aggregate of votes: the bits that have more weight in favour of them than against."""
+    # Moving a bit to the sign and back makes a mask of it, which needs no branch and no product.
+    in_favour = [f"sum(weight & (hash << {BITS - 1 - bit} >> {BITS - 1}))" for bit in range(BITS)]
+    bits = [f"(bigint(2 * {ayes} > sum(weight)) << {bit})" for bit, ayes in enumerate(in_favour)]
+    return F.expr(" | ".join(bits)).alias("fingerprint")

@@ -21,7 +21,7 @@ from sparkledger.llm.fingerprints.hamming import (
     pairs_within,
     table_masks,
 )
-from sparkledger.llm.fingerprints.simhash import as_hex, fingerprint_documents, likeness, simhash
+from sparkledger.llm.fingerprints.simhash import as_hex, fingerprint_documents, likeness
 from sparkledger.storage.scratch import Scratch
 from tests.llm.corpora import CLASHING, Doc, documents, odd_docs, prose
 from tests.support import assert_same_rows, rows_of
@@ -40,7 +40,8 @@ def plain_fingerprint(text: str | None) -> int:
     votes = [0] * 64
     for term, count in Counter(regex.findall(pattern, (text or "").lower())).items():
         weight = int(min(len(term), 8) * (1 + math.log(count)))
-        hashed = xxhash.xxh64_intdigest(term.encode(), seed=42)
+        code = xxhash.xxh64_intdigest(term.encode(), seed=42) & ~15 | min(len(term), 8)
+        hashed = xxhash.xxh64_intdigest(code.to_bytes(8, "little"), seed=42)
         votes = [v + (weight if hashed >> bit & 1 else -weight) for bit, v in enumerate(votes)]
     return signed(sum(1 << bit for bit, vote in enumerate(votes) if vote > 0))
 
@@ -77,22 +78,24 @@ def test_fingerprints_are_those_of_a_plain_vote(spark):
     texts = [prose(random, size, "de") for size in (*range(1, 300, 7), 127, 128, 129)]
     texts += ["ab cd", "!?", "heavyweight " * 400_000, " ".join(f"{n:08}" for n in range(256)) * 90]
     docs = [*map(Doc, range(len(texts)), texts), *odd_docs()]
-    table = documents(spark, docs).withColumn("fingerprint", F.lit("old"))
-    found = fingerprint_documents(table)
-    assert found.columns == table.columns
-    expected = [(doc.doc_id, plain_fingerprint(doc.text)) for doc in docs]
-    assert_same_rows(rows_of(found, "doc_id", "fingerprint"), expected)
+    table = documents(spark, docs).coalesce(1).withColumn("fingerprint", F.lit("old"))
+    found = fingerprint_documents(table, keep=["doc_id", "row", "a.b"])
+    assert found.columns == ["doc_id", "row", "a.b", "fingerprint"]
+    expected = [(doc.doc_id, "row", "a.b", plain_fingerprint(doc.text)) for doc in docs]
+    assert_same_rows(rows_of(found), expected)
 
 
 def test_likeness_falls_as_more_of_a_text_is_replaced(spark):
     random, rows = Random(0), []
-    for _ in range(40):
+    for doc_id in range(40):
         one, other = (prose(random, 600).split() for _ in range(2))
-        for n in (0, 6, 200, 600):
-            rows.append((n, " ".join(one), "\n".join(other[:n] + one[n:]).upper()))
-    pairs = spark.createDataFrame(rows, "replaced int, one string, other string")
-    near = likeness(simhash(F.col("one")), simhash(F.col("other")))
-    means = dict(rows_of(pairs.groupBy("replaced").agg(F.avg(near))))
+        rows.append((doc_id, None, " ".join(one)))
+        rows += [(doc_id, n, "\n".join(other[:n] + one[n:]).upper()) for n in (0, 6, 200, 600)]
+    texts = spark.createDataFrame(rows, "doc_id int, replaced int, text string")
+    found = fingerprint_documents(texts, keep=["doc_id", "replaced"])
+    originals = found.where("replaced IS NULL").selectExpr("doc_id", "fingerprint AS original")
+    near = F.avg(likeness(F.col("original"), F.col("fingerprint")))
+    means = dict(rows_of(found.join(originals, "doc_id").groupBy("replaced").agg(near)))
     assert 1 == means[0] > means[6] > 0.94 > means[200] > 0.7 > 0.6 > means[600] > 0.45
 
 
