@@ -17,6 +17,10 @@ from sparkledger.operators.timeline import Timeline, total
 # proportion, which keeps the lengths in the mix like those in the source.
 KNAPSACK_TOKENS = 1 << 15
 
+# The decisions, one per source and size, are broadcast up to this size and else joined by shuffle.
+BROADCAST_BYTES = 32 << 20
+_DECISION_BYTES = 128
+
 
 def plan_mixture(
     docs: DataFrame,
@@ -60,11 +64,21 @@ def plan_mixture(
     # Copies can give one size to a third of all rows, so the ranks come from sliced windows.
     ranking = Timeline(items, ["source", "size"], ["draw", "row"])
     ranked = ranking.running(items, rank=total(F.lit(1)))
-    chosen = (F.col("rank") <= F.col("quota")).cast("int")
-    decided = lookup(ranked, quotas, "kind", F.struct("source", "size")).select(
-        F.col("row").alias(row), "source_size", "target", (F.col("epochs") + chosen).alias("copies")
-    )
-    return numbered.drop("source_size", "target", "copies").join(decided, row).drop(row)
+    ranked = lookup(ranked.withColumn("kind", F.struct("source", "size")), quotas, "kind")
+    cut_offs = ranked.where("rank = quota").select("kind", F.struct("draw", "row").alias("last"))
+
+    name = unused_name(numbered, "decision")
+    decision = F.col(name)
+    decisions = lookup(quotas, cut_offs, "kind").select(F.struct("*").alias(name))
+    weight = F.sum(F.octet_length(decision["kind"].cast("string")) + _DECISION_BYTES)
+    decisions, weight = workspace.keep_measured(decisions, weight)
+    decisions = F.broadcast(decisions) if (weight or 0) <= BROADCAST_BYTES else decisions
+
+    chosen = (F.struct(draw, F.col(row).alias("row")) <= decision["last"]).eqNullSafe(True)
+    outcome = {column: decision[column] for column in ("source_size", "target")}
+    outcome["copies"] = decision["epochs"] + chosen.cast("int")
+    decided = numbered.join(decisions, F.struct(source, "size") == decision["kind"])
+    return decided.drop(*outcome).withColumns(outcome).drop(name, row)
 
 
 def repeat_documents(planned: DataFrame) -> DataFrame:

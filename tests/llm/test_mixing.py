@@ -12,10 +12,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from sparkledger import session
+from sparkledger.llm import mixing
 from sparkledger.llm.mixing import fit_budget, plan_mixture, repeat_documents
 from sparkledger.llm.queries import rotating_weights, word_count
 from tests.llm.corpora import Doc, documents, odd_docs, words_of
-from tests.support import rows_of
+from tests.support import final_plan, rows_of
 
 
 def shared_by_weight(sizes: dict, weights: dict, budget: int) -> dict:
@@ -64,6 +66,19 @@ def test_equal_rows_are_split_and_a_source_without_weight_gets_nothing(spark):
     assert rows_of(mixed) == [(1, 0, 1000), (1, 1, 234)]
 
 
+def test_texts_are_not_shuffled_unless_the_decisions_are_too_many_to_broadcast(spark, monkeypatch):
+    docs = documents(spark, [Doc(n, "word " * (n % 7)) for n in range(300)])
+    weights, plans = spark.sql("SELECT 'web' AS source, 1 AS weight"), {}
+    with session.settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for limit in (mixing.BROADCAST_BYTES, 0):
+            monkeypatch.setattr(mixing, "BROADCAST_BYTES", limit)
+            planned = plan_mixture(docs, weights, word_count(), budget=500)
+            assert ("Exchange hashpartitioning" in final_plan(planned)) == (limit == 0)
+            plans[limit] = rows_of(planned, "doc_id", "size", "copies")
+    assert sum(size * copies for _, size, copies in plans[0]) == 500
+    assert len(set(map(tuple, plans.values()))) == 1
+
+
 def test_an_empty_table_gives_an_empty_plan(spark):
     docs = documents(spark, [])
     assert plan_mixture(docs, rotating_weights(docs), word_count()).isEmpty()
