@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 from sparkledger.llm.common.arrays import list_array, struct_array
 from sparkledger.llm.common.frames import Workspace, annotate, named, thrifty, unused_name
+from sparkledger.llm.common.sieve import Sieve
 from sparkledger.llm.dedup.minhash import BINS, band_buckets, shingle_sets, signatures, sketches
 from sparkledger.llm.dedup.prefixes import crossing_edges
 from sparkledger.llm.dedup.similarity import Similarity
 from sparkledger.operators.components import component_labels
-from sparkledger.operators.lookups import first_per_key, lookup
+from sparkledger.operators.lookups import first_per_key, lookup, never_broadcast
 
 
 def near_duplicate_groups(
@@ -62,7 +63,12 @@ def drop_near_duplicates(
     first = F.min(F.struct(F.col("key.id").isNull(), "key"))["key"]
     winners = rows.groupBy("component").agg(first.alias(key)).select(key)
     keyed = docs.withColumn(key, _row_key(id_col, text_col))
-    return keyed.join(winners, key, "left_semi").dropDuplicates([key]).select(named(docs.columns))
+
+    # Only the texts of keys that lose a row need to be joined.
+    losers = Sieve(rows.select("key").exceptAll(winners.distinct()), Workspace(docs.sparkSession))
+    contested = losers.passing(keyed, key).join(winners, key, "left_semi").dropDuplicates([key])
+    columns = named(docs.columns)
+    return losers.others(keyed, key).select(columns).union(contested.select(columns))
 
 
 def _row_key(id_col: str, text_col: str) -> Column:
@@ -77,7 +83,8 @@ def _components(docs: DataFrame, similarity: Similarity, id_col: str, text_col:
         rows = steps.keep(_signed(texts, similarity))
         members = steps.keep(_shared_buckets(rows))
         involved = rows.withColumnRenamed("row", "node").join(members, "node", "left_semi")
-        sets = steps.keep(_full_sets(texts, involved, similarity))
+        likely = Sieve(involved.select("key"), steps).passing(texts, "key")
+        sets = steps.keep(_full_sets(likely, involved, similarity))
 
         labels = component_labels(_confirmed(_stars(members), sets, similarity), steps)
         crossing = crossing_edges(_in_mixed_buckets(members, labels), sets, similarity, steps)
@@ -121,7 +128,7 @@ def _shared_buckets(rows: DataFrame) -> DataFrame:
     nodes = first_per_key(worded, "digest", ["row"]).withColumnRenamed("row", "node")
     members = nodes.select(F.explode("buckets").alias("bucket"), "node", "n_shingles")
     shared = members.groupBy("bucket").count().where(F.col("count") > 1)
-    together = lookup(members, shared.hint("shuffle_hash"), "bucket", how="inner")
+    together = lookup(never_broadcast(members), shared, "bucket", how="inner")
     company = F.sum("count").over(Window.partitionBy("node"))
     return together.withColumn("company", company).drop("count")
 
@@ -134,7 +141,7 @@ def _full_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> Da
         hashes, bounds = shingle_sets(texts, width)
         return struct_array(shingles=list_array(hashes.view(np.int64), bounds))
 
-    wanted = nodes.select("key", "node", "n_shingles", "sketch").hint("shuffle_hash")
+    wanted = nodes.select("key", "node", "n_shingles", "sketch")
     found = lookup(texts, wanted, "key", how="inner").drop("key").dropDuplicates(["node"])
     return annotate(found, "text", shingles, "shingles array<bigint>").drop("text")
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sparkledger.llm.common.frames import Workspace
 from sparkledger.llm.dedup.similarity import Similarity
-from sparkledger.operators.lookups import lookup
+from sparkledger.operators.lookups import lookup, never_broadcast
 from sparkledger.operators.pairing import expand, tiled
 
 _SIZE_CLASSES_PER_E_FOLD = 64
@@ -72,7 +72,7 @@ def _prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
         F.bit_xor(F.xxhash64("node")).alias("token"),
         (F.min("label") < F.max("label")).alias("crosses"),
     )
-    crossing = lookup(held, shingles.where("crosses").hint("shuffle_hash"), "shingle", how="inner")
+    crossing = lookup(never_broadcast(held), shingles.where("crosses"), "shingle", how="inner")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("holders"), "token")
     tokens = crossing.groupBy("node", "holders", "token").count()
     tokens = tokens.withColumn("common", F.sum("count").over(commonest_first))

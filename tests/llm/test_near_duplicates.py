@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from sparkledger.llm.common import sieve
 from sparkledger.llm.dedup import near_duplicates
 from sparkledger.llm.dedup.minhash import shingle_sets, signatures
 from sparkledger.llm.dedup.near_duplicates import drop_near_duplicates, near_duplicate_groups
@@ -107,6 +108,16 @@ def test_exactly_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert rows_of(kept) == rows_of(documents(spark, stay))
 
 
+@pytest.mark.parametrize(("words", "most"), [(sieve.WORDS, 1010), (1, 10_000)])
+def test_a_sieve_passes_all_its_keys_even_when_full(spark, scratch, monkeypatch, words, most):
+    monkeypatch.setattr(sieve, "WORDS", words)
+    rows = spark.range(10_000).toDF("word")
+    tenths = sieve.Sieve(rows.where("word % 10 = 0"), scratch)
+    passing, others = rows_of(tenths.passing(rows, "word")), rows_of(tenths.others(rows, "word"))
+    assert sorted(passing + others) == rows_of(rows)
+    assert all(key % 10 for (key,) in others) and len(passing) <= most
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(documents(spark, [])).isEmpty()
 
