@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkledger.operators.groups import ordered_lists, top_per_group
-from sparkledger.operators.ordering import number_rows, sort_page
+from sparkledger.operators.ordering import number_rows
+from sparkledger.operators.paging import sort_page
 from sparkledger.operators.timeline import SLICE, Timeline, highest, latest, total
 from sparkledger.session import settings
 from tests.support import assert_same_rows, rows_of
@@ -74,7 +75,7 @@ def test_rows_are_numbered_through_all_partitions(spark, table, rows, scratch):
         numbered = rows_of(number_rows(table, order, "number", scratch), "number", "id")
     ids = [row[2] for row in sorted(rows, key=lambda row: (-row[1], row[2]))]
     assert numbered == list(enumerate(ids, start=1))
-    page = sort_page(table, order, page=3, size=7, scratch=scratch)
+    page = sort_page(table, ["time:desc", "id"], page=3, size=7, scratch=scratch).rows
     assert [row.id for row in page.collect()] == ids[21:28]
 
 
