@@ -23,6 +23,7 @@ from sparkledger.llm.common.arrays import (
     unpack_gaps,
 )
 from sparkledger.llm.common.frames import Workspace, utf8
+from sparkledger.llm.common.sizing import tasks_for
 
 # Findings are delivered by the page of 1 MiB. A block is the texts that start on one page.
 PAGE_BITS = 20
@@ -92,13 +93,17 @@ class AddressedCorpus:
         def visit_block(rows: pa.Table, found: pa.Table) -> pa.Table:
             return visit(Block(rows), found)
 
+        def spread(rows: DataFrame, key: str) -> DataFrame:
+            return rows.repartition(tasks_for(rows.sparkSession, self.total_bytes), key)
+
         block = F.shiftright("address", PAGE_BITS).alias("block")
         last_page = F.shiftright(F.max(F.col("address") + F.col("size")), PAGE_BITS)
         extents = self.rows.groupBy(block).agg(last_page.alias("last"))
         pages = extents.select("block", F.explode(F.sequence("block", "last")).alias("page"))
-        delivered = findings.join(pages.hint("shuffle_hash"), "page").groupBy("block")
+        delivered = spread(findings, "page").join(pages.hint("shuffle_hash"), "page")
         blocks = self.rows.select(*[F.col(name).alias(name) for name in self.rows.columns], block)
-        return blocks.groupBy("block").cogroup(delivered).applyInArrow(visit_block, schema)
+        texts, found = (spread(side, "block").groupBy("block") for side in (blocks, delivered))
+        return texts.cogroup(found).applyInArrow(visit_block, schema)
 
 
 def by_page(**addresses: np.ndarray) -> pa.Table:

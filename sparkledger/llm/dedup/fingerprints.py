@@ -27,12 +27,14 @@ from sparkledger.llm.common.arrays import (
     unpack_gaps,
 )
 from sparkledger.llm.common.hashing import scramble
+from sparkledger.llm.common.sizing import dealt_in_turn
 from sparkledger.llm.dedup.addresses import AddressedCorpus, by_page
 from sparkledger.session import fixed_partitions
 
 # How many fingerprints a task packs at once, and how many a bucket is meant to get.
 BATCH_FINGERPRINTS = 1 << 20
 BUCKET_FINGERPRINTS = 1 << 20
+_PACKED_BYTES = 10
 
 # Gives batches of `route`, `mark` and `address` for some texts and their first addresses.
 Fingerprinter = Callable[[pa.Array, np.ndarray], Iterator[pa.RecordBatch]]
@@ -43,7 +45,7 @@ def repeated_places(
 ) -> DataFrame:
     """By `page`, the packed `places` whose fingerprint is counted at least twice in the corpus.
 
-    `bytes_per_fingerprint` is an estimate that only sets the number of buckets.
+    `bytes_per_fingerprint` is an estimate that only sets the numbers of buckets and tasks.
     """
     expected = corpus.total_bytes // bytes_per_fingerprint
     buckets = max(expected // BUCKET_FINGERPRINTS, fixed_partitions(corpus.rows.sparkSession))
@@ -58,8 +60,9 @@ def repeated_places(
             yield _packed_by_bucket(table, buckets)
 
     texts = corpus.rows.select("text", "address")
-    packed = texts.mapInArrow(scatter, "bucket bigint, marks binary, places binary")
-    return packed.groupBy("bucket").applyInArrow(_count_bucket, "page bigint, places binary")
+    packed = texts.mapInArrow(scatter, "bucket int, marks binary, places binary")
+    by_bucket = dealt_in_turn(packed, "bucket", buckets, expected * _PACKED_BYTES)
+    return by_bucket.applyInArrow(_count_bucket, "page bigint, places binary")
 
 
 def _packed_by_bucket(fingerprints: pa.Table, buckets: int) -> pa.RecordBatch:
@@ -80,7 +83,7 @@ def _packed_by_bucket(fingerprints: pa.Table, buckets: int) -> pa.RecordBatch:
     bounds = run_bounds(bucket[order])
     return pa.record_batch(
         {
-            "bucket": bucket[order[bounds[:-1]]].astype(np.int64),
+            "bucket": bucket[order[bounds[:-1]]].astype(np.int32),
             "marks": binary_array(marks[order], bounds),
             "places": pack_gaps(addresses[order], bounds),
         }

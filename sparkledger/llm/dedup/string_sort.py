@@ -26,11 +26,15 @@ from sparkledger.llm.common.arrays import (
     struct_array,
     substrings,
 )
+from sparkledger.llm.common.sizing import dealt_in_turn
 from sparkledger.session import fixed_partitions
 
 # How many strings a task sorts, or merges, at once.
 RUN_ROWS = 100_000
 
+# About what a short string takes in the shuffle, with the columns that it carries.
+_ENTRY_BYTES = 128
+
 # The splitters are sampled from 32 strings per range, and broadcast. When more parts than this are
 # needed, each range is divided further by a hash.
 MAX_RANGES = 4096
@@ -59,7 +63,7 @@ def visit_sorted(
     def make_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in gathered(batches, run_rows):
             key_range = np.searchsorted(splitters.value, _prefixes(table["key"], prefix))
-            part = key_range * lanes + table["lane"].to_numpy()
+            part = (key_range * lanes + table["lane"].to_numpy()).astype(np.int32)
             yield _front_coded(table.drop_columns("lane").append_column("part", [part]))
 
     def merge(pieces: pa.Table) -> pa.Table:
@@ -74,8 +78,9 @@ def visit_sorted(
     carried = "".join(f", {name}: {kind}" for name, kind in rows.drop("key").dtypes)
     laned = rows.withColumn("lane", F.pmod(F.xxhash64(F.substring("key", 1, prefix)), F.lit(lanes)))
     run = f"array<struct<shared: int, tail: binary{carried}>>"
-    runs = laned.mapInArrow(make_runs, f"part bigint, run {run}")
-    return runs.groupBy("part").applyInArrow(merge, schema)
+    runs = laned.mapInArrow(make_runs, f"part int, run {run}")
+    by_part = dealt_in_turn(runs, "part", ranges * lanes, count * _ENTRY_BYTES)
+    return by_part.applyInArrow(merge, schema)
 
 
 def merge_runs(

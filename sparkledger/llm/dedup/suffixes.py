@@ -37,6 +37,7 @@ from sparkledger.llm.common.arrays import (
 )
 from sparkledger.llm.common.frames import Workspace
 from sparkledger.llm.common.hashing import RollingHash
+from sparkledger.llm.common.sizing import wide_enough
 from sparkledger.llm.dedup.addresses import SPANS, AddressedCorpus, Block, Spans, by_page
 from sparkledger.llm.dedup.fingerprints import repeated_places
 from sparkledger.llm.dedup.string_sort import RUN_ROWS, shared_with_previous, visit_sorted
@@ -75,9 +76,10 @@ def remove_repeated_bytes(
     """
     if length < 2:
         raise ValueError("a repeated string needs at least two bytes")
-    workspace, windows = Workspace(docs.sparkSession), _Windows(length)
+    spark = docs.sparkSession
+    workspace, windows = Workspace(spark), _Windows(length)
     corpus = AddressedCorpus(docs, id_col, text_col, workspace)
-    with Workspace(docs.sparkSession) as steps:
+    with Workspace(spark) as steps, wide_enough(spark, corpus.total_bytes):
         anchors = steps.keep(repeated_places(corpus, windows.fingerprints, windows.gram))
         stretches = steps.keep(corpus.revisit(anchors, windows.stretches, _STRETCHES_DDL))
         undecided = stretches.where(F.col("bytes").isNotNull())
