@@ -2,17 +2,19 @@
 
 Spark's `from_xml` is fast, but it is made for fragments: it reads no document type, knows nothing
 of namespaces, and stops at the root's end tag whatever follows. So it gets only the plain files, in
-which none of that matters. All others, and those that it refuses, go to the standard library's
-parser. That one expands entities in a single pass, fills in default attributes, resolves prefixes,
-and says what is wrong with a malformed file.
+which none of that matters, and only short ones, since its time grows with the square of a list's length.
+All others, and those that it refuses, go to the standard library's parser. That one expands
+entities in a single pass, fills in default attributes, resolves prefixes, and says what is wrong
+with a malformed file. No tree is built from it; only what the shape asks for is kept.
 
-Neither parser fetches external entities or document types. The standard library's also refuses an
-entity bomb: a file that expands to more than 8 MiB and to more than 100 times its size.
+Neither parser fetches external entities or document types. A bomb is refused: a file that entities
+or default attributes expand to more than 8 MiB and to more than 100 times its size.
 """
 
 from __future__ import annotations
 
 import sys
+from io import BytesIO
 from xml.etree import ElementTree
 
 import pyarrow as pa
@@ -27,6 +29,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ATTRIBUTE = "@"
 
+# Only files up to this size go to Spark's parser. That choice changes no result.
+SHORT_FILE_BYTES = 1 << 17
+
+# The standard library's limits for entities. It has none for default attributes, which get the same.
+HARMLESS_BYTES = 8 << 20
+HARMLESS_GROWTH = 100
+
+_NOTHING = StructType()
 _CORRUPT = StructField("#corrupt", StringType())
 _OPTIONS = {
     "attributePrefix": ATTRIBUTE,
@@ -65,11 +75,12 @@ def parse_xml(files: DataFrame, root: StructType) -> DataFrame:
     """Replace `file_text` with `root`, read in the given `shape`, and with `problem`.
 
     Absent attributes and children are null. A file that is null or not well-formed has a null
-    `root`, and its `problem` says why. Each file is read once, and no plain one leaves the JVM.
+    `root`, and its `problem` says why. Each file is read once; short plain ones stay in the JVM.
     """
     text, quick = F.col("file_text"), F.col("_quick")
     schema = StructType([*root, _CORRUPT])
-    tried = files.withColumn("_quick", F.when(is_plain(text), F.from_xml(text, schema, _OPTIONS)))
+    suits_spark = (F.octet_length(text) <= SHORT_FILE_BYTES) & is_plain(text)
+    tried = files.withColumn("_quick", F.when(suits_spark, F.from_xml(text, schema, _OPTIONS)))
 
     accepted = quick.isNotNull() & quick[_CORRUPT.name].isNull()
     doubtful = F.when(~accepted, F.coalesce(text, F.lit("")).cast("binary"))
@@ -95,11 +106,13 @@ def _parse_conformingly(content: Column, root: StructType) -> Column:
     arrow_outcome = to_arrow_type(outcome)
 
     def parse_one(content: bytes) -> dict:
+        target = _ShapeFiller(root, max(HARMLESS_BYTES, HARMLESS_GROWTH * len(content)))
+        parser = ElementTree.XMLParser(target=target, encoding="utf-8")
         try:
-            element = ElementTree.fromstring(content, ElementTree.XMLParser(encoding="utf-8"))
+            ElementTree.parse(BytesIO(content), parser)
         except ElementTree.ParseError as error:
             return {"problem": str(error)}
-        return {"root": _in_shape(element, root)}
+        return {"root": target.root}
 
     def parse(contents: pa.Array) -> pa.Array:
         outcomes = [None if one is None else parse_one(one) for one in contents.to_pylist()]
@@ -109,11 +122,30 @@ def _parse_conformingly(content: Column, root: StructType) -> Column:
     return F.arrow_udf(parse, outcome).asNondeterministic()(content)
 
 
-def _in_shape(element: ElementTree.Element, wanted: StructType) -> dict:
-    def value(field: StructField) -> str | list[dict] | None:
-        if field.name.startswith(ATTRIBUTE):
-            return element.get(field.name.removeprefix(ATTRIBUTE))
-        children = element.iterfind(f"{{*}}{field.name}")
-        return [_in_shape(child, field.dataType.elementType) for child in children] or None
-
-    return {field.name: value(field) for field in wanted}
+class _ShapeFiller:
+    """A parser's target that fills `root`, and stops once attributes exceed an `allowance`."""
+
+    def __init__(self, wanted: StructType, allowance: int) -> None:
+        self.root: dict = {}
+        self._wanted, self._allowance = wanted, allowance
+        self._open: list[tuple[dict, StructType]] = []
+
+    def start(self, tag: str, attributes: dict[str, str]) -> None:
+        self._allowance -= len(attributes) + sum(map(len, attributes.values()))
+        if self._allowance < 0:
+            raise ElementTree.ParseError("limit on input amplification (from attributes) breached")
+        values, wanted = self._child(tag) if self._open else (self.root, self._wanted)
+        for name in wanted.names:
+            if name.startswith(ATTRIBUTE):
+                values[name] = attributes.get(name.removeprefix(ATTRIBUTE))
+        self._open.append((values, wanted))
+
+    def end(self, tag: str) -> None:
+        self._open.pop()
+
+    def _child(self, tag: str) -> tuple[dict, StructType]:
+        (parent, wanted), name, values = self._open[-1], tag.rpartition("}")[2], {}
+        if name not in wanted.names:
+            return values, _NOTHING
+        parent.setdefault(name, []).append(values)
+        return values, wanted[name].dataType.elementType

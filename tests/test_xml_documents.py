@@ -152,6 +152,43 @@ def test_thousands_of_entities_cost_about_as_much_as_a_plain_file_of_that_size(s
     assert seconds[1] < 3 * seconds[0] + 3
 
 
+def test_time_is_linear_in_the_length_of_a_list(spark):
+    def seconds(entries: int) -> float:
+        text = F.concat(F.lit("<beans>"), F.repeat(F.lit("<bean/>"), entries), F.lit("</beans>"))
+        parsed = parse_xml(spark.range(1).select(text.alias("file_text")), shape(bean=shape("id")))
+        started = time.perf_counter()
+        assert parsed.select(F.size("root.bean")).collect() == [(entries,)]
+        return time.perf_counter() - started
+
+    short = seconds(10_000)
+    assert seconds(400_000) < short + 10
+
+
+def test_long_and_short_files_give_the_same_records(spark, tmp_path):
+    other = listing(entry("XX", "Elsewhere"), ' id="other"')
+    short = WITH_SCHEMA_HINT.format(other + listing(entry("IN", " A &amp; B") + "<bean/><x/>"))
+    long = short.ljust(xml_documents.SHORT_FILE_BYTES + 1)
+    inputs = landed(tmp_path, [short, long], "country_list")
+    entries = [(1, "IN", " A & B"), (2, None, None)]
+    expected = [(file_id, *one) for file_id in (0, 1) for one in entries]
+    assert_same_rows(rows_of(files.country_list_entries(spark, inputs, strict=True)), expected)
+
+
+def test_default_attributes_cannot_blow_a_file_up(spark):
+    def defaulted(size: int, beans: int) -> str:
+        return document("<bean/>" * beans, f'<!ATTLIST bean id CDATA "{"x" * size}">')
+
+    # These grow 500-fold to 8 MB, tenfold to 10 MB, and from under 2 MB to 100 GB.
+    texts = [defaulted(10_000, 800), defaulted(70, 150_000), defaulted(1_000_000, 100_000)]
+    table = spark.createDataFrame(enumerate(texts), "file_id int, file_text string")
+    parsed = parse_xml(table, shape(bean=shape("id")))
+    assert rows_of(parsed.select("file_id", F.array_size("root.bean"), "problem")) == [
+        (0, 800, None),
+        (1, 150_000, None),
+        (2, None, "limit on input amplification (from attributes) breached"),
+    ]
+
+
 def test_plain_files_never_reach_python(spark, monkeypatch):
     def echo(content, root):
         return F.struct(F.lit(None).cast(root).alias("root"), content.alias("problem"))
