@@ -101,7 +101,8 @@ def verify_documents(
 
     The copy's row is hashed and folded with the proof to a `folded_root`, and `verified` says that
     this is the root. A document that the copy lacks has none. If the copy has several rows with one
-    id, null included, an unchanged one counts, or else the one with the least digest.
+    id, null included, an unchanged one counts, or else the one with the least digest. Rows that
+    were added have no proof to fail; `manifest_changes` finds those.
     """
     workspace = Workspace(docs.sparkSession)
     is_document = (F.col("tree") != TOP_TREE) & (F.col("level") == 0)
@@ -121,6 +122,30 @@ def verify_documents(
     return checked.withColumn("verified", F.col("folded_root").eqNullSafe(F.col("root")))
 
 
+def manifest_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """For each `source` and `id` that differs between two manifests, rows `removed` and `added`.
+
+    No document is read, and the leaves of a source whose subroot is unchanged are not compared. An
+    edited row is one removed and one added, and so is a row that moved to another source. Null ids
+    and sources are values like any other, and repeated rows count each time. Equal corpora, empty
+    ones included, give no rows. Both manifests must cover the same fields; fanouts may differ.
+    """
+    sign, net, in_top_tree = F.col("sign"), F.col("net"), F.col("tree") == TOP_TREE
+    both = _union(old.withColumn("sign", F.lit(-1)), new.withColumn("sign", F.lit(1)))
+    leaves = both.where(F.col("level") == 0)
+
+    unmatched = F.sum(sign).over(Window.partitionBy("source", "digest"))
+    subroots = leaves.where(in_top_tree).withColumn("net", unmatched).where(net != 0)
+    differing = subroots.select(F.struct(sign, F.col("lo").alias("tree")).alias("key"), "source")
+    listed = leaves.where(~in_top_tree).select(sign, "tree", "id", "digest")
+    suspects = lookup(listed, differing, "key", F.struct(sign, "tree"), "inner")
+
+    changed = suspects.groupBy("source", "id", "digest").agg(F.sum(sign).alias("net"))
+    removed, added = (F.sum(F.greatest(rows, F.lit(0))) for rows in (-net, net))
+    by_document = changed.where(net != 0).groupBy("source", "id")
+    return by_document.agg(removed.alias("removed"), added.alias("added"))
+
+
 def leaf_digest(fields: Sequence[str]) -> Column:
     """The SHA-256 of a row's values, each `-` if null, else its UTF-8 size, `:` and its text."""
     values = [column.cast("string") for column in named(fields)]

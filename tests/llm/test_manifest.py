@@ -14,6 +14,7 @@ from sparkledger.llm.manifest import (
     build_manifest,
     fold_proof,
     inclusion_proofs,
+    manifest_changes,
     manifest_root,
     verify_documents,
 )
@@ -103,6 +104,25 @@ def test_only_changed_and_missing_documents_fail_their_proofs(spark):
     assert_same_rows(rows_of(checked), expected)
 
 
+def test_changes_between_manifests_include_added_and_repeated_rows(spark):
+    def doc(doc_id: int | None, text: str | None, source: str | None = "a") -> Doc:
+        return Doc(doc_id, text, source=source)
+
+    kept = [*odd_docs(), doc(1, "same", "untouched"), doc(2, "twice"), doc(3, "genuine")]
+    before = [doc(4, ""), doc(5, "moved"), doc(6, "lost", "closed"), doc(None, "no id", None)]
+    # These rows are deliberately corrupted for the test.
+    after = [doc(2, "twice"), doc(3, "forged"), doc(4, None), doc(5, "moved", "opened")]
+    old = build_manifest(documents(spark, kept + before))
+    new = build_manifest(documents(spark, kept + after + [doc(7, "unlisted")] * 2))
+    expected = [
+        *[("a", 2, 0, 1), ("a", 3, 0, 1), ("a", 4, 1, 1), ("a", 5, 1, 0), ("a", 7, 0, 2)],
+        *[("opened", 5, 0, 1), ("closed", 6, 1, 0), (None, None, 1, 0)],
+    ]
+    assert_same_rows(rows_of(manifest_changes(old, new)), expected)
+    regrown = build_manifest(documents(spark, before + kept), fanout=5)
+    assert manifest_changes(old, regrown).isEmpty()
+
+
 def test_a_lone_document_is_its_own_root(spark):
     manifest = build_manifest(documents(spark, [Doc(7, "é", None, None)], 1, clashing=False))
     leaf = digest_of("1:7", "-", "-", "1:1", "2:é")
@@ -113,3 +133,4 @@ def test_an_empty_table_has_no_root_and_no_proofs(spark):
     manifest = build_manifest(documents(spark, []))
     assert manifest_root(manifest) is None
     assert verify_documents(manifest, documents(spark, [])).isEmpty()
+    assert manifest_changes(manifest, manifest).isEmpty()
