@@ -6,10 +6,14 @@ and only the rows between the two closest ones go on. A pass leaves about a two-
 rows and shuffles none. In the end the page and a few neighbours remain, and only they are sorted.
 
 The sample decides only how fast the range narrows. Any splitters give the same page.
+
+Page numbers shift when rows come or go. To read on through a table that changes, take a page's
+`bookmark_of`, and ask for the first page of the `rows_after` it.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -30,6 +34,9 @@ SPARE_ROWS = 1000
 # Where splitters are tried, in standard deviations of the sample around each end of the page.
 _DEVIATIONS = [half / 2 for half in range(-7, 8)]
 
+# Keys travel as JSON, which keeps their types out of Python's hands.
+_KEY_OPTIONS = JSON_OPTIONS | {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
+
 
 class SortKey(NamedTuple):
     """A column to sort by. Nulls come last in either direction, unless told otherwise."""
@@ -82,6 +89,28 @@ def sort_page(
     return Page(rows, total, -(-total // size))
 
 
+def bookmark_of(rows: DataFrame, sort_by: Sequence[str]) -> str | None:
+    """A text that marks the last of these rows in that order; None if there are no rows."""
+    columns, keys = _by_position(list(map(SortKey.parse, sort_by)))
+    last = rows.select(columns).orderBy(*[key.reversed().ordering() for key in keys]).limit(1)
+    marked = last.withColumn("sort_by", F.lit(list(sort_by)))
+    return next(iter(_as_json(marked)), None)
+
+
+def rows_after(df: DataFrame, sort_by: Sequence[str], bookmark: str) -> DataFrame:
+    """The rows that follow a bookmark, even if its own row is gone. The filter reaches the scan.
+
+    Rows that tie with the marked one count as read, so end `sort_by` with a unique column.
+    """
+    marked = json.loads(bookmark)
+    if not isinstance(marked, dict) or marked.get("sort_by") != list(sort_by):
+        raise ValueError(f"{bookmark!r} is not a bookmark for the order {list(sort_by)}")
+    keys = [SortKey.parse(term).reversed() for term in sort_by]
+    columns, _ = _by_position(keys)
+    last = F.from_json(F.lit(bookmark), df.select(columns).schema, _KEY_OPTIONS)
+    return df.where(_precedes(keys, last))
+
+
 def _rows_at(
     rows: DataFrame, keys: Sequence[SortKey], wanted: range, count: int, scratch: Scratch
 ) -> DataFrame:
@@ -94,27 +123,38 @@ def _rows_at(
         rows, count = scratch.keep(rows.where(inside)), len(places)
         wanted = range(wanted.start - places.start, wanted.stop - places.start)
 
-    numbered = number_rows(rows, [key.ordering() for key in keys], "_number", scratch)
-    on_page = numbered.where(F.col("_number").between(wanted.start + 1, wanted.stop))
-    return on_page.orderBy("_number").drop("_number")
+    columns, keys = _by_position(keys)
+    wrapped = rows.select(F.struct("*").alias("row"), *columns)
+    numbered = number_rows(wrapped, [key.ordering() for key in keys], "number", scratch)
+    on_page = numbered.where(F.col("number").between(wanted.start + 1, wanted.stop))
+    return on_page.orderBy("number").select("row.*")
+
+
+def _by_position(keys: Sequence[SortKey]) -> tuple[list[Column], list[SortKey]]:
+    """The keys' values under names that cannot clash, and the same order in terms of those."""
+    renamed = [key._replace(name=f"key{place}") for place, key in enumerate(keys)]
+    return [F.col(key.name).alias(new.name) for key, new in zip(keys, renamed)], renamed
+
+
+def _as_json(few_rows: DataFrame) -> list[str]:
+    return [text for (text,) in few_rows.select(F.to_json(F.struct("*"), _KEY_OPTIONS)).collect()]
 
 
 def _splitters_around(
     rows: DataFrame, keys: Sequence[SortKey], wanted: range, count: int
 ) -> list[Column]:
     """Sampled keys near both ends of the wanted places, as constant structs."""
-    keyed = rows.select(*dict.fromkeys(key.name for key in keys))
+    columns, keys = _by_position(keys)
+    keyed = rows.select(columns)
     sample = keyed.sample(min(SAMPLE_ROWS / count, 1.0), seed=0)
-    ordered = sample.orderBy(*[key.ordering() for key in keys]).limit(2 * SAMPLE_ROWS)
-    # The keys travel as JSON, which keeps their types out of Python's hands.
-    texts = [text for (text,) in ordered.select(F.to_json(F.struct("*"), JSON_OPTIONS)).collect()]
+    texts = _as_json(sample.orderBy(*[key.ordering() for key in keys]).limit(2 * SAMPLE_ROWS))
 
     chosen = set()
     for share in (wanted.start / count, wanted.stop / count):
         deviation = max(math.sqrt(len(texts) * share * (1 - share)), 2)
         chosen |= {round(share * len(texts) + steps * deviation) for steps in _DEVIATIONS}
     return [
-        F.from_json(F.lit(texts[index]), keyed.schema, JSON_OPTIONS)
+        F.from_json(F.lit(texts[index]), keyed.schema, _KEY_OPTIONS)
         for index in sorted(chosen)
         if 0 <= index < len(texts)
     ]
@@ -137,8 +177,8 @@ def _closest_range(
 def _precedes(keys: Sequence[SortKey], splitter: Column, or_equals: bool = False) -> Column:
     """True for rows before a constant. It folds to plain comparisons, which reach the scan."""
     further = F.lit(or_equals)
-    for key in reversed(keys):
-        own, other = F.col(key.name), splitter[key.name]
+    for own, key in zip(*map(reversed, _by_position(keys))):
+        other = splitter[key.name]
         by_value = own > other if key.descending else own < other
         null, known = (own, other) if key.nulls_first else (other, own)
         further = by_value | (null.isNull() & known.isNotNull()) | (own.eqNullSafe(other) & further)

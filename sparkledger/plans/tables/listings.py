@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sparkledger.functions.text import plain_number, render
 from sparkledger.operators.ordering import number_rows
-from sparkledger.operators.paging import SortKey, sort_page
+from sparkledger.operators.paging import SortKey, bookmark_of, rows_after, sort_page
 from sparkledger.sources.catalog import ACCOUNTS
 from sparkledger.sources.tables import Inputs
 from sparkledger.storage.outputs import Output
@@ -52,14 +52,24 @@ def account_page_job(
     sort_by: Sequence[str] = RICHEST_FIRST,
     page_size: int = PAGE_SIZE,
     page: int = 0,
+    bookmark: str | None = None,
 ) -> DataFrame:
-    """Publish one `page` of the sorted accounts with the list's `totals`, and sort no other."""
+    """Publish one `page` of the sorted accounts with the list's `totals`, and sort no other.
+
+    The page's `bookmark` is published too. Given one, the list and its totals start after it, so
+    accounts opened or closed in the meantime cause no other to be skipped or shown twice.
+    """
+    order, accounts = _untied(sort_by), ACCOUNTS.read(spark, inputs)
+    if bookmark is not None:
+        accounts = rows_after(accounts, order, bookmark)
     with Scratch(spark) as scratch, Output(spark, output).publish() as release:
-        accounts = ACCOUNTS.read(spark, inputs)
-        rows, *totals = sort_page(accounts, _untied(sort_by), page, page_size, scratch)
+        rows, *totals = sort_page(accounts, order, page, page_size, scratch)
         schema = "page_no bigint, total_rows bigint, total_pages bigint"
         release.json("totals", spark.createDataFrame([(page, *totals)], schema).coalesce(1))
-        return release.table("page", rows)
+        rows = release.table("page", rows)
+        reached = F.lit(bookmark_of(rows, order) or bookmark).cast("string").alias("bookmark")
+        release.json("bookmark", spark.range(1, numPartitions=1).select(reached))
+    return rows
 
 
 def sorted_account_pages(

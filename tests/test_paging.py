@@ -13,12 +13,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkledger.operators import paging
-from sparkledger.operators.paging import SPARE_ROWS, SortKey, sort_page
+from sparkledger.operators.paging import SPARE_ROWS, SortKey, bookmark_of, rows_after, sort_page
 from sparkledger.plans.tables.listings import account_page_job
 from sparkledger.session import settings
+from sparkledger.sources.catalog import ACCOUNTS
 from sparkledger.storage.outputs import Output
 from sparkledger.storage.scratch import Scratch
-from tests.support import START, data_folder, rows_of, run_sql
+from tests.support import START, column_of, data_folder, rows_of, run_sql, write_table
 
 VALUES = {
     "name": [None, "", "a", "a ", "B", "é", "￿", "😀", 'two\n"lines"'],
@@ -82,6 +83,48 @@ def test_rows_that_all_tie_still_fill_a_page(spark, scratch):
     assert ids_on(sort_page(tied, ["id"], 5, 3, scratch)) == [7] * 3
 
 
+def test_any_column_names_and_nested_keys_will_do(spark, scratch):
+    names = ["row", "number", "key0", "_row", "_range", "a.b"]
+    inner = F.struct((-F.col("id")).alias("id")).alias("inner")
+    others = [F.lit(name).alias(name) for name in names]
+    table = spark.range(3000, numPartitions=2).select("id", inner, *others)
+    found = sort_page(table, ["inner.id", "ID", "id"], 3, 2, scratch).rows
+    assert found.columns == table.columns
+    assert found.collect() == [(n, (-n,), *names) for n in (2993, 2992)]
+
+
+def test_a_bookmark_marks_its_row_exactly_for_any_order_and_type(spark):
+    random = Random(1)
+    rows = [{"id": n, **{c: random.choice(v) for c, v in VALUES.items()}} for n in range(200)]
+    rows = [{**row, "instant": row["time"]} for row in rows]
+    table = spark.createDataFrame(pa.Table.from_pylist(rows)).coalesce(1)
+    table = table.withColumn("instant", F.col("instant").cast("timestamp"))
+    for name in [*VALUES, "instant"]:
+        for options, read in [("", 90), (":desc", 10), (":desc:nulls_first", 3), (":asc", 199)]:
+            sort_by = [name + options, "id"]
+            ids = sorted_ids(rows, sort_by)
+            bookmark = bookmark_of(table.where(F.col("id").isin(ids[:read])), sort_by)
+            assert column_of(rows_after(table, sort_by, bookmark), "id") == sorted(ids[read:])
+
+
+def test_a_bookmark_needs_a_row_and_fits_one_order(spark):
+    assert bookmark_of(spark.range(0), ["id"]) is None
+    for wrong in (bookmark_of(spark.range(3), ["id"]), "7"):
+        with pytest.raises(ValueError, match="not a bookmark"):
+            rows_after(spark.range(3), ["id:desc"], wrong)
+
+
+def test_the_job_reads_on_from_a_bookmark_while_accounts_come_and_go(spark, tmp_path, output):
+    bookmark, pages = None, []
+    for run, ids in enumerate([[9, 8, 7, 6, 5], [7, 6, 5], [12, 11, 10, 7, 6, 5], [5], [5, 1]]):
+        accounts = [{"account_id": n, "balance": Decimal(n)} for n in ids]
+        inputs = write_table(tmp_path / str(run), ACCOUNTS, accounts)
+        page = account_page_job(spark, inputs, output, page_size=2, bookmark=bookmark)
+        pages.append([row.account_id for row in page.collect()])
+        [(bookmark,)] = rows_of(Output(spark, output).read("bookmark"))
+    assert pages == [[9, 8], [7, 6], [5], [], [1]]
+
+
 def test_an_empty_table_has_no_pages(spark, scratch):
     found = sort_page(spark.range(0), ["id"], 0, 20, scratch)
     assert (ids_on(found), found.total_rows, found.total_pages) == ([], 0, 0)
