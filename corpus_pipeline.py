@@ -8,6 +8,10 @@ costs no more than the stage in progress.
 
 For every stage, an empty table gives an empty table. Further columns, whatever their names, have no
 effect; the first four stages pass them on unchanged.
+
+The stages share their executors, so the buffers that one leaves behind count against the next. Each
+therefore has the session use small ones, unless the session has chosen otherwise. That lasts
+beyond a stage that is called by itself, as its result is computed later; `run` undoes it.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkledger.llm.classify.language import fit_languages, identify_language
-from sparkledger.llm.common.frames import Workspace, named
+from sparkledger.llm.common.frames import Workspace, keep_buffers_small, named, small_buffers
 from sparkledger.llm.dedup.near_duplicates import drop_near_duplicates
 from sparkledger.llm.mixing import plan_mixture, repeat_documents
 from sparkledger.llm.pii.redaction import fit_span_model, redact_personal_data
@@ -33,6 +37,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     judged whole. Other nulls do not matter, and repeated rows stay or go together. If no document
     has a language, a warning is logged and all with letters stay.
     """
+    keep_buffers_small(spark)
     identified = identify_language(_enveloped(docs, "text"), fit_languages(docs))
     return _opened(identified.where(~F.col("rejected")), docs)
 
@@ -43,6 +48,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     If several have that id, one of them stays; a null id comes last. Long texts are compared whole.
     Null and empty texts resemble nothing, and only lose their exact repeats under the same id.
     """
+    keep_buffers_small(spark)
     return drop_near_duplicates(docs)
 
 
@@ -52,6 +58,7 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A long text is searched to its end. Null and empty texts, and all other columns, are unchanged.
     Repeated rows are redacted alike, and spans that overlap or tie become one placeholder.
     """
+    keep_buffers_small(spark)
     searched = redact_personal_data(_enveloped(docs, "text", "n_chars"), fit_span_model())
     redacted = F.col("redacted_text")
     changes = {"text": redacted}
@@ -68,6 +75,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     all of their source does. A null source is a source of its own. Repeated rows count each time,
     and a hash of the id breaks ties between documents of one size.
     """
+    keep_buffers_small(spark)
     enveloped = _enveloped(docs, "doc_id", "text", "source")
     planned = plan_mixture(enveloped, rotating_weights(docs), word_count())
     return _opened(repeat_documents(planned), docs)
@@ -79,6 +87,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A null or empty text is just the token that ends a document, and a long one fills as many
     sequences as it needs. Rows with a null or repeated id are each packed in a place of their own.
     """
+    keep_buffers_small(spark)
     return pack_with_checksums(docs)
 
 
@@ -95,7 +104,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` of a folder, and give the packed pieces."""
     workspace, docs = Workspace(spark), read_table(spark, sf_dir)
     for number, (_, stage) in enumerate(STAGES):
-        with Workspace.scope():
+        with small_buffers(spark), Workspace.scope():
             written = workspace.keep(stage(spark, docs, sf_dir))
         if number:
             workspace.release(docs)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from random import Random
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -26,6 +27,16 @@ from tests.llm.test_packing import ids_of
 from tests.support import assert_same_rows, rows_of
 
 STAGES = dict(corpus_pipeline.STAGES)
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+VECTORED_READS = "parquet.hadoop.vectored.io.enabled"
+
+
+@pytest.fixture(autouse=True)
+def default_buffers(spark):
+    """What a stage sets for the session does not reach the next test."""
+    yield
+    spark.conf.unset(BATCH_BYTES)
+    spark.conf.unset(VECTORED_READS)
 
 
 @pytest.fixture(scope="module")
@@ -130,3 +141,25 @@ def test_an_empty_corpus_passes_all_stages_and_only_the_result_is_left(spark, tm
     pq.write_table(arrow_documents([], clashing=False), tmp_path / "documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
     assert len(shared.names("*")) == before + 1
+
+
+@pytest.mark.parametrize("stage", ["language_id", "pii", "packing"])
+def test_a_stage_is_computed_in_batches_of_about_a_megabyte(spark, stage):
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"size": [batch.nbytes]})
+
+    columns = "id AS doc_id", "repeat('word ', 2000) || id AS text", "string(null) AS lang"
+    result = STAGES[stage](spark, spark.range(600, numPartitions=1).selectExpr(*columns), "unused")
+    seen = [size for (size,) in result.mapInArrow(sizes, "size bigint").collect()]
+    assert sum(seen) > 4_000_000
+    assert max(seen) < 1_200_000
+    assert spark.conf.get(VECTORED_READS) == "false"
+
+
+def test_a_run_leaves_the_sessions_buffer_settings_as_they_were(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    documents(spark, [Doc(1, "one text")]).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.conf.set(BATCH_BYTES, "8m")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 1
+    assert (spark.conf.get(BATCH_BYTES), spark.conf.get(VECTORED_READS, None)) == ("8m", None)
