@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkledger.functions.text import text_matches
+from sparkledger.operators.bloom import possibly_among
 from sparkledger.operators.lookups import lookup
 from sparkledger.operators.pairing import expand, tiled
 from sparkledger.operators.timeline import Timeline, total
@@ -26,26 +27,29 @@ def find_terms(
     modes: Sequence[str],
     scratch: Scratch,
 ) -> DataFrame:
-    """For distinct searches of `term` and `ignore_case`, each `match_mode` and key that matches.
+    """For distinct searches of `term` and `ignore_case`, each `needle` and key whose text holds it.
 
-    Rows with one text are searched once, and only its `candidate_pairs` are checked in every mode.
+    A needle stands for all searches that must find the same, such as two spellings of a term whose
+    case is ignored. A boolean column for each of the `modes` says if the text matches that way.
+
+    Short terms are joined with the texts' substrings. A name has over a hundred of those and few
+    are terms, so a Bloom filter drops nearly all others in the task that cuts them.
     """
-    term, ignore_case, folded = F.col("term"), F.col("ignore_case"), F.col("folded")
-    named = table.where(F.col(text).isNotNull()).select(key, F.col(text).alias("text"))
-    texts = named.groupBy("text").agg(F.min(key).alias("key"), F.count("*").alias("size"))
-    texts = scratch.keep(texts.repartition(fixed_partitions(table.sparkSession), "key"))
+    term, needle = F.col("term"), _needle(F.col("term"))
+    wanted = searches.select(_folded(term).alias("term"), "ignore_case").distinct()
+    short = _is_own_window(term)
+    widths = F.collect_set(F.when(short, F.length(term)))
+    needs = F.struct(F.collect_set("ignore_case"), widths, F.count_if(short), F.count_if(~short))
+    wanted, (cases, widths, n_short, n_long) = scratch.keep_measured(wanted, needs)
 
-    pairs = lookup(candidate_pairs(searches, texts, scratch), texts, "key", "text_key")
-    passed = [F.when(text_matches(folded, _folded(term), mode), mode) for mode in modes]
-    matches = pairs.withColumn("folded", _folded(F.col("text"))).select(
-        term,
-        ignore_case,
-        F.array_compact(F.array(*passed)).alias("modes"),
-        F.struct(F.col("text_key").alias("key"), "size").alias("rows"),
-    )
-    members = tiled(lookup(named, texts, "text"), key)
-    found = expand(matches.where(F.size("modes") > 0), F.col("rows"), members)
-    return found.select(term, F.explode("modes").alias("match_mode"), ignore_case, key)
+    named = table.where(F.col(text).isNotNull()).select(key, F.col(text).alias("text"))
+    spread = named.repartition(fixed_partitions(table.sparkSession), key)
+    likely = possibly_among(_substrings(spread, cases, widths), wanted.where(short), n_short)
+    likely = likely.select(needle, key, *map(_matches_as_held, modes))
+    found = lookup(likely, wanted.where(short).select(needle), "needle", how="left_semi")
+    if n_long:
+        found = found.unionByName(_find_by_window(wanted.where(~short), named, key, modes, scratch))
+    return found
 
 
 def candidate_pairs(searches: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
@@ -86,35 +90,124 @@ def candidate_pairs(searches: DataFrame, texts: DataFrame, scratch: Scratch) ->
 
 
 def in_pages(
-    searches: DataFrame, matches: DataFrame, key: str, page_size: int, name: str
+    searches: DataFrame,
+    matches: DataFrame,
+    key: str,
+    modes: Sequence[str],
+    page_size: int,
+    name: str,
+) -> DataFrame:
+    """Per search and `match_mode`, the keys from `find_terms`, ascending, in lists of `page_size`.
+
+    Each list has its `page_no` and the totals. A search without matches gets a single, empty page.
+    Matches are numbered in slices, so a search that finds a third of the table is no burden on one
+    task. All modes and all searches of a needle share their rows until the last shuffle is done.
+    """
+    places = {f"place_{mode}": total(F.col(mode).cast("int"), before=True) for mode in modes}
+    numbered = Timeline(matches, ["needle"], [key]).running(matches, **places)
+    on_page = [F.when(F.col(m), _div(F.col(f"place_{m}"), page_size)).alias(m) for m in modes]
+    placed = numbered.select("needle", key, *on_page)
+    placed = placed.withColumn("page_no", F.explode(F.array_distinct(F.array(*modes))))
+    page_no, total_rows = F.col("page_no"), F.col("total_rows")
+    listed = [F.collect_list(F.when(F.col(mode) == page_no, F.col(key))) for mode in modes]
+    lists = [F.sort_array(keys).alias(mode) for keys, mode in zip(listed, modes)]
+    pages = placed.where(page_no.isNotNull()).groupBy("needle", page_no).agg(*lists)
+
+    counts = matches.groupBy("needle").agg(F.array(*map(F.count_if, modes)).alias("totals"))
+    asked = searches.select("term", "ignore_case")
+    needle = _needle(_folded(F.col("term")))
+    counted = lookup(asked, counts, "needle", needle)
+    found = lookup(pages, counted.select("*", needle), "needle", how="inner").drop("needle")
+    nothing = {"page_no": F.lit(0), "totals": F.lit([0] * len(modes))}
+    missed = counted.where(F.col("totals").isNull())
+    every = found.unionByName(missed.withColumns(nothing | dict.fromkeys(modes, F.array())))
+
+    by_mode = [
+        F.struct(
+            F.lit(mode).alias("match_mode"),
+            F.col(mode).alias(name),
+            F.col("totals")[place].alias("total_rows"),
+        )
+        for place, mode in enumerate(modes)
+    ]
+    rows = every.select("term", "ignore_case", page_no, F.inline(F.array(*by_mode)))
+    total_pages = _div(total_rows + page_size - 1, page_size).alias("total_pages")
+    return rows.where((page_no == 0) | (F.size(name) > 0)).select(
+        "term", "match_mode", "ignore_case", page_no, name, total_rows, total_pages
+    )
+
+
+def _substrings(rows: DataFrame, cases: Sequence[bool], widths: Sequence[int]) -> DataFrame:
+    """Each row with every distinct `term` of these widths that its `folded` text holds.
+
+    Among sorted windows, those that begin alike are neighbours. So a substring is new exactly if
+    the window before does not begin with it, and repeats go without a shuffle.
+    """
+    cased = rows.withColumn("ignore_case", F.explode(F.lit(cases).cast("array<boolean>")))
+    folded = cased.withColumn("folded", _folded(F.col("text")))
+    listed = folded.withColumn("windows", F.sort_array(_window_list(F.col("folded"))))
+    neighbours = F.arrays_zip("windows", F.concat(F.lit([""]), "windows"))
+    windows = listed.select("*", F.inline(neighbours).alias("window", "before"))
+    sized = windows.withColumn("room", F.length("window"))
+    tried = sized.withColumn("width", F.explode(F.sequence(F.lit(1), "room")))
+    pieces = tried.where(F.col("width").isin(list(widths)))
+    # Out of an explode, a substring is cut once and not for each of its uses.
+    pieces = pieces.withColumn("term", F.explode(F.array(F.left("window", "width"))))
+    new = pieces.where(~F.startswith("before", "term"))
+    return new.select(*rows.columns, "ignore_case", "folded", "term")
+
+
+def _find_by_window(
+    searches: DataFrame, rows: DataFrame, key: str, modes: Sequence[str], scratch: Scratch
 ) -> DataFrame:
-    """Each search's matching keys, ascending, in lists of `page_size` with `page_no` and totals.
+    """The matches of folded terms that are not their own window. No text that is can hold one.
 
-    A search is all columns of `searches`. One without matches gets a single, empty page. Matches
-    are numbered in slices, so a search that finds a third of the table is no burden on one task.
+    Rows with one text are searched once, and only its `candidate_pairs` are checked.
     """
-    search = F.struct(*searches.columns).alias("search")
-    found = matches.select(search, key)
-    numbered = Timeline(found, ["search"], [key]).running(found, place=total(F.lit(1), before=True))
-    page_no = F.call_function("div", F.col("place"), F.lit(page_size)).alias("page_no")
-    pages = numbered.groupBy("search", page_no).agg(F.sort_array(F.collect_list(key)).alias(name))
+    text = F.col("text")
+    rows = rows.where(~(_is_own_window(text) & _is_own_window(F.lower(text))))
+    texts = rows.groupBy(text).agg(F.count("*").alias("size"))
+    texts = texts.repartition(fixed_partitions(rows.sparkSession), text)
+    texts = scratch.keep(texts.withColumn("key", F.monotonically_increasing_id()))
+
+    pairs = lookup(candidate_pairs(searches, texts, scratch), texts, "key", "text_key")
+    group = F.struct(F.col("text_key").alias("key"), "size").alias("rows")
+    held = pairs.withColumn("folded", _folded(text)).where(F.contains("folded", "term"))
+    matches = held.select(_needle(F.col("term")), *map(_matches_as_held, modes), group)
+    return expand(matches, F.col("rows"), tiled(lookup(rows, texts, "text"), key)).drop("rows")
+
+
+def _is_own_window(text: Column) -> Column:
+    """Whether a window equals the text, and only it. In windows, broken UTF-8 reads as U+FFFD."""
+    doubtful = F.make_valid_utf8(text).contains("\ufffd")
+    return (F.length(text) <= WINDOW_CHARACTERS) & ~doubtful
+
+
+def _matches_as_held(mode: str) -> Column:
+    """Whether a `folded` text that is known to hold the `term` matches it in this mode."""
+    matches = text_matches(F.col("folded"), F.col("term"), mode)
+    return (F.lit(True) if mode == "contains" else matches).alias(mode)
 
-    counts = found.groupBy("search").agg(F.count("*").alias("total_rows"))
-    missed = lookup(searches.select(search), counts, "search", how="left_anti")
-    nothing = {"page_no": F.lit(0), name: F.array(), "total_rows": F.lit(0)}
-    total_pages = F.call_function("div", F.col("total_rows") + page_size - 1, F.lit(page_size))
-    every = lookup(pages, counts, "search").unionByName(missed.withColumns(nothing))
-    return every.select("search.*", "page_no", name, "total_rows", total_pages.alias("total_pages"))
+
+def _needle(folded_term: Column) -> Column:
+    return F.concat(F.when(F.col("ignore_case"), "~").otherwise("="), folded_term).alias("needle")
+
+
+def _div(number: Column, divisor: int) -> Column:
+    return F.call_function("div", number, F.lit(divisor))
 
 
 def _folded(text: Column) -> Column:
     return F.when(F.col("ignore_case"), F.lower(text)).otherwise(text)
 
 
-def _windows(text: Column) -> Column:
+def _window_list(text: Column) -> Column:
     """What follows each position. A look-ahead gets them all in one pass over the text."""
-    pattern = f"(?s)(?=(.{{1,{WINDOW_CHARACTERS}}}))."
-    return F.explode(F.array_distinct(F.regexp_extract_all(text, F.lit(pattern)))).alias("window")
+    return F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{1,{WINDOW_CHARACTERS}}}))."))
+
+
+def _windows(text: Column) -> Column:
+    return F.explode(F.array_distinct(_window_list(text))).alias("window")
 
 
 def _prefix_hashes(window: Column, widths: Sequence[int]) -> Column:

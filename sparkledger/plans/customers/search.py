@@ -112,5 +112,5 @@ def search_customers(
     distinct = scratch.keep(terms.select("term").where(F.col("term") != "").distinct())
     searches = distinct.withColumn("ignore_case", F.explode(F.lit(CASE_SETTINGS[case])))
     matches = find_terms(searches, customers, "customer_id", "customer_name", modes, scratch)
-    in_modes = searches.select("term", F.explode(F.lit(modes)).alias("match_mode"), "ignore_case")
-    return in_pages(in_modes, scratch.keep(matches), "customer_id", page_size, "customer_ids")
+    kept = scratch.keep(matches)
+    return in_pages(searches, kept, "customer_id", modes, page_size, "customer_ids")

@@ -5,12 +5,16 @@ from __future__ import annotations
 import math
 import operator
 from itertools import product
+from random import Random
+from string import ascii_letters
 
 import pytest
 
+from sparkledger.operators.bloom import possibly_among
 from sparkledger.operators.keyed import where_example
+from sparkledger.operators.lookups import lookup
 from sparkledger.operators.text_search import candidate_pairs
-from sparkledger.plans.customers.search import customer_search_job
+from sparkledger.plans.customers.search import customer_search_job, search_customers
 from sparkledger.sources.catalog import CUSTOMERS
 from tests.support import assert_same_rows, column_of, rows_of, write_table
 
@@ -67,3 +71,43 @@ def test_names_that_share_long_parts_give_no_more_candidates_than_matches(spark,
 def test_no_terms_give_no_pages(spark, tmp_path):
     inputs = write_table(tmp_path, CUSTOMERS, enumerate(NAMES))
     assert customer_search_job(spark, inputs, terms=[""]).isEmpty()
+
+
+def test_spellings_repeats_and_names_that_grow_when_lowered(spark, tmp_path):
+    names = ["abab ABAB abab", "Abab", "İ" * 13, "x" * 24, "x" * 25, "a\ufffdb", "b"] * 3
+    terms = ["ab", "AB", "Ab", "abab", "b", "İ" * 13, "i̇" * 13, "x" * 24, "X" * 25, "\ufffd"]
+    expected = []
+    for term, mode, ignore_case in product(terms, MODES, (False, True)):
+        fold, test = str.lower if ignore_case else str, MODES[mode]
+        keys = [key for key, name in enumerate(names) if test(fold(name), fold(term))]
+        pages = math.ceil(len(keys) / 2)
+        for page in range(max(pages, 1)):
+            expected.append((term, mode, ignore_case, page, keys[2 * page :][:2], len(keys), pages))
+
+    inputs = write_table(tmp_path, CUSTOMERS, enumerate(names))
+    found = customer_search_job(spark, inputs, terms=terms, page_size=2)
+    assert_same_rows(rows_of(found), expected)
+
+
+def test_substrings_that_are_no_term_reach_no_join(spark, scratch, monkeypatch):
+    random, sizes = Random(0), []
+    names = ["".join(random.choices(ascii_letters, k=20)) for _ in range(1000)]
+    customers = spark.createDataFrame(list(enumerate(names)), ["customer_id", "customer_name"])
+    terms = customers.selectExpr("left(customer_name, 6 + int(customer_id) % 15) AS term")
+
+    def counting(requests, *arguments, **options):
+        sizes.append(requests.count())
+        return lookup(requests, *arguments, **options)
+
+    monkeypatch.setattr("sparkledger.operators.text_search.lookup", counting)
+    pages = search_customers(terms, customers, scratch, modes=["starts_with"], case="match")
+    assert sorted(ids for (ids,) in pages.select("customer_ids").collect()) == [
+        [key] for key in range(len(names))
+    ]
+    assert max(sizes) < 2 * len(names)
+
+
+def test_the_bloom_filter_passes_every_key_and_few_others(spark):
+    passed = possibly_among(spark.range(400_000), spark.range(0, 400_000, 10), 40_000)
+    assert passed.where("id % 10 = 0").count() == 40_000
+    assert passed.count() < 40_000 + 360_000 // 100
